@@ -1,0 +1,73 @@
+"""Learning the probability of an outcome from categorical inputs, in one aggregation."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeshape.operators.joins import lookup
+
+# How many trials of its own a group needs to count as much as the broader group around it.
+PRIOR_TRIALS = 5
+
+_UNDECIDED = 0.5
+_COUNT_COLUMNS = ("depth", "trials", "successes")
+
+
+@dataclass(frozen=True)
+class RateModel:
+    """Success rates of ever finer groups, each pulled towards the rate of the group around it.
+
+    The inputs are ordered from the most telling to the least. Depth 0 is all rows, depth 1 splits them
+    by the first input, and so on; null is a value like any other. A small group stays close to its
+    parent, and one never seen in training falls back on it.
+    """
+
+    counts: DataFrame
+
+    @classmethod
+    def train(cls, examples: DataFrame, inputs: Sequence[str], success: Column) -> RateModel:
+        """Count the trials and successes of every group."""
+        depth = len(inputs) - F.bit_count(F.grouping_id())
+        outcomes = examples.select(*inputs, success.alias("_success"))
+        return cls(
+            outcomes.rollup(*inputs).agg(
+                depth.alias("depth"), F.count("*").alias("trials"), F.count_if("_success").alias("successes")
+            )
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RateModel:
+        """The model that ``save`` wrote to ``path``."""
+        return cls(spark.read.parquet(path))
+
+    def save(self, path: str) -> RateModel:
+        """Store the model in place of any at ``path``, and return the stored one."""
+        self.counts.write.parquet(path, mode="overwrite")
+        return RateModel(self.counts.sparkSession.read.schema(self.counts.schema).parquet(path))
+
+    @property
+    def inputs(self) -> list[str]:
+        """The names of the input columns, in order."""
+        return [name for name in self.counts.columns if name not in _COUNT_COLUMNS]
+
+    def score(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add the probability of success. It is 0.5 throughout unless training saw both outcomes."""
+        overall = self.counts.where("depth = 0").first()
+        if overall is None or overall.successes in (0, overall.trials):
+            return frame.withColumn(name, F.lit(_UNDECIDED))
+        scored = frame.withColumn(name, F.lit(overall.successes / overall.trials))
+        refined = F.expr(
+            f"(zeroifnull(_successes) + {PRIOR_TRIALS} * {name}) / (zeroifnull(_trials) + {PRIOR_TRIALS})"
+        )
+        inputs = self.inputs
+        for depth in range(1, len(inputs) + 1):
+            groups = self.counts.where(f"depth = {depth}").selectExpr(
+                *inputs[:depth], "trials AS _trials", "successes AS _successes"
+            )
+            scored = lookup(scored, groups, inputs[:depth], null_safe=True)
+            scored = scored.withColumn(name, refined).drop("_trials", "_successes")
+        return scored
