@@ -32,7 +32,7 @@ def lookup(
     keys = as_names(on)
 
     def copies(side: str) -> list[str]:
-        return [f"IF({key} IS NULL, NULL, {key}) AS _{side}{n}" for n, key in enumerate(map(quoted, keys))]
+        return [f"greatest({key}, {key}) AS _{side}{n}" for n, key in enumerate(map(quoted, keys))]
 
     equal = "<=>" if null_safe else "="
     condition = F.expr(" AND ".join(f"_left{n} {equal} _right{n}" for n in range(len(keys))))

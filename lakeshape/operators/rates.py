@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.joins import lookup
 
-# How many trials of its own a group needs to count as much as the broader group around it.
-PRIOR_TRIALS = 5
-
 _UNDECIDED = 0.5
 _COUNT_COLUMNS = ("depth", "trials", "successes")
 
@@ -23,7 +21,8 @@ class RateModel:
 
     The inputs are ordered from the most telling to the least. Depth 0 is all rows, depth 1 splits them
     by the first input, and so on; null is a value like any other. A small group stays close to its
-    parent, and one never seen in training falls back on it.
+    parent, and one never seen in training falls back on it. How hard each depth is pulled is learnt too,
+    as in Bühlmann's credibility theory.
     """
 
     counts: DataFrame
@@ -56,18 +55,36 @@ class RateModel:
 
     def score(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the probability of success. It is 0.5 throughout unless training saw both outcomes."""
-        overall = self.counts.where("depth = 0").first()
-        if overall is None or overall.successes in (0, overall.trials):
+        depths = self._depths()
+        if not depths or depths[0].successes in (0, depths[0].trials):
             return frame.withColumn(name, F.lit(_UNDECIDED))
-        scored = frame.withColumn(name, F.lit(overall.successes / overall.trials))
-        refined = F.expr(
-            f"(zeroifnull(_successes) + {PRIOR_TRIALS} * {name}) / (zeroifnull(_trials) + {PRIOR_TRIALS})"
-        )
-        inputs = self.inputs
-        for depth in range(1, len(inputs) + 1):
-            groups = self.counts.where(f"depth = {depth}").selectExpr(
-                *inputs[:depth], "trials AS _trials", "successes AS _successes"
-            )
-            scored = lookup(scored, groups, inputs[:depth], null_safe=True)
-            scored = scored.withColumn(name, refined).drop("_trials", "_successes")
+        scored = frame.withColumn(name, F.lit(depths[0].successes / depths[0].trials))
+        for outer, inner in pairwise(depths):
+            prior, inputs = _prior_trials(outer, inner), self.inputs[: inner.depth]
+            if prior is None:
+                continue
+            groups = self.counts.where(F.col("depth") == inner.depth)
+            own = groups.selectExpr(*inputs, "trials AS _trials", "successes AS _successes")
+            refined = (F.zeroifnull("_successes") + prior * F.col(name)) / (F.zeroifnull("_trials") + prior)
+            scored = lookup(scored, own, inputs, null_safe=True).withColumn(name, refined).drop("_trials", "_successes")
         return scored
+
+    def _depths(self) -> list[Row]:
+        """One summary row per depth, in order."""
+        summaries = self.counts.groupBy("depth").agg(
+            F.count("*").alias("groups"),
+            F.sum("trials").alias("trials"),
+            F.sum("successes").alias("successes"),
+            F.sum(F.expr("successes / trials * successes")).alias("explained"),
+        )
+        return sorted(summaries.collect())
+
+
+def _prior_trials(outer: Row, inner: Row) -> float | None:
+    """How many trials a group needs to weigh as much as its parent; None if groups differ by chance alone."""
+    splits, spare_trials = inner.groups - outer.groups, inner.trials - inner.groups
+    if not splits or not spare_trials:
+        return None
+    within = (inner.successes - inner.explained) / spare_trials
+    between = ((inner.explained - outer.explained) / splits - within) * inner.groups / inner.trials
+    return max(1.0, within / between) if between > 0 else None

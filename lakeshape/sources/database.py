@@ -26,6 +26,9 @@ MIN_RANGES = 4
 ROWS_PER_INSERT = 100_000
 LOAD_ATTEMPTS = 3
 
+# Makes up the number of ranges for a table with too few rows to cut.
+_NO_ROWS = "1 = 0"
+
 
 @dataclass(frozen=True)
 class Syntax:
@@ -132,7 +135,7 @@ class Database(Tables):
         for low, high in pairwise([None, *cuts, None]):
             bounds = [self._compare(names, low, ">", ">=") if low else None, self._compare(names, high, "<", "<") if high else None]
             ranges.append(" AND ".join(filter(None, [filled, *bounds])))
-        return [*ranges, f"NOT ({filled})"]
+        return [*ranges, f"NOT ({filled})", *[_NO_ROWS] * (MIN_RANGES - len(ranges) - 1)]
 
     def _compare(self, names: Sequence[str], values: Sequence[object], beyond: str, last: str) -> str:
         name, value = names[0], self.syntax.literal(values[0])

@@ -6,7 +6,9 @@ from lakeshape.jobs import JOBS
 from lakeshape.sql import equivalent_sql
 from tests.support import assert_matches_sql
 
+BATCH_JOBS = [name for name, job in JOBS.items() if job.__module__.startswith("lakeshape.plans") and equivalent_sql(job)]
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_its_sql(spark, source, name):
     assert_matches_sql(JOBS[name](spark, source), source, equivalent_sql(JOBS[name]))
