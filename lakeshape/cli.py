@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 
 from lakeshape.jobs import JOBS
 from lakeshape.session import build_session
+from lakeshape.sources.lake import Lake
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -61,9 +63,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {name: _json_or_text(value) for name, value in arguments.option}
     if unknown := sorted(options.keys() - accepted.keys()):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}")
-    if arguments.lake and "lake" in accepted:
-        options["lake"] = arguments.lake
-    result = job(build_session(settings=dict(arguments.conf)), arguments.source, **options)
+    spark = build_session(settings=dict(arguments.conf))
+    if "lake" in accepted:
+        options["lake"] = Lake.open(spark, arguments.lake or options.get("lake")).root
+        print(f"Lake: {options['lake']}", file=sys.stderr)
+    result = job(spark, arguments.source, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

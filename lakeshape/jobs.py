@@ -10,6 +10,7 @@ from lakeshape.plans.applicants.form_lists import (
 from lakeshape.plans.applicants.values import cast_values, nested_to_text
 from lakeshape.plans.landing.crm import csv_append_sink, csv_lake_round_trip, ingest_crm_entities
 from lakeshape.plans.landing.erp import ingest_erp_entities, land_postings_resumably
+from lakeshape.plans.landing.files import collect_files
 from lakeshape.plans.landing.store import dump_store_database
 from lakeshape.plans.ledger.accounts import ledger_accounts
 from lakeshape.plans.ledger.key_order import balanced_key_ranges, global_row_number
@@ -63,7 +64,13 @@ from lakeshape.plans.store.listings import (
     split_text,
 )
 from lakeshape.plans.store.playlists import csv_blocks_scan, csv_inferred_scan
-from lakeshape.plans.store.sales import top_artists_by_genre, track_buyer_pages, track_buyers_nested, track_sales_wide
+from lakeshape.plans.store.sales import (
+    store_landing_to_process,
+    top_artists_by_genre,
+    track_buyer_pages,
+    track_buyers_nested,
+    track_sales_wide,
+)
 from lakeshape.streaming.file_sync import sync_files
 from lakeshape.streaming.ledger_totals import update_daily_totals
 from lakeshape.streaming.marketing_activity import update_marketing_activity
@@ -77,6 +84,7 @@ JOBS = {
         csv_lake_round_trip,
         ingest_erp_entities,
         land_postings_resumably,
+        collect_files,
         dump_store_database,
         program_core_closure,
         program_dimension,
@@ -120,6 +128,7 @@ JOBS = {
         csv_blocks_scan,
         csv_inferred_scan,
         track_sales_wide,
+        store_landing_to_process,
         track_buyers_nested,
         track_buyer_pages,
         top_artists_by_genre,

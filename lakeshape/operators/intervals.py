@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshape.operators.columns import other_columns
+from lakeshape.operators.columns import other_columns, quoted
 from lakeshape.operators.joins import lookup
 
-# Time is measured at three levels, in units of 1, 32 and 1,024 days. A cell is 32 units, except
-# that the top level is one cell.
-_LEVELS = 3
-_CELL_BITS = 5
+# A day number beyond every date.
 _NEVER = 1 << 31
 
+# Three scales of time, each as the days in a unit and the units in a cell. A cell is one unit of the
+# next scale, and the cells of the last scale never end.
+_SCALES = ((1, 32), (32, 32), (1024, _NEVER))
+
 
 def merge_intervals(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Join each key's overlapping or touching periods.
@@ -51,31 +52,27 @@ def covered_days(periods: DataFrame, key: str, start: str, end: str) -> DataFram
     return merge_intervals(periods, key, start, end).groupBy(key).agg(F.sum("days").alias("days"))
 
 
-def _cell(unit: str, level: int) -> str:
-    return f"shiftright({unit}, {_CELL_BITS})" if level < _LEVELS - 1 else "0L"
-
+def _at_each_scale(frame: DataFrame) -> DataFrame:
+    scales = ", ".join(f"struct({days} AS _unit_days, {units}L AS _cell_units)" for days, units in _SCALES)
+    return frame.selectExpr("*", f"inline(array({scales}))")
 
-def _pieces() -> Column:
-    """Cover the days ``_from`` to ``_until`` with at most two runs of whole units per level, each in one cell."""
-    pieces = []
-    for level in range(_LEVELS):
-        bits = level * _CELL_BITS
-        low, high = f"-shiftright(-_from, {bits})", f"shiftright(_until, {bits})"
-        if level == _LEVELS - 1:
-            pieces.append((level, _cell(low, level), low, high))
-            continue
-        for cell in (_cell(low, level), _cell(f"{high} - 1", level)):
-            first, beyond = f"shiftleft({cell}, {_CELL_BITS})", f"shiftleft({cell} + 1, {_CELL_BITS})"
-            pieces.append((level, cell, f"greatest({low}, {first})", f"least({high}, {beyond})"))
-    records = (f"struct({level} AS _level, {cell} AS _cell, {low} AS _low, {high} AS _high)" for level, cell, low, high in pieces)
-    return F.expr(f"inline(array({', '.join(records)}))")
 
+def _cut_into_pieces(periods: DataFrame, start: str, end: str) -> DataFrame:
+    """Cover each period with runs of whole units, ``_low`` up to ``_high``, that lie in one ``_cell`` each.
 
-def _positions() -> Column:
-    """The unit and cell of the day ``_day`` at each level."""
-    units = [f"shiftright(_day, {level * _CELL_BITS})" for level in range(_LEVELS)]
-    records = (f"struct({level} AS _level, {_cell(unit, level)} AS _cell, {unit} AS _unit)" for level, unit in enumerate(units))
-    return F.expr(f"inline(array({', '.join(records)}))")
+    Only the first and the last cell are needed at a scale, since the next scale covers those in between.
+    """
+    whole_units = _at_each_scale(periods).selectExpr(
+        "*",
+        f"ceil(unix_date({quoted(start)}) / _unit_days) AS _low",
+        f"floor(coalesce(unix_date({quoted(end)}), {_NEVER}) / _unit_days) AS _high",
+    )
+    outer_cells = F.expr("array_distinct(array(floor(_low / _cell_units), floor((_high - 1) / _cell_units)))")
+    clipped = {
+        "_low": F.expr("greatest(_low, _cell * _cell_units)"),
+        "_high": F.expr("least(_high, (_cell + 1) * _cell_units)"),
+    }
+    return whole_units.where("_low < _high").withColumn("_cell", F.explode(outer_cells)).withColumns(clipped)
 
 
 def lookup_valid_on(
@@ -84,29 +81,20 @@ def lookup_valid_on(
     """Add the columns of the key's period that holds ``day``; of several, the one greatest in ``prefer``.
 
     A null end never comes. Joining on the key alone would pair all of a key's rows with all of its
-    periods. Instead, each period is cut into at most five calendar pieces, equal pieces are reduced to
+    periods. Instead, each period is cut into at most six calendar pieces, equal pieces are reduced to
     their winner, and each distinct day visits the three cells that contain it.
     """
-    rank = F.struct(*prefer).alias("_rank")
-    values = F.struct(other_columns(periods, (key, start, end))).alias("_values")
-    winner = [F.max("_rank").alias("_rank"), F.max_by("_values", "_rank").alias("_values")]
-    until = F.coalesce(F.unix_date(end).cast("bigint"), F.lit(_NEVER))
-    pieces = (
-        periods.where(F.isnotnull(start))
-        .select(key, rank, values, F.unix_date(start).cast("bigint").alias("_from"), until.alias("_until"))
-        .select(key, "_rank", "_values", _pieces())
-        .where("_low < _high")
-        .groupBy(key, "_level", "_cell", "_low", "_high")
-        .agg(*winner)
-    )
-    days = frame.select(key, day).distinct().withColumn("_day", F.unix_date(day).cast("bigint"))
-    valid = (
-        lookup(days.select(key, day, _positions()), pieces, [key, "_level", "_cell"], "inner")
-        .where("_low <= _unit AND _unit < _high")
-        .groupBy(key, day)
-        .agg(*winner)
+    values = F.struct(other_columns(periods, (key, start, end)))
+    candidates = periods.withColumn("_best", F.struct(F.struct(*prefer).alias("rank"), values.alias("values")))
+    cell, winner = [key, "_unit_days", "_cell"], F.max("_best").alias("_best")
+    pieces = _cut_into_pieces(candidates, start, end).groupBy(*cell, "_low", "_high").agg(winner)
+    days = (
+        _at_each_scale(frame.select(key, day).distinct())
+        .withColumn("_unit", F.floor(F.unix_date(day) / F.col("_unit_days")))
+        .withColumn("_cell", F.expr("floor(_unit / _cell_units)"))
     )
-    return lookup(frame, valid.select(key, day, "_values.*"), [key, day])
+    valid = lookup(days, pieces, cell, "inner").where("_low <= _unit AND _unit < _high").groupBy(key, day).agg(winner)
+    return lookup(frame, valid.select(key, day, "_best.values.*"), [key, day])
 
 
 def flag_followed_within(

@@ -13,6 +13,8 @@ from lakeshape.operators.joins import lookup
 
 def decode_enum(code: ColumnOrName, labels: Mapping[int | str, int | str]) -> Column:
     """The label of a code in a fixed enumeration, or null. Needs no join."""
+    if not labels:
+        return F.lit(None)
     return F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))[as_column(code)]
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakeshape.functions.parsing import EXACT_TIMES
-from lakeshape.operators.columns import Names, as_names, quoted
+from lakeshape.operators.aggregates import collect_records
+from lakeshape.operators.columns import Names, as_names, other_columns, quoted
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 20_000
@@ -61,14 +62,15 @@ class KeyRanges:
         """The cuts as one constant array of records."""
         return F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.key), EXACT_TIMES)
 
-    def assign(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add each row's range number, found by binary search among the cuts."""
+    def range_number(self) -> Column:
+        """Each row's range, found by binary search among the cuts."""
         cuts, key = self.as_column(), F.struct(*map(quoted, self.key.names))
-        frame = frame.withColumn(name, F.lit(0))
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            reached = F.col(name) + (1 << bit)
-            frame = frame.withColumn(name, F.when(F.get(cuts, reached - 1) <= key, reached).otherwise(F.col(name)))
-        return frame
+        strides = F.lit([1 << bit for bit in reversed(range(max(1, len(self.cuts).bit_length())))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
     def contains(self, number: int) -> Column:
         """A filter for one range that Parquet and JDBC sources can evaluate themselves.
@@ -104,7 +106,7 @@ def total_before(
     cores = frame.sparkSession.sparkContext.defaultParallelism
     wanted = min(MAX_RANGES, max(cores, math.ceil(rows / ROWS_PER_RANGE)))
     ranges = KeyRanges.sample(frame, [*within, *order_by], wanted, rows)
-    ranged, cuts, own_range = ranges.assign(frame, _RANGE), ranges.as_column(), F.col(_RANGE)
+    ranged, cuts, own_range = frame.withColumn(_RANGE, ranges.range_number()), ranges.as_column(), F.col(_RANGE)
 
     def in_group_of(cut_number: Column) -> Column:
         same = F.lit(True)
@@ -113,7 +115,7 @@ def total_before(
         return same
 
     # Only the group in which a cut falls goes on in the next range, so one number per cut carries over.
-    tails = dict(ranged.where(in_group_of(own_range)).groupBy(_RANGE).agg(F.sum(weight)).collect())
+    tails = dict(ranged.groupBy(_RANGE).agg(F.sum(F.when(in_group_of(own_range), weight))).collect())
     carried, previous_group = [0], None
     for number, cut in enumerate(ranges.cuts):
         group = [json.loads(cut, parse_float=Decimal).get(column) for column in within]
@@ -160,9 +162,8 @@ def equal_bounds(frame: DataFrame, keys: Names, parts: int) -> DataFrame:
 def fetch_page(frame: DataFrame, order_by: Names, limit: int, offset: int, name: str) -> DataFrame:
     """The ``limit`` rows after the first ``offset``, each with its place in the whole order, from 1."""
     order_by, end = as_names(order_by), offset + limit
-    if end <= MAX_TOP_ROWS:
-        place = F.row_number().over(Window.orderBy(order_by)).cast("bigint")
-        numbered = frame.orderBy(order_by).limit(end).withColumn(name, place)
-    else:
-        numbered = number_rows(frame, order_by, name).where(F.col(name) <= end)
-    return numbered.where(F.col(name) > offset)
+    if end > MAX_TOP_ROWS:
+        return number_rows(frame, order_by, name).where(F.col(name).between(offset + 1, end))
+    top = collect_records(frame.orderBy(order_by).limit(end), (), other_columns(frame, ()), order_by, "top")
+    placed = top.select(F.posexplode("top").alias("before", "row")).where(F.col("before") >= offset)
+    return placed.select("row.*", (F.col("before") + 1).cast("bigint").alias(name))

@@ -1,16 +1,18 @@
-"""Describing a table's columns and keys, each in one scan."""
+"""Describing a table's columns and keys."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshape.functions import ColumnOrName
 from lakeshape.functions.parsing import NUMBER, matching, parse_integer
 from lakeshape.operators.columns import Names, as_names, quoted
+from lakeshape.operators.joins import lookup
+from lakeshape.storage import materialize
 
 _DATA_KINDS = (
     (T.IntegralType, "integer"),
@@ -96,15 +98,29 @@ def inferred_type(text: ColumnOrName) -> Column:
 
 
 def audit_keys(frame: DataFrame, keys: Names) -> DataFrame:
-    """One row that says how far ``keys`` is from unique, telling exact copies from conflicting rows."""
-    keys = [quoted(key) for key in as_names(keys)]
-    variants = frame.groupBy(*map(quoted, frame.columns)).agg(F.count("*").alias("_copies"))
-    per_key = variants.groupBy(keys).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"))
-    return per_key.selectExpr(
+    """One row that says how far ``keys`` is from unique, telling exact copies from conflicting rows.
+
+    The keys are counted first, so that whole rows are shuffled only for the keys that repeat.
+    """
+    keys, totals = as_names(keys), Observation()
+    per_key = frame.groupBy(keys).agg(F.count("*").alias("_rows"))
+    figures = (
         "coalesce(sum(_rows), 0) AS row_count",
         "count(*) AS distinct_keys",
         "count_if(_rows > 1) AS repeated_keys",
-        "count_if(_variants > 1) AS conflicting_keys",
-        "coalesce(sum(_rows - _variants), 0) AS surplus_copies",
         "coalesce(max(_rows), 0) AS max_rows_per_key",
     )
+    repeated = materialize(per_key.observe(totals, *map(F.expr, figures)).where("_rows > 1").select(keys))
+    variants = lookup(frame, repeated, keys, "left_semi", null_safe=True).distinct().groupBy(keys).count()
+    return (
+        variants.selectExpr("count_if(count > 1) AS conflicting_keys", "coalesce(sum(count - 1), 0) AS conflicts")
+        .withColumns({name: F.lit(figure).cast("bigint") for name, figure in totals.get.items()})
+        .selectExpr(
+            "row_count",
+            "distinct_keys",
+            "repeated_keys",
+            "conflicting_keys",
+            "row_count - distinct_keys - conflicts AS surplus_copies",
+            "max_rows_per_key",
+        )
+    )

@@ -36,7 +36,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
 def spread(scan: DataFrame) -> DataFrame:
     """Rebalance a scan that has too few splits to occupy the cluster, ahead of costly work per row.
 
-    A large scan already has more splits than there are cores, and is returned without a shuffle.
+    A scan that keeps at least half of the cores busy, as any large one does, is returned without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan

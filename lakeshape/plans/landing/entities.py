@@ -17,9 +17,6 @@ from lakeshape.sources.schemas import ENTITY_COLUMN
 from lakeshape.sources.tables import Tables
 from lakeshape.storage import read_text_file
 
-# A gzip file can't be split, so this bounds the work of the task that later reads it.
-ROWS_PER_FILE = 300_000
-
 
 @dataclass(frozen=True)
 class EntitySpec:
@@ -60,7 +57,6 @@ def land_entities(tables: Tables, specs: Sequence[EntitySpec], zone: Zone, run:
     """Replace each entity's folder, several at a time."""
 
     def land(spec: EntitySpec) -> Published:
-        rows = spread(spec.rows_to_land(tables))
-        return run.publish(zone, spec.name, rows, spec.keys, max_rows_per_file=ROWS_PER_FILE)
+        return run.publish(zone, spec.name, spread(spec.rows_to_land(tables)), spec.keys)
 
     return run_all(tables.spark, land, specs)

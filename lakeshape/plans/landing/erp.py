@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import conform_schema, keys_first, union_all
-from lakeshape.plans.landing.entities import ROWS_PER_FILE, configured_entities, land_entities
+from lakeshape.plans.landing.entities import configured_entities, land_entities
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.piecewise import PiecewiseDataset
@@ -27,13 +27,16 @@ def ingest_erp_entities(
     tables, target = open_tables(spark, source), Lake.open(spark, lake)
     with target.run("Landing of ledger entities", "ingest_erp_entities") as run:
         landed = land_entities(tables, configured_entities(spark, "erp", entities), target.landing("erp"), run)
-    rows = [conform_schema(done.read(), _CONTROLLED).withColumn("entity", F.lit(done.dataset)) for done in landed]
+    rows = [
+        conform_schema(done.read(keep_empty=True), _CONTROLLED).withColumn("entity", F.lit(done.dataset))
+        for done in landed
+    ]
     return (
         union_all(rows)
         .groupBy("entity", "dataareaid")
         .agg(
             F.count("*").alias("landed_rows"),
-            F.count_distinct("accountnum").alias("accounts"),
+            F.count_distinct(F.nullif("accountnum", F.lit(""))).alias("accounts"),
             F.sum("amountmst").alias("amount_total"),
             F.sum(F.length(F.concat_ws("", "accountname", "txt"))).alias("text_chars"),
         )
@@ -42,8 +45,7 @@ def ingest_erp_entities(
 
 def postings_in_pieces(lake: Lake, extract: str) -> PiecewiseDataset:
     """The resumable landing of one extract of the postings."""
-    name = f"LEDGERTRANS.{extract}"
-    return PiecewiseDataset(lake.landing("erp"), name, LEDGER_POSTING.keys, max_rows_per_file=ROWS_PER_FILE)
+    return PiecewiseDataset(lake.landing("erp"), f"LEDGERTRANS.{extract}", LEDGER_POSTING.keys)
 
 
 def land_postings_resumably(

@@ -8,36 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import conform_schema, union_all
+from lakeshape.operators.labels import decode_enum
 from lakeshape.parallel import run_all
-from lakeshape.plans.landing.entities import ROWS_PER_FILE
 from lakeshape.sources import open_tables
-from lakeshape.sources.csv_files import DOUBLE_QUOTED
+from lakeshape.sources.csv_files import DOUBLE_QUOTED, write_csv, write_csv_partitions
 from lakeshape.sources.lake import Lake, Published, Zone
-from lakeshape.sources.schemas import STORE
-from lakeshape.sources.tables import StackedTables, Tables
+from lakeshape.sources.schemas import ENTITY_COLUMN, STORE
+from lakeshape.sources.tables import Tables, table_sizes
+from lakeshape.storage import folder_name
 
 # SQLite's own bookkeeping.
 SYSTEM_TABLES = ("sqlite_sequence", "sqlite_stat1")
 
+_PARTITION = "table"
+
 
 def dump_zone(lake: Lake) -> Zone:
-    """Where the store's tables are dumped."""
-    return lake.landing("store", DOUBLE_QUOTED)
+    """Where the store's tables are dumped, each in a folder ``table=NAME``."""
+    return lake.landing("store", DOUBLE_QUOTED, prefix=f"{_PARTITION}=")
+
+
+def _dump_stacked(rows: DataFrame, zone: Zone, skip: Collection[str]) -> list[Published]:
+    sizes = {name: size for name, size in table_sizes(rows, ENTITY_COLUMN).items() if name not in skip}
+    folder = decode_enum(ENTITY_COLUMN, {name: folder_name(name) for name in sizes}).cast("string")
+    routed = rows.withColumn(_PARTITION, folder).where(F.isnotnull(_PARTITION)).drop(ENTITY_COLUMN)
+    write_csv_partitions(routed, zone.folder, zone.dialect, _PARTITION)
+    header_only = routed.drop(_PARTITION).limit(0)
+    # A table without rows doesn't show in the stack, but the transforms still expect its dataset.
+    for name in set(STORE.entities) - sizes.keys() - set(skip):
+        sizes[name] = write_csv(header_only, zone.path(name), zone.dialect)
+    return [Published(zone, name, header_only.schema, size) for name, size in sizes.items()]
 
 
 def dump_tables(tables: Tables, lake: Lake, skip: Collection[str] = SYSTEM_TABLES) -> list[Published]:
     """Dump every table that is found, as it is, into a dataset of its name.
 
-    Where the store's tables come stacked in one table, they are the ones found inside it.
+    Where the store's tables come stacked in one table, those inside it are dumped, all in one pass.
     """
-    if STORE.name in tables.table_names():
-        tables = StackedTables(tables.table(STORE.name))
+    names, zone = tables.table_names(), dump_zone(lake)
     with lake.run("Dump of the store database", "dump_store_database") as run:
-        return run_all(
-            tables.spark,
-            lambda name: run.publish(dump_zone(lake), name, tables.table(name), max_rows_per_file=ROWS_PER_FILE),
-            [name for name in tables.table_names() if name not in skip],
-        )
+        if STORE.name in names:
+            run.published += _dump_stacked(tables.table(STORE.name), zone, skip)
+        else:
+            wanted = [name for name in names if name not in skip]
+            run_all(tables.spark, lambda name: run.publish(zone, name, tables.table(name)), wanted)
+    return run.published
 
 
 def dump_store_database(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:

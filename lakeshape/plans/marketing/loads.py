@@ -16,7 +16,7 @@ from lakeshape.sources import open_tables
 from lakeshape.sources.database import Database
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.landed_files import accepted_records, rejected_records, require_header_columns, unpack_files
-from lakeshape.sources.tables import ParquetFolder, StackedTables
+from lakeshape.sources.tables import ParquetFolder, table_sizes
 from lakeshape.storage import materialize
 
 ACTIVITY_COLUMNS = ("message_id", "campaign", "email", "action", "action_time", "link", "amount")
@@ -53,13 +53,13 @@ def load_marketing_exports(
     chunks, target = _unpacked(spark, source, "mail"), Lake.open(spark, lake)
     destination = _destination(target, database, EXPORT_ROWS_PER_INSERT)
     records = accepted_records(chunks, ACTIVITY_COLUMNS).select("dataset", "file_path", *ACTIVITY_COLUMNS)
-    datasets, exports = StackedTables(chunks, "dataset").table_names(), StackedTables(records, "dataset")
+    exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in table_sizes(chunks, "dataset")}
     run_together(
         spark,
         partial(target.tables("rejects").replace_table, "marketing_exports", rejected_records(chunks)),
-        *(partial(destination.replace_table, dataset, exports.table(dataset)) for dataset in datasets),
+        *(partial(destination.replace_table, name, export) for name, export in exports.items()),
     )
-    loaded = [destination.table(dataset).select(F.lit(dataset).alias("dataset"), "*") for dataset in datasets]
+    loaded = [destination.table(name).select(F.lit(name).alias("dataset"), "*") for name in exports]
     return union_all(loaded) if loaded else records
 
 

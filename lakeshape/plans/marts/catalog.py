@@ -63,7 +63,7 @@ def sales_deadline(spark: SparkSession, start: str, program_type_id: str) -> Col
     """
     days = F.lit(int(setting(spark, "salesDeadline.days") or DEFAULT_DEADLINE_DAYS))
     by_type = json.loads(setting(spark, "salesDeadline.daysByProgramType") or "{}")
-    return F.date_sub(start, F.coalesce(decode_enum(program_type_id, by_type), days) if by_type else days)
+    return F.date_sub(start, F.coalesce(decode_enum(program_type_id, by_type), days))
 
 
 def _offering(tables: Entities) -> DataFrame:

@@ -120,9 +120,10 @@ def _academic_training(tables: Entities) -> DataFrame:
 
 
 def _language_competence(tables: Entities) -> DataFrame:
-    levels = tables.entity("language").where(ACTIVE).select("person_id", "name", "record_id", "level_number", "level_name")
+    competence = ["person_id", "name"]
+    levels = tables.entity("language").where(ACTIVE).select(*competence, "record_id", "level_number", "level_name")
     # Inverting the id's bits makes the lowest id the greatest, to settle ties.
-    best = last_per_key(levels, ["person_id", "name"], ["level_number", F.bitwise_not("record_id")])
+    best = last_per_key(levels, competence, ["level_number", F.bitwise_not("record_id")])
     return of_active_people(best, tables).selectExpr(
         "record_id AS language_competence_id", "person_id", "name AS language", "level_number", "level_name AS level"
     )

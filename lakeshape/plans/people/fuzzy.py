@@ -31,12 +31,20 @@ _MODEL_INPUTS = ("net_agreement", "ambiguous", *_EVIDENCE)
 
 
 def _comparable(people: DataFrame, *kept: str) -> DataFrame:
-    """The fields in comparable form. ``mailbox`` is the letters before the '@', which outlive a change of provider."""
-    words, email, empty = F.sort_array(name_words("full_name")), email_key("email_address"), F.lit("")
-    mailbox = F.regexp_replace(F.substring_index("email", "@", 1), r"\P{L}", "")
-    return people.select(*kept, words.alias("words"), email.alias("email"), phone_key("telephone").alias("phone")).withColumns(
-        {"name": F.nullif(F.array_join("words", " "), empty), "mailbox": F.nullif(mailbox, empty)}
+    """The fields in comparable form. ``mailbox``, the letters before the '@', outlives a change of provider."""
+    cleaned = people.select(
+        *kept,
+        F.sort_array(name_words("full_name")).alias("words"),
+        email_key("email_address").alias("email"),
+        phone_key("telephone").alias("phone"),
     )
+    derived = cleaned.selectExpr(
+        "*",
+        "nullif(array_join(words, ' '), '') AS name",
+        r"nullif(regexp_replace(substring_index(email, '@', 1), r'\P{L}+', ''), '') AS mailbox",
+        "aggregate(array_distinct(words), 0L, (hash, word) -> hash ^ xxhash64(word)) AS name_hash",
+    )
+    return materialize(derived)
 
 
 def _search_keys(people: DataFrame, person: str) -> DataFrame:
@@ -46,15 +54,17 @@ def _search_keys(people: DataFrame, person: str) -> DataFrame:
     A name's hash combines those of its words, so a variant rehashes only the word that it changes.
     """
     combinations = [fields for channel in _CHANNELS for fields in (channel, (*channel, "name"))]
-    exact = [
+    hashes = [
         f"IF({' OR '.join(f'{field} IS NULL' for field in fields)}, NULL, xxhash64({n}, {', '.join(fields)}))"
         for n, fields in enumerate(combinations)
     ]
-    variants = """flatten(transform(words, word -> transform(sequence(0, length(word)), cut ->
-        whole ^ xxhash64(word) ^ xxhash64(concat(left(word, cut - 1), substr(word, cut + 1))))))"""
-    whole = F.expr("aggregate(array_distinct(words), 0L, (hash, word) -> hash ^ xxhash64(word))")
-    keys = f"concat(array({', '.join(exact)}), coalesce({variants}, array()))"
-    return people.withColumn("whole", whole).selectExpr(person, f"explode({keys}) AS search_key").where("search_key IS NOT NULL")
+    exact = people.selectExpr(person, f"explode(array({', '.join(hashes)})) AS search_key")
+    variants = (
+        people.selectExpr(person, "name_hash", "explode(words) AS word")
+        .selectExpr("*", "explode(sequence(0, length(word))) AS cut")
+        .selectExpr(person, "name_hash ^ xxhash64(word) ^ xxhash64(left(word, cut - 1) || substr(word, cut + 1))")
+    )
+    return exact.where("search_key IS NOT NULL").union(variants)
 
 
 def _agreement(field: str, similar: Column | None = None) -> Column:
@@ -69,7 +79,7 @@ def _candidates(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
     index = (
         _search_keys(contacts, "person_id")
         .groupBy("search_key")
-        .agg(F.min("person_id").alias("person_id"), (F.min("person_id") != F.max("person_id")).alias("shared"))
+        .agg(F.expr("min(person_id) AS person_id"), F.expr("min(person_id) <> max(person_id) AS shared"))
     )
     found = (
         lookup(_search_keys(applicants, "person_id_oa"), index, "search_key", "inner")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from lakeshape.operators.columns import map_columns, union_all
 from lakeshape.operators.labels import decode_enum
 from lakeshape.operators.profiling import audit_keys, profile_columns
+from lakeshape.parallel import run_all
 from lakeshape.plans.crm import ENGLISH, SPANISH
 from lakeshape.sources import open_tables, schemas
 from lakeshape.sources.landed_files import FORMATS, file_outcomes
 
+AUDITED_TABLES = (schemas.LEDGER_POSTING, schemas.STORE, schemas.OPPORTUNITY, schemas.LEDGER_ACCOUNT)
+
 # The entity that owns each kind of row in the admissions table.
 OWNERS = {"admission": "contact", "recommender": "admission", "grant": "admission", "fellowship": "grant"}
 
@@ -29,12 +32,14 @@ def profile_table(spark: SparkSession, source: str, table: str = schemas.CONTACT
 
 def key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Whether the keys that extracts are ordered and joined by are unique; company codes count in any case."""
-    tables, audits = open_tables(spark, source), []
-    for table in (schemas.OPPORTUNITY, schemas.LEDGER_ACCOUNT, schemas.LEDGER_POSTING, schemas.STORE):
+    tables = open_tables(spark, source)
+
+    def audit(table: schemas.TableSchema) -> DataFrame:
         rows = tables.table(table.name)
         rows = map_columns(rows, F.upper, "dataareaid") if "dataareaid" in table.keys else rows
-        audits.append(audit_keys(rows, table.keys).select(F.lit(table.name).alias("table_name"), "*"))
-    return union_all(audits)
+        return audit_keys(rows, table.keys).select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(run_all(spark, audit, AUDITED_TABLES))
 
 
 def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -50,7 +55,8 @@ def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
         F.expr("IF(entity = 'admission', person_id, parent_id)"),
     )
     owner = ["owner_entity", "owner_id"]
-    owned = details.union(admissions).toDF("table_name", "entity", *owner).groupBy("table_name", "entity", *owner).count()
+    claims = details.union(admissions).toDF("table_name", "entity", *owner)
+    owned = claims.groupBy(claims.columns).count()
     owners = (
         tables.entity("contact")
         .select(F.lit("contact"), "person_id", "statecode")

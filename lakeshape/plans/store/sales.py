@@ -14,7 +14,7 @@ from lakeshape.operators.columns import empty_as_null
 from lakeshape.operators.joins import lookup, pad_childless
 from lakeshape.operators.ordering import number_rows
 from lakeshape.operators.ranking import top_per_key
-from lakeshape.plans.landing.store import dump_zone
+from lakeshape.plans.landing.store import dump_tables, dump_zone
 from lakeshape.plans.store.rows import store_rows
 from lakeshape.sources import open_tables
 from lakeshape.sources.csv_files import DOUBLE_QUOTED
@@ -170,6 +170,13 @@ def track_sales_wide(
     return _publish("canciones", "track_sales_wide", build, spark, source, lake, from_dump)
 
 
+def store_landing_to_process(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+    """Dump the store's database, then publish and return the wide sales table, built from the dumped files alone."""
+    target = Lake.open(spark, lake)
+    dump_tables(open_tables(spark, source), target)
+    return track_sales_wide(spark, source, target.root, from_dump=True)
+
+
 def track_buyers_nested(
     spark: SparkSession, source: str, lake: str | None = None, from_dump: bool = False
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -41,6 +41,9 @@ class Dialect:
 PIPE_QUOTED = Dialect(quote="|")
 DOUBLE_QUOTED = Dialect(quote='"')
 
+# A gzip file can't be split, so this bounds the work of the task that later reads it.
+ROWS_PER_FILE = 300_000
+
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -55,42 +58,56 @@ def _nested(schema: StructType | None) -> list[StructField]:
     return [field for field in schema or () if isinstance(field.dataType, _NESTED)]
 
 
-def write_csv(
-    frame: DataFrame, path: str, dialect: Dialect, append: bool = False, max_rows_per_file: int = 0
-) -> int:
-    """Write one gzip UTF-8 file with a header per partition, and return the number of rows.
-
-    Null is written as nothing, empty text as a pair of quotes, and a nested value as JSON.
-    """
+def _writer(frame: DataFrame, dialect: Dialect, max_rows_per_file: int) -> DataFrameWriter:
     for field in _nested(frame.schema):
         frame = frame.withColumn(field.name, F.to_json(quoted(field.name), EXACT_TIMES))
-    written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.options(
+    return frame.write.options(
         **dialect.options(),
         **EXACT_TIMES,
         compression="gzip",
         emptyValue=dialect.quote * 2,
         maxRecordsPerFile=max_rows_per_file,
-    ).csv(path, mode="append" if append else "overwrite")
+    )
+
+
+def write_csv(
+    frame: DataFrame, path: str, dialect: Dialect, append: bool = False, max_rows_per_file: int = ROWS_PER_FILE
+) -> int:
+    """Write gzip UTF-8 files, each with a header, and return the number of rows.
+
+    Null is written as nothing, empty text as a pair of quotes, and a nested value as JSON.
+    """
+    written = Observation()
+    counted = frame.observe(written, F.count("*").alias("rows"))
+    _writer(counted, dialect, max_rows_per_file).csv(path, mode="append" if append else "overwrite")
     return written.get["rows"]
 
 
+def write_csv_partitions(frame: DataFrame, path: str, dialect: Dialect, column: str) -> None:
+    """Replace ``path`` with one folder ``COLUMN=VALUE`` per value of ``column``, in one pass over the rows."""
+    writer = _writer(frame, dialect, ROWS_PER_FILE).option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).csv(path, mode="overwrite")
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
     dialect: Dialect,
     schema: StructType | None = None,
     keep_empty: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read files that share one header; a file whose header differs, or a broken record, is an error.
 
-    ``schema`` lists all columns in the files' order. Without it they are text, named by the header.
-    Empty text is null, as most CSV readers have it, unless ``keep_empty`` asks to tell the two apart.
+    ``schema`` lists all columns in the files' order. Without it the header names them, and they are
+    text unless ``infer_types`` spends a further pass on their types. Empty text is null, as most CSV
+    readers have it, unless ``keep_empty`` asks to tell the two apart.
     """
     reader = spark.read.options(
         **dialect.options(),
         multiLine=True,
         enforceSchema=False,
+        inferSchema=infer_types,
         mode="FAILFAST",
         # Left at its default, this option swallows the NUL characters in quoted values.
         charToEscapeQuoteEscaping=dialect.quote,

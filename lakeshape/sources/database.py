@@ -1,7 +1,7 @@
 """Relational databases over JDBC: parallel scans, queries that the database computes, and replacing loads.
 
-A database is named in the session's settings, ``spark.lakeshape.database.NAME.url`` and optionally
-``.user`` and ``.password``, so that no address or secret stands in code.
+A database is named in the session's settings, so that no address or secret stands in code:
+``spark.lakeshape.database.NAME.url``, and optionally ``.user``, ``.password`` and the JDBC class ``.driver``.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ class Database(Tables):
         url = setting(spark, f"database.{name}.url")
         if not url:
             raise ValueError(f"Set {SETTINGS_PREFIX}database.{name}.url to the database's JDBC URL.")
-        login = {key: setting(spark, f"database.{name}.{key}") for key in ("user", "password")}
+        login = {key: setting(spark, f"database.{name}.{key}") for key in ("user", "password", "driver")}
         return cls(spark, url, {key: value for key, value in login.items() if value}, rows_per_insert)
 
     def table_names(self) -> list[str]:
@@ -129,13 +129,14 @@ class Database(Tables):
         rows = int(self.query(f"SELECT COUNT(*) AS n FROM {keyed_rows}").first()[0])
         step = max(1, math.ceil(rows / max(MIN_RANGES, math.ceil(rows / rows_per_range))))
         numbered = self.syntax.numbered_keys.format(keys=listed, rows=keyed_rows)
-        starts = f"SELECT place, {listed} FROM ({numbered}) n WHERE place > 0 AND place = {step} * FLOOR(place / {step})"
-        cuts = [row[1:] for row in sorted(self.query(starts).collect(), key=lambda row: row[0])]
-        ranges = []
-        for low, high in pairwise([None, *cuts, None]):
-            bounds = [self._compare(names, low, ">", ">=") if low else None, self._compare(names, high, "<", "<") if high else None]
-            ranges.append(" AND ".join(filter(None, [filled, *bounds])))
-        return [*ranges, f"NOT ({filled})", *[_NO_ROWS] * (MIN_RANGES - len(ranges) - 1)]
+        is_start = f"place > 0 AND place = {step} * FLOOR(place / {step})"
+        starts = self.query(f"SELECT place, {listed} FROM ({numbered}) n WHERE {is_start}").collect()
+        ranges = [f"NOT ({filled})"]
+        for low, high in pairwise([None, *(start[1:] for start in sorted(starts)), None]):
+            from_low = [self._compare(names, low, ">", ">=")] if low else []
+            below_high = [self._compare(names, high, "<", "<")] if high else []
+            ranges.append(" AND ".join([filled, *from_low, *below_high]))
+        return ranges + [_NO_ROWS] * (MIN_RANGES - len(ranges))
 
     def _compare(self, names: Sequence[str], values: Sequence[object], beyond: str, last: str) -> str:
         name, value = names[0], self.syntax.literal(values[0])
@@ -205,6 +206,8 @@ class Database(Tables):
 
     def _connection(self):
         java = self.spark._jvm.java
+        if jdbc_class := self._properties.get("driver"):
+            self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         properties = java.util.Properties()
         for key, value in self._properties.items():
             properties.setProperty(key, value)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from lakeshape import storage
 from lakeshape.operators.columns import keys_first, union_all
 from lakeshape.session import setting
-from lakeshape.sources.csv_files import PIPE_QUOTED, Dialect, read_csv, write_csv
+from lakeshape.sources.csv_files import PIPE_QUOTED, ROWS_PER_FILE, Dialect, read_csv, write_csv
 from lakeshape.sources.schemas import TABLE_OF_ENTITY
 from lakeshape.sources.tables import ParquetFolder
 
@@ -40,16 +40,22 @@ def utc_now() -> str:
 
 @dataclass(frozen=True)
 class Zone:
-    """The datasets of one source system at one stage."""
+    """The datasets of one source system at one stage. Their folders' names start with ``prefix``."""
 
     lake: Lake
     name: str
     system: str
     dialect: Dialect
+    prefix: str = ""
+
+    @property
+    def folder(self) -> str:
+        """The folder that holds the datasets."""
+        return self.lake.path(self.name, self.system)
 
     def path(self, dataset: str) -> str:
         """The dataset's folder."""
-        return self.lake.path(self.name, self.system, dataset)
+        return f"{self.folder}/{self.prefix}{storage.folder_name(dataset)}"
 
     def read(self, dataset: str) -> DataFrame:
         """A dataset as text columns, named by its header."""
@@ -92,7 +98,7 @@ class Run:
         frame: DataFrame,
         keys: Sequence[str] = (),
         append: bool = False,
-        max_rows_per_file: int = 0,
+        max_rows_per_file: int = ROWS_PER_FILE,
     ) -> Published:
         """Replace a dataset with ``frame``, or add to it, with the key columns first."""
         frame = keys_first(frame, keys) if keys else frame
@@ -118,9 +124,9 @@ class Lake:
         """A path inside the lake, whatever characters ``names`` hold."""
         return "/".join([self.root, *map(storage.folder_name, names)])
 
-    def landing(self, system: str, dialect: Dialect = PIPE_QUOTED) -> Zone:
+    def landing(self, system: str, dialect: Dialect = PIPE_QUOTED, prefix: str = "") -> Zone:
         """Where a source system's entities arrive, unchanged."""
-        return Zone(self, "landing", system, dialect)
+        return Zone(self, "landing", system, dialect, prefix)
 
     def process(self, system: str, dialect: Dialect = PIPE_QUOTED) -> Zone:
         """Where the datasets derived from a source system go."""

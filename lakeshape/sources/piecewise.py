@@ -13,7 +13,7 @@ from lakeshape import storage
 from lakeshape.operators.columns import keys_first
 from lakeshape.operators.ordering import KeyRanges
 from lakeshape.parallel import run_all
-from lakeshape.sources.csv_files import read_csv, write_csv
+from lakeshape.sources.csv_files import ROWS_PER_FILE, read_csv, write_csv
 from lakeshape.sources.lake import Published, Run, Zone
 
 _PLAN = "plan.json"
@@ -33,7 +33,7 @@ class PiecewiseDataset:
     name: str
     keys: Sequence[str]
     pieces: int = 4
-    max_rows_per_file: int = 300_000
+    max_rows_per_file: int = ROWS_PER_FILE
 
     def land(self, frame: DataFrame, process: str, code: str, max_pieces: int | None = None) -> bool:
         """Write the missing pieces, at most ``max_pieces`` of them, and say whether the landing is complete.

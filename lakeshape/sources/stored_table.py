@@ -80,27 +80,20 @@ class KeyedTable(StoredTable):
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys, and replace whole rows by later versions. Stale or replayed rows change nothing."""
-        self.add_news(self.news_in(batch.select(self.schema.names)))
-
-    def news_in(self, batch: DataFrame) -> DataFrame:
-        """The batch's latest row for each key that is absent from the table or stored in an earlier version."""
-        folders, keys = self.current_folders(), list(self.keys)
-        if not folders:
-            return self._latest(batch)
-        # Narrowing the table to the batch's keys first keeps it out of the shuffle when the batch is small.
-        stored = (
-            self._scan(folders)
-            .join(batch.select(keys).distinct(), keys, "left_semi")
-            .groupBy(keys)
-            .agg(F.max(self.version).alias("_stored"))
-        )
-        is_news = F.isnull("_stored") | (F.col(self.version) > F.col("_stored"))
-        return self._latest(batch).join(stored, keys, "left").where(is_news).drop("_stored")
-
-    def add_news(self, news: DataFrame) -> None:
-        """Store rows that ``news_in`` has selected."""
+        arrivals = self.with_stored(self._latest(batch.select(self.schema.names)))
+        self.put(arrivals.where(F.isnull("stored") | (F.col(self.version) > F.col("stored")[self.version])))
+
+    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``stored`` to rows with distinct keys: the table's version and ``columns`` for the key, or null."""
+        keys, wanted = list(self.keys), [self.version, *columns]
+        # Narrowing the table to these keys first keeps it out of the shuffle when they are few.
+        versions = self._scan(self.current_folders()).select(*keys, *wanted).join(rows, keys, "left_semi")
+        return rows.join(self._latest(versions).select(*keys, F.struct(wanted).alias("stored")), keys, "left")
+
+    def put(self, rows: DataFrame) -> None:
+        """Store rows with distinct keys that are known to be new or later than the stored ones."""
         folders = self.current_folders()
-        self._write(news, _CHANGES if folders else _FULL)
+        self._write(rows, _CHANGES if folders else _FULL)
         if len(folders) >= self.max_change_sets:
             self.replace(self.read())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ class Tables(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = {}
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -39,10 +41,12 @@ class Tables(ABC):
 
     def table(self, name: str, keys: Sequence[str] = ()) -> DataFrame:
         """One whole table. ``keys`` tells a source that reads in key ranges what to cut it by."""
-        if name not in self._opened:
-            known = TABLES.get(name)
-            self._opened[name] = known.apply(self._open(name, known.keys)) if known else self._open(name, keys)
-        return self._opened[name]
+        # Opening runs a job or plans key ranges, so threads that want the same table share one opening.
+        with self._opening.setdefault(name, Lock()):
+            if name not in self._opened:
+                known = TABLES.get(name)
+                self._opened[name] = known.apply(self._open(name, known.keys)) if known else self._open(name, keys)
+            return self._opened[name]
 
     def entity(self, name: str, *siblings: str) -> DataFrame:
         """The rows of one entity and its ``siblings``, picked out of the table that holds them."""
@@ -76,18 +80,9 @@ class ParquetFolder(Tables):
         return f"{self.path}/{storage.folder_name(name)}{self._SUFFIX}"
 
 
-class StackedTables(Tables):
-    """The tables inside one frame, told apart by a column."""
-
-    def __init__(self, rows: DataFrame, column: str = ENTITY_COLUMN) -> None:
-        super().__init__(rows.sparkSession)
-        self._rows, self._column = rows, column
-
-    def table_names(self) -> list[str]:
-        found = self._rows.select(self._column).distinct().take(MAX_TABLES + 1)
-        if len(found) > MAX_TABLES:
-            raise ValueError(f"Column {self._column} names more than {MAX_TABLES} tables")
-        return sorted(name for (name,) in found)
-
-    def _open(self, name: str, keys: Sequence[str]) -> DataFrame:
-        return self._rows.where(F.col(self._column) == name).drop(self._column)
+def table_sizes(rows: DataFrame, column: str) -> dict[str, int]:
+    """The tables stacked in a frame, as named by ``column``, and the number of rows of each."""
+    found = rows.groupBy(column).count().take(MAX_TABLES + 1)
+    if len(found) > MAX_TABLES:
+        raise ValueError(f"Column {column} names more than {MAX_TABLES} tables")
+    return dict(sorted(found))

@@ -38,13 +38,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table in the shared folder, and return that table.
+    """Compute ``frame`` once, into a new Parquet table in the shared folder, and return that table.
 
-    The result outlives any executor, has no lineage, and gives the planner its true size.
+    The result outlives any executor, has no lineage, and gives the planner its true size. It lasts
+    until the application ends.
     """
-    path = new_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_folder(spark, "step")
+    frame.write.parquet(path, mode="errorifexists")
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def folder_name(name: str) -> str:

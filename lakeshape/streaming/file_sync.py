@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshape import storage
+from lakeshape.operators.ranking import last_per_key
 from lakeshape.sources.lake import Lake, Run
 from lakeshape.sources.schemas import LANDED_FILE
 from lakeshape.sources.stored_table import KeyedTable
@@ -20,8 +21,14 @@ from lakeshape.streaming.inbox import arriving, catch_up
 cloudpickle.register_pickle_by_value(file_copies)
 
 _PUBLICATION = """
-    file_path string, modified_at timestamp_ntz, process string, version string, code string,
-    started_at timestamp_ntz, finished_at timestamp_ntz
+    file_path string, modified_at timestamp_ntz, source_sha256 string, batch bigint, process string,
+    version string, code string, started_at timestamp_ntz, finished_at timestamp_ntz
+"""
+
+# A late delivery of an older state of a file must not replace a newer one.
+_IS_DUE = """
+    stored IS NULL OR modified_at > stored.modified_at
+    OR (modified_at = stored.modified_at AND source_sha256 <> stored.source_sha256)
 """
 
 
@@ -32,7 +39,7 @@ class FileSync:
     lake: Lake
 
     def run(self, files: DataFrame) -> Run:
-        """Publish the files of a stream that aren't in the target yet, or were modified after the copy there."""
+        """Publish the files of a stream that aren't in the target yet, or have changed since they were copied."""
         run, publications = Run("Sync of landed files", "sync_files"), self._publications()
         lineage = {
             "process": F.lit(run.process),
@@ -42,9 +49,12 @@ class FileSync:
         }
         copy = partial(file_copies.write_files, self._target())
 
-        def publish(batch: DataFrame, _: int) -> None:
-            due = publications.news_in(batch.select("file_path", "modified_at", "content"))
-            publications.add_news(due.withColumns(lineage).mapInArrow(copy, publications.schema))
+        def publish(batch: DataFrame, number: int) -> None:
+            digested = batch.selectExpr("file_path", "modified_at", "sha2(content, 256) AS source_sha256", "content")
+            arrived = last_per_key(digested, "file_path", ["modified_at", "source_sha256"])
+            due = publications.with_stored(arrived, "modified_at", "source_sha256").where(_IS_DUE).drop("stored")
+            described = due.withColumns({"batch": F.lit(number).cast("bigint"), **lineage})
+            publications.put(described.mapInArrow(copy, publications.schema))
 
         catch_up(self.lake.spark, files.writeStream.foreachBatch(publish), self._folder())
         return run
@@ -62,7 +72,7 @@ class FileSync:
 
     def _publications(self) -> KeyedTable:
         schema = StructType.fromDDL(_PUBLICATION)
-        return KeyedTable(self.lake.spark, f"{self._folder()}/publications", schema, ["file_path"], "modified_at")
+        return KeyedTable(self.lake.spark, f"{self._folder()}/publications", schema, ["file_path"], "batch")
 
 
 def sync_files(

@@ -31,5 +31,6 @@ def update_daily_totals(
     folder = Lake.open(spark, lake).path("streams", "ledger_daily")
     totals = daily_totals(arriving(spark, source, LEDGER_POSTING, files_per_batch))
     stored = StoredTable(spark, f"{folder}/totals", totals.schema)
-    catch_up(spark, totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: stored.replace(rows)), folder)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: stored.replace(rows))
+    catch_up(spark, writer, folder)
     return stored.read()

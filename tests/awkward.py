@@ -47,9 +47,9 @@ _POOLS = {
     "kind": ["Score", "Multiscore", "Literal", "score", ""],
     "detail": ["7", " -7.50\n", "7,5", "1e2", ".5", "+3", "12\n13", "B+", " ", ""],
     "country": ["ES", "es ", "FR", "\xa0fr", "US", "dé", " ", ""],
-    "email_address": ["none@mail.example", " ", ""] + [f"{pad}u{n}@mail.example" for n in range(9) for pad in ("", "\t")],
+    "email_address": ["none@mail.example", " ", ""] + [f"{pad}u{n}@mail.example" for n in range(9) for pad in " \t"],
     "telephone": ["", "n/a", "N/A"] + [form.format(n) for n in range(9) for form in ("+999 {}", "(999)-{}")],
-    "years_of_experience": ["12.0", " 012\xa0", "12.5", "-0", "1e2", "1e15", "1e999", "5.", "NaN", "7,5", "1d", " ", ""],
+    "years_of_experience": "12.0| 012\xa0|12.5|-0|1e2|1e15|1e999|5.|NaN|7,5|1d| |".split("|"),
     "dataareaid": ["abc", "ABC", "dñl", "DÑL", "o'x", " abc"],
     "accountnum": ["0010", "10", "20", "30", " 30", ""],
     "voucher": ["V1", "V2", "v1", "V3", "V4", ""],
@@ -98,7 +98,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def stacked(table: str, ids: list, first: tuple[str, ...] = ()) -> list[dict]:
         """The ids that other rows point at belong to the ``first`` entities."""
         entities = [chance.choice(first if first and n < 36 else TABLES[table].entities) for n in range(len(ids))]
-        return [{"record_id": id_, "entity": entity} for id_, entity in zip(ids, [*entities[:-1], "Other"], strict=True)]
+        entities[-1] = "Other"
+        return [{"record_id": id_, "entity": entity} for id_, entity in zip(ids, entities, strict=True)]
 
     coded = "gender contact_type candidate_status statuscode programtype commercialized academiccatalog untrueprogram"
     keys = {

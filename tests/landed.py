@@ -32,12 +32,13 @@ _RECORD_END = {"mail": "\r\n", "mail_zip": "\r\n", "legacy": "\n\r", "blocks": "
 
 _NUMBERS = ["1", "2", "3", "12.0", "-7", "12.5", "1e2", "?", " 4", "9" * 20, ""]
 _ISO_TIMES = ["2016-01-31 23:59:00", "2016-03-27 02:30:00", "2016-02-30 00:00:00", "2016", ""]
+_DAY_FIRST_TIMES = ["31/01/2017 23:59:00", "26/03/2017 02:30:00", "31/02/2017 10:00:00", "1/1/2017 24:00:00"]
 _VALUES = {
     "action": ["sent", "open", "click", "bounce", "Open", ""],
     "campaign": ["Beca “Ñ” 500 €", 'say "hi"; bye', "two\r\nlines", ""],
     "link": ["www.site.example/a", ""],
     "email": ["u1@mail.example", " U1@MAIL.EXAMPLE\xa0", "u2@mail.example", "stranger@mail.example", " ", ""],
-    "action_time": ["31/01/2017 23:59:00", "26/03/2017 02:30:00", "31/02/2017 10:00:00", "1/1/2017 24:00:00", "ayer", ""],
+    "action_time": [*_DAY_FIRST_TIMES, "ayer", ""],
     "amount": ["12,50 €", "0,00 €", "12,5 €", "-1,00 €", "9" * 17 + ",00 €", "gratis", ""],
     "creation_date": _ISO_TIMES,
     "actual_end": _ISO_TIMES,

@@ -79,9 +79,9 @@ def test_a_text_key_gives_at_least_four_ranges(spark, database, count):
 
 def test_the_database_counts_and_its_auxiliary_tables_are_dropped(spark, database):
     contacts = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, None)], "person_id long, statecode int")
-    admissions = [(10, 1, 0), (12, 1, 0), (13, 1, 1), (14, 2, 0), (15, None, 0), (16, 9, 0), (17, 4, 0)]
+    rows = [(10, 1, 0), (12, 1, 0), (13, 1, 1), (14, 2, 0), (15, None, 0), (16, 9, 0), (17, 4, 0)]
     database.replace_table("contact", contacts)
-    database.replace_table("admission", spark.createDataFrame(admissions, "record_id long, person_id long, statecode int"))
+    database.replace_table("admission", spark.createDataFrame(rows, "record_id long, person_id long, statecode int"))
     assert_rows(admissions_per_contact(database), [(1, 2, 12)])
     with pytest.raises(Py4JJavaError, match="absent"):
         admissions_per_contact(database, admissions="absent")

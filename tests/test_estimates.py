@@ -112,7 +112,8 @@ def test_the_matcher_sees_through_typos_and_placeholders_but_leaves_strangers_al
         first, last = ("".join(chance.choices("bcdfglmnprstaeiou", k=7)) for _ in range(2))
         shared = number % 3 == 0
         address = "none@mail.example" if shared else f"{first}.{last}{number}@mail.example"
-        return {"full_name": f"{first} {last}", "email_address": address, "telephone": f"+999 {0 if shared else number}"}
+        telephone = f"+999 {0 if shared else number}"
+        return {"full_name": f"{first} {last}", "email_address": address, "telephone": telephone}
 
     contacts = [invent(number) | {"person_id": number} for number in range(300)]
     applicants = []
@@ -129,7 +130,8 @@ def test_the_matcher_sees_through_typos_and_placeholders_but_leaves_strangers_al
     applicants += [invent(number) | {"person_id_oa": number} for number in range(300, 330)] + [{"person_id_oa": 330}]
     admissions = [{"record_id": number, "entity": "admission", "person_id": number} for number in range(200)]
 
-    matches = fuzzy_applicant_match(spark, tables(crm_contact=contacts, oa_applicant=applicants, crm_admission=admissions))
+    source = tables(crm_contact=contacts, oa_applicant=applicants, crm_admission=admissions)
+    matches = fuzzy_applicant_match(spark, source)
     assert_rows(matches.select("person_id_oa", "person_id"), [(n, n if n < 300 else None) for n in range(200, 331)])
 
 

@@ -20,34 +20,42 @@ def evaluate(spark, values, expression):
     return frame.select(expression).toArrow().column(0).to_pylist()
 
 
-@pytest.mark.parametrize(
-    ("function", "cases"),
-    [
-        (text.non_blank, {" a b\n": "a b", "\t\xa0": None, "": None}),
-        (
-            text.title_case,
-            {"ac/dc": "Ac/Dc", "o'neil": "O'Neil", "jean-luc 2nd": "Jean-Luc 2Nd", "ÁNGEL ñu": "Ángel Ñu", "ΩΣ": "Ως"},
-        ),
-        (keys.email_key, {" Ana@Mail.Example\xa0": "ana@mail.example", " ": None}),
-        (keys.phone_key, {"(999) 60-1": "999601", "n/a": None, "٣": None}),
-        (keys.name_words, {" O'Neil-Peña,  JOSÉ ": ["oneil", "pena", "jose"], "--": []}),
-        (missing.null_if_missing, {"NA": None, "": None, "na": "na", " ": " "}),
-        (parsing.parse_integer, {"+007": 7, "9223372036854775808": None, "1.0": None, "1\n": None, " 1": None}),
-        (parsing.parse_id, {"12.0": 12, "9007199254740993.00": 9007199254740993, "12.5": None, "12.": None}),
-        (parsing.parse_float, {"1e2": 100.0, "-0.5": -0.5, ".5": None, "1d": None, "NaN": None, "1e999": None}),
-        (parsing.whole_number, {12.0: 12, -3.0: -3, 12.5: None, 1e15: None, float("nan"): None}),
-        (parsing.parse_euros, {"12,50 €": Decimal("12.50"), "12,5 €": None, "12,50": None, "9" * 17 + ",00 €": None}),
-        (parsing.parse_time, {"2016-01-31 23:59:00": datetime(2016, 1, 31, 23, 59), "2016-01-31": None}),
-        (
-            parsing.parse_day_first_time,
-            {"01/02/2017 00:00:59": datetime(2017, 2, 1, 0, 0, 59), "31/02/2017 00:00:00": None, "01/02/2017 24:00:00": None},
-        ),
-        (academic.parse_intake, {"OCT-2016": date(2016, 10, 1), " ene-2017\n": date(2017, 1, 1), "TBD": None, "XXX-2016": None}),
-        (academic.season, {date(2016, 12, 1): "winter", date(2017, 3, 1): "spring", date(2017, 11, 1): "autumn"}),
-        (academic.academic_year, {date(2016, 9, 1): "2016-2017", date(2016, 8, 31): "2015-2016"}),
-    ],
-    ids=lambda each: getattr(each, "__name__", ""),
-)
+CASES = {
+    text.non_blank: {" a b\n": "a b", "\t\xa0": None, "": None},
+    text.title_case: {
+        "ac/dc": "Ac/Dc",
+        "o'neil": "O'Neil",
+        "jean-luc 2nd": "Jean-Luc 2Nd",
+        "ÁNGEL ñu": "Ángel Ñu",
+        "ΩΣ": "Ως",
+    },
+    keys.email_key: {" Ana@Mail.Example\xa0": "ana@mail.example", " ": None},
+    keys.phone_key: {"(999) 60-1": "999601", "n/a": None, "٣": None},
+    keys.name_words: {" O'Neil-Peña,  JOSÉ ": ["oneil", "pena", "jose"], "--": []},
+    missing.null_if_missing: {"NA": None, "": None, "na": "na", " ": " "},
+    parsing.parse_integer: {"+007": 7, "9223372036854775808": None, "1.0": None, "1\n": None, " 1": None},
+    parsing.parse_id: {"12.0": 12, "9007199254740993.00": 9007199254740993, "12.5": None, "12.": None},
+    parsing.parse_float: {"1e2": 100.0, "-0.5": -0.5, ".5": None, "1d": None, "NaN": None, "1e999": None},
+    parsing.whole_number: {12.0: 12, -3.0: -3, 12.5: None, 1e15: None, float("nan"): None},
+    parsing.parse_euros: {"12,50 €": Decimal("12.50"), "12,5 €": None, "12,50": None, "9" * 17 + ",00 €": None},
+    parsing.parse_time: {"2016-01-31 23:59:00": datetime(2016, 1, 31, 23, 59), "2016-01-31": None},
+    parsing.parse_day_first_time: {
+        "01/02/2017 00:00:59": datetime(2017, 2, 1, 0, 0, 59),
+        "31/02/2017 00:00:00": None,
+        "01/02/2017 24:00:00": None,
+    },
+    academic.parse_intake: {
+        "OCT-2016": date(2016, 10, 1),
+        " ene-2017\n": date(2017, 1, 1),
+        "TBD": None,
+        "XXX-2016": None,
+    },
+    academic.season: {date(2016, 12, 1): "winter", date(2017, 3, 1): "spring", date(2017, 11, 1): "autumn"},
+    academic.academic_year: {date(2016, 9, 1): "2016-2017", date(2016, 8, 31): "2015-2016"},
+}
+
+
+@pytest.mark.parametrize(("function", "cases"), CASES.items(), ids=[function.__name__ for function in CASES])
 @pytest.mark.parametrize("ansi", [True, False])
 def test_hand_worked_cases(spark, configure, ansi, function, cases):
     configure("spark.sql.ansi.enabled", ansi)

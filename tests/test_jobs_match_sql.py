@@ -6,7 +6,7 @@ from lakeshape.jobs import JOBS
 from lakeshape.sql import equivalent_sql
 from tests.support import assert_matches_sql
 
-BATCH_JOBS = [name for name, job in JOBS.items() if job.__module__.startswith("lakeshape.plans") and equivalent_sql(job)]
+BATCH_JOBS = [name for name, job in JOBS.items() if ".plans." in job.__module__ and equivalent_sql(job)]
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)

@@ -45,12 +45,21 @@ def test_every_short_run_of_special_characters_survives(spark, tmp_path, dialect
 
 def test_typed_and_nested_values_survive(spark, tmp_path):
     time = datetime(1900, 1, 1, 2, 3, 4, 567891)
-    rows = [(-(2**63), 1e-300, Decimal("-0.01"), False, date(1500, 1, 1), time, [time, None]), (0, float("inf"), *[None] * 5)]
-    frame = spark.createDataFrame(rows, "n long, x double, m decimal(18,2), b boolean, d date, t timestamp_ntz, l array<timestamp_ntz>")
+    rows = [
+        (-(2**63), 1e-300, Decimal("-0.01"), False, date(1500, 1, 1), time, [time, None]),
+        (0, float("inf"), None, None, None, None, None),
+    ]
+    schema = "n long, x double, m decimal(18,2), b boolean, d date, t timestamp_ntz, l array<timestamp_ntz>"
+    frame = spark.createDataFrame(rows, schema)
     write_csv(frame, str(tmp_path / "out"), PIPE_QUOTED)
     assert_rows(read_csv(spark, str(tmp_path / "out"), PIPE_QUOTED, frame.schema), rows)
 
 
+def test_types_are_inferred_on_request(spark, tmp_path):
+    write_csv(spark.sql("SELECT '7' AS n, '1.5' AS x, 'a;b' AS t"), str(tmp_path / "out"), DOUBLE_QUOTED)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), DOUBLE_QUOTED, infer_types=True), [(7, 1.5, "a;b")])
+
+
 def test_a_header_that_differs_from_the_schema_is_an_error(spark, tmp_path):
     frame = spark.sql("SELECT 'x' AS a, 'y' AS b")
     write_csv(frame, str(tmp_path / "out"), PIPE_QUOTED)

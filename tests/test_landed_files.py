@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from lakeshape.functions.parsing import parse_integer
+from lakeshape.plans.landing.files import collect_files
 from lakeshape.plans.marketing.engagement import campaign_engagement
 from lakeshape.plans.marketing.loads import csv_typed_scan, load_marketing_archives, load_marketing_exports
 from lakeshape.plans.marts.activities import csv_legacy_scan, mart_lead_followup, mart_opportunity_task
@@ -16,7 +17,7 @@ from lakeshape.plans.quality.audits import landed_file_audit
 from lakeshape.plans.store.playlists import csv_blocks_scan, csv_inferred_scan
 from lakeshape.sources.database import Database
 from lakeshape.sources.lake import Lake
-from lakeshape.sources.landed_files import accepted_records, files_in_folder, unpack_files
+from lakeshape.sources.landed_files import accepted_records, unpack_files
 from tests.landed import (
     LEGACY_COLUMNS,
     MAIL_COLUMNS,
@@ -74,7 +75,7 @@ def test_exports_are_loaded_as_text(spark, source):
 
 
 def test_archives_are_loaded_as_text(spark, source):
-    expected = ((file["file_path"], *map(record.get, MAIL_COLUMNS)) for file, record in sound_records(source, "mail_zip"))
+    expected = ((file["file_path"], *map(row.get, MAIL_COLUMNS)) for file, row in sound_records(source, "mail_zip"))
     assert_rows(load_marketing_archives(spark, source), expected)
 
 
@@ -111,10 +112,10 @@ def test_campaign_engagement_counts_each_record_once(spark, source):
 
 
 def test_legacy_scan_keeps_quoted_line_breaks(spark, source):
-    expected = (
-        (file["file_path"], next(iter(row.values())), row["subject"], row.get("notes", row.get("call_feedback")), row["status"])
-        for file, row in sound_records(source, "legacy")
-    )
+    expected = []
+    for file, row in sound_records(source, "legacy"):
+        key, free_text = next(iter(row.values())), row.get("notes", row.get("call_feedback"))
+        expected.append((file["file_path"], key, row["subject"], free_text, row["status"]))
     assert_rows(csv_legacy_scan(spark, source), expected)
 
 
@@ -155,8 +156,8 @@ def test_types_are_inferred_from_every_value(spark, source):
         rows = named(header, [record for block in blocks.values() for record in block])
         for ordinal, name in enumerate(header, 1):
             values = [row[name] for row in rows if row[name]]
-            fits = {"empty": not values, "integer": None not in map(integer, values), "float": None not in map(number, values)}
-            kind = next((kind for kind, fit in fits.items() if fit), "text")
+            readers = {"empty": lambda _: None, "integer": integer, "float": number, "text": str}
+            kind = next(kind for kind, read in readers.items() if None not in map(read, values))
             expected.append((folder, ordinal, name, kind, len(rows), len(values)))
     assert_rows(csv_inferred_scan(spark, source), expected)
 
@@ -170,7 +171,8 @@ def test_file_audit_accounts_for_every_file_and_record(spark, source):
             for record in (found or [])[1:]:
                 total["misshapen" if len(record) != len(found[0]) else "header" if record == found[0] else "sound"] += 1
     figures = ("files", "unreadable", "sound", "misshapen", "header")
-    assert_rows(landed_file_audit(spark, source), ((*key, *(total[f] for f in figures)) for key, total in totals.items()))
+    expected = [(*key, *(total[figure] for figure in figures)) for key, total in totals.items()]
+    assert_rows(landed_file_audit(spark, source), expected)
 
 
 @pytest.fixture
@@ -223,5 +225,6 @@ def test_exports_and_archives_load_into_a_database(spark, faulty_files, database
 
 def test_files_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "export.zip").write_bytes(zipped(csv_bytes([("campaign",), ("Año €",)], "mail", "cp1252")))
-    files = files_in_folder(spark, str(tmp_path), "marketing", "mail_zip", "cp1252")
-    assert_rows(accepted_records(unpack_files(files, "mail_zip"), ["campaign"]).select("campaign"), [("Año €",)])
+    files = collect_files(spark, str(tmp_path), "marketing", "mail_zip", "cp1252")
+    found = accepted_records(unpack_files(files, "mail_zip"), ["campaign"])
+    assert_rows(found.select("file_path", "campaign"), [(f"{tmp_path}/export.zip".lstrip("/"), "Año €")])

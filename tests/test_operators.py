@@ -25,8 +25,8 @@ from tests.support import assert_rows, records
 def frame(spark):
     def make(rows, ddl):
         schema = StructType.fromDDL(ddl)
-        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
-        return spark.createDataFrame(table, schema).repartition(3)
+        named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema).repartition(3)
 
     return make
 
@@ -54,7 +54,8 @@ def test_a_cleaning_rule_may_be_the_callers_own_python(frame):
     def swap_case(values: pd.Series) -> pd.Series:
         return values.str.swapcase()
 
-    assert_rows(columns.map_columns(frame([(1, "aB", None)], "n int, a string, b string"), swap_case), [(1, "Ab", None)])
+    rows = frame([(1, "aB", None)], "n int, a string, b string")
+    assert_rows(columns.map_columns(rows, swap_case), [(1, "Ab", None)])
 
 
 def test_columns_with_dots_and_of_any_type_can_be_profiled(frame):
@@ -109,7 +110,8 @@ def test_rows_are_numbered_within_groups_that_span_many_ranges(frame, chance, mo
 @pytest.mark.parametrize(("count", "sizes"), [(0, []), (100, [100]), (200, [100, 100]), (275, [100, 100, 75])])
 def test_pages_hold_every_row_once(spark, count, sizes):
     pages = ordering.page_bounds(spark.range(0, 7 * count, 7), "id", 100)
-    assert_rows(pages, [(n, 100 * n, {"id": 700 * n}, {"id": 700 * n + 7 * size - 7}, size) for n, size in enumerate(sizes)])
+    expected = [(n, 100 * n, {"id": 700 * n}, {"id": 700 * n + 7 * size - 7}, size) for n, size in enumerate(sizes)]
+    assert_rows(pages, expected)
 
 
 def test_fewer_rows_than_parts_give_one_part_each(spark):
@@ -153,7 +155,10 @@ def test_valid_periods_agree_with_trying_every_pair(frame, chance):
     found = lookup_valid_on(
         frame([(key, day(number)) for key, number in probes], "k int, d date"),
         frame([(key, day(s), day(e), n) for key, s, e, n in periods], "k int, s date, e date, n int"),
-        *"kdse",
+        key="k",
+        day="d",
+        start="s",
+        end="e",
         prefer=["s", "n"],
     )
     assert_rows(found, [(key, day(number), winner(key, number)) for key, number in probes])
@@ -166,7 +171,10 @@ def test_following_events_agree_with_trying_every_pair(frame, chance, span):
     flagged = flag_followed_within(
         frame([(key, day(number)) for key, number in [*probes, (1, None)]], "k int, d date"),
         frame([(key, day(number)) for key, number in [*events, (1, None)]], "k int, d date"),
-        *("k", "d", span, "followed"),
+        key="k",
+        day="d",
+        days=span,
+        flag="followed",
     )
     expected = [(key, day(n), any(k == key and 0 <= e - n <= span for k, e in events)) for key, n in probes]
     assert_rows(flagged, [*expected, (1, None, False)])
@@ -189,7 +197,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(frame, chance):
     links += [(chance.randint(1000, 1080), chance.randint(1000, 1080)) for _ in range(50)]
     both_ways = [pair for a, b in links if b is not None for pair in ((a, b), (b, a))]
     lowest = {node: min(distances(both_ways, node)) for node in {a for a, _ in both_ways}}
-    assert_rows(connected_components(frame(links, "a int, b int")), [pair for pair in lowest.items() if pair[0] != pair[1]])
+    expected = [(node, component) for node, component in lowest.items() if node != component]
+    assert_rows(connected_components(frame(links, "a int, b int")), expected)
 
 
 def test_reachability_through_chains_cycles_and_shortcuts(frame, chance):
@@ -203,5 +212,12 @@ def test_rates_follow_large_groups_and_fall_back_for_unseen_ones(frame):
     examples = [("a", n < 900) for n in range(1000)] + [(None, n < 100) for n in range(1000)] + [("rare", True)]
     model = RateModel.train(frame(examples, "x string, y boolean"), ["x"], F.col("y"))
     scored = model.score(frame([("a",), (None,), ("rare",), ("unseen",)], "x string"), "p")
-    expected = {"a": 0.9, None: 0.1, "rare": 0.58, "unseen": 0.5}
+    # The groups differ so much that one trial weighs as much as the overall rate of 0.5.
+    expected = {"a": 0.9, None: 0.1, "rare": 0.75, "unseen": 0.5}
     assert {row["x"]: row["p"] for row in records(scored)} == pytest.approx(expected, abs=0.01)
+
+
+def test_rates_ignore_an_input_that_differs_by_chance_alone(frame):
+    examples = [("a", n < 49) for n in range(100)] + [("b", n < 51) for n in range(100)]
+    model = RateModel.train(frame(examples, "x string, y boolean"), ["x"], F.col("y"))
+    assert_rows(model.score(frame([("a",), ("b",)], "x string"), "p"), [("a", 0.5), ("b", 0.5)])

@@ -28,13 +28,15 @@ def like_a_cluster(configure):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k")
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
 
 
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0."""
-    return spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS text")
+    ids = spark.range(90_000, numPartitions=8)
+    return ids.selectExpr("id", "IF(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS text")
 
 
 def largest_share(frame):

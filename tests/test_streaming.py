@@ -81,3 +81,5 @@ def test_only_new_and_changed_files_are_published(spark, inbox, lake):
     assert contents == {"x/kept.gz": b"\0\xff", "x/changed": b"new", "_empty 5%": b""}
     assert third["../out"]["size_bytes"] == 1
     assert not Path(lake, "out").exists()
+
+    assert sync("d", ("x/changed", b"same time, other bytes", 3))["x/changed"]["size_bytes"] == 22
