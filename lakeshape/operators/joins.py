@@ -65,15 +65,16 @@ def first_match_lookup(
     return lookup(frame, first_per_key(table, on, order_by), on)
 
 
-def pad_childless(details: DataFrame, masters: DataFrame, on: str) -> DataFrame:
+def pad_childless(details: DataFrame, masters: DataFrame, on: str, same_keys: DataFrame | None = None) -> DataFrame:
     """``details``, plus a row with nothing but the key for each master that has no details.
 
     An inner join of the result with the masters equals ``masters LEFT JOIN details``. Unlike that
-    outer join, it can be split when one master owns most of the details.
+    outer join, it can be split when one master owns most of the details. If ``details`` is costly,
+    ``same_keys`` is a cheaper frame to look for its keys in.
     """
-    details = details.where(F.isnotnull(on))
-    childless = masters.select(on).join(details.select(on).distinct(), on, "left_anti")
-    return details.unionByName(childless, allowMissingColumns=True)
+    owners = (details if same_keys is None else same_keys).select(on).distinct()
+    childless = masters.select(on).join(owners, on, "left_anti")
+    return details.where(F.isnotnull(on)).unionByName(childless, allowMissingColumns=True)
 
 
 def through_bridge(bridge: DataFrame, dimension: DataFrame, on: str) -> DataFrame:

@@ -58,19 +58,22 @@ class KeyRanges:
     def __len__(self) -> int:
         return len(self.cuts) + 1
 
-    def as_column(self) -> Column:
-        """The cuts as one constant array of records."""
-        return F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.key), EXACT_TIMES)
+    def as_column(self, which: slice = slice(None)) -> Column:
+        """The cuts, or a slice of them, as one constant array of records."""
+        return F.from_json(F.lit(f"[{','.join(self.cuts[which])}]"), ArrayType(self.key), EXACT_TIMES)
 
-    def range_number(self) -> Column:
-        """Each row's range, found by binary search among the cuts."""
-        cuts, key = self.as_column(), F.struct(*map(quoted, self.key.names))
-        strides = F.lit([1 << bit for bit in reversed(range(max(1, len(self.cuts).bit_length())))])
+    def assign(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add each row's range number, by a binary search that settles one bit of it per step.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        To pick out a range use ``contains``: Spark would expand a filter on this column through every step.
+        """
+        key, known_bits = F.struct(*map(quoted, self.key.names)), F.col(name)
+        frame = frame.withColumn(name, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self.as_column(slice((1 << bit) - 1, None, 2 << bit))
+            in_upper_half = (F.get(midpoints, known_bits) <= key).eqNullSafe(True)
+            frame = frame.withColumn(name, 2 * known_bits + in_upper_half.cast("int"))
+        return frame
 
     def contains(self, number: int) -> Column:
         """A filter for one range that Parquet and JDBC sources can evaluate themselves.
@@ -106,7 +109,7 @@ def total_before(
     cores = frame.sparkSession.sparkContext.defaultParallelism
     wanted = min(MAX_RANGES, max(cores, math.ceil(rows / ROWS_PER_RANGE)))
     ranges = KeyRanges.sample(frame, [*within, *order_by], wanted, rows)
-    ranged, cuts, own_range = frame.withColumn(_RANGE, ranges.range_number()), ranges.as_column(), F.col(_RANGE)
+    ranged, cuts, own_range = ranges.assign(frame, _RANGE), ranges.as_column(), F.col(_RANGE)
 
     def in_group_of(cut_number: Column) -> Column:
         same = F.lit(True)
@@ -123,7 +126,7 @@ def total_before(
         previous_group = group
 
     carried_in = F.from_json(F.lit(json.dumps(carried)), "array<bigint>")[own_range]
-    earlier = Window.partitionBy(_RANGE, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*within, _RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     total = F.when(in_group_of(own_range - 1), carried_in).otherwise(0) + F.zeroifnull(F.sum(weight).over(earlier))
     return ranged.repartitionById(len(ranges), _RANGE).withColumn(name, total).drop(_RANGE)
 

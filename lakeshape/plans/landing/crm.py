@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import literal_table, union_all
-from lakeshape.plans.landing.entities import EntitySpec, configured_entities, land_entities
+from lakeshape.plans.landing.entities import EntitySpec, configured_entities, count_source_rows, land_entities
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake, Run
 from lakeshape.sources.tables import Tables
@@ -43,19 +43,17 @@ def ingest_crm_entities(
     """
     tables, specs = open_tables(spark, source), configured_entities(spark, "crm", entities)
     landed = {done.dataset: done for done in land_crm(tables, specs, Lake.open(spark, lake)).published}
-    tallies = []
-    for spec in specs:
-        entity = F.lit(spec.name).alias("entity")
-        tallies.append(spec.source_rows(tables).select(entity, F.lit(None).alias("key")))
-        tallies.append(landed[spec.name].read().select(entity, F.to_json(F.struct(*spec.keys)).alias("key")))
-    per_key = union_all(tallies).groupBy("entity", "key").count()
-    counts = per_key.groupBy("entity").agg(
-        F.expr("sum(IF(key IS NULL, count, 0)) AS source_rows"),
-        F.expr("sum(IF(key IS NULL, 0, count)) AS landed_rows"),
-        F.count("key").alias("landed_keys"),
+    keys = [
+        landed[spec.name].read().select(F.lit(spec.name).alias("entity"), F.to_json(F.struct(*spec.keys)).alias("key"))
+        for spec in specs
+    ]
+    in_files = (
+        union_all(keys)
+        .groupBy("entity")
+        .agg(F.count("*").alias("landed_rows"), F.count_distinct("key").alias("landed_keys"))
     )
     names = literal_table(spark, [{"entity": spec.name} for spec in specs], "entity string")
-    return names.join(counts, "entity", "left").fillna(0)
+    return names.join(count_source_rows(tables, specs), "entity", "left").join(in_files, "entity", "left").fillna(0)
 
 
 def csv_append_sink(

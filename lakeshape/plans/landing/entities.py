@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape.operators.columns import union_all
 from lakeshape.parallel import run_all, spread
 from lakeshape.session import setting
 from lakeshape.sources.lake import Published, Run, Zone
@@ -26,17 +27,15 @@ class EntitySpec:
     table: str
     keys: Sequence[str]
     entity: str | None = None
-    filter: str | None = None
+    filter: str = "true"
 
-    def source_rows(self, tables: Tables) -> DataFrame:
-        """The entity's rows before the filter."""
-        rows = tables.table(self.table, self.keys)
-        return rows.where(F.col(ENTITY_COLUMN) == self.entity) if self.entity else rows
+    def owns_row(self) -> Column:
+        """Whether a row of the table belongs to the entity, filter aside."""
+        return F.col(ENTITY_COLUMN) == self.entity if self.entity else F.lit(True)
 
     def rows_to_land(self, tables: Tables) -> DataFrame:
         """The entity's rows that pass the filter."""
-        rows = self.source_rows(tables)
-        return rows.where(self.filter) if self.filter else rows
+        return tables.table(self.table, self.keys).where(self.owns_row()).where(self.filter)
 
 
 def configured_entities(spark: SparkSession, system: str, chosen: Sequence[str] | None = None) -> list[EntitySpec]:
@@ -60,3 +59,12 @@ def land_entities(tables: Tables, specs: Sequence[EntitySpec], zone: Zone, run:
         return run.publish(zone, spec.name, spread(spec.rows_to_land(tables)), spec.keys)
 
     return run_all(tables.spark, land, specs)
+
+
+def count_source_rows(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame:
+    """The unfiltered ``source_rows`` of each ``entity`` that has any, from one scan per table."""
+    owners = []
+    for table in {spec.table for spec in specs}:
+        names = [F.when(spec.owns_row(), spec.name) for spec in specs if spec.table == table]
+        owners.append(tables.table(table).select(F.explode(F.array(*names)).alias("entity")))
+    return union_all(owners).dropna().groupBy("entity").agg(F.count("*").alias("source_rows"))

@@ -63,7 +63,8 @@ def _with_buyer(lines: DataFrame, customers: DataFrame, tables: Entities) -> Dat
 
 def build_track_sales(tables: Entities, price_paid: bool = False) -> DataFrame:
     """One row per track and invoice line, and one for each unsold track."""
-    numbered = number_rows(materialize(_tracks(tables)), "track_id", "track_number", within="album_id")
+    tracks, lines = materialize(_tracks(tables)), _lines(tables)
+    numbered = number_rows(tracks, "track_id", "track_number", within="album_id")
     catalog = _described(numbered, tables).withColumns(
         {
             "track_name": title_case(strip("track_name")),
@@ -76,9 +77,8 @@ def build_track_sales(tables: Entities, price_paid: bool = False) -> DataFrame:
         title_case(strip(full_name(strip("first_name"), strip("last_name")))).alias("customer"),
         strip("company").alias("company"),
     )
-    lines = pad_childless(_lines(tables), store_rows(tables, "tracks", "track_id"), "track_id")
-    sales = _with_buyer(lines, customers, tables).withColumn("company", or_not_available("company"))
-    return lookup(sales, catalog, "track_id", "inner").selectExpr(
+    sales = pad_childless(_with_buyer(lines, customers, tables), tracks, "track_id", same_keys=lines)
+    return lookup(sales.withColumn("company", or_not_available("company")), catalog, "track_id", "inner").selectExpr(
         "track_id AS id_cancion",
         "album_title AS nombre_album",
         "IF(album_id IS NULL, NULL, int(track_number)) AS numero_pista",

@@ -11,7 +11,7 @@ from lakeshape import storage
 from lakeshape.jobs import JOBS
 from lakeshape.operators.intervals import lookup_valid_on
 from lakeshape.operators.joins import lookup, pad_childless
-from lakeshape.operators.ordering import number_rows
+from lakeshape.operators.ordering import MAX_RANGES, number_rows
 from lakeshape.operators.ranking import top_per_key
 from lakeshape.plans.marts.export import CRM_MARTS, OA_MARTS
 from lakeshape.plans.people.careers import covered_duration
@@ -110,3 +110,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = storage.shared_folder(spark).removeprefix("file:")
     assert files
     assert all(folder in file for file in files)
+
+
+def test_numbering_stays_quick_to_plan_with_the_most_ranges(spark, monkeypatch):
+    monkeypatch.setattr("lakeshape.operators.ordering.ROWS_PER_RANGE", 1)
+    plan = number_rows(spark.range(2 * MAX_RANGES), "id", "n").where("n > 5")._jdf.queryExecution().executedPlan()
+    assert len(plan.toString()) < 50 * MAX_RANGES
