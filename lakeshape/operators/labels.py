@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from lakeshape.functions import ColumnOrName, as_column
 from lakeshape.operators.joins import lookup
 
+# Up to this many labels become constants in the plan.
+MAX_INLINE_LABELS = 200
+
 
 def decode_enum(code: ColumnOrName, labels: Mapping[int | str, int | str]) -> Column:
     """The label of a code in a fixed enumeration, or null. Needs no join."""
@@ -21,14 +24,17 @@ def decode_enum(code: ColumnOrName, labels: Mapping[int | str, int | str]) -> Co
 def decode_options(frame: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace coded columns with labels; a code without one gives null.
 
-    ``labels`` has ``attribute`` (the coded column's name), ``code`` and ``label``. It is reduced to one
-    row per code, so a label listed twice can't multiply rows, and all joins share one exchange.
+    ``labels`` has ``attribute`` (the coded column's name), ``code`` and ``label``. Of several labels for
+    one code the lowest counts. Option lists are short and then need no join; long ones are looked up.
     """
-    per_column = [F.min(F.when(F.col("attribute") == name, F.col("label"))) for name in columns]
-    by_code = (
-        labels.where(F.col("attribute").isin(*columns)).groupBy("code").agg(F.array(*per_column).alias("_labels"))
-    )
-    for place, name in enumerate(columns):
-        labelled = lookup(frame, by_code.withColumnRenamed("code", name), name)
-        frame = labelled.withColumn(name, F.get("_labels", place)).drop("_labels")
+    wanted = labels.where(F.col("attribute").isin(*columns)).select("attribute", "code", "label").dropna()
+    few = wanted.take(MAX_INLINE_LABELS + 1)
+    if len(few) <= MAX_INLINE_LABELS:
+        lists = {name: {} for name in columns}
+        for attribute, code, label in sorted(few):
+            lists[attribute].setdefault(code, label)
+        return frame.withColumns({name: decode_enum(name, lists[name]).cast("string") for name in columns})
+    for name in columns:
+        own = wanted.where(F.col("attribute") == name).groupBy("code").agg(F.min("label")).toDF(name, "_label")
+        frame = lookup(frame, own, name).withColumn(name, F.col("_label")).drop("_label")
     return frame

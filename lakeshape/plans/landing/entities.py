@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import union_all
 from lakeshape.parallel import run_all, spread
+from lakeshape.plans.choices import choose
 from lakeshape.session import setting
 from lakeshape.sources.lake import Published, Run, Zone
 from lakeshape.sources.schemas import ENTITY_COLUMN
@@ -46,10 +47,7 @@ def configured_entities(spark: SparkSession, system: str, chosen: Sequence[str]
     path = setting(spark, f"entities.{system}")
     built_in = resources.files(__package__) / f"{system}_entities.toml"
     listed = tomllib.loads(read_text_file(spark, path) if path else built_in.read_text(encoding="utf-8"))
-    unknown = sorted(set(chosen or ()) - set(listed))
-    if unknown:
-        raise ValueError(f"Unknown {system} entities: {', '.join(unknown)}")
-    return [EntitySpec(name, **fields) for name, fields in listed.items() if chosen is None or name in chosen]
+    return [EntitySpec(name, **listed[name]) for name in choose(listed, chosen)]
 
 
 def land_entities(tables: Tables, specs: Sequence[EntitySpec], zone: Zone, run: Run) -> list[Published]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import literal_table, union_all
+from lakeshape.plans.choices import choose
 from lakeshape.plans.marts import activities, admissions, applications, catalog, people
 from lakeshape.plans.marts.publishing import Mart, publish_marts
 
@@ -35,10 +36,8 @@ OA_MARTS = (applications.PERSON, applications.APPLICATION, *applications.DETAILS
 
 
 def _chosen(marts: Sequence[Mart], names: Sequence[str] | None) -> list[Mart]:
-    unknown = sorted(set(names or ()) - {mart.name for mart in marts})
-    if unknown:
-        raise ValueError(f"Unknown marts: {', '.join(unknown)}")
-    return [mart for mart in marts if names is None or mart.name in names]
+    by_name = {mart.name: mart for mart in marts}
+    return [by_name[name] for name in choose(by_name, names)]
 
 
 def export_crm_marts(

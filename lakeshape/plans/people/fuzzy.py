@@ -104,7 +104,7 @@ def match_applicants(tables: Entities, learn_from: Column, min_probability: floa
     The model sees only the linked applicants for which ``learn_from`` is true.
     """
     linked = link_records(tables.entity("applicant"), id_rules(tables), "linked_id", "link_rule")
-    applicants = materialize(_comparable(linked, "person_id_oa", "linked_id"))
+    applicants = _comparable(linked, "person_id_oa", "linked_id")
     candidates = materialize(_candidates(applicants, _comparable(tables.entity("contact"), "person_id")))
     examples = candidates.where(F.isnotnull("linked_id") & learn_from)
     model = RateModel(materialize(RateModel.train(examples, _MODEL_INPUTS, F.expr("person_id = linked_id")).counts))

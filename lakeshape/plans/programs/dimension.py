@@ -12,6 +12,7 @@ from lakeshape.functions.text import strip
 from lakeshape.operators.columns import empty_as_null, map_columns, nullify_where, rename_columns
 from lakeshape.operators.joins import inherit_from_parents, lookup, pad_childless, through_bridge
 from lakeshape.operators.labels import decode_options
+from lakeshape.plans.choices import choose
 from lakeshape.plans.crm import ENGLISH, option_labels
 from lakeshape.plans.landing.crm import land_crm
 from lakeshape.plans.landing.entities import configured_entities
@@ -146,9 +147,7 @@ def crm_landing_to_process(
 
     Returns the manifest rows of what was published.
     """
-    if not stages or not set(stages) <= set(STAGES):
-        raise ValueError(f"The stages are {' and '.join(STAGES)}")
-    target, runs = Lake.open(spark, lake), []
+    stages, target, runs = choose(STAGES, stages), Lake.open(spark, lake), []
     if "landing" in stages:
         runs.append(land_crm(open_tables(spark, source), configured_entities(spark, "crm", INPUTS), target))
     if "process" in stages:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape import storage
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.landed_files import checked_records, unpack_files
 from lakeshape.sources.schemas import LANDED_FILE
@@ -23,7 +24,9 @@ def _folder(lake: Lake) -> str:
 
 
 def _written(lake: Lake, outcome: str) -> DataFrame:
-    return lake.spark.read.schema(_OUTPUT_SCHEMA).parquet(f"{_folder(lake)}/records").where(F.col("outcome") == outcome)
+    path = f"{_folder(lake)}/records"
+    records = lake.spark.read.load([path] if storage.exists(lake.spark, path) else [], "parquet", _OUTPUT_SCHEMA)
+    return records.where(F.col("outcome") == outcome)
 
 
 def loaded_activity(lake: Lake) -> DataFrame:
@@ -36,23 +39,33 @@ def rejected_activity(lake: Lake) -> DataFrame:
     return _written(lake, "rejected").select("dataset", "reject.*")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the first batch that holds it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, where an aggregate combines them
+    before the shuffle. In a stream the current time is the batch's, also on a replay, so a row is new
+    while its first and last sighting are the same.
+    """
+    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg(F.expr("min(_seen) = max(_seen) AS _new")).where("_new").drop("_new")
+
+
 def update_marketing_activity(
     spark: SparkSession, source: str, lake: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load the exports that have arrived in the inbox ``source``, and return all activity loaded so far.
 
-    A record may be delivered again at any later time, so the records seen are never forgotten. Loaded
-    and rejected records go to two partitions of one sink, which commits them together, exactly once.
+    A record may be delivered again at any later time, so the records seen are never forgotten. Each batch
+    writes its loaded and its rejected records into a folder of its own, which a replay writes anew.
     """
     target = Lake.open(spark, lake)
     chunks = unpack_files(arriving(spark, source, LANDED_FILE, files_per_batch), "mail")
     reject = F.when(F.isnotnull("reason"), F.struct("file_path", "record_no", "reason", "fields"))
-    news = (
-        checked_records(chunks, _IDENTIFYING)
-        .select("dataset", *_IDENTIFYING, reject.alias("reject"))
-        .dropDuplicates()
-        .withColumn("outcome", F.expr("IF(reject IS NULL, 'loaded', 'rejected')"))
-    )
-    writer = news.writeStream.format("parquet").partitionBy("outcome").option("path", f"{_folder(target)}/records")
-    catch_up(spark, writer, _folder(target))
+    records = checked_records(chunks, _IDENTIFYING).select("dataset", *_IDENTIFYING, reject.alias("reject"))
+
+    def store(news: DataFrame, batch: int) -> None:
+        routed = news.withColumn("outcome", F.expr("IF(reject IS NULL, 'loaded', 'rejected')"))
+        routed.write.parquet(f"{_folder(target)}/records/batch={batch}", "overwrite", partitionBy="outcome")
+
+    catch_up(spark, first_arrivals(records).writeStream.outputMode("update").foreachBatch(store), _folder(target))
     return loaded_activity(target)

@@ -22,7 +22,7 @@ from lakeshape.plans.ledger.accounts import ledger_accounts
 from lakeshape.plans.marts.export import export_crm_marts, export_oa_marts
 from lakeshape.plans.programs.dimension import crm_landing_to_process, program_dimension
 from lakeshape.plans.store.listings import csv_split_sink, sorted_track_export
-from lakeshape.plans.store.sales import track_buyers_nested, track_sales_wide
+from lakeshape.plans.store.sales import store_landing_to_process, track_buyers_nested, track_sales_wide
 from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, read_csv, write_csv
 from lakeshape.sources.lake import Lake
 from lakeshape.sql import equivalent_sql
@@ -141,7 +141,12 @@ def test_the_account_dimension_can_be_built_from_the_landed_chart(spark, awkward
     assert_matches_sql(built, awkward_source, equivalent_sql(ledger_accounts))
 
 
-def test_the_store_tables_can_be_built_from_the_dump(spark, awkward_source, lake):
+def test_the_wide_table_is_the_same_by_way_of_the_dump(spark, source, lake):
+    dumped_and_built = store_landing_to_process(spark, source, lake)
+    assert_matches_sql(dumped_and_built, source, equivalent_sql(track_sales_wide))
+
+
+def test_the_store_tables_need_only_the_dump(spark, awkward_source, lake):
     dump_store_database(spark, awkward_source, lake)
     wide = track_sales_wide(spark, "nowhere", lake, from_dump=True, single_file=True)
     assert_matches_sql(wide, awkward_source, equivalent_sql(track_sales_wide))

@@ -16,6 +16,7 @@ from lakeshape.operators.aggregates import join_values
 from lakeshape.operators.changes import diff_snapshots
 from lakeshape.operators.graphs import connected_components, reachable
 from lakeshape.operators.intervals import covered_days, flag_followed_within, lookup_valid_on, merge_intervals
+from lakeshape.operators.labels import MAX_INLINE_LABELS, decode_options
 from lakeshape.operators.profiling import profile_columns
 from lakeshape.operators.rates import RateModel
 from tests.support import assert_rows, records
@@ -79,6 +80,15 @@ def test_names_are_inherited_over_one_hop_from_parents_that_exist(frame):
     assert_rows(joins.inherit_from_parents(programs, links, "id", "core", ["name"]), expected)
 
 
+@pytest.mark.parametrize("unused_codes", [0, MAX_INLINE_LABELS])
+def test_each_column_takes_its_own_labels_from_short_and_long_lists(frame, unused_codes):
+    labels = [("flag", 1, "Yes"), ("flag", 1, "yes"), ("flag", 1, None), ("kind", 1, "Core"), ("other", 2, "Other")]
+    labels += [("kind", 100 + n, "Unused") for n in range(unused_codes)]
+    coded = frame([(1, 1, 1), (2, None, 2)], "flag int, kind int, unlabelled int")
+    decoded = decode_options(coded, frame(labels, "attribute string, code int, label string"), coded.columns)
+    assert_rows(decoded, [("Yes", "Core", None), (None, None, None)])
+
+
 def test_joined_values_are_sorted_and_keep_repeats(frame):
     names = frame([(1, "b"), (1, "B"), (1, "b"), (1, None), (2, None)], "k int, name string")
     assert_rows(join_values(names, "k", "name", "names"), [(1, "B, b, b")])

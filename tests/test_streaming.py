@@ -53,7 +53,11 @@ def test_records_delivered_again_after_a_restart_are_dropped(spark, awkward_sour
     copies = [file | {"file_path": f"again/{file['file_path']}"} for file in files]
     for number, delivery in enumerate([files[:12], files[12:] + copies]):
         write_table(inbox / f"{number}.parquet", "landing_file", delivery)
-        activity = update_marketing_activity(spark, str(inbox), lake)
+        update_marketing_activity(spark, str(inbox), lake)
+    # Without its commit mark the last batch is replayed, as after a crash.
+    for mark in Path(lake, "streams/marketing/progress/commits").glob("*1*"):
+        mark.unlink()
+    activity = update_marketing_activity(spark, str(inbox), lake)
 
     fields = ("message_id", "email", "action", "action_time")
     expected = {(file["dataset"], *map(record.get, fields)) for file, record in sound_records(awkward_source, "mail")}
