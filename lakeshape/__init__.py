@@ -1,3 +1 @@
 """Land, clean and publish a school's CRM, ledger, marketing and sales data with PySpark."""
-
-__version__ = "0.1.0"

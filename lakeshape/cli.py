@@ -5,13 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import sys
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from lakeshape.jobs import JOBS
 from lakeshape.session import build_session
 from lakeshape.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -44,31 +46,41 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _option_defaults(job: Callable) -> dict[str, object]:
+    """A job's parameters after the session and the source."""
+    return {each.name: each.default for each in list(inspect.signature(job).parameters.values())[2:]}
+
+
+def _run(job: Callable, options: dict[str, object], arguments: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(settings=dict(arguments.conf))
+    if "lake" in _option_defaults(job):
+        options["lake"] = Lake.open(spark, arguments.lake or options.get("lake")).root
+        log.info("The lake is %s", options["lake"])
+    result = job(spark, arguments.source, **options)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """List, describe or run jobs."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
-    job = JOBS.get(arguments.job) or parser.error(f"there is no job {arguments.job!r}; see 'lakeshape list'")
-    accepted = dict(list(inspect.signature(job).parameters.items())[2:])
+    if arguments.job not in JOBS:
+        parser.error(f"there is no job {arguments.job!r}; see 'lakeshape list'")
+    job = JOBS[arguments.job]
     if arguments.command == "describe":
-        print(inspect.getdoc(job), "\n")
-        for name, parameter in accepted.items():
-            print(f"  {name} (default {parameter.default!r})")
+        print(inspect.getdoc(job))
+        for name, default in _option_defaults(job).items():
+            print(f"  {name} (default {getattr(default, '__name__', repr(default))})")
         return
-
     options = {name: _json_or_text(value) for name, value in arguments.option}
-    if unknown := sorted(options.keys() - accepted.keys()):
+    if unknown := sorted(options.keys() - _option_defaults(job).keys()):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}")
-    spark = build_session(settings=dict(arguments.conf))
-    if "lake" in accepted:
-        options["lake"] = Lake.open(spark, arguments.lake or options.get("lake")).root
-        print(f"Lake: {options['lake']}", file=sys.stderr)
-    result = job(spark, arguments.source, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    _run(job, options, arguments)

@@ -32,7 +32,8 @@ def lookup(
     keys = as_names(on)
 
     def copies(side: str) -> list[str]:
-        return [f"greatest({key}, {key}) AS _{side}{n}" for n, key in enumerate(map(quoted, keys))]
+        # greatest skips the null, so this is the key itself, in a form that the optimizer doesn't see through.
+        return [f"greatest({key}, NULL) AS _{side}{n}" for n, key in enumerate(map(quoted, keys))]
 
     equal = "<=>" if null_safe else "="
     condition = F.expr(" AND ".join(f"_left{n} {equal} _right{n}" for n in range(len(keys))))

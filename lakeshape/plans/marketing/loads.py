@@ -15,7 +15,7 @@ from lakeshape.parallel import run_together
 from lakeshape.sources import open_tables
 from lakeshape.sources.database import Database
 from lakeshape.sources.lake import Lake
-from lakeshape.sources.landed_files import accepted_records, rejected_records, require_header_columns, unpack_files
+from lakeshape.sources.landed_files import accepted_records, report_rejects, require_header_columns, unpack_files
 from lakeshape.sources.tables import ParquetFolder, table_sizes
 from lakeshape.storage import materialize
 
@@ -56,7 +56,7 @@ def load_marketing_exports(
     exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in table_sizes(chunks, "dataset")}
     run_together(
         spark,
-        partial(target.tables("rejects").replace_table, "marketing_exports", rejected_records(chunks)),
+        partial(report_rejects, chunks, target, "marketing_exports"),
         *(partial(destination.replace_table, name, export) for name, export in exports.items()),
     )
     loaded = [destination.table(name).select(F.lit(name).alias("dataset"), "*") for name in exports]
@@ -78,7 +78,7 @@ def load_marketing_archives(
         destination.replace_table(ARCHIVE_TABLE, records)
         target.tables("profiles").replace_table(ARCHIVE_TABLE, profile_columns(destination.table(ARCHIVE_TABLE)))
 
-    run_together(spark, load, partial(target.tables("rejects").replace_table, ARCHIVE_TABLE, rejected_records(chunks)))
+    run_together(spark, load, partial(report_rejects, chunks, target, ARCHIVE_TABLE))
     return destination.table(ARCHIVE_TABLE)
 
 

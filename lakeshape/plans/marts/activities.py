@@ -11,7 +11,7 @@ from lakeshape.functions.parsing import parse_id, parse_time
 from lakeshape.plans.marts.publishing import Mart, publish_mart
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
-from lakeshape.sources.landed_files import accepted_records, checked_records, rejected_records, unpack_files
+from lakeshape.sources.landed_files import accepted_records, checked_records, report_rejects, unpack_files
 from lakeshape.sources.tables import Entities
 from lakeshape.storage import materialize
 
@@ -58,7 +58,7 @@ def csv_legacy_scan(spark: SparkSession, source: str, lake: str | None = None) -
     the lake's rejects table ``legacy_files``.
     """
     chunks = materialize(unpack_files(open_tables(spark, source).entity("file"), "legacy"))
-    Lake.open(spark, lake).tables("rejects").replace_table("legacy_files", rejected_records(chunks))
+    report_rejects(chunks, Lake.open(spark, lake), "legacy_files")
     return (
         checked_records(chunks, ["subject", "call_feedback", "notes", "status"])
         .where("reason IS NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.academic import countries_abroad
 from lakeshape.functions.keys import country_key
 from lakeshape.functions.lists import or_empty
-from lakeshape.functions.text import non_blank
+from lakeshape.functions.text import non_blank, strip
 from lakeshape.operators.columns import union_all
 from lakeshape.operators.joins import flag_matching
 from lakeshape.plans.marts.publishing import Mart, publish_mart, publish_marts
@@ -18,14 +18,14 @@ from lakeshape.sources.tables import Entities
 
 
 def _recommender(letter: Column) -> Column:
-    """'Name, job title, place', or null for a letter that names nobody."""
-    name, job_title, place = (non_blank(letter[field]) for field in ("name", "job_title", "place"))
-    return F.when(name.isNotNull(), F.concat_ws(", ", name, job_title, place))
+    """'Name, job title, place', without the parts that are missing."""
+    return F.concat_ws(", ", *(non_blank(letter[field]) for field in ("name", "job_title", "place")))
 
 
 def _person(tables: Entities) -> DataFrame:
     letters = F.array_compact(or_empty("letters"))
-    recommenders = F.array_join(F.transform(letters, _recommender), "; ")
+    signed = F.filter("letters", lambda letter: strip(letter["name"]) != "")
+    recommenders = F.array_join(F.transform(signed, _recommender), "; ")
     countries = F.concat(or_empty("trainings.country"), or_empty("experiences.country"))
     distinct_countries = F.array_distinct(F.array_compact(F.transform(countries, country_key)))
     return tables.entity("applicant").select(

@@ -1,7 +1,8 @@
 """Relational databases over JDBC: parallel scans, queries that the database computes, and replacing loads.
 
 A database is named in the session's settings, so that no address or secret stands in code:
-``spark.lakeshape.database.NAME.url``, and optionally ``.user``, ``.password`` and the JDBC class ``.driver``.
+``spark.lakeshape.database.NAME.url``, and optionally ``.user``, ``.password``, the JDBC class ``.driver``
+and ``.maxConnections``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ MIN_RANGES = 4
 ROWS_PER_INSERT = 100_000
 LOAD_ATTEMPTS = 3
 
+# Per scan or load. A cluster has far more cores than a database has room for connections.
+MAX_CONNECTIONS = 64
+
 # Makes up the number of ranges for a table with too few rows to cut.
 _NO_ROWS = "1 = 0"
 
@@ -80,9 +84,11 @@ class Database(Tables):
         url: str,
         properties: Mapping[str, str] | None = None,
         rows_per_insert: int = ROWS_PER_INSERT,
+        max_connections: int = MAX_CONNECTIONS,
     ) -> None:
         super().__init__(spark)
-        self._url, self._properties, self._rows_per_insert = url, dict(properties or {}), rows_per_insert
+        self._url, self._properties = url, dict(properties or {})
+        self._rows_per_insert, self._max_connections = rows_per_insert, max_connections
         self.syntax = _SYNTAX.get(url.split(":")[1], Syntax())
 
     @classmethod
@@ -92,7 +98,8 @@ class Database(Tables):
         if not url:
             raise ValueError(f"Set {SETTINGS_PREFIX}database.{name}.url to the database's JDBC URL.")
         login = {key: setting(spark, f"database.{name}.{key}") for key in ("user", "password", "driver")}
-        return cls(spark, url, {key: value for key, value in login.items() if value}, rows_per_insert)
+        max_connections = int(setting(spark, f"database.{name}.maxConnections") or MAX_CONNECTIONS)
+        return cls(spark, url, {key: value for key, value in login.items() if value}, rows_per_insert, max_connections)
 
     def table_names(self) -> list[str]:
         with self._connection() as connection:
@@ -110,12 +117,12 @@ class Database(Tables):
         return self.scan(name, keys or self.primary_key(name))
 
     def scan(self, table: str, keys: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-        """Read a table with one task and connection per range of ``keys``; without keys, with one in all.
+        """Read a table with one query per range of ``keys``, in parallel; without keys, with one in all.
 
         Filters and projections on the result are evaluated by the database.
         """
         ranges = self.key_ranges(table, keys, rows_per_range) if keys else None
-        return self._read(self.syntax.name(table), ranges)
+        return self._read(self.syntax.name(table), ranges).coalesce(self._max_connections)
 
     def key_ranges(self, table: str, keys: Sequence[str], rows_per_range: int = ROWS_PER_RANGE) -> list[str]:
         """SQL conditions that hold each row exactly once, and about ``rows_per_range`` rows at most.
@@ -190,7 +197,7 @@ class Database(Tables):
         ``column_types`` overrides the database types of some columns, as in ``"code varchar(10)"``.
         """
         table, expected = self.syntax.name(name), frame.count()
-        writer = frame.write.option("batchsize", self._rows_per_insert)
+        writer = frame.write.options(batchsize=self._rows_per_insert, numPartitions=self._max_connections)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         self._opened.pop(name, None)

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from lakeshape.sources.csv_files import PIPE_QUOTED, ROWS_PER_FILE, Dialect, rea
 from lakeshape.sources.schemas import TABLE_OF_ENTITY
 from lakeshape.sources.tables import ParquetFolder
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = """
     zone string, system string, dataset string, row_count bigint, process string, version string, code string,
     started_at timestamp_ntz, finished_at timestamp_ntz
@@ -103,6 +106,7 @@ class Run:
         """Replace a dataset with ``frame``, or add to it, with the key columns first."""
         frame = keys_first(frame, keys) if keys else frame
         rows = write_csv(frame, zone.path(dataset), zone.dialect, append, max_rows_per_file)
+        log.info("Run %s wrote %d rows to %s", self.version, rows, zone.path(dataset))
         result = Published(zone, dataset, frame.schema, rows)
         self.published.append(result)
         return result

@@ -7,11 +7,12 @@ work, which serves batches and streams alike.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,8 +21,11 @@ from lakeshape.operators.ordering import total_before
 from lakeshape.parallel import spread
 from lakeshape.sources import unpacking
 from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, Dialect
+from lakeshape.sources.lake import Lake
 from lakeshape.storage import materialize
 
+log = logging.getLogger(__name__)
+
 cloudpickle.register_pickle_by_value(unpacking)
 
 
@@ -102,10 +106,12 @@ def accepted_records(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checked_records(chunks, columns).where("reason IS NULL").drop("fields", "reason")
 
 
-def rejected_records(chunks: DataFrame) -> DataFrame:
-    """The unreadable files and faulty records, with their place, the reason and the raw fields."""
-    rejected = checked_records(chunks, ()).where("reason IS NOT NULL")
-    return rejected.select("dataset", "file_path", "record_no", "reason", "fields")
+def report_rejects(chunks: DataFrame, lake: Lake, table: str) -> None:
+    """Replace one of the lake's rejects tables with the unreadable files and faulty records, and the reasons."""
+    rejected, seen = checked_records(chunks, ()).where("reason IS NOT NULL"), Observation()
+    counted = rejected.observe(seen, F.expr("count_if(fields IS NULL) AS files"), F.count("fields").alias("records"))
+    lake.tables("rejects").replace_table(table, counted.select("dataset", "file_path", "record_no", "reason", "fields"))
+    log.info("Rejected %d files and %d records; see the table %s", seen.get["files"], seen.get["records"], table)
 
 
 def file_outcomes(files: DataFrame, dialects: Sequence[str], keys: Sequence[str]) -> DataFrame:

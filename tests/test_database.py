@@ -77,6 +77,14 @@ def test_a_text_key_gives_at_least_four_ranges(spark, database, count):
     assert scan.rdd.getNumPartitions() >= 4
 
 
+def test_ranges_share_the_allowed_connections(spark, database_name, configure):
+    configure(f"spark.lakeshape.database.{database_name}.maxConnections", "2")
+    database = Database.configured(spark, database_name)
+    database.replace_table("numbers", spark.range(100))
+    sizes = range_sizes(database.scan("numbers", ["id"], rows_per_range=10))
+    assert (len(sizes), sum(sizes)) == (2, 100)
+
+
 def test_the_database_counts_and_its_auxiliary_tables_are_dropped(spark, database):
     contacts = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, None)], "person_id long, statecode int")
     rows = [(10, 1, 0), (12, 1, 0), (13, 1, 1), (14, 2, 0), (15, None, 0), (16, 9, 0), (17, 4, 0)]
