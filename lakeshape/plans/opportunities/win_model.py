@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.joins import lookup
-from lakeshape.operators.rates import RateModel
+from lakeshape.operators.learning import Inputs, OutcomeModel
 from lakeshape.plans.crm import LOST, WON, latest_versions
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.tables import Entities
 from lakeshape.storage import materialize
 
-INPUTS = ("half_applied", "initial_contact_category", "subjective_classification", "progress_quarter")
+INPUTS = Inputs(
+    categories=("initial_contact_category", "subjective_classification", "half_applied", "channel_and_half"),
+    numbers=("progress_in_thirds",),
+)
 
 _NAME = "opportunity_win"
 
@@ -32,14 +35,15 @@ def _examples(tables: Entities) -> DataFrame:
         "opportunity_id",
         "createdon",
         f"CASE WHEN {WON} THEN true WHEN {LOST} THEN false END AS won",
-        "coalesce(online_application_progress >= 50, false) AS half_applied",
         "initial_contact_category",
         "subjective_classification",
-        "online_application_progress DIV 25 AS progress_quarter",
+        "online_application_progress >= 50 AS half_applied",
+        "concat_ws(':', string(half_applied <=> true), initial_contact_category) AS channel_and_half",
+        "least(greatest(online_application_progress, 0), 100) * 3 / 100 AS progress_in_thirds",
     )
 
 
-def _scores(model: RateModel, examples: DataFrame, since: str) -> DataFrame:
+def _scores(model: OutcomeModel, examples: DataFrame, since: str) -> DataFrame:
     recent = examples.where(F.col("createdon") >= since)
     return model.score(recent, "win_probability").select("opportunity_id", "won", "win_probability")
 
@@ -54,8 +58,8 @@ def opportunity_win_model(
     """
     examples, target = materialize(_examples(open_tables(spark, source))), Lake.open(spark, lake)
     closed = examples.where((F.col("createdon") < since) & F.isnotnull("won"))
-    model = RateModel.train(closed, INPUTS, F.col("won")).save(target.path("models", _NAME))
-    scores = materialize(_scores(model, examples, since))
+    model = OutcomeModel.train(INPUTS, closed, F.col("won"), target.path("models", _NAME))
+    scores = _scores(model, examples, since)
     error = scores.selectExpr(
         "count(won) AS held_out", "avg(power(win_probability - int(won), 2)) AS mean_squared_error"
     )
@@ -67,5 +71,5 @@ def score_opportunities(
     spark: SparkSession, source: str, lake: str | None = None, since: str = "2016-01-01"
 ) -> DataFrame:
     """Score the opportunities created from ``since`` on with the lake's saved model, without training."""
-    model = RateModel.load(spark, Lake.open(spark, lake).path("models", _NAME))
+    model = OutcomeModel.load(INPUTS, Lake.open(spark, lake).path("models", _NAME))
     return _scores(model, _examples(open_tables(spark, source)), since)

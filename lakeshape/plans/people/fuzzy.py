@@ -9,17 +9,17 @@ applicants whose application carries a CRM id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.functions.keys import email_key, name_words, phone_key
 from lakeshape.operators.joins import link_records, lookup
+from lakeshape.operators.learning import Inputs, OutcomeModel
 from lakeshape.operators.ranking import last_per_key
-from lakeshape.operators.rates import RateModel
 from lakeshape.plans.people.identity import id_rules
 from lakeshape.sources import open_tables
 from lakeshape.sources.tables import Entities
-from lakeshape.storage import materialize
+from lakeshape.storage import materialize, new_folder
 
 MAX_NAME_EDITS = 2
 MIN_PROBABILITY = 0.5
@@ -27,7 +27,7 @@ MIN_PROBABILITY = 0.5
 _FIELDS = ("name", "email", "mailbox", "phone")
 _CHANNELS = (("email",), ("mailbox",), ("phone",), ("email", "phone"), ("mailbox", "phone"))
 _EVIDENCE = ("name_match", "email_match", "phone_match")
-_MODEL_INPUTS = ("net_agreement", "ambiguous", *_EVIDENCE)
+_MODEL_INPUTS = Inputs(categories=("ambiguous", "outdone", *_EVIDENCE), numbers=("net_agreement",))
 
 
 def _comparable(people: DataFrame, *kept: str) -> DataFrame:
@@ -95,7 +95,10 @@ def _candidates(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
         "phone_match": _agreement("phone"),
     }
     points = (F.expr(f"decode({field}, 'same', 2, 'similar', 1, 'different', -1, 0)") for field in _EVIDENCE)
-    return pairs.withColumns(evidence).withColumn("net_agreement", sum(points)).drop("applicant", "contact")
+    compared = pairs.withColumns(evidence).withColumn("net_agreement", sum(points)).drop("applicant", "contact")
+    # An applicant has at most one candidate per search key, so this window is small.
+    best_agreement = F.max("net_agreement").over(Window.partitionBy("person_id_oa"))
+    return compared.withColumn("outdone", F.col("net_agreement") < best_agreement)
 
 
 def match_applicants(tables: Entities, learn_from: Column, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -107,7 +110,8 @@ def match_applicants(tables: Entities, learn_from: Column, min_probability: floa
     applicants = _comparable(linked, "person_id_oa", "linked_id")
     candidates = materialize(_candidates(applicants, _comparable(tables.entity("contact"), "person_id")))
     examples = candidates.where(F.isnotnull("linked_id") & learn_from)
-    model = RateModel(materialize(RateModel.train(examples, _MODEL_INPUTS, F.expr("person_id = linked_id")).counts))
+    is_right = F.expr("person_id = linked_id")
+    model = OutcomeModel.train(_MODEL_INPUTS, examples, is_right, new_folder(examples.sparkSession, "model"))
     scored = model.score(candidates.drop("linked_id"), "match_probability")
     best = last_per_key(
         scored.where(F.col("match_probability") >= min_probability),

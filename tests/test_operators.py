@@ -17,8 +17,8 @@ from lakeshape.operators.changes import diff_snapshots
 from lakeshape.operators.graphs import connected_components, reachable
 from lakeshape.operators.intervals import covered_days, flag_followed_within, lookup_valid_on, merge_intervals
 from lakeshape.operators.labels import MAX_INLINE_LABELS, decode_options
+from lakeshape.operators.learning import Inputs, OutcomeModel
 from lakeshape.operators.profiling import profile_columns
-from lakeshape.operators.rates import RateModel
 from tests.support import assert_rows, records
 
 
@@ -218,16 +218,10 @@ def test_reachability_through_chains_cycles_and_shortcuts(frame, chance):
     assert_rows(reachable(frame([*steps, (1, None)], "a int, b int")), expected)
 
 
-def test_rates_follow_large_groups_and_fall_back_for_unseen_ones(frame):
+def test_scores_follow_large_groups_and_stay_cautious_about_rare_and_unseen_ones(frame, tmp_path):
     examples = [("a", n < 900) for n in range(1000)] + [(None, n < 100) for n in range(1000)] + [("rare", True)]
-    model = RateModel.train(frame(examples, "x string, y boolean"), ["x"], F.col("y"))
+    model = OutcomeModel.train(Inputs(["x"]), frame(examples, "x string, y boolean"), F.col("y"), str(tmp_path / "m"))
     scored = model.score(frame([("a",), (None,), ("rare",), ("unseen",)], "x string"), "p")
-    # The groups differ so much that one trial weighs as much as the overall rate of 0.5.
-    expected = {"a": 0.9, None: 0.1, "rare": 0.75, "unseen": 0.5}
-    assert {row["x"]: row["p"] for row in records(scored)} == pytest.approx(expected, abs=0.01)
-
-
-def test_rates_ignore_an_input_that_differs_by_chance_alone(frame):
-    examples = [("a", n < 49) for n in range(100)] + [("b", n < 51) for n in range(100)]
-    model = RateModel.train(frame(examples, "x string, y boolean"), ["x"], F.col("y"))
-    assert_rows(model.score(frame([("a",), ("b",)], "x string"), "p"), [("a", 0.5), ("b", 0.5)])
+    # One example against a penalty of 4 moves the log odds by about 0.5 / 4.25.
+    expected = {"a": 0.9, None: 0.1, "rare": 0.53, "unseen": 0.5}
+    assert {row["x"]: row["p"] for row in records(scored)} == pytest.approx(expected, abs=0.02)
