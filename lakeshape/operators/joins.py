@@ -27,7 +27,7 @@ def lookup(
     Adaptive execution splits a hot partition only if the join reads straight from two shuffles and
     nothing after it relies on their partitioning. A side that was just aggregated by the key, or a
     second join on the same key, would rule that out. Joining on computed copies of the keys gives
-    every lookup shuffles of its own.
+    every lookup shuffles of its own. Where no key can be hot, a plain join is cheaper.
     """
     keys = as_names(on)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.operators.aggregates import MONEY_TOTAL, money_total
-from lakeshape.operators.joins import flag_matching, lookup
+from lakeshape.operators.joins import flag_matching
 from lakeshape.operators.profiling import estimate_distinct, estimate_money_quantiles
 from lakeshape.sources import open_tables
 
@@ -38,8 +38,10 @@ def ledger_trial_balance(spark: SparkSession, source: str) -> DataFrame:
     )
     balance = F.sum(F.expr("debit - credit")).over(Window.partitionBy(account).orderBy("month_start"))
     names = with_company(tables.entity("account")).groupBy(account).agg(F.min("accountname").alias("accountname"))
-    return lookup(monthly.withColumn("closing_balance", balance.cast(MONEY_TOTAL)), names, account).select(
-        *account, "month_start", "accountname", "postings", "debit", "credit", "closing_balance"
+    return (
+        monthly.withColumn("closing_balance", balance.cast(MONEY_TOTAL))
+        .join(names, account, "left")
+        .select(*account, "month_start", "accountname", "postings", "debit", "credit", "closing_balance")
     )
 
 

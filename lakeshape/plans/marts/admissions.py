@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions.text import non_blank
 from lakeshape.operators.aggregates import join_values
-from lakeshape.operators.joins import first_match_lookup, keep_matching
+from lakeshape.operators.joins import keep_matching, lookup
 from lakeshape.operators.labels import decode_options
-from lakeshape.operators.ranking import pivot_slots, top_per_key
+from lakeshape.operators.ranking import first_per_key, pivot_slots, top_per_key
 from lakeshape.plans.crm import APPROVED, GRANTED, latest_versions, of_active_people, option_labels
 from lakeshape.plans.marts.publishing import Mart, publish_mart
 from lakeshape.sources.schemas import ACTIVE
@@ -25,13 +25,14 @@ _SLOT_NAMES = {
 
 
 def _opportunity(tables: Entities) -> DataFrame:
-    opportunities = of_active_people(latest_versions(tables.entity("opportunity")), tables)
     registrations = (
         tables.entity("registration")
         .where(f"{ACTIVE} AND createdon IS NOT NULL")
         .selectExpr("person_id", "createdon AS registered", "record_id AS registration")
     )
-    attributed = first_match_lookup(opportunities, registrations, "person_id", ["registered", "registration"])
+    first_touches = first_per_key(registrations, "person_id", ["registered", "registration"])
+    people = tables.entity("contact").where(ACTIVE).select("person_id").join(first_touches, "person_id", "left")
+    attributed = lookup(latest_versions(tables.entity("opportunity")), people, "person_id", "inner")
     labels = option_labels(tables.entity("stringmap"), "opportunity")
     return decode_options(attributed, labels, ["statuscode"]).selectExpr(
         "opportunity_id",

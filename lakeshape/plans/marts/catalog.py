@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.academic import academic_year, parse_intake, season
@@ -55,28 +55,30 @@ def _program_schools(tables: Entities) -> DataFrame:
     return through_bridge(keep_matching(links, _real_programs(tables), "program_id"), schools, "school_id")
 
 
-def sales_deadline(spark: SparkSession, start: str, program_type_id: str) -> Column:
-    """The day on which sales close, some days before ``start``.
+def with_sales_deadline(offerings: DataFrame, programs: DataFrame) -> DataFrame:
+    """Add the day on which sales close, some days before the offering starts.
 
     ``spark.lakeshape.salesDeadline.daysByProgramType`` holds a JSON object from program type id to
     days, and ``spark.lakeshape.salesDeadline.days`` the days for all other programs.
     """
+    spark = offerings.sparkSession
     days = F.lit(int(setting(spark, "salesDeadline.days") or DEFAULT_DEADLINE_DAYS))
-    by_type = json.loads(setting(spark, "salesDeadline.daysByProgramType") or "{}")
-    return F.date_sub(start, F.coalesce(decode_enum(program_type_id, by_type), days))
+    if by_type := json.loads(setting(spark, "salesDeadline.daysByProgramType") or "{}"):
+        offerings = lookup(offerings, programs.select("program_id", "programtypeid"), "program_id")
+        days = F.coalesce(decode_enum("programtypeid", by_type), days)
+    return offerings.withColumn("sales_deadline", F.date_sub("start_date", days))
 
 
 def _offering(tables: Entities) -> DataFrame:
-    programs = tables.entity("program").selectExpr("programid AS program_id", "programtypeid", "untrueprogram")
+    programs = tables.entity("program").withColumnRenamed("programid", "program_id")
     offerings = drop_matching(tables.entity("product"), programs.where(FICTITIOUS), "program_id")
     derived = {
         "season": season("intake_month"),
         "academic_year": academic_year("intake_month"),
-        "sales_deadline": sales_deadline(offerings.sparkSession, "start_date", "programtypeid"),
         "status": decode_enum("statecode", STATES),
     }
     return (
-        lookup(offerings, programs, "program_id")
+        with_sales_deadline(offerings, programs)
         .withColumn("intake_month", parse_intake("name"))
         .withColumns(derived)
         .selectExpr(

@@ -88,7 +88,7 @@ def _candidates(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
     )
     fields = F.struct(*_FIELDS)
     pairs = lookup(found, contacts.select("person_id", fields.alias("contact")), "person_id")
-    pairs = lookup(pairs, applicants.select("person_id_oa", "linked_id", fields.alias("applicant")), "person_id_oa")
+    pairs = pairs.join(applicants.select("person_id_oa", "linked_id", fields.alias("applicant")), "person_id_oa")
     evidence = {
         "name_match": _agreement("name", F.levenshtein("applicant.name", "contact.name", MAX_NAME_EDITS) >= 0),
         "email_match": _agreement("email", F.expr("applicant.mailbox = contact.mailbox")),
