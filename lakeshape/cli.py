@@ -34,6 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="say what a job does and which options it takes")
+    manifest = commands.add_parser("manifest", help="show a lake's latest publications")
+    manifest.add_argument("lake")
+    manifest.add_argument("--rows", type=int, default=50)
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
         command.add_argument("job")
@@ -66,12 +69,16 @@ def _run(job: Callable, options: dict[str, object], arguments: argparse.Namespac
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """List, describe or run jobs."""
+    """List, describe or run jobs, or show what they have published."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
+    if arguments.command == "manifest":
+        published = Lake.open(build_session(), arguments.lake).manifest()
+        published.orderBy("finished_at", "dataset", ascending=[False, True]).show(arguments.rows, truncate=False)
+        return
     if arguments.job not in JOBS:
         parser.error(f"there is no job {arguments.job!r}; see 'lakeshape list'")
     job = JOBS[arguments.job]

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from lakeshape.functions.text import find_text, slice_text, split_on
 from lakeshape.operators.joins import first_match_lookup
 from lakeshape.operators.ordering import fetch_page, number_rows, page_bounds
-from lakeshape.plans.store.rows import store_rows
+from lakeshape.plans.store.rows import reporting_zone, store_rows
 from lakeshape.sources import open_tables
-from lakeshape.sources.csv_files import DOUBLE_QUOTED
 from lakeshape.sources.lake import Lake
 from lakeshape.storage import materialize
 
@@ -50,7 +49,7 @@ def sorted_track_export(spark: SparkSession, source: str, lake: str | None = Non
     in_order = number_rows(tracks, ["loose", "album_id", "track_id"], "row_index", start=0)
     rows, target = in_order.select("row_index", "album_id", "track_id", "name", "unit_price"), Lake.open(spark, lake)
     with target.run("Sorted export of the tracks", "sorted_track_export") as run:
-        export = run.publish(target.process("store", DOUBLE_QUOTED), "tracks_sorted", rows)
+        export = run.publish(reporting_zone(target), "tracks_sorted", rows)
     return export.read()
 
 
@@ -58,8 +57,7 @@ def csv_split_sink(spark: SparkSession, source: str, lake: str | None = None, ro
     """Dump the artists in small files, for readers with little memory, and return them with their file's name."""
     artists, target = store_rows(open_tables(spark, source), "artists", "artist_id", "name"), Lake.open(spark, lake)
     with target.run("Dump of the artists in blocks", "csv_split_sink") as run:
-        zone = target.process("store", DOUBLE_QUOTED)
-        dump = run.publish(zone, "artists_in_blocks", artists, max_rows_per_file=rows_per_file)
+        dump = run.publish(reporting_zone(target), "artists_in_blocks", artists, max_rows_per_file=rows_per_file)
     return dump.read().withColumn("file_name", F.col("_metadata.file_name"))
 
 

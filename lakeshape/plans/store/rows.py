@@ -1,12 +1,19 @@
-"""Reading the store's tables."""
+"""Where the store's jobs read from and write to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lakeshape.sources.csv_files import DOUBLE_QUOTED
+from lakeshape.sources.lake import Lake, Zone
 from lakeshape.sources.tables import Entities
 
 
 def store_rows(tables: Entities, table: str, key: str, *columns: str) -> DataFrame:
     """A table's id, named ``key``, and ``columns``; rows that the dump holds more than once come once."""
     return tables.entity(table).selectExpr(f"row_id AS {key}", *columns).distinct()
+
+
+def reporting_zone(lake: Lake) -> Zone:
+    """The zone of the datasets derived from the store."""
+    return lake.process("store", DOUBLE_QUOTED)

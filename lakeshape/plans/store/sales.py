@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,8 @@ from lakeshape.operators.joins import lookup, pad_childless
 from lakeshape.operators.ordering import number_rows
 from lakeshape.operators.ranking import top_per_key
 from lakeshape.plans.landing.store import dump_tables, dump_zone
-from lakeshape.plans.store.rows import store_rows
+from lakeshape.plans.store.rows import reporting_zone, store_rows
 from lakeshape.sources import open_tables
-from lakeshape.sources.csv_files import DOUBLE_QUOTED
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.tables import Entities
 from lakeshape.storage import materialize
@@ -133,20 +130,8 @@ def build_buyer_pages(tables: Entities, page_size: int) -> DataFrame:
     return collect_records(paged, ["track_id", "page_no"], _BUYER_FIELDS, ["place"], "users")
 
 
-def _publish(
-    dataset: str,
-    code: str,
-    build: Callable[[Entities], DataFrame],
-    spark: SparkSession,
-    source: str,
-    lake: str | None,
-    from_dump: bool,
-) -> DataFrame:
-    target = Lake.open(spark, lake)
-    with target.run("Reporting tables of the store", code) as run:
-        rows = build(dump_zone(target) if from_dump else open_tables(spark, source))
-        published = run.publish(target.process("store", DOUBLE_QUOTED), dataset, rows)
-    return published.read(keep_empty=True)
+def _inputs(lake: Lake, source: str, from_dump: bool) -> Entities:
+    return dump_zone(lake) if from_dump else open_tables(lake.spark, source)
 
 
 def track_sales_wide(
@@ -162,12 +147,11 @@ def track_sales_wide(
     ``from_dump`` reads the lake's CSV dump instead of ``source``. ``price_paid`` reports the line's price
     instead of the catalog's. ``single_file`` writes through one task, for results small enough to open.
     """
-
-    def build(tables: Entities) -> DataFrame:
-        sales = build_track_sales(tables, price_paid)
-        return sales.repartition(1) if single_file else sales
-
-    return _publish("canciones", "track_sales_wide", build, spark, source, lake, from_dump)
+    target = Lake.open(spark, lake)
+    with target.run("Wide sales table of the store", "track_sales_wide") as run:
+        publish = run.publish_single_file if single_file else run.publish
+        sales = build_track_sales(_inputs(target, source, from_dump), price_paid)
+        return publish(reporting_zone(target), "canciones", sales).read(keep_empty=True)
 
 
 def store_landing_to_process(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
@@ -184,18 +168,20 @@ def track_buyers_nested(
 
     A track's whole list is one value. For tracks that sell by the million, use ``track_buyer_pages``.
     """
-    return _publish("track_buyers", "track_buyers_nested", build_track_buyers, spark, source, lake, from_dump)
+    target = Lake.open(spark, lake)
+    with target.run("Buyers of each track", "track_buyers_nested") as run:
+        buyers = build_track_buyers(_inputs(target, source, from_dump))
+        return run.publish(reporting_zone(target), "track_buyers", buyers).read(keep_empty=True)
 
 
 def track_buyer_pages(
     spark: SparkSession, source: str, lake: str | None = None, from_dump: bool = False, page_size: int = 100
 ) -> DataFrame:
     """Publish the buyer lists cut into pages, so that no row grows with a track's sales, and return them."""
-
-    def build(tables: Entities) -> DataFrame:
-        return build_buyer_pages(tables, page_size)
-
-    return _publish("track_buyer_pages", "track_buyer_pages", build, spark, source, lake, from_dump)
+    target = Lake.open(spark, lake)
+    with target.run("Buyers of each track, in pages", "track_buyer_pages") as run:
+        pages = build_buyer_pages(_inputs(target, source, from_dump), page_size)
+        return run.publish(reporting_zone(target), "track_buyer_pages", pages).read(keep_empty=True)
 
 
 def top_artists_by_genre(spark: SparkSession, source: str, top: int = 3) -> DataFrame:

@@ -111,6 +111,10 @@ class Run:
         self.published.append(result)
         return result
 
+    def publish_single_file(self, zone: Zone, dataset: str, frame: DataFrame) -> Published:
+        """Replace a dataset with one file. That takes one task, so it suits only results small enough to open."""
+        return self.publish(zone, dataset, frame.repartition(1), max_rows_per_file=0)
+
 
 @dataclass(frozen=True)
 class Lake:

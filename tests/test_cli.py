@@ -18,11 +18,13 @@ def test_jobs_are_listed_and_described(capsys):
     assert "single_file (default False)" in capsys.readouterr().out
 
 
-def test_a_job_runs_with_options(spark, awkward_source, lake, tmp_path):
+def test_a_job_runs_with_options(spark, awkward_source, lake, tmp_path, capsys):
     output = str(tmp_path / "result")
     main(["run", "export_oa_marts", awkward_source, "--lake", lake, "--option", 'marts=["Person"]', "--output", output])
     assert_rows(spark.read.parquet(output), [("OA.Person", "PersonIdOA", 60, 60)])
     assert [len(file) for file in csv_files(f"{lake}/process/oa/OA.Person", "|")] == [61]
+    main(["manifest", lake])
+    assert "OA.Person" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("arguments", [["run", "no_such_job", "x"], ["run", "mart_person", "x", "--option", "typo=1"]])

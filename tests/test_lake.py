@@ -23,7 +23,7 @@ from lakeshape.plans.marts.export import export_crm_marts, export_oa_marts
 from lakeshape.plans.programs.dimension import crm_landing_to_process, program_dimension
 from lakeshape.plans.store.listings import csv_split_sink, sorted_track_export
 from lakeshape.plans.store.sales import store_landing_to_process, track_buyers_nested, track_sales_wide
-from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, read_csv, write_csv
+from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, ROWS_PER_FILE, read_csv, write_csv
 from lakeshape.sources.lake import Lake
 from lakeshape.sql import equivalent_sql
 from tests.support import assert_matches_sql, assert_rows, csv_files, read_table, records, run_sql
@@ -174,6 +174,14 @@ def test_only_chosen_marts_are_exported_and_empty_ones_have_a_header(spark, empt
         export_crm_marts(spark, empty_source, lake, marts=["Persons"])
 
 
+def test_a_single_file_is_not_cut_at_the_usual_row_limit(spark, lake):
+    target, rows = Lake.open(spark, lake), spark.range(ROWS_PER_FILE + 1, numPartitions=1)
+    with target.run("process", "code") as run:
+        run.publish(target.process("any"), "cut", rows)
+        run.publish_single_file(target.process("any"), "whole", rows)
+    assert [len(csv_files(f"{lake}/process/any/{name}", "|")) for name in ("cut", "whole")] == [2, 1]
+
+
 def test_appending_leaves_earlier_files_alone(spark, tmp_path):
     folder = tmp_path / "log"
     write_csv(spark.range(3), str(folder), PIPE_QUOTED)

@@ -2,15 +2,18 @@
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from lakeshape.operators.ordering import number_rows
 from lakeshape.plans.opportunities.changes import merge_opportunities
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.piecewise import PiecewiseDataset
 from lakeshape.sources.stored_table import KeyedTable
+from lakeshape.storage import shared_folder
 from tests.support import assert_rows, csv_files
 
 
@@ -93,3 +96,21 @@ def test_late_and_replayed_extracts_never_replace_a_newer_version(spark, tables,
     for extract in (oldest, newest, late, oldest):
         stored = merge_opportunities(spark, extract, lake)
     assert_rows(stored.select("opportunity_id", "program_id"), [(1, None), (2, "late"), (3, "late")])
+
+
+def test_tasks_that_run_after_a_lost_shuffle_continue_the_same_numbering(spark):
+    numbered = number_rows(spark.range(20_000).repartition(7), "id", "n", start=0).rdd
+    partitions = list(range(numbered.getNumPartitions()))
+    before = spark.sparkContext.runJob(numbered, list, partitions[::2])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after = spark.sparkContext.runJob(numbered, list, partitions[1::2])
+    assert sorted(before + after) == [(n, n) for n in range(20_000)]
+
+
+def test_a_cluster_never_falls_back_on_a_folder_of_one_machine():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch/"
+    assert shared_folder(cluster) == "hdfs:///scratch"
