@@ -41,6 +41,7 @@ class Syntax:
     quote: str = '"'
     text_prefix: str = ""
     backslash: str = "\\"
+    count: str = "COUNT(*)"
     numbered_keys: str = "SELECT {keys}, ROW_NUMBER() OVER (ORDER BY {keys}) - 1 AS place FROM {rows}"
     create_as: str = "CREATE TABLE {table} AS {query}"
     fill_created: str | None = None
@@ -69,7 +70,7 @@ _SYNTAX = {
         create_as="CREATE TABLE {table} AS {query} WITH NO DATA",
         fill_created="INSERT INTO {table} {query}",
     ),
-    "sqlserver": Syntax(text_prefix="N", create_as="SELECT * INTO {table} FROM ({query}) q"),
+    "sqlserver": Syntax(text_prefix="N", count="COUNT_BIG(*)", create_as="SELECT * INTO {table} FROM ({query}) q"),
     "mysql": Syntax(quote="`", backslash="\\\\"),
     "mariadb": Syntax(quote="`", backslash="\\\\"),
 }
@@ -133,7 +134,7 @@ class Database(Tables):
         names = [self.syntax.name(key) for key in keys]
         filled = " AND ".join(f"{name} IS NOT NULL" for name in names)
         keyed_rows, listed = f"{self.syntax.name(table)} WHERE {filled}", ", ".join(names)
-        rows = int(self.query(f"SELECT COUNT(*) AS n FROM {keyed_rows}").first()[0])
+        rows = self._count(keyed_rows)
         step = max(1, math.ceil(rows / max(MIN_RANGES, math.ceil(rows / rows_per_range))))
         numbered = self.syntax.numbered_keys.format(keys=listed, rows=keyed_rows)
         is_start = f"place > 0 AND place = {step} * FLOOR(place / {step})"
@@ -203,10 +204,13 @@ class Database(Tables):
         self._opened.pop(name, None)
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self._url, table, mode="overwrite", properties=self._properties)
-            if self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0] == expected:
+            if self._count(table) == expected:
                 return
         raise RuntimeError(f"Table {name} did not hold {expected} rows after {LOAD_ATTEMPTS} loads")
 
+    def _count(self, rows: str) -> int:
+        return int(self.query(f"SELECT {self.syntax.count} AS n FROM {rows}").first()[0])
+
     def _read(self, relation: str, ranges: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
         return reader.jdbc(self._url, relation, predicates=ranges, properties=self._properties)
