@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.functions.keys import email_key, name_words, phone_key
+from lakeshape.operators.columns import empty_as_null
 from lakeshape.operators.joins import link_records, lookup
 from lakeshape.operators.learning import Inputs, OutcomeModel
 from lakeshape.operators.ranking import last_per_key
@@ -32,39 +33,47 @@ _MODEL_INPUTS = Inputs(categories=("ambiguous", "outdone", *_EVIDENCE), numbers=
 
 def _comparable(people: DataFrame, *kept: str) -> DataFrame:
     """The fields in comparable form. ``mailbox``, the letters before the '@', outlives a change of provider."""
+    name = F.array_join(F.sort_array(name_words("full_name")), " ")
+    mailbox = F.regexp_replace(F.substring_index(email_key("email_address"), "@", 1), r"\P{L}+", "")
     cleaned = people.select(
         *kept,
-        F.sort_array(name_words("full_name")).alias("words"),
+        name.alias("name"),
         email_key("email_address").alias("email"),
+        mailbox.alias("mailbox"),
         phone_key("telephone").alias("phone"),
     )
-    derived = cleaned.selectExpr(
-        "*",
-        "nullif(array_join(words, ' '), '') AS name",
-        r"nullif(regexp_replace(substring_index(email, '@', 1), r'\P{L}+', ''), '') AS mailbox",
-        "aggregate(array_distinct(words), 0L, (hash, word) -> hash ^ xxhash64(word)) AS name_hash",
-    )
-    return materialize(derived)
+    return materialize(empty_as_null(cleaned))
 
 
-def _search_keys(people: DataFrame, person: str) -> DataFrame:
-    """One row per person and hashed ``search_key``: each channel with and without the name, and the name's variants.
+def _name_keys(people: DataFrame, person: str) -> DataFrame:
+    """The hashes of each name with one letter left out, or none. Names one typing error apart share one.
 
-    The variants leave out one letter or none, so two names that are one typing error apart share one.
-    A name's hash combines those of its words, so a variant rehashes only the word that it changes.
+    A name's hash combines those of its pairs of neighbouring letters. So it ignores the order of the
+    words, and leaving out a letter changes only three terms, however long the name is.
     """
+
+    def pair(first: str, second: str) -> str:
+        return f"xxhash64(letters[{first}], letters[{second}])"
+
+    whole = f"aggregate(places, 0L, (hash, at) -> hash ^ {pair('at', 'at + 1')})"
+    change = f"{pair('at - 1', 'at')} ^ {pair('at', 'at + 1')} ^ {pair('at - 1', 'at + 1')}"
+    return (
+        people.selectExpr(person, "split(' ' || name || ' ', '') AS letters", "sequence(0, length(name)) AS places")
+        .withColumn("whole", F.expr(whole))
+        .withColumn("at", F.explode("places"))
+        .selectExpr(person, f"IF(at = 0, whole, whole ^ {change}) AS search_key")
+    )
+
+
+def _search_keys(people: DataFrame, person: str) -> DataFrame:
+    """One row per person and ``search_key``: each channel with and without the name, and the name's variants."""
     combinations = [fields for channel in _CHANNELS for fields in (channel, (*channel, "name"))]
     hashes = [
-        f"IF({' OR '.join(f'{field} IS NULL' for field in fields)}, NULL, xxhash64({n}, {', '.join(fields)}))"
-        for n, fields in enumerate(combinations)
+        F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(number), *fields))
+        for number, fields in enumerate(combinations)
     ]
-    exact = people.selectExpr(person, f"explode(array({', '.join(hashes)})) AS search_key")
-    variants = (
-        people.selectExpr(person, "name_hash", "explode(words) AS word")
-        .selectExpr("*", "explode(sequence(0, length(word))) AS cut")
-        .selectExpr(person, "name_hash ^ xxhash64(word) ^ xxhash64(left(word, cut - 1) || substr(word, cut + 1))")
-    )
-    return exact.where("search_key IS NOT NULL").union(variants)
+    exact = people.select(person, F.explode(F.array(*hashes)).alias("search_key")).dropna()
+    return exact.unionByName(_name_keys(people, person))
 
 
 def _agreement(field: str, similar: Column | None = None) -> Column:

@@ -135,6 +135,15 @@ def test_the_matcher_sees_through_typos_and_placeholders_but_leaves_strangers_al
     assert_rows(matches.select("person_id_oa", "person_id"), [(n, n if n < 300 else None) for n in range(200, 331)])
 
 
+def test_a_typo_at_the_end_of_a_very_long_name_is_seen_through(spark, tables):
+    name = "".join(random.Random(1).choices("abcdñ🎓", k=50_000))
+    source = tables(
+        crm_contact=[{"person_id": 1, "full_name": name + "xyz"}, {"person_id": 2, "full_name": name + "mno"}],
+        oa_applicant=[{"person_id_oa": 1, "full_name": name + "mo"}],
+    )
+    assert_rows(fuzzy_applicant_match(spark, source).select("person_id", "name_match"), [(2, "similar")])
+
+
 @pytest.mark.parametrize("job", [fuzzy_applicant_match, opportunity_win_model])
 @pytest.mark.parametrize("tables_fixture", ["awkward_source", "empty_source"])
 def test_models_give_one_row_per_key_on_any_tables(spark, request, job, tables_fixture):
