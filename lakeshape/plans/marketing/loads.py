@@ -29,6 +29,8 @@ DECLARED_TYPES = {
     "amount": parse_euros,
 }
 
+# A dataset's name comes from the data. The prefix keeps it from replacing an unrelated table.
+EXPORT_PREFIX = "marketing_export_"
 ARCHIVE_TABLE = "marketing_archives"
 EXPORT_ROWS_PER_INSERT = 100_000
 ARCHIVE_ROWS_PER_INSERT = 10_000
@@ -45,7 +47,7 @@ def _destination(lake: Lake, database: str | None, rows_per_insert: int) -> Data
 def load_marketing_exports(
     spark: SparkSession, source: str, lake: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Replace one table per kind of export with its files' records, and return all of those tables.
+    """Replace each dataset's table ``marketing_export_DATASET`` with its files' records, and return them all.
 
     Each file is decoded in its own charset. The tables are in the lake, or in the configured
     ``database``. What can't be read goes to the lake's rejects table ``marketing_exports``.
@@ -57,9 +59,9 @@ def load_marketing_exports(
     run_together(
         spark,
         partial(report_rejects, chunks, target, "marketing_exports"),
-        *(partial(destination.replace_table, name, export) for name, export in exports.items()),
+        *(partial(destination.replace_table, EXPORT_PREFIX + name, export) for name, export in exports.items()),
     )
-    loaded = [destination.table(name).select(F.lit(name).alias("dataset"), "*") for name in exports]
+    loaded = [destination.table(EXPORT_PREFIX + name).select(F.lit(name).alias("dataset"), "*") for name in exports]
     return union_all(loaded) if loaded else records
 
 

@@ -220,7 +220,7 @@ def test_archive_load_is_profiled(spark, faulty_files, lake):
 def test_exports_and_archives_load_into_a_database(spark, faulty_files, database_name):
     for job in (load_marketing_exports, load_marketing_archives):
         assert_rows(job(spark, faulty_files, database=database_name).select("message_id", "amount"), [("1", "5,00 €")])
-    assert Database.configured(spark, database_name).table_names() == ["info", "marketing_archives"]
+    assert Database.configured(spark, database_name).table_names() == ["marketing_archives", "marketing_export_info"]
 
 
 def test_files_can_come_from_a_folder(spark, tmp_path):
