@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakeshape.session import is_local
 from lakeshape.sources.schemas import TableSchema
 
 # State is kept on disk, not on the executors' heaps, and only its changes are saved with each batch.
@@ -38,9 +39,13 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the caller's session ends up unchanged."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
