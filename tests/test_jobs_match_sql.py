@@ -1,5 +1,7 @@
 """Every job that has an SQL statement of its result returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakeshape.jobs import JOBS
@@ -9,6 +11,23 @@ from tests.support import assert_matches_sql
 BATCH_JOBS = [name for name, job in JOBS.items() if ".plans." in job.__module__ and equivalent_sql(job)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons a few at a time, since one small job leaves most cores idle."""
+
+    def compare(job, source):
+        assert_matches_sql(job(spark, source), source, equivalent_sql(job))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        source = request.getfixturevalue(f"{case['data']}_source")
+        started[case["name"], case["data"]] = pool.submit(compare, JOBS[case["name"]], source)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql(spark, source, name):
-    assert_matches_sql(JOBS[name](spark, source), source, equivalent_sql(JOBS[name]))
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
