@@ -50,10 +50,17 @@ from lakeshape.plans.opportunities.win_model import opportunity_win_model, score
 from lakeshape.plans.people.careers import country_set_ops, covered_duration, merge_job_intervals
 from lakeshape.plans.people.contacts import clean_text_columns, normalize_missing, random_ints, union_people
 from lakeshape.plans.people.fuzzy import fuzzy_applicant_match, fuzzy_match_quality
-from lakeshape.plans.people.identity import link_applicants, person_identity_clusters
+from lakeshape.plans.people.identity import link_applicants, merged_contacts, person_identity_clusters
 from lakeshape.plans.programs.cores import program_core_closure
 from lakeshape.plans.programs.dimension import crm_landing_to_process, program_dimension
-from lakeshape.plans.quality.audits import key_audit, landed_file_audit, option_code_audit, orphan_audit, profile_table
+from lakeshape.plans.quality.audits import (
+    fellowship_overflow_audit,
+    key_audit,
+    landed_file_audit,
+    option_code_audit,
+    orphan_audit,
+    profile_table,
+)
 from lakeshape.plans.store.listings import (
     assign_pages,
     csv_split_sink,
@@ -157,6 +164,7 @@ JOBS = {
         fuzzy_match_quality,
         link_applicants,
         person_identity_clusters,
+        merged_contacts,
         list_access_edit,
         list_combine,
         map_lookup,
@@ -168,6 +176,7 @@ JOBS = {
         key_audit,
         orphan_audit,
         option_code_audit,
+        fellowship_overflow_audit,
         landed_file_audit,
         sync_files,
         update_daily_totals,

@@ -22,7 +22,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``frame``, whose keys may be hot, to ``table``, which has one row or a few per key.
 
-    Both sides name the key columns alike. With ``null_safe``, a null key matches a null key.
+    Both sides name the key columns alike, and ``how`` is left, inner, left_semi or left_anti. With
+    ``null_safe``, a null key matches a null key.
 
     Adaptive execution splits a hot partition only if the join reads straight from two shuffles and
     nothing after it relies on their partitioning. A side that was just aggregated by the key, or a

@@ -72,11 +72,20 @@ def _enrollment(tables: Entities) -> DataFrame:
     )
 
 
-def _financial_aid(tables: Entities) -> DataFrame:
-    fellowships = tables.entity("fellowship").where(ACTIVE).withColumnRenamed("parent_id", "financial_aid_id")
+def active_fellowships(tables: Entities) -> DataFrame:
+    """The active fellowships, each with its ``financial_aid_id``."""
+    return tables.entity("fellowship").where(ACTIVE).withColumnRenamed("parent_id", "financial_aid_id")
+
+
+def main_fellowships(fellowships: DataFrame) -> DataFrame:
+    """The fellowships that get a ``slot`` in their aid: approved ones first, then the newest."""
     priority = [F.expr(APPROVED).desc(), F.desc_nulls_last("createdon"), "record_id"]
-    main = top_per_key(fellowships, "financial_aid_id", priority, FELLOWSHIP_SLOTS, "slot")
-    slots = pivot_slots(main, "financial_aid_id", "slot", FELLOWSHIP_SLOTS, _SLOT_NAMES)
+    return top_per_key(fellowships, "financial_aid_id", priority, FELLOWSHIP_SLOTS, "slot")
+
+
+def _financial_aid(tables: Entities) -> DataFrame:
+    fellowships = active_fellowships(tables)
+    slots = pivot_slots(main_fellowships(fellowships), "financial_aid_id", "slot", FELLOWSHIP_SLOTS, _SLOT_NAMES)
     approved = fellowships.where(APPROVED).groupBy("financial_aid_id").agg(F.sum("amount").alias("approved"))
 
     admissions = of_active_people(tables.entity("admission"), tables).selectExpr("record_id AS parent_id")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.keys import email_key, phone_key
+from lakeshape.functions.text import non_blank
 from lakeshape.operators.graphs import connected_components
 from lakeshape.operators.joins import LinkRule, keep_matching, link_records, lookup
 from lakeshape.plans.crm import latest_versions
 from lakeshape.sources import open_tables
+from lakeshape.sources.schemas import ACTIVE
 from lakeshape.sources.tables import Entities
 
 
@@ -64,3 +68,27 @@ def person_identity_clusters(spark: SparkSession, source: str, max_holders: int
     return contacts.join(clustered.withColumnRenamed("node", "person_id"), "person_id", "left").selectExpr(
         "person_id", "coalesce(component, person_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
+
+
+def merged_contacts(
+    spark: SparkSession,
+    source: str,
+    fields: Sequence[str] = ("full_name", "email_address", "telephone", "home_country", "mkt_city"),
+) -> DataFrame:
+    """One row per human, so that mailings and head counts don't count somebody once per duplicate contact.
+
+    Each field is stripped, and comes from the most recently modified of the cluster's contacts that has it
+    filled in. A human is ``active`` if any of the contacts is.
+    """
+    contacts = open_tables(spark, source).entity("contact").join(person_identity_clusters(spark, source), "person_id")
+
+    def freshest(field: str) -> Column:
+        value = non_blank(field)
+        return F.max_by(value, F.when(value.isNotNull(), F.struct("modifiedon", "person_id"))).alias(field)
+
+    return contacts.groupBy("cluster_id").agg(
+        F.count("*").alias("contacts"),
+        (F.count_if(F.expr(ACTIVE)) > 0).alias("active"),
+        *map(freshest, fields),
+        F.min("createdon").alias("first_created"),
+    )

@@ -1,15 +1,17 @@
-"""Profiles, repeated keys, missing owners, codes without labels and unreadable files."""
+"""Profiles, repeated keys, missing owners, codes without labels, surplus fellowships and unreadable files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape.operators.aggregates import MONEY_TOTAL, money_total
 from lakeshape.operators.columns import map_columns, union_all
 from lakeshape.operators.labels import decode_enum
 from lakeshape.operators.profiling import audit_keys, profile_columns
 from lakeshape.parallel import run_all
-from lakeshape.plans.crm import ENGLISH, SPANISH
+from lakeshape.plans.crm import APPROVED, ENGLISH, SPANISH
+from lakeshape.plans.marts.admissions import FELLOWSHIP_SLOTS, active_fellowships, main_fellowships
 from lakeshape.sources import open_tables, schemas
 from lakeshape.sources.landed_files import FORMATS, file_outcomes
 
@@ -96,6 +98,38 @@ def option_code_audit(spark: SparkSession, source: str) -> DataFrame:
     return uses.join(labels, option, "left")
 
 
+def fellowship_overflow_audit(spark: SparkSession, source: str) -> DataFrame:
+    """The active aids with more fellowships than the mart has slots, and the approved ones that it can't show.
+
+    The mart takes a fourth fellowship for a slip of data entry. Where one of them is approved, the
+    amounts in the slots no longer add up to the amount granted.
+    """
+    tables = open_tables(spark, source)
+
+    def totals(fellowships: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(
+            F.count("*").alias("fellowships"),
+            F.count_if(F.expr(APPROVED)).alias("approved"),
+            money_total(F.when(F.expr(APPROVED), F.col("amount"))).alias("amount"),
+        )
+        return fellowships.groupBy("financial_aid_id").agg(figures.alias(name))
+
+    fellowships = active_fellowships(tables)
+    overflowing = totals(fellowships, "held").where(F.col("held.fellowships") > FELLOWSHIP_SLOTS)
+    aids = tables.entity("grant").where(schemas.ACTIVE).withColumnRenamed("record_id", "financial_aid_id")
+    return (
+        aids.join(overflowing, "financial_aid_id")
+        .join(totals(main_fellowships(fellowships), "shown"), "financial_aid_id")
+        .selectExpr(
+            "financial_aid_id",
+            "status AS financial_aid_status",
+            "held.fellowships",
+            "held.approved - shown.approved AS hidden_approved",
+            f"CAST(held.amount - shown.amount AS {MONEY_TOTAL}) AS hidden_amount",
+        )
+    )
+
+
 def landed_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per dataset and dialect of landed files with a header each: what loading them would accept and reject."""
     dialects = [dialect for dialect in FORMATS if dialect != "blocks"]

@@ -87,8 +87,21 @@ def test_a_fourth_approved_fellowship_has_no_slot_but_counts_in_the_amount(spark
         for n in range(1, 6)
     ]
     owners = [crm("admission", 1, person_id=1), crm("grant", 2, parent_id=1, status="Granted")]
-    aids = jobs.mart_financial_aid(spark, tables(crm_contact=PEOPLE, crm_admission=owners + fellowships))
+    source = tables(crm_contact=PEOPLE, crm_admission=owners + fellowships)
+    aids = jobs.mart_financial_aid(spark, source)
     assert_rows(aids.select("fellowship1", "fellowship2", "fellowship3", "amount_granted"), [("f4", "f3", "f2", 1000)])
+    assert_rows(jobs.fellowship_overflow_audit(spark, source), [(2, "Granted", 5, 1, 100)])
+
+
+def test_duplicates_linked_through_a_third_contact_merge_into_their_freshest_values(spark, tables):
+    contacts = [
+        {"person_id": 1, "statecode": 0, "full_name": "A. Ruiz", "email_address": "ana@mail.example"},
+        {"person_id": 2, "full_name": " Ana Ruiz", "email_address": "ANA@mail.example", "telephone": "+999 1"},
+        {"person_id": 3, "full_name": " ", "telephone": "(999) 1"},
+    ]
+    source = tables(crm_contact=[each | {"modifiedon": datetime(2016, each["person_id"], 1)} for each in contacts])
+    merged = jobs.merged_contacts(spark, source, fields=["full_name", "telephone"]).drop("first_created")
+    assert_rows(merged, [(1, 3, True, "Ana Ruiz", "(999) 1")])
 
 
 def test_an_unnamed_letter_is_a_recommendation_without_a_recommender(spark, tables):
