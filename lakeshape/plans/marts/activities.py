@@ -1,4 +1,7 @@
-"""Sales tasks and follow-up calls, which survive only in the files of the old lake."""
+"""Sales tasks and follow-up calls, which survive only in the files of the old lake.
+
+The marts leave out unreadable files and faulty records; ``csv_legacy_scan`` lists them.
+"""
 
 from __future__ import annotations
 

@@ -53,13 +53,15 @@ def _opportunity(tables: Entities) -> DataFrame:
 
 
 def _enrollment(tables: Entities) -> DataFrame:
+    admissions = of_active_people(tables.entity("admission").where(ACTIVE), tables)
     names = (
         tables.entity("recommender")
-        .where(f"{ACTIVE} AND parent_id IS NOT NULL")
+        .where(ACTIVE)
         .select(F.col("parent_id").alias("record_id"), non_blank("name").alias("name"))
     )
-    admissions = of_active_people(tables.entity("admission").where(ACTIVE), tables)
-    return admissions.join(join_values(names, "record_id", "name", "recommenders"), "record_id", "left").selectExpr(
+    # Names under a missing or placeholder parent go first, or they would be gathered only to be dropped.
+    recommenders = join_values(keep_matching(names, admissions, "record_id"), "record_id", "name", "recommenders")
+    return admissions.join(recommenders, "record_id", "left").selectExpr(
         "record_id AS enrollment_id",
         "offering_id",
         "person_id",

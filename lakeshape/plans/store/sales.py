@@ -105,7 +105,9 @@ def _purchases(tables: Entities) -> DataFrame:
 
 def build_track_buyers(tables: Entities) -> DataFrame:
     """One row per track, with its purchases as the list ``users``, null if it is unsold."""
-    buyers = collect_records(_purchases(tables), "track_id", _BUYER_FIELDS, _BUYER_ORDER, "users")
+    # Lines of a missing or placeholder track go first, or they would be gathered only to be dropped.
+    purchases = keep_matching(_purchases(tables), store_rows(tables, "tracks", "track_id"), "track_id")
+    buyers = collect_records(purchases, "track_id", _BUYER_FIELDS, _BUYER_ORDER, "users")
     return (
         _described(_tracks(tables, "composer"), tables)
         .join(buyers, "track_id", "left")
