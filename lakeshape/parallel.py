@@ -9,12 +9,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+AT_ONCE = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def run_all(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = AT_ONCE
 ) -> list[Result]:
     """Submit the Spark jobs of several independent items side by side; results keep the items' order.
 

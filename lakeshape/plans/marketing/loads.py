@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.parsing import parse_day_first_time, parse_euros, parse_integer
 from lakeshape.operators.columns import union_all
 from lakeshape.operators.profiling import profile_columns
-from lakeshape.parallel import run_together
+from lakeshape.parallel import AT_ONCE, run_all, run_together
 from lakeshape.sources import open_tables
 from lakeshape.sources.database import Database
 from lakeshape.sources.lake import Lake
@@ -56,11 +56,13 @@ def load_marketing_exports(
     destination = _destination(target, database, EXPORT_ROWS_PER_INSERT)
     records = accepted_records(chunks, ACTIVITY_COLUMNS).select("dataset", "file_path", *ACTIVITY_COLUMNS)
     exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in table_sizes(chunks, "dataset")}
-    run_together(
-        spark,
-        partial(report_rejects, chunks, target, "marketing_exports"),
-        *(partial(destination.replace_table, EXPORT_PREFIX + name, export) for name, export in exports.items()),
-    )
+
+    def load(name: str) -> None:
+        destination.replace_table(EXPORT_PREFIX + name, exports[name])
+
+    # Databases can deadlock on their catalog when tables are dropped and created at the same time.
+    load_all = partial(run_all, spark, load, exports, at_once=1 if database else AT_ONCE)
+    run_together(spark, load_all, partial(report_rejects, chunks, target, "marketing_exports"))
     loaded = [destination.table(EXPORT_PREFIX + name).select(F.lit(name).alias("dataset"), "*") for name in exports]
     return union_all(loaded) if loaded else records
 

@@ -16,6 +16,9 @@ from lakeshape.sources import open_tables
 from lakeshape.sources.schemas import ACTIVE
 from lakeshape.sources.tables import Entities
 
+# An address or number that more contacts share is a placeholder or a switchboard, not one person's own.
+MAX_HOLDERS = 10
+
 
 def id_rules(tables: Entities) -> list[LinkRule]:
     """The ways from an applicant to a contact by a CRM id on the application, the surest first."""
@@ -47,13 +50,9 @@ def link_applicants(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def person_identity_clusters(spark: SparkSession, source: str, max_holders: int = 10) -> DataFrame:
-    """Group the contacts that any chain of shared e-mail addresses or telephones joins.
-
-    An address or number with more than ``max_holders`` contacts is a placeholder, not a person's own,
-    and joins nobody. A cluster is named by its lowest ``person_id``.
-    """
-    contacts, identifier = open_tables(spark, source).entity("contact"), ["kind", "value"]
+def with_clusters(contacts: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """Add ``cluster_id``, the lowest ``person_id`` that shared addresses and numbers lead to, and ``cluster_size``."""
+    identifier = ["kind", "value"]
     held = contacts.select(
         "person_id", F.posexplode(F.array(email_key("email_address"), phone_key("telephone"))).alias(*identifier)
     ).where("value IS NOT NULL")
@@ -66,10 +65,20 @@ def person_identity_clusters(spark: SparkSession, source: str, max_holders: int
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
     clustered = lookup(members, sizes, "component").unionByName(sizes.withColumn("node", F.col("component")))
     return contacts.join(clustered.withColumnRenamed("node", "person_id"), "person_id", "left").selectExpr(
-        "person_id", "coalesce(component, person_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
+        *contacts.columns, "coalesce(component, person_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 
 
+def person_identity_clusters(spark: SparkSession, source: str, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """Group the contacts that any chain of shared e-mail addresses or telephones joins.
+
+    An address or number with more than ``max_holders`` contacts joins nobody. A cluster is named by its
+    lowest ``person_id``.
+    """
+    contacts = open_tables(spark, source).entity("contact")
+    return with_clusters(contacts, max_holders).select("person_id", "cluster_id", "cluster_size")
+
+
 def merged_contacts(
     spark: SparkSession,
     source: str,
@@ -80,7 +89,7 @@ def merged_contacts(
     Each field is stripped, and comes from the most recently modified of the cluster's contacts that has it
     filled in. A human is ``active`` if any of the contacts is.
     """
-    contacts = open_tables(spark, source).entity("contact").join(person_identity_clusters(spark, source), "person_id")
+    contacts = with_clusters(open_tables(spark, source).entity("contact"))
 
     def freshest(field: str) -> Column:
         value = non_blank(field)

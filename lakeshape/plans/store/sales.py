@@ -9,7 +9,7 @@ from lakeshape.functions.missing import or_not_available
 from lakeshape.functions.text import full_name, strip, title_case
 from lakeshape.operators.aggregates import collect_records
 from lakeshape.operators.columns import empty_as_null
-from lakeshape.operators.joins import lookup, pad_childless
+from lakeshape.operators.joins import keep_matching, lookup, pad_childless
 from lakeshape.operators.ordering import number_rows
 from lakeshape.operators.ranking import top_per_key
 from lakeshape.plans.landing.store import dump_tables, dump_zone
