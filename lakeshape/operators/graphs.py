@@ -7,17 +7,11 @@ and lookups, never gathered, so a node may have any number of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.operators.joins import lookup
-from lakeshape.storage import materialize
-
-
-def _materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(frame.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"]
+from lakeshape.storage import materialize_counting
 
 
 def _with_lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
@@ -32,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     small-star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, moved = _materialize_counting(edges.distinct(), F.lit(True))
+    edges, moved = materialize_counting(edges.distinct())
     while moved:
         # Large star: an edge's lower end moves down to that end's lowest neighbour.
         lowered = _with_lowest_neighbour(edges, "low").selectExpr(
@@ -43,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
         )
         merged = handed_over.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = _materialize_counting(merged, F.col("moved"))
+        edges, moved = materialize_counting(merged, F.col("moved"))
         edges = edges.drop("moved")
     return edges.selectExpr("high AS node", "low AS component")
 
@@ -55,7 +49,7 @@ def reachable(steps: DataFrame) -> DataFrame:
     followed by a known one.
     """
     first_steps = steps.toDF("origin", "target").dropna().distinct().withColumn("hops", F.lit(1))
-    known, unfinished = _materialize_counting(first_steps, F.lit(True))
+    known, unfinished = materialize_counting(first_steps)
     newest, depth = known, 1
     while unfinished:
         longest = newest.where(F.col("hops") == depth).selectExpr("origin", "target AS via")
@@ -66,6 +60,6 @@ def reachable(steps: DataFrame) -> DataFrame:
             .join(known, ["origin", "target"], "left_anti")
         )
         depth *= 2
-        newest, unfinished = _materialize_counting(longer, F.col("hops") == depth)
+        newest, unfinished = materialize_counting(longer, F.col("hops") == depth)
         known = known.unionByName(newest)
     return known

@@ -6,30 +6,32 @@ Everything goes through Hadoop's file system layer, so any URI that Spark can wr
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshape.session import is_local
 
+SCRATCH_VARIABLE = "LAKESHAPE_SCRATCH"
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,99}")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors all share one machine, may do without the setting.
+    A local session, whose tasks all run on one machine, may name it in the environment variable
+    ``LAKESHAPE_SCRATCH`` instead. The library never picks a folder itself.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and is_local(spark):
+        folder = os.environ.get(SCRATCH_VARIABLE)
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshape-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,6 +53,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows, or those that meet ``condition``, in the same pass."""
+    seen = Observation()
+    counted = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(frame.observe(seen, counted.alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def folder_name(name: str) -> str:
     """One safe path segment for a table or dataset name, which may have come from the data.
 
@@ -89,12 +99,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):

@@ -19,6 +19,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
