@@ -39,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lakeshape/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a new Parquet table in the shared folder, and return that table.
 
     The result outlives any executor, has no lineage, and gives the planner its true size. It lasts
@@ -47,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "step")
-    frame.write.parquet(path, mode="errorifexists")
+    frame.write.parquet(path, mode="errorifexists", compression=compression)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
@@ -117,10 +117,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_file(spark, path).decode()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
