@@ -27,24 +27,28 @@ def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Slices of whole texts of about ``limit`` bytes."""
     return cut_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with a bounded amount of bytes in ``column``."""
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about ``limit`` bytes in ``column``."""
     for batch in batches:
-        for rows in text_slices(batch[column]):
+        for rows in text_slices(batch[column], limit):
             yield batch[rows]
 
 
-def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result: str, limit: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """Turn a function from texts to as many values of type ``result`` into a function of a column."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, limit):
                 yield compute(texts[rows])
 
     ship_package(spark)
@@ -73,6 +77,19 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def with_ending(content: np.ndarray, offsets: np.ndarray, ending: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Flat texts with ``ending`` after each one."""
+    endings = np.frombuffer(ending * (len(offsets) - 1), np.uint8)
+    longer = np.insert(content, np.repeat(offsets[1:], len(ending)), endings)
+    return longer, offsets + len(ending) * np.arange(len(offsets))
+
+
+def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true flags starts, and its length."""
+    changes = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return changes[::2], changes[1::2] - changes[::2]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where segments of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -22,6 +22,7 @@ from lakeshape.operators.joins import lookup
 from lakeshape.storage import materialize, materialize_counting
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 MAX_ORDER = 6
 
 _BYTE_VALUES = 256
@@ -109,7 +110,7 @@ class LanguageIdentifier:
         """Each text's ``lang_pred``, ``score`` and ``bits_per_byte``."""
         names = np.array([*self.trees, UNDETERMINED], object)
         bits = self.code_lengths(texts) if self.trees else np.zeros((1, len(texts)))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         judged, fewest = has_letter & bool(self.trees), bits.min(axis=0)
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         found = {
@@ -175,8 +176,11 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, unchanged, that are in one of ``languages``, by default any learned one, by ``min_score``.
 
-    Null texts and texts without a letter go, and so does every text if no language was learned.
+    Null texts and texts without a letter go. If no language was learned, there is nothing to judge the others by,
+    and they stay.
     """
+    if not identifier.trees:
+        return documents.where(F.col("text").rlike(LETTER))
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(identifier)
     wanted = pa.array(list(identifier.trees if languages is None else languages), pa.string())

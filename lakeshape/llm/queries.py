@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape import storage
-from lakeshape.llm import language_id, mixing, quality, sharding, simhash
+from lakeshape.llm import (
+    exact_search,
+    language_id,
+    language_model,
+    mixing,
+    quality,
+    segmentation,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from lakeshape.llm.texts import in_fold
 from lakeshape.sources import open_tables
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 SHARDS = 24
@@ -21,6 +36,11 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return open_tables(spark, source).table("documents")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and the lowest id among its near copies, within 2 bits."""
     return simhash.near_duplicate_groups(read_documents(spark, source), shingle_words=3, max_distance=2)
@@ -33,6 +53,30 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def stored_token_ids(
+    spark: SparkSession, source: str, folder: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids to a new ``folder``, and read back each one's position, length and checksum."""
+    folder = folder or storage.new_folder(spark, "tokens")
+    token_files.write_token_files(read_documents(spark, source), folder, tokenizer_path(BYTE_BPE_FILE, tokenizers))
+    stored = token_files.read_token_files(spark, folder)
+    return stored.selectExpr("doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, as learned from four fifths of the documents; the others are ``held_out``.
+
+    Of the labels, the classifier gets the toxic ones and their share.
+    """
+    held_out = in_fold(0, 5)
+    documents, labels = read_documents(spark, source), open_tables(spark, source).table("labels").where(~held_out)
+    is_toxic = F.col("toxic") == 1
+    (prior,) = labels.agg(F.zeroifnull(F.avg(is_toxic.cast("int")))).first()
+    classifier = toxicity.train_classifier(documents.where(~held_out), labels.where(is_toxic), prior)
+    scored = toxicity.score_toxicity(documents, classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words ``taken`` of each document for a mix of 150% of the corpus, in which no source runs over twice."""
     measured = mixing.measure_documents(read_documents(spark, source))
@@ -43,6 +87,21 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def text_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Each text's log10 probability, as learned from four fifths of the documents; the others are ``held_out``."""
+    documents, held_out = read_documents(spark, source), in_fold(1, 5)
+    model = language_model.train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    scored = language_model.score_texts(documents, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the highest quantised inner product."""
+    vectors = exact_search.quantise(open_tables(spark, source).table("embeddings"), scale=64)
+    return exact_search.search(exact_search.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def shuffled_shards(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Shuffle the documents into 24 shards of equal row counts in a new ``folder``, and say where each one lies."""
     folder = folder or storage.new_folder(spark, "shards")
@@ -68,3 +127,9 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kept = ~base_failed & F.isnull("rejected_by")
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), kept.alias("kept"))
+
+
+def sampled_segmentations(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Two distinct sampled SentencePiece segmentations of each text, with their scores, each decoded as a check."""
+    model_file = tokenizer_path(PIECE_MODEL_FILE, tokenizers)
+    return segmentation.sample_segmentations(read_documents(spark, source), model_file)
