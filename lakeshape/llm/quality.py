@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lakeshape.llm.texts import WORD, let, split_words, with_fields
 
 SYMBOL = "[#*$%&|<>]"
+CAPITALS = r"\p{Lu}{2,}"
+NUMBER = r"\d(?<!\S\d)[\d.,]*+(?!\S)"
 PASSAGE_WORDS = 5
 
 
@@ -104,8 +106,8 @@ BASE_RULES = (
 
 STYLE_RULES = (
     Rule("symbols", lambda text, words: _over(symbol_count(text), 25, words)),
-    Rule("shouting", lambda text, words: _over(F.regexp_count(text, F.lit(r"\p{Lu}{2,}")), 50, words)),
-    Rule("mostly_numbers", lambda text, words: _over(F.regexp_count(text, F.lit(r" \d[\d.,]*(?!\S)")), 60, words)),
+    Rule("shouting", lambda text, words: _over(F.regexp_count(text, F.lit(CAPITALS)), 50, words)),
+    Rule("mostly_numbers", lambda text, words: _over(F.regexp_count(text, F.lit(NUMBER)), 60, words)),
     Rule("duplicate_lines", lambda text, words: let(_filled_lines(text), lambda each: _over(_surplus(each), 50, each))),
     Rule("stutter", lambda text, words: _over(_echo_count(words), 35, words)),
     Rule("odd_word_length", lambda text, words: _odd_word_length(words)),
