@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions import ColumnOrName
 from lakeshape.operators.columns import Names, as_names
+from lakeshape.operators.ordering import KeyRanges
+from lakeshape.storage import materialize_counting
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -18,24 +20,44 @@ def money_total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def sorted_records(fields: Sequence[str], order_by: Sequence[str]) -> Column:
+    """An aggregate for groups of bounded size: the records in ascending ``order_by`` order, repeats kept."""
+    entry = F.struct(F.struct(*order_by).alias("place"), F.struct(*fields).alias("record"))
+    return F.sort_array(F.collect_list(entry))["record"]
+
+
+def _gather_pages(frame: DataFrame, keys: Names, order_by: Sequence[str], page: Column, name: str) -> DataFrame:
+    """Per key, the list of its pages in order, each being the aggregate ``page`` of a bounded run of its rows.
+
+    So a key with very many rows is sorted and assembled by many tasks, and only the finished pages meet in one.
+    """
+    keys, (stored, rows) = as_names(keys), materialize_counting(frame)
+    paged = KeyRanges.sample(stored, [*keys, *order_by], rows).assign(stored, "_page")
+    pages = paged.groupBy(*keys, "_page").agg(page.alias(name))
+    return pages.groupBy(keys).agg(sorted_records([name], ["_page"])[name].alias(name))
+
+
 def join_values(frame: DataFrame, keys: Names, value: str, name: str, separator: str = ", ") -> DataFrame:
     """One text per key: its non-null values, sorted and joined, repeats kept.
 
     Equal values travel through the shuffle as one row with a count.
     """
-    keys = as_names(keys)
-    counted = frame.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").cast("int").alias("_times"))
-    in_order = F.sort_array(F.collect_list(F.struct(value, "_times")))
-    values = F.flatten(F.transform(in_order, lambda run: F.array_repeat(run[value], run["_times"])))
-    return counted.groupBy(keys).agg(F.array_join(values, separator).alias(name))
+    counted = frame.where(F.isnotnull(value)).groupBy(*as_names(keys), value).agg(F.count("*").alias("_times"))
+
+    def spelt_out(run: Column) -> Column:
+        return F.concat(F.repeat(F.concat(run[value], F.lit(separator)), (run["_times"] - 1).cast("int")), run[value])
+
+    page = F.array_join(F.transform(sorted_records([value, "_times"], [value]), spelt_out), separator)
+    return _gather_pages(counted, keys, [value], page, name).withColumn(name, F.array_join(name, separator))
 
 
 def collect_records(
-    frame: DataFrame, keys: Names, fields: Sequence[str], order_by: Sequence[ColumnOrName], name: str
+    frame: DataFrame, keys: Names, fields: Sequence[str], order_by: Sequence[str], name: str
 ) -> DataFrame:
     """One list of records per key, in ascending ``order_by`` order, repeats kept.
 
-    A key's list is one value and must fit in one task. Where it may not, add a page number to the keys.
+    A key's list is one value, which Spark limits to 2 GB. Where it may be larger, publish numbered pages instead.
     """
-    entry = F.struct(F.struct(*order_by).alias("place"), F.struct(*fields).alias("record"))
-    return frame.groupBy(as_names(keys)).agg(F.sort_array(F.collect_list(entry))["record"].alias(name))
+    needed = frame.select(*dict.fromkeys([*as_names(keys), *order_by, *fields]))
+    pages = _gather_pages(needed, keys, order_by, sorted_records(fields, order_by), name)
+    return pages.withColumn(name, F.flatten(name))

@@ -16,7 +16,7 @@ from lakeshape.storage import materialize_counting
 
 def _with_lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     lowest = edges.groupBy(F.col("high").alias(of)).agg(F.min(edges["low"]).alias("lowest"))
-    return lookup(edges, lowest, of)
+    return lookup(edges, lowest, of, hot=True)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def lookup_valid_on(
         .withColumn("_cell", F.expr("floor(_unit / _cell_units)"))
     )
     valid = lookup(days, pieces, cell, "inner").where("_low <= _unit AND _unit < _high").groupBy(key, day).agg(winner)
-    return lookup(frame, valid.select(key, day, "_best.values.*"), [key, day])
+    return lookup(frame, valid.select(key, day, "_best.values.*"), [key, day], hot=True)
 
 
 def flag_followed_within(
@@ -120,5 +120,5 @@ def flag_followed_within(
         )
     )
     followed = (F.col("_last") >= F.col(day)) | (F.datediff("_next", day) <= days)
-    joined = lookup(frame.withColumn("_block", block), edges, [key, "_block"])
+    joined = lookup(frame.withColumn("_block", block), edges, [key, "_block"], hot=True)
     return joined.withColumn(flag, followed.eqNullSafe(True)).drop("_block", "_last", "_next")

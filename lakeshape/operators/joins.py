@@ -18,53 +18,47 @@ from lakeshape.operators.ranking import first_per_key
 
 
 def lookup(
-    frame: DataFrame, table: DataFrame, on: Names, how: str = "left", null_safe: bool = False
+    frame: DataFrame, table: DataFrame, on: Names, how: str = "left", null_safe: bool = False, hot: bool = False
 ) -> DataFrame:
-    """Join ``frame``, whose keys may be hot, to ``table``, which has one row or a few per key.
+    """Join ``frame`` to ``table``, which has one row or a few per key, keeping the order of the columns.
 
     Both sides name the key columns alike, and ``how`` is left, inner, left_semi or left_anti. With
     ``null_safe``, a null key matches a null key.
 
-    Adaptive execution splits a hot partition only if the join reads straight from two shuffles and
-    nothing after it relies on their partitioning. A side that was just aggregated by the key, or a
-    second join on the same key, would rule that out. Joining on computed copies of the keys gives
-    every lookup shuffles of its own. Where no key can be hot, a plain join is cheaper.
+    This is a plain join, which reuses a partitioning by the key. But adaptive execution splits a hot partition
+    only if the join reads straight from two shuffles. So where a key may be hot and a side has just been
+    aggregated or joined by it, say ``hot``: the join then gets shuffles of its own.
     """
     keys = as_names(on)
+    others = {key: f"_other{n}" for n, key in enumerate(keys)}
+    # greatest skips the null, so it is the key once more, in a form that no earlier partitioning covers.
+    forms = ["{}", "greatest({}, NULL)"] if hot else ["{}"]
+    equal = " <=> " if null_safe else " = "
+    conditions = (equal.join(map(form.format, (quoted(key), others[key]))) for form in forms for key in keys)
+    return frame.join(table.withColumnsRenamed(others), F.expr(" AND ".join(conditions)), how).drop(*others.values())
 
-    def copies(side: str) -> list[str]:
-        # greatest skips the null, so this is the key itself, in a form that the optimizer doesn't see through.
-        return [f"greatest({key}, NULL) AS _{side}{n}" for n, key in enumerate(map(quoted, keys))]
 
-    equal = "<=>" if null_safe else "="
-    condition = F.expr(" AND ".join(f"_left{n} {equal} _right{n}" for n in range(len(keys))))
-    joined = frame.selectExpr("*", *copies("left")).join(
-        table.selectExpr("*", *copies("right")).drop(*keys), condition, how
-    )
-    return joined.drop(*(f"_{side}{n}" for side in ("left", "right") for n in range(len(keys))))
-
-
-def keep_matching(frame: DataFrame, owners: DataFrame, on: Names) -> DataFrame:
+def keep_matching(frame: DataFrame, owners: DataFrame, on: Names, hot: bool = False) -> DataFrame:
     """The rows of ``frame`` whose key is among those of ``owners``."""
-    return lookup(frame, owners.select(*as_names(on)), on, "left_semi")
+    return lookup(frame, owners.select(*as_names(on)), on, "left_semi", hot=hot)
 
 
-def drop_matching(frame: DataFrame, owners: DataFrame, on: Names) -> DataFrame:
+def drop_matching(frame: DataFrame, owners: DataFrame, on: Names, hot: bool = False) -> DataFrame:
     """The rows of ``frame`` whose key is null or not among those of ``owners``."""
-    return lookup(frame, owners.select(*as_names(on)), on, "left_anti")
+    return lookup(frame, owners.select(*as_names(on)), on, "left_anti", hot=hot)
 
 
 def flag_matching(frame: DataFrame, other: DataFrame, on: Names, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key occurs in ``other``, however often."""
     found = other.select(*as_names(on)).distinct().withColumn(flag, F.lit(True))
-    return lookup(frame, found, on).withColumn(flag, F.isnotnull(flag))
+    return lookup(frame, found, on, hot=True).withColumn(flag, F.isnotnull(flag))
 
 
 def first_match_lookup(
     frame: DataFrame, table: DataFrame, on: Names, order_by: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add the columns of the first matching row of ``table``. Never adds or drops a row."""
-    return lookup(frame, first_per_key(table, on, order_by), on)
+    return lookup(frame, first_per_key(table, on, order_by), on, hot=True)
 
 
 def pad_childless(details: DataFrame, masters: DataFrame, on: str, same_keys: DataFrame | None = None) -> DataFrame:
@@ -85,18 +79,17 @@ def through_bridge(bridge: DataFrame, dimension: DataFrame, on: str) -> DataFram
 
 
 def inherit_from_parents(
-    frame: DataFrame, links: DataFrame, key: str, parent_key: str, columns: Sequence[str]
+    frame: DataFrame, links: DataFrame, key: str, parent_key: str, parents: DataFrame
 ) -> DataFrame:
-    """Let rows take ``columns`` from the rows that ``links`` names as their parents, over one hop.
+    """Let rows take the values of the ``parents`` that ``links`` names for them, over one hop.
 
+    ``parents`` has the ``key`` and the columns to inherit, and only it meets the links; ``frame`` is joined once.
     A row comes once per distinct set of inherited values, and is unchanged if no parent of it exists.
     """
-    taken = {name: f"_parent_{name}" for name in columns}
-    parents = frame.select(F.col(key).alias(parent_key), *(F.col(old).alias(new) for old, new in taken.items()))
-    heirs = through_bridge(links.select(key, parent_key), parents, parent_key).withColumn("_heir", F.lit(True))
-    joined = lookup(pad_childless(heirs, frame, key), frame, key, "inner", null_safe=True)
-    inherited = override_where(joined, F.col("_heir"), {old: F.col(new) for old, new in taken.items()})
-    return inherited.select(other_columns(frame, ()))
+    values = F.struct(other_columns(parents, [key])).alias("_inherited")
+    heirs = through_bridge(links.select(key, parent_key), parents.select(F.col(key).alias(parent_key), values), parent_key)
+    taken = {name: F.col("_inherited")[name] for name in heirs.schema["_inherited"].dataType.names}
+    return override_where(lookup(frame, heirs, key), F.isnotnull("_inherited"), taken).drop("_inherited")
 
 
 @dataclass(frozen=True)
@@ -120,7 +113,7 @@ def link_records(frame: DataFrame, rules: Sequence[LinkRule], link: str, rule_na
     for number, rule in enumerate(rules):
         found = f"_found{number}"
         targets = rule.targets.toDF("_key", found, *rule.targets.columns[2:])
-        frame = lookup(frame.withColumn("_key", rule.key), targets, "_key")
+        frame = lookup(frame.withColumn("_key", rule.key), targets, "_key", hot=True)
         findings[found] = F.when(F.isnotnull(found), rule.name)
     winner = {link: F.coalesce(*findings), rule_name: F.coalesce(*findings.values())}
     return frame.withColumns(winner).drop("_key", *findings)

@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.functions import ColumnOrName, as_column
-from lakeshape.operators.joins import lookup
-
-# Up to this many labels become constants in the plan.
-MAX_INLINE_LABELS = 200
 
 
 def decode_enum(code: ColumnOrName, labels: Mapping[int | str, int | str]) -> Column:
@@ -25,16 +21,11 @@ def decode_options(frame: DataFrame, labels: DataFrame, columns: Sequence[str])
     """Replace coded columns with labels; a code without one gives null.
 
     ``labels`` has ``attribute`` (the coded column's name), ``code`` and ``label``. Of several labels for
-    one code the lowest counts. Option lists are short and then need no join; long ones are looked up.
+    one code the lowest counts. Option lists are a system's settings, whose size doesn't depend on its rows. So
+    they reach the tasks as one value, a map per column, and the rows need no join.
     """
     wanted = labels.where(F.col("attribute").isin(*columns)).select("attribute", "code", "label").dropna()
-    few = wanted.take(MAX_INLINE_LABELS + 1)
-    if len(few) <= MAX_INLINE_LABELS:
-        lists = {name: {} for name in columns}
-        for attribute, code, label in sorted(few):
-            lists[attribute].setdefault(code, label)
-        return frame.withColumns({name: decode_enum(name, lists[name]).cast("string") for name in columns})
-    for name in columns:
-        own = wanted.where(F.col("attribute") == name).groupBy("code").agg(F.min("label")).toDF(name, "_label")
-        frame = lookup(frame, own, name).withColumn(name, F.col("_label")).drop("_label")
-    return frame
+    options = wanted.groupBy("attribute", "code").agg(F.min("label").alias("label"))
+    lists = (F.collect_list(F.when(F.col("attribute") == name, F.struct("code", "label"))) for name in columns)
+    maps = options.agg(F.array(*map(F.map_from_entries, lists))).scalar()
+    return frame.withColumns({name: maps[n][F.col(name)] for n, name in enumerate(columns)})

@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakeshape.functions.parsing import EXACT_TIMES
-from lakeshape.operators.aggregates import collect_records
-from lakeshape.operators.columns import Names, as_names, other_columns, quoted
+from lakeshape.operators.columns import Names, as_names, quoted
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 32
 
-# Up to this depth a page is a top-k; a deeper one would hold too many rows in one task.
-MAX_TOP_ROWS = 10_000
+# A part that is cut by a sample of this size has its share of the rows to a standard error of at most 0.1%.
+QUANTILE_SAMPLES = 250_000
 
 _RANGE = "_range"
 
@@ -43,15 +41,28 @@ class KeyRanges:
     cuts: Sequence[str]
 
     @classmethod
-    def sample(cls, frame: DataFrame, keys: Names, ranges: int, rows: int) -> KeyRanges:
-        """Cut a frame of ``rows`` rows into at most ``ranges`` ranges of about equal size.
+    def sample(cls, frame: DataFrame, keys: Names, rows: int, ranges: int | None = None) -> KeyRanges:
+        """Cut a frame of ``rows`` rows into about ``ranges`` ranges of similar size.
 
-        The sample's size depends on ``ranges`` alone. It decides the balance, never the result.
+        By default each range suits one task, however many that makes. The sample is sorted by the executors, and
+        only the cuts are collected. It decides the balance, never the result.
         """
-        keyed = frame.select(*map(quoted, as_names(keys)))
-        drawn = keyed.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
+        ranges = ranges or max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_RANGE))
+        keyed, samples = frame.select(*map(quoted, as_names(keys))), min(rows, ranges * SAMPLES_PER_RANGE)
+        # The extra shuffle keeps the sort from scanning the frame a second time for its own bounds.
+        drawn = keyed.sample(fraction=samples / max(rows, 1), seed=0).hint("rebalance")
+        in_order = drawn.orderBy(*map(quoted, keyed.columns))
+        place_in_partition = F.monotonically_increasing_id() % (1 << 33)
+        starts = in_order.where(place_in_partition % max(1, math.ceil(samples / ranges)) == 0)
+        return cls(keyed.schema, [cut for (cut,) in starts.select(F.to_json(F.struct("*"), EXACT_TIMES)).collect()][1:])
+
+    @classmethod
+    def quantiles(cls, frame: DataFrame, keys: Names, rows: int, parts: int) -> KeyRanges:
+        """Cut ``rows`` distinct keys into exactly ``parts`` ranges of nearly equal size, or one per key if fewer."""
+        keyed, parts = frame.select(*map(quoted, as_names(keys))), max(1, min(parts, rows))
+        drawn = keyed.sample(fraction=min(1.0, QUANTILE_SAMPLES / max(rows, 1)), seed=0)
         in_order = drawn.selectExpr("sort_array(collect_list(struct(*))) AS drawn")
-        cuts = f"transform(sequence(1L, {ranges}), n -> get(drawn, int(n * size(drawn) DIV {ranges})))"
+        cuts = f"transform(sequence(1L, {parts}), n -> get(drawn, int((n * size(drawn) - 1) DIV {parts}) + 1))"
         as_json = F.transform(F.array_compact(F.expr(cuts)), lambda cut: F.to_json(cut, EXACT_TIMES))
         return cls(keyed.schema, in_order.select(as_json).first()[0])
 
@@ -106,9 +117,7 @@ def total_before(
     """
     within, order_by = as_names(within), as_names(order_by)
     rows = frame.count() if rows is None else rows
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    wanted = min(MAX_RANGES, max(cores, math.ceil(rows / ROWS_PER_RANGE)))
-    ranges = KeyRanges.sample(frame, [*within, *order_by], wanted, rows)
+    ranges = KeyRanges.sample(frame, [*within, *order_by], rows)
     ranged, cuts, own_range = ranges.assign(frame, _RANGE), ranges.as_column(), F.col(_RANGE)
 
     def in_group_of(cut_number: Column) -> Column:
@@ -138,35 +147,35 @@ def number_rows(
     return total_before(frame, F.lit(1), order_by, name, within, rows).withColumn(name, F.col(name) + start)
 
 
-def _bounds(numbered: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+def _bounds(parted: DataFrame, keys: Sequence[str]) -> DataFrame:
     key = F.struct(*keys)
-    return numbered.groupBy(part.alias("part")).agg(
-        F.min("_place").alias("rows_before"),
-        F.min(key).alias("first"),
-        F.max(key).alias("last"),
-        F.count("*").alias("rows"),
-    )
+    return parted.groupBy("part").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("rows"))
 
 
 def page_bounds(frame: DataFrame, keys: Names, page_size: int) -> DataFrame:
     """Cut the key order into pages: ``part`` from 0, ``rows_before``, the ``first`` and ``last`` key, ``rows``."""
     keys = as_names(keys)
     numbered = number_rows(frame.select(keys), keys, "_place", start=0)
-    return _bounds(numbered, keys, F.expr(f"_place DIV {page_size:d}"))
+    pages = _bounds(numbered.withColumn("part", F.expr(f"_place DIV {page_size:d}")), keys)
+    return pages.selectExpr("part", f"part * {page_size:d} AS rows_before", "first", "last", "rows")
 
 
 def equal_bounds(frame: DataFrame, keys: Names, parts: int) -> DataFrame:
-    """Like ``page_bounds``, but into ``parts`` non-empty parts whose sizes differ by at most one row."""
-    keys, rows = as_names(keys), frame.count()
-    numbered = number_rows(frame.select(keys), keys, "_place", start=0, rows=rows)
-    return _bounds(numbered, keys, F.expr(f"_place * {min(parts, rows):d} DIV {max(rows, 1)}"))
+    """Cut the key order into ``parts`` nearly equal parts: ``part``, the ``first`` and ``last`` key, exact ``rows``.
+
+    The cuts come from a sample, so only each task's totals are shuffled.
+    """
+    keys = as_names(keys)
+    return _bounds(KeyRanges.quantiles(frame, keys, frame.count(), parts).assign(frame.select(keys), "part"), keys)
 
 
 def fetch_page(frame: DataFrame, order_by: Names, limit: int, offset: int, name: str) -> DataFrame:
-    """The ``limit`` rows after the first ``offset``, each with its place in the whole order, from 1."""
-    order_by, end = as_names(order_by), offset + limit
-    if end > MAX_TOP_ROWS:
-        return number_rows(frame, order_by, name).where(F.col(name).between(offset + 1, end))
-    top = collect_records(frame.orderBy(order_by).limit(end), (), other_columns(frame, ()), order_by, "top")
-    placed = top.select(F.posexplode("top").alias("before", "row")).where(F.col("before") >= offset)
-    return placed.select("row.*", (F.col("before") + 1).cast("bigint").alias(name))
+    """The ``limit`` rows after the first ``offset``, each with its place in the whole order, from 1.
+
+    This is a top-k of ``offset + limit`` rows. To go through a whole table, fetch by the keys of ``page_bounds``.
+    """
+    order_by = as_names(order_by)
+    entry = F.struct(F.struct(*order_by).alias("key"), F.struct("*").alias("row"))
+    page = frame.orderBy(order_by).offset(offset).limit(limit).agg(F.sort_array(F.collect_list(entry)).alias("page"))
+    placed = page.select(F.posexplode("page.row").alias("before", "row"))
+    return placed.select("row.*", (F.col("before").cast("bigint") + offset + 1).alias(name))

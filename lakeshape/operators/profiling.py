@@ -111,7 +111,7 @@ def audit_keys(frame: DataFrame, keys: Names) -> DataFrame:
         "coalesce(max(_rows), 0) AS max_rows_per_key",
     )
     repeated = materialize(per_key.observe(totals, *map(F.expr, figures)).where("_rows > 1").select(keys))
-    variants = lookup(frame, repeated, keys, "left_semi", null_safe=True).distinct().groupBy(keys).count()
+    variants = lookup(frame, repeated, keys, "left_semi", null_safe=True, hot=True).distinct().groupBy(keys).count()
     return (
         variants.selectExpr("count_if(count > 1) AS conflicting_keys", "coalesce(sum(count - 1), 0) AS conflicts")
         .withColumns({name: F.lit(figure).cast("bigint") for name, figure in totals.get.items()})

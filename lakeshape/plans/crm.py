@@ -19,6 +19,9 @@ OPEN, WON, LOST = "statecode = 0", "statecode = 1", "statecode = 2"
 # The statuses of a financial aid and of a fellowship that mean money is paid.
 GRANTED, APPROVED = "status <=> 'Granted'", "status <=> 'Approved'"
 
+# The status of an event registration that was taken up.
+ATTENDED = "status <=> 'Confirmed attendance'"
+
 
 def of_active_people(rows: DataFrame, tables: Entities) -> DataFrame:
     """The rows whose ``person_id`` is an active contact."""

@@ -48,15 +48,19 @@ def ledger_trial_balance(spark: SparkSession, source: str) -> DataFrame:
 def ledger_voucher_check(spark: SparkSession, source: str) -> DataFrame:
     """The vouchers that don't sum to zero, lack an amount, or post to an account outside their company's chart."""
     tables = open_tables(spark, source)
-    postings = with_company(tables.entity("posting").where("voucher IS NOT NULL"))
+    per_account = (
+        with_company(tables.entity("posting").where("voucher IS NOT NULL"))
+        .groupBy("company", "voucher", "accountnum")
+        .agg(F.count("*").alias("lines"), F.sum("amountmst").alias("total"), F.count("amountmst").alias("amounts"))
+    )
     return (
-        flag_matching(postings, with_company(tables.entity("account")), ["company", "accountnum"], "charted")
+        flag_matching(per_account, with_company(tables.entity("account")), ["company", "accountnum"], "charted")
         .groupBy("company", "voucher")
         .agg(
-            F.count("*").alias("postings"),
-            money_total("amountmst").alias("imbalance"),
-            F.count_if(F.isnull("amountmst")).alias("null_amounts"),
-            F.count_if(~F.col("charted")).alias("unknown_accounts"),
+            F.sum("lines").alias("postings"),
+            money_total("total").alias("imbalance"),
+            F.expr("sum(lines - amounts) AS null_amounts"),
+            F.expr("sum(IF(charted, 0, lines)) AS unknown_accounts"),
         )
         .where("imbalance <> 0 OR null_amounts > 0 OR unknown_accounts > 0")
     )

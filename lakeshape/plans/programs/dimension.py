@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.missing import NOT_AVAILABLE, or_not_available
 from lakeshape.functions.text import strip
 from lakeshape.operators.columns import empty_as_null, map_columns, nullify_where, rename_columns
-from lakeshape.operators.joins import inherit_from_parents, lookup, pad_childless, through_bridge
+from lakeshape.operators.joins import inherit_from_parents, lookup, through_bridge
 from lakeshape.operators.labels import decode_options
 from lakeshape.plans.choices import choose
 from lakeshape.plans.crm import ENGLISH, option_labels
@@ -117,13 +117,14 @@ def build_program_dimension(tables: Entities, language: int = ENGLISH) -> DataFr
     cores = catalog("program_core", "program_id", "core_id", where=ACTIVE)
     labels = empty_as_null(option_labels(tables.entity("stringmap"), "program", language))
 
-    named = inherit_from_parents(programs, cores, "program_id", "core_id", ["long_name", "short_name"])
-    classified = lookup(lookup(named, types, "program_type_id"), groups, "program_group_id")
+    classified = lookup(lookup(programs, types, "program_type_id"), groups, "program_group_id")
     decoded = decode_options(classified, labels, _CODED).fillna(
         {"program_group_id": UNKNOWN_GROUP_ID, "program_group": NOT_AVAILABLE, "untrueprogram": "No"}
     )
-    per_school = pad_childless(run_by, programs, "program_id")
-    return lookup(per_school, decoded, "program_id", "inner", null_safe=True).selectExpr(*_OUTPUT)
+    # Both joins are by program, so they share one shuffle of the wide rows.
+    names = programs.select("program_id", "long_name", "short_name")
+    named = inherit_from_parents(decoded, cores, "program_id", "core_id", names)
+    return lookup(named, run_by, "program_id").selectExpr(*_OUTPUT)
 
 
 def _publish(tables: Entities, lake: Lake, language: int = ENGLISH) -> Run:

@@ -10,8 +10,11 @@ from lakeshape.sources.tables import Entities
 
 
 def store_rows(tables: Entities, table: str, key: str, *columns: str) -> DataFrame:
-    """A table's id, named ``key``, and ``columns``; rows that the dump holds more than once come once."""
-    return tables.entity(table).selectExpr(f"row_id AS {key}", *columns).distinct()
+    """A table's id, named ``key``, and ``columns``, once per id.
+
+    Rows with the same id are copies. Dropping them by the id leaves the rows partitioned for a join on it.
+    """
+    return tables.entity(table).selectExpr(f"row_id AS {key}", *columns).dropDuplicates([key])
 
 
 def reporting_zone(lake: Lake) -> Zone:

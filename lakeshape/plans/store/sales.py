@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions.missing import or_not_available
 from lakeshape.functions.text import full_name, strip, title_case
-from lakeshape.operators.aggregates import collect_records
+from lakeshape.operators.aggregates import collect_records, sorted_records
 from lakeshape.operators.columns import empty_as_null
 from lakeshape.operators.joins import keep_matching, lookup, pad_childless
 from lakeshape.operators.ordering import number_rows
 from lakeshape.operators.ranking import top_per_key
-from lakeshape.plans.landing.store import dump_tables, dump_zone
+from lakeshape.plans.landing.store import StoreDump, dump_tables
 from lakeshape.plans.store.rows import reporting_zone, store_rows
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.tables import Entities
-from lakeshape.storage import materialize
+from lakeshape.storage import materialize_counting
 
 _BUYER_FIELDS = ("name", "company", "unit_price", "quantity")
 _BUYER_ORDER = ("no_invoice", "invoice_id", "line_id")
@@ -33,20 +33,30 @@ def _tracks(tables: Entities, *more: str) -> DataFrame:
 
 
 def _described(tracks: DataFrame, tables: Entities) -> DataFrame:
-    """Add each track's album, artist, genre and medium. Names are recased once, before they are repeated."""
+    """Add each track's album, artist, genre and medium. Names are recased once, before they are repeated.
+
+    Copies of an album are dropped only after it has met its artist, by the shuffle that the next join needs anyway.
+    """
     artists = _rows(tables, "artists", "artist_id", "name").select(
         "artist_id", title_case(strip("name")).alias("artist_name")
     )
-    albums = _rows(tables, "albums", "album_id", "artist_id", "name").select(
-        "album_id", "artist_id", F.upper(strip("name")).alias("album_title")
+    albums = empty_as_null(tables.entity("albums")).select(
+        F.col("row_id").alias("album_id"), "artist_id", F.upper(strip("name")).alias("album_title")
     )
-    tracks = lookup(tracks, lookup(albums, artists, "artist_id"), "album_id")
-    tracks = lookup(tracks, _rows(tables, "genres", "genre_id", "name AS genre_name"), "genre_id")
-    return lookup(tracks, _rows(tables, "media_types", "media_type_id", "name AS media_name"), "media_type_id")
+    described = {
+        "album_id": lookup(albums, artists, "artist_id").dropDuplicates(["album_id"]),
+        "genre_id": _rows(tables, "genres", "genre_id", "name AS genre_name"),
+        "media_type_id": _rows(tables, "media_types", "media_type_id", "name AS media_name"),
+    }
+    for key, table in described.items():
+        tracks = lookup(tracks, table, key, hot=True)
+    return tracks
 
 
 def _lines(tables: Entities) -> DataFrame:
-    return store_rows(tables, "invoice_items", "line_id", "invoice_id", "track_id", "unit_price AS paid", "quantity")
+    """The invoice lines, copies included."""
+    columns = ("row_id AS line_id", "invoice_id", "track_id", "unit_price AS paid", "quantity")
+    return tables.entity("invoice_items").selectExpr(*columns)
 
 
 def _customers(tables: Entities) -> DataFrame:
@@ -54,14 +64,16 @@ def _customers(tables: Entities) -> DataFrame:
 
 
 def _with_buyer(lines: DataFrame, customers: DataFrame, tables: Entities) -> DataFrame:
-    invoices = store_rows(tables, "invoices", "invoice_id", "customer_id")
-    return lookup(lines, lookup(invoices, customers, "customer_id"), "invoice_id")
+    """Each line once, with its customer. Copies of invoices and lines are dropped where the joins bring them together."""
+    invoices = tables.entity("invoices").selectExpr("row_id AS invoice_id", "customer_id")
+    billed = lookup(invoices, customers, "customer_id").dropDuplicates(["invoice_id"])
+    return lookup(lines, billed, "invoice_id").dropDuplicates(["invoice_id", "line_id"])
 
 
 def build_track_sales(tables: Entities, price_paid: bool = False) -> DataFrame:
     """One row per track and invoice line, and one for each unsold track."""
-    tracks, lines = materialize(_tracks(tables)), _lines(tables)
-    numbered = number_rows(tracks, "track_id", "track_number", within="album_id")
+    (tracks, count), lines = materialize_counting(_tracks(tables)), _lines(tables)
+    numbered = number_rows(tracks, "track_id", "track_number", within="album_id", rows=count)
     catalog = _described(numbered, tables).withColumns(
         {
             "track_name": title_case(strip("track_name")),
@@ -75,7 +87,8 @@ def build_track_sales(tables: Entities, price_paid: bool = False) -> DataFrame:
         strip("company").alias("company"),
     )
     sales = pad_childless(_with_buyer(lines, customers, tables), tracks, "track_id", same_keys=lines)
-    return lookup(sales.withColumn("company", or_not_available("company")), catalog, "track_id", "inner").selectExpr(
+    sales = sales.withColumn("company", or_not_available("company"))
+    return lookup(sales, catalog, "track_id", "inner").selectExpr(
         "track_id AS id_cancion",
         "album_title AS nombre_album",
         "IF(album_id IS NULL, NULL, int(track_number)) AS numero_pista",
@@ -93,11 +106,12 @@ def build_track_sales(tables: Entities, price_paid: bool = False) -> DataFrame:
 
 
 def _purchases(tables: Entities) -> DataFrame:
-    """One row per invoice line that names a track, with the fields and the order of a buyer list."""
+    """One row per invoice line of a track that exists, with the fields and the order of a buyer list."""
     customers = _customers(tables).select(
         "customer_id", F.upper(full_name("first_name", "last_name")).alias("name"), "company"
     )
-    lines = _lines(tables).where("track_id IS NOT NULL").withColumnRenamed("paid", "unit_price")
+    track_ids = tables.entity("tracks").selectExpr("row_id AS track_id")
+    lines = keep_matching(_lines(tables), track_ids, "track_id").withColumnRenamed("paid", "unit_price")
     return _with_buyer(lines, customers, tables).withColumns(
         {"company": or_not_available("company"), "no_invoice": F.isnull("invoice_id")}
     )
@@ -105,9 +119,7 @@ def _purchases(tables: Entities) -> DataFrame:
 
 def build_track_buyers(tables: Entities) -> DataFrame:
     """One row per track, with its purchases as the list ``users``, null if it is unsold."""
-    # Lines of a missing or placeholder track go first, or they would be gathered only to be dropped.
-    purchases = keep_matching(_purchases(tables), store_rows(tables, "tracks", "track_id"), "track_id")
-    buyers = collect_records(purchases, "track_id", _BUYER_FIELDS, _BUYER_ORDER, "users")
+    buyers = collect_records(_purchases(tables), "track_id", _BUYER_FIELDS, _BUYER_ORDER, "users")
     return (
         _described(_tracks(tables, "composer"), tables)
         .join(buyers, "track_id", "left")
@@ -127,13 +139,14 @@ def build_track_buyers(tables: Entities) -> DataFrame:
 
 def build_buyer_pages(tables: Entities, page_size: int) -> DataFrame:
     """Each sold track's purchases in lists of ``page_size``, numbered by ``page_no`` from 0."""
-    numbered = number_rows(materialize(_purchases(tables)), _BUYER_ORDER, "place", within="track_id", start=0)
-    paged = numbered.withColumn("page_no", F.expr(f"place DIV {page_size:d}"))
-    return collect_records(paged, ["track_id", "page_no"], _BUYER_FIELDS, ["place"], "users")
+    purchases, count = materialize_counting(_purchases(tables))
+    numbered = number_rows(purchases, _BUYER_ORDER, "place", within="track_id", start=0, rows=count)
+    pages = numbered.groupBy("track_id", F.expr(f"place DIV {page_size:d}").alias("page_no"))
+    return pages.agg(sorted_records(_BUYER_FIELDS, ["place"]).alias("users"))
 
 
 def _inputs(lake: Lake, source: str, from_dump: bool) -> Entities:
-    return dump_zone(lake) if from_dump else open_tables(lake.spark, source)
+    return StoreDump(lake) if from_dump else open_tables(lake.spark, source)
 
 
 def track_sales_wide(
@@ -153,7 +166,8 @@ def track_sales_wide(
     with target.run("Wide sales table of the store", "track_sales_wide") as run:
         publish = run.publish_single_file if single_file else run.publish
         sales = build_track_sales(_inputs(target, source, from_dump), price_paid)
-        return publish(reporting_zone(target), "canciones", sales).read(keep_empty=True)
+        published = publish(reporting_zone(target), "canciones", sales)
+    return published.read(keep_empty=True)
 
 
 def store_landing_to_process(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
@@ -173,7 +187,8 @@ def track_buyers_nested(
     target = Lake.open(spark, lake)
     with target.run("Buyers of each track", "track_buyers_nested") as run:
         buyers = build_track_buyers(_inputs(target, source, from_dump))
-        return run.publish(reporting_zone(target), "track_buyers", buyers).read(keep_empty=True)
+        published = run.publish(reporting_zone(target), "track_buyers", buyers)
+    return published.read(keep_empty=True)
 
 
 def track_buyer_pages(
@@ -183,7 +198,8 @@ def track_buyer_pages(
     target = Lake.open(spark, lake)
     with target.run("Buyers of each track, in pages", "track_buyer_pages") as run:
         pages = build_buyer_pages(_inputs(target, source, from_dump), page_size)
-        return run.publish(reporting_zone(target), "track_buyer_pages", pages).read(keep_empty=True)
+        published = run.publish(reporting_zone(target), "track_buyer_pages", pages)
+    return published.read(keep_empty=True)
 
 
 def top_artists_by_genre(spark: SparkSession, source: str, top: int = 3) -> DataFrame:
@@ -195,7 +211,7 @@ def top_artists_by_genre(spark: SparkSession, source: str, top: int = 3) -> Data
     tracks = lookup(store_rows(tables, "tracks", "track_id", "album_id", "genre_id"), albums, "album_id", "inner")
     invoices = store_rows(tables, "invoices", "invoice_id", "customer_id")
     totals = (
-        lookup(lookup(_lines(tables), tracks, "track_id", "inner"), invoices, "invoice_id")
+        lookup(lookup(_lines(tables).distinct(), tracks, "track_id", "inner"), invoices, "invoice_id")
         .groupBy("genre_id", "artist_id")
         .agg(
             F.zeroifnull(F.sum("quantity")).alias("units"),

@@ -10,6 +10,6 @@ WITH store AS (SELECT DISTINCT * FROM store_dump), purchases AS (
     FROM store line
     LEFT JOIN store invoice ON invoice.entity = 'invoices' AND invoice.row_id = line.invoice_id
     LEFT JOIN store customer ON customer.entity = 'customers' AND customer.row_id = invoice.customer_id
-    WHERE line.entity = 'invoice_items' AND line.track_id IS NOT NULL
+    WHERE line.entity = 'invoice_items' AND line.track_id IN (SELECT row_id FROM store WHERE entity = 'tracks')
 )
 SELECT track_id, place // 100 AS page_no, list(buyer ORDER BY place) AS users FROM purchases GROUP BY ALL

@@ -1,6 +1,7 @@
 """The shapes of plans: no work grows faster than the data, and hot keys don't end up in one task."""
 
 import inspect
+import re
 from collections import Counter
 from datetime import date
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from lakeshape import storage
 from lakeshape.jobs import JOBS
+from lakeshape.operators.aggregates import collect_records, join_values
 from lakeshape.operators.intervals import lookup_valid_on
 from lakeshape.operators.joins import lookup, pad_childless
-from lakeshape.operators.ordering import MAX_RANGES, number_rows
+from lakeshape.operators.ordering import equal_bounds, number_rows
 from lakeshape.operators.ranking import top_per_key
 from lakeshape.plans.marts.export import CRM_MARTS, OA_MARTS
 from lakeshape.plans.people.careers import covered_duration
@@ -46,13 +48,49 @@ def largest_share(frame):
 
 
 def test_successive_lookups_in_aggregates_split_the_hot_key(skewed, like_a_cluster):
-    counted = lookup(skewed, skewed.groupBy("k").count(), "k")
-    result = lookup(counted, skewed.groupBy("k").agg(F.min("id").alias("first")), "k").groupBy("k").agg(
+    counted = lookup(skewed, skewed.groupBy("k").count(), "k", hot=True)
+    result = lookup(counted, skewed.groupBy("k").agg(F.min("id").alias("first")), "k", hot=True).groupBy("k").agg(
         F.max(F.struct("count", "first", "text"))
     )
     assert executed_plan(result).count("SortMergeJoin(skew=true)") == 2
 
 
+def test_a_plain_lookup_in_a_table_splits_the_hot_key(spark, skewed, like_a_cluster):
+    assert largest_share(lookup(skewed, spark.range(100_000).toDF("k"), "k")) < 0.1
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_a_filter_on_the_key_reaches_both_scans(spark, sample_source, hot):
+    tables = open_tables(spark, sample_source)
+    sides = (tables.entity(name).select("person_id") for name in ("opportunity", "contact"))
+    assert executed_plan(lookup(*sides, "person_id", hot=hot).where("person_id = 5")).count("EqualTo(person_id,5)") == 2
+
+
+@pytest.mark.parametrize(("build", "most"), [(build_track_sales, 18), (build_program_dimension, 13)])
+def test_the_wide_tables_take_few_shuffles(spark, sample_source, like_a_cluster, build, most):
+    plan = build(open_tables(spark, sample_source))._jdf.queryExecution().executedPlan().toString()
+    # The label lists' own tiny plan is printed at each column that uses it.
+    assert len(re.findall(r"Exchange (?!SinglePartition|hashpartitioning\(attribute)", plan)) <= most
+
+
+def test_a_hot_keys_list_is_assembled_in_order_from_bounded_pages(skewed, monkeypatch):
+    monkeypatch.setattr("lakeshape.operators.ordering.ROWS_PER_RANGE", 5_000)
+    lists = collect_records(skewed, "k", ["id"], ["id"], "rows")
+    assert "_page" in executed_plan(lists.where("k = 0"))
+    assert lists.where("k = 0").select("rows.id").first()[0] == list(range(0, 90_000, 3))
+    names = skewed.selectExpr("k", "left(text, 3) AS name")
+    expected = ", ".join(sorted(name for (name,) in names.where("k = 0").select("name").collect()))
+    assert join_values(names, "k", "name", "names").where("k = 0").first()["names"] == expected
+
+
+def test_equal_parts_of_a_skewed_key_need_no_shuffle_of_its_rows(spark):
+    rows = 1_000_000
+    bounds = equal_bounds(spark.range(rows).selectExpr("IF(id % 3 = 0, 0, id % 50) AS k", "id * id AS id"), ["k", "id"], 16)
+    plan = executed_plan(bounds)
+    assert plan.count("Exchange") == 1 and "partial_min" in plan.partition("Exchange")[2]
+    assert [part["rows"] for part in bounds.collect()] == pytest.approx([rows / 16] * 16, abs=0.005 * rows)
+
+
 def test_a_master_with_most_of_the_details_is_split(spark, skewed, like_a_cluster):
     masters = spark.range(100_000).toDF("k")
     assert largest_share(lookup(pad_childless(skewed, masters, "k"), masters, "k", "inner")) < 0.1
@@ -112,7 +150,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in files)
 
 
-def test_numbering_stays_quick_to_plan_with_the_most_ranges(spark, monkeypatch):
+def test_ranges_grow_with_the_table_and_stay_quick_to_plan(spark, monkeypatch):
     monkeypatch.setattr("lakeshape.operators.ordering.ROWS_PER_RANGE", 1)
-    plan = number_rows(spark.range(2 * MAX_RANGES), "id", "n").where("n > 5")._jdf.queryExecution().executedPlan()
-    assert len(plan.toString()) < 50 * MAX_RANGES
+    plan = number_rows(spark.range(40_000), "id", "n").where("n > 5")._jdf.queryExecution().executedPlan().toString()
+    assert ", 40000), " in plan
+    assert len(plan) < 50 * 40_000
