@@ -1,4 +1,4 @@
-"""Keeping all cores busy when inputs are many or small."""
+"""Keeping all cores busy when a job has many independent parts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 AT_ONCE = 8
 
@@ -33,12 +33,3 @@ def run_all(
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run a few independent steps side by side."""
     run_all(spark, lambda step: step(), steps)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Rebalance a scan that has too few splits to occupy the cluster, ahead of costly work per row.
-
-    A scan that keeps at least half of the cores busy, as any large one does, is returned without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import union_all
-from lakeshape.parallel import run_all, spread
-from lakeshape.plans.choices import choose
-from lakeshape.session import setting
+from lakeshape.parallel import run_all
+from lakeshape.plans.choices import choose, configured_listing
 from lakeshape.sources.lake import Published, Run, Zone
 from lakeshape.sources.schemas import ENTITY_COLUMN
 from lakeshape.sources.tables import Tables
-from lakeshape.storage import read_text_file
 
 
 @dataclass(frozen=True)
@@ -44,9 +40,7 @@ def configured_entities(spark: SparkSession, system: str, chosen: Sequence[str]
 
     They come from the TOML file named in ``spark.lakeshape.entities.SYSTEM``, else from the built-in one.
     """
-    path = setting(spark, f"entities.{system}")
-    built_in = resources.files(__package__) / f"{system}_entities.toml"
-    listed = tomllib.loads(read_text_file(spark, path) if path else built_in.read_text(encoding="utf-8"))
+    listed = configured_listing(spark, f"entities.{system}", __package__, f"{system}_entities.toml")
     return [EntitySpec(name, **listed[name]) for name in choose(listed, chosen)]
 
 
@@ -54,7 +48,7 @@ def land_entities(tables: Tables, specs: Sequence[EntitySpec], zone: Zone, run:
     """Replace each entity's folder, several at a time."""
 
     def land(spec: EntitySpec) -> Published:
-        return run.publish(zone, spec.name, spread(spec.rows_to_land(tables)), spec.keys)
+        return run.publish(zone, spec.name, spec.rows_to_land(tables), spec.keys)
 
     return run_all(tables.spark, land, specs)
 

@@ -56,7 +56,7 @@ def land_postings_resumably(
     ``max_pieces`` ends the run early, for instance to fit a maintenance window. Returns what has
     been landed so far. Name a new ``extract``, such as the day, to land the postings again.
     """
-    postings = keys_first(open_tables(spark, source).entity("posting"), LEDGER_POSTING.keys)
+    postings = open_tables(spark, source).entity("posting")
     dataset = postings_in_pieces(Lake.open(spark, lake), extract)
     dataset.land(postings, "Resumable landing of ledger postings", "land_postings_resumably", max_pieces)
-    return dataset.read(postings.schema)
+    return dataset.read(keys_first(postings, LEDGER_POSTING.keys).schema)

@@ -3,55 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.operators.columns import conform_schema, union_all
-from lakeshape.operators.labels import decode_enum
+from lakeshape import storage
+from lakeshape.operators.columns import conform_schema, quoted, union_all
 from lakeshape.parallel import run_all
 from lakeshape.sources import open_tables
-from lakeshape.sources.csv_files import DOUBLE_QUOTED, write_csv, write_csv_partitions
+from lakeshape.sources.csv_files import DOUBLE_QUOTED
 from lakeshape.sources.lake import Lake, Published, Zone
-from lakeshape.sources.schemas import ENTITY_COLUMN, STORE
-from lakeshape.sources.tables import Tables, table_sizes
-from lakeshape.storage import folder_name
+from lakeshape.sources.schemas import ENTITY_COLUMN, STORE, STORE_COLUMNS
+from lakeshape.sources.tables import Tables
 
 # SQLite's own bookkeeping.
 SYSTEM_TABLES = ("sqlite_sequence", "sqlite_stat1")
 
-_PARTITION = "table"
-
 
 def dump_zone(lake: Lake) -> Zone:
     """Where the store's tables are dumped, each in a folder ``table=NAME``."""
-    return lake.landing("store", DOUBLE_QUOTED, prefix=f"{_PARTITION}=")
+    return lake.landing("store", DOUBLE_QUOTED, prefix="table=")
+
+
+@dataclass(frozen=True)
+class StoreDump:
+    """The lake's dump as the input of a transform. A table that the source didn't have is empty."""
+
+    lake: Lake
+
+    def entity(self, name: str, *siblings: str) -> DataFrame:
+        """The rows of a dumped table and its ``siblings``, with their declared types."""
+        spark, zone = self.lake.spark, dump_zone(self.lake)
+        if not storage.exists(spark, zone.folder):
+            raise FileNotFoundError(f"The store has not been dumped to {zone.folder}")
+        dumped = [zone.entity(each) for each in (name, *siblings) if storage.exists(spark, zone.path(each))]
+        return union_all([conform_schema(rows, STORE.columns) for rows in dumped or [spark.range(0)]])
 
 
-def _dump_stacked(rows: DataFrame, zone: Zone, skip: Collection[str]) -> list[Published]:
-    sizes = {name: size for name, size in table_sizes(rows, ENTITY_COLUMN).items() if name not in skip}
-    folder = decode_enum(ENTITY_COLUMN, {name: folder_name(name) for name in sizes}).cast("string")
-    routed = rows.withColumn(_PARTITION, folder).where(F.isnotnull(_PARTITION)).drop(ENTITY_COLUMN)
-    write_csv_partitions(routed, zone.folder, zone.dialect, _PARTITION)
-    header_only = routed.drop(_PARTITION).limit(0)
-    # A table without rows doesn't show in the stack, but the transforms still expect its dataset.
-    for name in set(STORE.entities) - sizes.keys() - set(skip):
-        sizes[name] = write_csv(header_only, zone.path(name), zone.dialect)
-    return [Published(zone, name, header_only.schema, size) for name, size in sizes.items()]
+def _unstack(rows: DataFrame) -> dict[str, DataFrame]:
+    """The tables stacked in one. Each has the columns that it is known to have, and any other that it fills."""
+    columns = rows.drop(ENTITY_COLUMN).columns
+    catalog = rows.groupBy(ENTITY_COLUMN).agg(*(F.count(quoted(column)).alias(column) for column in columns))
+    tables = {}
+    for filled in catalog.collect():
+        name = filled[ENTITY_COLUMN]
+        own = [quoted(column) for column in columns if filled[column] or column in STORE_COLUMNS.get(name, ())]
+        tables[name] = rows.where(F.col(ENTITY_COLUMN) == name).select(own)
+    return tables
 
 
 def dump_tables(tables: Tables, lake: Lake, skip: Collection[str] = SYSTEM_TABLES) -> list[Published]:
-    """Dump every table that is found, as it is, into a dataset of its name.
+    """Dump every table that is found, as it is, into a dataset of its name, and retire the dumps of vanished ones.
 
-    Where the store's tables come stacked in one table, those inside it are dumped, all in one pass.
+    Where the store's tables come stacked in one table, those inside it are dumped.
     """
-    names, zone = tables.table_names(), dump_zone(lake)
+    names, rows_of, zone = tables.table_names(), tables.table, dump_zone(lake)
+    if STORE.name in names:
+        unstacked = _unstack(tables.table(STORE.name))
+        names, rows_of = sorted(unstacked), unstacked.get
     with lake.run("Dump of the store database", "dump_store_database") as run:
-        if STORE.name in names:
-            run.published += _dump_stacked(tables.table(STORE.name), zone, skip)
-        else:
-            wanted = [name for name in names if name not in skip]
-            run_all(tables.spark, lambda name: run.publish(zone, name, tables.table(name)), wanted)
+        for earlier in storage.list_names(lake.spark, zone.folder):
+            if earlier.startswith(zone.prefix):
+                run.drafts.begin(f"{zone.folder}/{earlier}")
+        wanted = [name for name in names if name not in skip]
+        run_all(lake.spark, lambda name: run.publish(zone, name, rows_of(name)), wanted)
+        storage.create_folder(lake.spark, zone.folder)
     return run.published
 
 

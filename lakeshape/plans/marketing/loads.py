@@ -16,8 +16,8 @@ from lakeshape.sources import open_tables
 from lakeshape.sources.database import Database
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.landed_files import accepted_records, report_rejects, require_header_columns, unpack_files
-from lakeshape.sources.tables import ParquetFolder, table_sizes
-from lakeshape.storage import materialize
+from lakeshape.sources.tables import ParquetFolder, stacked_tables
+from lakeshape.storage import folder_name, materialize
 
 ACTIVITY_COLUMNS = ("message_id", "campaign", "email", "action", "action_time", "link", "amount")
 
@@ -44,26 +44,38 @@ def _destination(lake: Lake, database: str | None, rows_per_insert: int) -> Data
     return Database.configured(lake.spark, database, rows_per_insert) if database else lake.tables("marketing")
 
 
+def replace_exports(
+    exports: Mapping[str, DataFrame], lake: Lake, database: str | None, empty_others: bool = False
+) -> dict[str, DataFrame]:
+    """Replace each dataset's table, in the lake or the configured ``database``, and return the tables.
+
+    With ``empty_others``, the tables of datasets that are no longer among them lose their rows.
+    """
+    destination = _destination(lake, database, EXPORT_ROWS_PER_INSERT)
+    names = {dataset: folder_name(EXPORT_PREFIX + folder_name(dataset)) for dataset in exports}
+    earlier = [name for name in destination.table_names() if empty_others and name.startswith(EXPORT_PREFIX)]
+    contents = {name: destination.table(name).limit(0) for name in earlier if name not in names.values()}
+    contents |= {names[dataset]: rows for dataset, rows in exports.items()}
+    # Databases can deadlock on their catalog when tables are dropped and created at the same time.
+    run_all(lake.spark, lambda each: destination.replace_table(*each), contents.items(), 1 if database else AT_ONCE)
+    return {dataset: destination.table(name) for dataset, name in names.items()}
+
+
 def load_marketing_exports(
     spark: SparkSession, source: str, lake: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Replace each dataset's table ``marketing_export_DATASET`` with its files' records, and return them all.
 
     Each file is decoded in its own charset. The tables are in the lake, or in the configured
-    ``database``. What can't be read goes to the lake's rejects table ``marketing_exports``.
+    ``database``; that of a dataset without files is emptied. What can't be read goes to the lake's rejects
+    table ``marketing_exports``.
     """
     chunks, target = _unpacked(spark, source, "mail"), Lake.open(spark, lake)
-    destination = _destination(target, database, EXPORT_ROWS_PER_INSERT)
+    report_rejects(chunks, target, "marketing_exports")
     records = accepted_records(chunks, ACTIVITY_COLUMNS).select("dataset", "file_path", *ACTIVITY_COLUMNS)
-    exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in table_sizes(chunks, "dataset")}
-
-    def load(name: str) -> None:
-        destination.replace_table(EXPORT_PREFIX + name, exports[name])
-
-    # Databases can deadlock on their catalog when tables are dropped and created at the same time.
-    load_all = partial(run_all, spark, load, exports, at_once=1 if database else AT_ONCE)
-    run_together(spark, load_all, partial(report_rejects, chunks, target, "marketing_exports"))
-    loaded = [destination.table(EXPORT_PREFIX + name).select(F.lit(name).alias("dataset"), "*") for name in exports]
+    exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in stacked_tables(chunks, "dataset")}
+    tables = replace_exports(exports, target, database, empty_others=True)
+    loaded = [table.select(F.lit(name).alias("dataset"), "*") for name, table in tables.items()]
     return union_all(loaded) if loaded else records
 
 

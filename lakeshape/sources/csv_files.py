@@ -73,22 +73,16 @@ def _writer(frame: DataFrame, dialect: Dialect, max_rows_per_file: int) -> DataF
 def write_csv(
     frame: DataFrame, path: str, dialect: Dialect, append: bool = False, max_rows_per_file: int = ROWS_PER_FILE
 ) -> int:
-    """Write gzip UTF-8 files, each with a header, and return the number of rows.
+    """Write gzip UTF-8 files, each with a header, to a new folder or on ``append`` to any; return the row count.
 
     Null is written as nothing, empty text as a pair of quotes, and a nested value as JSON.
     """
     written = Observation()
     counted = frame.observe(written, F.count("*").alias("rows"))
-    _writer(counted, dialect, max_rows_per_file).csv(path, mode="append" if append else "overwrite")
+    _writer(counted, dialect, max_rows_per_file).csv(path, mode="append" if append else "errorifexists")
     return written.get["rows"]
 
 
-def write_csv_partitions(frame: DataFrame, path: str, dialect: Dialect, column: str) -> None:
-    """Replace ``path`` with one folder ``COLUMN=VALUE`` per value of ``column``, in one pass over the rows."""
-    writer = _writer(frame, dialect, ROWS_PER_FILE).option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).csv(path, mode="overwrite")
-
-
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -97,7 +91,7 @@ def read_csv(
     keep_empty: bool = False,
     infer_types: bool = False,
 ) -> DataFrame:
-    """Read files that share one header; a file whose header differs, or a broken record, is an error.
+    """Read files, in subfolders too, that share one header; one that differs, or a broken record, is an error.
 
     ``schema`` lists all columns in the files' order. Without it the header names them, and they are
     text unless ``infer_types`` spends a further pass on their types. Empty text is null, as most CSV
@@ -106,6 +100,7 @@ def read_csv(
     reader = spark.read.options(
         **dialect.options(),
         multiLine=True,
+        recursiveFileLookup=True,
         enforceSchema=False,
         inferSchema=infer_types,
         mode="FAILFAST",

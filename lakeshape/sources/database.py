@@ -45,6 +45,7 @@ class Syntax:
     numbered_keys: str = "SELECT {keys}, ROW_NUMBER() OVER (ORDER BY {keys}) - 1 AS place FROM {rows}"
     create_as: str = "CREATE TABLE {table} AS {query}"
     fill_created: str | None = None
+    rename: str = "ALTER TABLE {table} RENAME TO {name}"
 
     def name(self, identifier: str) -> str:
         """A quoted table or column name."""
@@ -69,8 +70,14 @@ _SYNTAX = {
         ),
         create_as="CREATE TABLE {table} AS {query} WITH NO DATA",
         fill_created="INSERT INTO {table} {query}",
+        rename="RENAME TABLE {table} TO {name}",
+    ),
+    "sqlserver": Syntax(
+        text_prefix="N",
+        count="COUNT_BIG(*)",
+        create_as="SELECT * INTO {table} FROM ({query}) q",
+        rename="EXEC sp_rename {table}, {name}",
     ),
-    "sqlserver": Syntax(text_prefix="N", count="COUNT_BIG(*)", create_as="SELECT * INTO {table} FROM ({query}) q"),
     "mysql": Syntax(quote="`", backslash="\\\\"),
     "mariadb": Syntax(quote="`", backslash="\\\\"),
 }
@@ -168,14 +175,15 @@ class Database(Tables):
 
     @contextmanager
     def auxiliary_table(self, sql: str, keys: Sequence[str]) -> Iterator[str]:
-        """Hold a query's result in a new table, indexed by ``keys``, and drop it when the block ends."""
+        """Hold a query's result in a new table, indexed by any ``keys``, and drop it when the block ends."""
         name = f"aux_{uuid.uuid4().hex[:16]}"
         table = self.syntax.name(name)
         self.execute(self.syntax.create_as.format(table=table, query=sql))
         try:
             if self.syntax.fill_created:
                 self.execute(self.syntax.fill_created.format(table=table, query=sql))
-            self.create_index(name, keys)
+            if keys:
+                self.create_index(name, keys)
             yield name
         finally:
             self.execute(f"DROP TABLE {table}")
@@ -193,20 +201,43 @@ class Database(Tables):
     def replace_table(self, name: str, frame: DataFrame, column_types: str | None = None) -> None:
         """Make ``frame`` the table's whole content, creating the table if it is absent.
 
-        Each task inserts its rows in one transaction. If its executor is lost just after the commit,
-        the retry inserts them again; so the table is counted, and loaded afresh if the count is off.
+        The rows go into a new table, which takes the old one's place only when it is complete. Each task
+        inserts its rows in one transaction. If its executor is lost just after the commit, the retry inserts
+        them again; so the new table is counted, and loaded afresh if the count is off.
         ``column_types`` overrides the database types of some columns, as in ``"code varchar(10)"``.
         """
-        table, expected = self.syntax.name(name), frame.count()
+        draft, expected = f"load_{uuid.uuid4().hex[:16]}", frame.count()
         writer = frame.write.options(batchsize=self._rows_per_insert, numPartitions=self._max_connections)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
+
+        def load_is_complete() -> bool:
+            writer.jdbc(self._url, self.syntax.name(draft), mode="overwrite", properties=self._properties)
+            return self._count(self.syntax.name(draft)) == expected
+
+        try:
+            if not any(load_is_complete() for _ in range(LOAD_ATTEMPTS)):
+                raise RuntimeError(f"Table {name} did not hold {expected} rows after {LOAD_ATTEMPTS} loads")
+        except Exception:
+            if draft in self.table_names():
+                self.execute(f"DROP TABLE {self.syntax.name(draft)}")
+            raise
+        self._swap_in(draft, name)
+
+    def _swap_in(self, draft: str, name: str) -> None:
+        """One transaction, in the databases whose table definitions take part in transactions."""
+        table, exists = self.syntax.name(name), name in self.table_names()
         self._opened.pop(name, None)
-        for _ in range(LOAD_ATTEMPTS):
-            writer.jdbc(self._url, table, mode="overwrite", properties=self._properties)
-            if self._count(table) == expected:
-                return
-        raise RuntimeError(f"Table {name} did not hold {expected} rows after {LOAD_ATTEMPTS} loads")
+        with self._connection() as connection, closing(connection.createStatement()) as running:
+            connection.setAutoCommit(False)
+            try:
+                if exists:
+                    running.execute(f"DROP TABLE {table}")
+                running.execute(self.syntax.rename.format(table=self.syntax.name(draft), name=table))
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
 
     def _count(self, rows: str) -> int:
         return int(self.query(f"SELECT {self.syntax.count} AS n FROM {rows}").first()[0])

@@ -18,7 +18,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshape import storage
@@ -86,10 +87,14 @@ class Published:
 
 @dataclass
 class Run:
-    """One execution of a job: ``process`` says what it does, ``code`` names it and ``version`` is its id."""
+    """One execution of a job: ``process`` says what it does, ``code`` names it and ``version`` is its id.
+
+    Replacements are written as drafts, and can be read once the run has ended.
+    """
 
     process: str
     code: str
+    drafts: storage.Drafts | None = None
     version: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_at: str = field(default_factory=utc_now)
     published: list[Published] = field(default_factory=list)
@@ -105,12 +110,18 @@ class Run:
     ) -> Published:
         """Replace a dataset with ``frame``, or add to it, with the key columns first."""
         frame = keys_first(frame, keys) if keys else frame
-        rows = write_csv(frame, zone.path(dataset), zone.dialect, append, max_rows_per_file)
+        path = (self.drafts.current if append else self.drafts.begin)(zone.path(dataset))
+        rows = write_csv(frame, path, zone.dialect, append, max_rows_per_file)
         log.info("Run %s wrote %d rows to %s", self.version, rows, zone.path(dataset))
         result = Published(zone, dataset, frame.schema, rows)
         self.published.append(result)
         return result
 
+    def lineage(self) -> dict[str, Column]:
+        """The columns by which single rows or files name the run."""
+        texts = {"process": F.lit(self.process), "version": F.lit(self.version), "code": F.lit(self.code)}
+        return texts | {"started_at": F.lit(self.started_at).cast("timestamp_ntz")}
+
     def publish_single_file(self, zone: Zone, dataset: str, frame: DataFrame) -> Published:
         """Replace a dataset with one file. That takes one task, so it suits only results small enough to open."""
         return self.publish(zone, dataset, frame.repartition(1), max_rows_per_file=0)
@@ -146,9 +157,10 @@ class Lake:
 
     @contextmanager
     def run(self, process: str, code: str) -> Iterator[Run]:
-        """A run that enters the manifest when the block ends, and only if nothing in it failed."""
-        run = Run(process, code)
-        yield run
+        """A run that replaces its datasets and enters the manifest when the block ends, if nothing in it failed."""
+        with storage.drafting(self.spark) as drafts:
+            run = Run(process, code, drafts)
+            yield run
         self.record(run)
 
     def record(self, run: Run) -> None:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshape import storage
@@ -16,51 +21,77 @@ from lakeshape.parallel import run_all
 from lakeshape.sources.csv_files import ROWS_PER_FILE, read_csv, write_csv
 from lakeshape.sources.lake import Published, Run, Zone
 
+MIN_PIECES = 4
+
 _PLAN = "plan.json"
 
 
+def _cut_files(scan: DataFrame, rows_per_piece: int) -> list[tuple[str, int]]:
+    """Where the pieces after the first begin, as a file and a row in it, if the files are laid end to end."""
+    sizes = sorted(scan.groupBy("_metadata.file_path").count().collect())
+    *starts, rows = accumulate((size for _, size in sizes), initial=0)
+    pieces, cuts = min(rows, _piece_count(rows, rows_per_piece)), []
+    for place in (piece * rows // pieces for piece in range(1, pieces)):
+        file = bisect_right(starts, place) - 1
+        cuts.append((sizes[file][0], place - starts[file]))
+    return cuts
+
+
+def _between_cuts(cuts: Sequence[tuple[str, int]], piece: int) -> Column:
+    """A filter by which Spark opens only the files that hold rows of the piece."""
+    path, index, inside = F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(True)
+    if piece > 0:
+        file, row = cuts[piece - 1]
+        inside &= (path >= file) & ((path > file) | (index >= row))
+    if piece < len(cuts):
+        file, row = cuts[piece]
+        inside &= (path <= file) & ((path < file) | (index < row))
+    return inside
+
+
+def _piece_count(rows: int, rows_per_piece: int) -> int:
+    return max(MIN_PIECES, math.ceil(rows / rows_per_piece))
+
+
 @dataclass(frozen=True)
 class PiecewiseDataset:
-    """A dataset with one subfolder per key range.
+    """A dataset with one subfolder for each piece of about ``rows_per_piece`` rows.
 
-    The first run saves its ranges. Each range is then one parallel write with its filter pushed to the
-    source, and is marked finished afterwards. A later run writes only the unmarked ranges, and ``read``
-    sees only the marked ones. A source that can't seek by key is scanned once per piece, so keep the
-    pieces few.
+    The first run saves its cuts. A Parquet table is cut along its files, and any other source into key ranges
+    that it evaluates itself, so the source is read about once however many pieces there are. Each piece is one
+    parallel write, to a draft that readers skip until it is moved into place. A later run writes only the pieces
+    that aren't marked finished.
     """
 
     zone: Zone
     name: str
     keys: Sequence[str]
-    pieces: int = 4
+    rows_per_piece: int = 1_000_000_000
     max_rows_per_file: int = ROWS_PER_FILE
 
     def land(self, frame: DataFrame, process: str, code: str, max_pieces: int | None = None) -> bool:
         """Write the missing pieces, at most ``max_pieces`` of them, and say whether the landing is complete.
 
-        The manifest gets its one row when it is.
+        ``frame`` is a plain scan of the source. The manifest gets its one row when the landing is complete.
         """
-        frame = keys_first(frame, self.keys)
-        run, ranges = self._resume(frame, Run(process, code))
-        finished = self.finished_pieces()
-        missing = [piece for piece in range(len(ranges)) if piece not in finished]
+        plan, finished = self._resume(frame, Run(process, code)), self.finished_pieces()
+        pieces, key_ranges = range(len(plan["cuts"]) + 1), KeyRanges(frame.select(*self.keys).schema, plan["cuts"])
+        missing = [piece for piece in pieces if piece not in finished]
         due = missing[:max_pieces]
 
         def write(piece: int) -> None:
-            rows = write_csv(
-                frame.where(ranges.contains(piece)),
-                self.piece_path(piece),
-                self.zone.dialect,
-                max_rows_per_file=self.max_rows_per_file,
-            )
+            own = frame.where(_between_cuts(plan["cuts"], piece) if plan["files"] else key_ranges.contains(piece))
+            with storage.drafting(self._spark) as drafts:
+                draft = drafts.begin(self.piece_path(piece))
+                rows = write_csv(keys_first(own, self.keys), draft, self.zone.dialect, False, self.max_rows_per_file)
             storage.create_text_file(self._spark, self._progress(piece), str(rows))
 
         run_all(self._spark, write, due, at_once=2)
         if due != missing:
             return False
-        rows = sum(int(storage.read_text_file(self._spark, self._progress(piece))) for piece in range(len(ranges)))
-        run.published.append(Published(self.zone, self.name, frame.schema, rows))
-        self.zone.lake.record(run)
+        rows = sum(int(storage.read_text_file(self._spark, self._progress(piece))) for piece in pieces)
+        landed = Published(self.zone, self.name, keys_first(frame, self.keys).schema, rows)
+        self.zone.lake.record(Run(process, code, None, plan["version"], plan["started_at"], [landed]))
         return True
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -83,12 +114,18 @@ class PiecewiseDataset:
     def _progress(self, entry: int | str) -> str:
         return f"{self.zone.path(self.name)}/_progress/{entry}"
 
-    def _resume(self, frame: DataFrame, fresh: Run) -> tuple[Run, KeyRanges]:
-        path = self._progress(_PLAN)
+    def _cut_keys(self, frame: DataFrame) -> Sequence[str]:
+        rows = frame.count()
+        return KeyRanges.quantiles(frame, self.keys, rows, _piece_count(rows, self.rows_per_piece)).cuts
+
+    def _resume(self, frame: DataFrame, fresh: Run) -> dict:
+        path, listing = self._progress(_PLAN), "\n".join(sorted(frame.inputFiles()))
+        files = listing and hashlib.sha256(listing.encode()).hexdigest()
         if not storage.exists(self._spark, path):
-            cuts = KeyRanges.sample(frame, self.keys, self.pieces, frame.count()).cuts
-            plan = {"version": fresh.version, "started_at": fresh.started_at, "cuts": cuts}
+            cuts = _cut_files(frame, self.rows_per_piece) if files else self._cut_keys(frame)
+            plan = {"version": fresh.version, "started_at": fresh.started_at, "files": files, "cuts": cuts}
             storage.create_text_file(self._spark, path, json.dumps(plan))
         plan = json.loads(storage.read_text_file(self._spark, path))
-        run = Run(fresh.process, fresh.code, plan["version"], plan["started_at"])
-        return run, KeyRanges(frame.select(*self.keys).schema, plan["cuts"])
+        if plan["files"] != files:
+            raise ValueError(f"The landing of {self.name} began with other source files; land these under a new name")
+        return plan

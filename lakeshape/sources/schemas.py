@@ -199,6 +199,18 @@ STORE = TableSchema(
     """,
 )
 
+# The columns of each of the store's tables, besides ``row_id``.
+STORE_COLUMNS = {
+    "artists": ("name",),
+    "albums": ("name", "artist_id"),
+    "genres": ("name",),
+    "media_types": ("name",),
+    "tracks": ("name", "album_id", "media_type_id", "genre_id", "composer", "unit_price"),
+    "customers": ("first_name", "last_name", "company"),
+    "invoices": ("customer_id", "invoice_date"),
+    "invoice_items": ("unit_price", "invoice_id", "track_id", "quantity"),
+}
+
 TABLES = {
     table.name: table
     for table in (

@@ -1,16 +1,22 @@
-"""A Parquet table that is updated without ever being unreadable."""
+"""Parquet tables that are updated without ever being unreadable."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshape import storage
 from lakeshape.operators.ranking import last_per_key
+from lakeshape.session import setting
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -21,74 +27,128 @@ class StoredTable:
 
     A folder counts once Spark has marked its write a success. So a write that stops midway leaves the
     previous state in force, and readers of that state are never disturbed. There is one writer at a time.
+    It removes the folders that it has itself written once they are two states out of date.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         return self._scan(self.current_folders())
 
     def replace(self, frame: DataFrame) -> None:
-        """Make ``frame`` the table's whole content."""
+        """Make ``frame`` the table's content."""
         self._write(frame, _FULL)
 
     def current_folders(self) -> list[str]:
         """The last full state and the changes since, oldest first. Any earlier folder may be expired."""
         folders: list[str] = []
-        for name in reversed(storage.list_names(self.spark, self.path)):
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders.insert(0, f"{self.path}/{name}")
-                if name.endswith(_FULL):
-                    break
+        for folder in self._newest_first():
+            folders.insert(0, folder)
+            if folder.endswith(_FULL):
+                break
         return folders
 
+    def _states(self) -> list[str]:
+        return [name for name in storage.list_names(self.spark, self.path) if name[0].isdigit()]
+
+    def _newest_first(self) -> Iterator[str]:
+        folders = (f"{self.path}/{name}" for name in reversed(self._states()))
+        return (folder for folder in folders if storage.exists(self.spark, f"{folder}/_SUCCESS"))
+
+    def _buckets_in(self, folder: str) -> dict[int, str]:
+        names = (name for name in storage.list_names(self.spark, folder) if name.startswith(BUCKET))
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _writer(self, frame: DataFrame) -> DataFrameWriter:
+        return frame.select(self.schema.names).write
 
     def _write(self, frame: DataFrame, kind: str) -> None:
-        names = storage.list_names(self.spark, self.path)
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        writer = frame.select(self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{number:010d}-{kind}"
-        )
+        states, in_use = self._states(), self.current_folders()
+        number = int(states[-1].partition("-")[0]) + 1 if states else 0
+        folder = f"{self.path}/{number:010d}-{kind}"
+        writer = self._writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="errorifexists")
+        in_use += self.current_folders()
+        for outdated in [own for own in self._written if not any(used.startswith(own) for used in in_use)]:
+            storage.remove_own(self.spark, outdated)
+            self._written.remove(outdated)
+        self._written.add(folder)
+
+
+@dataclass(frozen=True)
+class BucketedTable(StoredTable):
+    """A stored table whose ``replace`` takes rows with a ``bucket`` number, and replaces only those buckets."""
+
+    def current_folders(self) -> list[str]:
+        """The newest folder of each bucket."""
+        newest: dict[int, str] = {}
+        for folder in self._newest_first():
+            newest = self._buckets_in(folder) | newest
+        return list(newest.values())
+
+    def _writer(self, frame: DataFrame) -> DataFrameWriter:
+        return frame.select(*self.schema.names, BUCKET).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
 
 
 @dataclass(frozen=True)
 class KeyedTable(StoredTable):
-    """A stored table that holds the latest version of each key.
+    """A stored table that holds the latest version of each key, in hash buckets of the key.
 
-    A merge writes only the rows that it changes. After ``max_change_sets`` merges, they are folded
-    into a new full state.
+    A merge reads only the buckets of the keys that it brings, and writes only the rows that it changes. After
+    ``max_change_sets`` merges, they are folded into a new full state.
     """
 
     keys: Sequence[str]
     version: str
     max_change_sets: int = 16
 
-    def read(self) -> DataFrame:
-        """One row per key. While the changes are small, the full state is not shuffled."""
+    @cached_property
+    def bucket(self) -> Column:
+        """Each key's bucket. Their number is ``spark.lakeshape.stateBuckets`` at the time the table is created."""
+        path = f"{self.path}/_buckets"
+        if not storage.exists(self.spark, path):
+            storage.create_text_file(self.spark, path, setting(self.spark, "stateBuckets") or str(DEFAULT_BUCKETS))
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), int(storage.read_text_file(self.spark, path))).alias(BUCKET)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """One row per key, of all or some ``buckets``. While the changes are small, the full state isn't shuffled."""
         folders = self.current_folders()
+        full = self._scan(self._only(buckets, folders[:1]))
         if len(folders) < 2:
-            return self._scan(folders)
-        changes = self._scan(folders[1:])
-        untouched = self._scan(folders[:1]).join(changes, list(self.keys), "left_anti")
+            return full
+        changes = self._scan(self._only(buckets, folders[1:]))
+        untouched = full.join(changes, list(self.keys), "left_anti")
         return untouched.unionByName(self._latest(changes)).select(self.schema.names)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Insert new keys, and replace whole rows by later versions. Stale or replayed rows change nothing."""
-        arrivals = self.with_stored(self._latest(batch.select(self.schema.names)))
+    def merge(self, batch: DataFrame) -> set[int]:
+        """Insert new keys, and replace whole rows by later versions. Stale or replayed rows change nothing.
+
+        Returns the buckets of the batch's keys.
+        """
+        arrivals, buckets = self.with_stored(self._latest(batch.select(self.schema.names)))
         self.put(arrivals.where(F.isnull("stored") | (F.col(self.version) > F.col("stored")[self.version])))
+        return buckets
+
+    def with_stored(self, rows: DataFrame, *columns: str) -> tuple[DataFrame, set[int]]:
+        """Add ``stored`` to rows with distinct keys: the table's version and ``columns`` for the key, or null.
 
-    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``stored`` to rows with distinct keys: the table's version and ``columns`` for the key, or null."""
-        keys, wanted = list(self.keys), [self.version, *columns]
+        Also returns the buckets of those keys, which are the only ones read.
+        """
+        keys, wanted, seen = list(self.keys), [self.version, *columns], Observation()
+        rows = storage.materialize(rows.observe(seen, F.to_json(F.collect_set(self.bucket)).alias("buckets")))
+        buckets = set(json.loads(seen.get["buckets"]))
+        stored = self._scan(self._only(buckets, self.current_folders())).select(*keys, *wanted)
         # Narrowing the table to these keys first keeps it out of the shuffle when they are few.
-        versions = self._scan(self.current_folders()).select(*keys, *wanted).join(rows, keys, "left_semi")
-        return rows.join(self._latest(versions).select(*keys, F.struct(wanted).alias("stored")), keys, "left")
+        latest = self._latest(stored.join(rows, keys, "left_semi"))
+        return rows.join(latest.select(*keys, F.struct(wanted).alias("stored")), keys, "left"), buckets
 
     def put(self, rows: DataFrame) -> None:
         """Store rows with distinct keys that are known to be new or later than the stored ones."""
@@ -97,5 +157,13 @@ class KeyedTable(StoredTable):
         if len(folders) >= self.max_change_sets:
             self.replace(self.read())
 
+    def _only(self, buckets: Collection[int] | None, folders: list[str]) -> list[str]:
+        if buckets is None:
+            return folders
+        return [path for folder in folders for bucket, path in self._buckets_in(folder).items() if bucket in buckets]
+
+    def _writer(self, frame: DataFrame) -> DataFrameWriter:
+        return frame.select(*self.schema.names, self.bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [self.version])

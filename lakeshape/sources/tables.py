@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from lakeshape import storage
 from lakeshape.sources.schemas import ENTITY_COLUMN, TABLE_OF_ENTITY, TABLES
 
-# A column that names tables has few values. Far more mean that it is the wrong column.
-MAX_TABLES = 10_000
-
 
 class Entities(Protocol):
     """Anything that a transform can read its inputs from: source tables, or a landed zone of the lake."""
@@ -72,17 +69,15 @@ class ParquetFolder(Tables):
         return self.spark.read.parquet(self._path_of(name))
 
     def replace_table(self, name: str, frame: DataFrame) -> None:
-        """Make ``frame`` the table's whole content."""
-        frame.write.parquet(self._path_of(name), mode="overwrite")
+        """Make ``frame`` the table's whole content. If that fails, the table stays as it was."""
+        with storage.drafting(self.spark) as drafts:
+            frame.write.parquet(drafts.begin(self._path_of(name)))
         self._opened[name] = self.spark.read.schema(frame.schema).parquet(self._path_of(name))
 
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{storage.folder_name(name)}{self._SUFFIX}"
 
 
-def table_sizes(rows: DataFrame, column: str) -> dict[str, int]:
-    """The tables stacked in a frame, as named by ``column``, and the number of rows of each."""
-    found = rows.groupBy(column).count().take(MAX_TABLES + 1)
-    if len(found) > MAX_TABLES:
-        raise ValueError(f"Column {column} names more than {MAX_TABLES} tables")
-    return dict(sorted(found))
+def stacked_tables(rows: DataFrame, column: str) -> list[str]:
+    """The catalog of the tables that are stacked in a frame: the names that ``column`` gives them."""
+    return sorted(name for (name,) in rows.select(column).distinct().collect())

@@ -9,6 +9,9 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from lakeshape.session import is_local
 
 SCRATCH_VARIABLE = "LAKESHAPE_SCRATCH"
 
+# Spark's readers skip names that start with an underscore.
+SUPERSEDED = "_superseded"
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,99}")
 
 
@@ -98,6 +104,76 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def _draft_beside(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+class Drafts:
+    """New contents for folders, written beside them and swapped in once all are complete.
+
+    What a draft replaces isn't deleted. It moves to the neighbouring folder ``_superseded``, from where it can be
+    restored, and where the storage's own lifecycle rule should expire it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._drafts: dict[str, str] = {}
+
+    def begin(self, path: str) -> str:
+        """The unused path at which to write the next content of ``path``. If nothing is, ``path`` is retired."""
+        self._drafts[path] = _draft_beside(path)
+        return self._drafts[path]
+
+    def current(self, path: str) -> str:
+        """The draft of ``path`` if one was begun, else ``path`` itself."""
+        return self._drafts.get(path, path)
+
+    def commit(self) -> None:
+        """Put the drafts in place."""
+        for path, draft in self._drafts.items():
+            parent, _, name = path.rpartition("/")
+            if exists(self._spark, path):
+                create_folder(self._spark, f"{parent}/{SUPERSEDED}")
+                _move(self._spark, path, f"{parent}/{SUPERSEDED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+            if exists(self._spark, draft):
+                _move(self._spark, draft, path)
+
+    def discard(self) -> None:
+        """Remove the drafts, and nothing else."""
+        for draft in self._drafts.values():
+            remove_own(self._spark, draft)
+
+
+@contextmanager
+def drafting(spark: SparkSession) -> Iterator[Drafts]:
+    """Drafts that take effect when the block ends. If it fails, every folder stays as it was."""
+    drafts = Drafts(spark)
+    try:
+        yield drafts
+    except Exception:
+        drafts.discard()
+        raise
+    drafts.commit()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself named and created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
     create_file(spark, path, text.encode())
@@ -105,15 +181,14 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
+    draft = _draft_beside(path)
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    _move(spark, draft, path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,7 @@
-"""Writing and reading single files from the executors, which Spark has no sink for.
+"""Listing, copying and measuring single files from the executors, which Spark has no source or sink for.
 
-This module is shipped to the executors with the task, so it imports nothing of the library.
+Folders are given as qualified URIs. Files are copied through a bounded buffer, under a draft name, and then moved
+into place, so a lost or repeated task leaves no half file there.
 """
 
 from __future__ import annotations
@@ -9,11 +10,18 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
+from lakeshape.workers import open_folder
+
+LISTING = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()})
+
 _MAX_NAME_BYTES = 255
+_BUFFER_BYTES = 8 << 20
 
 
 def stored_path(file_path: str) -> str:
@@ -24,41 +32,114 @@ def stored_path(file_path: str) -> str:
     return file_path
 
 
-def _open(target: str) -> tuple[fs.FileSystem, str]:
-    # Arrow knows Hadoop's s3a scheme as s3.
-    file_system, root = fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
-    return file_system, root.rstrip("/")
+class Folder:
+    """The files under one folder, by their relative paths."""
+
+    def __init__(self, uri: str) -> None:
+        self._files, self._root = open_folder(uri)
+
+    def _locate(self, file_path: str) -> str:
+        return f"{self._root}/{stored_path(file_path)}"
+
+    def entries(self, subfolder: str) -> list[fs.FileInfo]:
+        """What lies directly in a subfolder, or for '' in the folder itself."""
+        return self._files.get_file_info(fs.FileSelector(f"{self._root}/{subfolder}"))
+
+    def look_up(self, file_paths: list[str]) -> list[fs.FileInfo]:
+        """The size and time of each file, which are None if it is absent."""
+        return self._files.get_file_info(list(map(self._locate, file_paths)))
+
+    def read(self, file_path: str) -> Iterator[bytes]:
+        """A file's content, bit by bit."""
+        with self._files.open_input_file(self._locate(file_path)) as stream:
+            yield from iter(partial(stream.read, min(stream.size(), _BUFFER_BYTES)), b"")
 
+    def write(self, file_path: str, content: Iterable[bytes]) -> None:
+        """Create or replace a file."""
+        path = self._locate(file_path)
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        self._files.create_dir(folder)
+        with self._files.open_output_stream(draft, compression=None) as stream:
+            stream.writelines(content)
+        self._files.move(draft, path)
 
-def write_files(target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each row's ``content`` under its ``file_path``, and pass the rest on with ``finished_at``.
 
-    A file is written under a draft name and then moved into place, so a lost or repeated task leaves no
-    half file there.
+def _finished(batch: pa.RecordBatch) -> pa.RecordBatch:
+    now = pa.scalar(datetime.now(UTC).replace(tzinfo=None), pa.timestamp("us"))
+    return batch.append_column("finished_at", pa.repeat(now, len(batch)))
+
+
+def _contents(table_file: str) -> Iterator[pa.Scalar]:
+    file_system, path = open_folder(table_file)
+    with pq.ParquetFile(path, filesystem=file_system) as table:
+        for batch in table.iter_batches(16, columns=["content"]):
+            yield from batch["content"]
+
+
+def publish_rows(target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store, under each ``file_path``, the ``content`` of row ``inbox_row`` of the Parquet file ``inbox_file``.
+
+    The rows must be sorted by those two, which give way to ``finished_at`` in the result.
     """
-    file_system, root = _open(target)
+    folder, opened, contents = Folder(target), None, iter(())
     for batch in batches:
-        for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
-            path = f"{root}/{stored_path(file_path)}"
-            folder = path.rpartition("/")[0]
-            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(draft, path)
-        now = pa.scalar(datetime.now(UTC).replace(tzinfo=None), pa.timestamp("us"))
-        yield batch.drop_columns(["content"]).append_column("finished_at", pa.repeat(now, len(batch)))
+        for due in batch.select(["file_path", "inbox_file", "inbox_row"]).to_pylist():
+            if due["inbox_file"] != opened:
+                opened, contents = due["inbox_file"], enumerate(_contents(due["inbox_file"]))
+            content = next(content for row, content in contents if row == due["inbox_row"])
+            folder.write(due["file_path"], [content.as_py()])
+        yield _finished(batch.drop_columns(["inbox_file", "inbox_row"]))
 
 
-def measure_files(target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``size_bytes`` and ``sha256`` of the bytes that the target holds for each row's ``file_path``."""
-    file_system, root = _open(target)
+def list_folders(source: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``LISTING`` of the folder at each ``file_path``."""
+    folder = Folder(source)
+    for subfolder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        entries = [entry for entry in folder.entries(subfolder) if entry.is_file or entry.type == fs.FileType.Directory]
+        paths = [f"{subfolder}/{entry.base_name}".lstrip("/") for entry in entries]
+        figures = [not e.is_file for e in entries], [e.size for e in entries], [e.mtime_ns for e in entries]
+        yield pa.record_batch([paths, *figures], schema=LISTING)
+
+
+def select_outdated(target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed files that the target lacks, holds in another size, or got before their last modification.
+
+    ``copied_ns`` is the modification time that a file had when it was last copied. Where no copy is on record,
+    the time of the target's file decides.
+    """
+
+    def is_outdated(file: dict, copy: fs.FileInfo) -> bool:
+        if copy.size != file["size"]:
+            return True
+        return file["modified_ns"] > copy.mtime_ns if file["copied_ns"] is None else file["modified_ns"] != file["copied_ns"]
+
+    folder = Folder(target)
+    for batch in batches:
+        outdated = map(is_outdated, batch.to_pylist(), folder.look_up(batch["file_path"].to_pylist()))
+        yield batch.filter(pa.array(outdated, pa.bool_()))
+
+
+def copy_files(source: str, target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each ``file_path`` from one folder to the other, and add ``finished_at``."""
+    origin, destination = Folder(source), Folder(target)
     for batch in batches:
-        sizes, digests = [], []
         for file_path in batch["file_path"].to_pylist():
-            with file_system.open_input_file(f"{root}/{stored_path(file_path)}") as stream:
-                content = stream.read()
-            sizes.append(len(content))
-            digests.append(hashlib.sha256(content).hexdigest())
-        measured = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
-        yield measured.append_column("sha256", pa.array(digests, pa.string()))
+            destination.write(file_path, origin.read(file_path))
+        yield _finished(batch)
+
+
+def measure_files(target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the rows whose ``file_path`` the target holds, and add ``size_bytes`` and ``sha256`` of its bytes."""
+    folder = Folder(target)
+
+    def digest(file_path: str) -> str:
+        hashed = hashlib.sha256()
+        for some in folder.read(file_path):
+            hashed.update(some)
+        return hashed.hexdigest()
+
+    for batch in batches:
+        sizes = pa.array([file.size for file in folder.look_up(batch["file_path"].to_pylist())], pa.int64())
+        held = batch.append_column("size_bytes", sizes).filter(sizes.is_valid())
+        yield held.append_column("sha256", pa.array(map(digest, held["file_path"].to_pylist()), pa.string()))

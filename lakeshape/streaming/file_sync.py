@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,8 +16,7 @@ from lakeshape.sources.schemas import LANDED_FILE
 from lakeshape.sources.stored_table import KeyedTable
 from lakeshape.streaming import file_copies
 from lakeshape.streaming.inbox import arriving, catch_up
-
-cloudpickle.register_pickle_by_value(file_copies)
+from lakeshape.workers import ship_package
 
 _PUBLICATION = """
     file_path string, modified_at timestamp_ntz, source_sha256 string, batch bigint, process string,
@@ -39,28 +37,31 @@ class FileSync:
     lake: Lake
 
     def run(self, files: DataFrame) -> Run:
-        """Publish the files of a stream that aren't in the target yet, or have changed since they were copied."""
+        """Publish the files of an inbox stream that aren't in the target yet, or have changed since they were copied.
+
+        What is due is decided on paths, times and digests. The copying tasks then take the bytes straight from
+        the inbox, so no file's content is ever shuffled.
+        """
         run, publications = Run("Sync of landed files", "sync_files"), self._publications()
-        lineage = {
-            "process": F.lit(run.process),
-            "version": F.lit(run.version),
-            "code": F.lit(run.code),
-            "started_at": F.lit(run.started_at).cast("timestamp_ntz"),
-        }
-        copy = partial(file_copies.write_files, self._target())
+        copy = partial(file_copies.publish_rows, self._target())
+        place = {"inbox_file": F.col("_metadata.file_path"), "inbox_row": F.col("_metadata.row_index")}
+        digested = files.withColumns(place).select("file_path", "modified_at", F.sha2("content", 256).alias("source_sha256"), *place)
 
         def publish(batch: DataFrame, number: int) -> None:
-            digested = batch.selectExpr("file_path", "modified_at", "sha2(content, 256) AS source_sha256", "content")
-            arrived = last_per_key(digested, "file_path", ["modified_at", "source_sha256"])
-            due = publications.with_stored(arrived, "modified_at", "source_sha256").where(_IS_DUE).drop("stored")
-            described = due.withColumns({"batch": F.lit(number).cast("bigint"), **lineage})
+            arrived = last_per_key(batch, "file_path", ["modified_at", "source_sha256"])
+            compared, _ = publications.with_stored(arrived, "modified_at", "source_sha256")
+            tasks = self.lake.spark.sparkContext.defaultParallelism
+            due = compared.where(_IS_DUE).drop("stored").repartition(tasks, "inbox_file").sortWithinPartitions(*place)
+            described = due.withColumns({"batch": F.lit(number).cast("bigint"), **run.lineage()})
             publications.put(described.mapInArrow(copy, publications.schema))
 
-        catch_up(self.lake.spark, files.writeStream.foreachBatch(publish), self._folder())
+        ship_package(self.lake.spark)
+        catch_up(self.lake.spark, digested.writeStream.foreachBatch(publish), self._folder())
         return run
 
     def inventory(self) -> DataFrame:
         """Every published file with its lineage, and the size and SHA-256 digest of the bytes now in the target."""
+        ship_package(self.lake.spark)
         schema = f"{_PUBLICATION}, size_bytes bigint, sha256 string"
         return self._publications().read().mapInArrow(partial(file_copies.measure_files, self._target()), schema)
 

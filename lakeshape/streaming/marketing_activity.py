@@ -39,17 +39,6 @@ def rejected_activity(lake: Lake) -> DataFrame:
     return _written(lake, "rejected").select("dataset", "reject.*")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode: each distinct row once, in the first batch that holds it.
-
-    ``dropDuplicates`` would send all copies of a row to one task, where an aggregate combines them
-    before the shuffle. In a stream the current time is the batch's, also on a replay, so a row is new
-    while its first and last sighting are the same.
-    """
-    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(stream.columns)
-    return sightings.agg(F.expr("min(_seen) = max(_seen) AS _new")).where("_new").drop("_new")
-
-
 def update_marketing_activity(
     spark: SparkSession, source: str, lake: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -67,5 +56,5 @@ def update_marketing_activity(
         routed = news.withColumn("outcome", F.expr("IF(reject IS NULL, 'loaded', 'rejected')"))
         routed.write.parquet(f"{_folder(target)}/records/batch={batch}", "overwrite", partitionBy="outcome")
 
-    catch_up(spark, first_arrivals(records).writeStream.outputMode("update").foreachBatch(store), _folder(target))
+    catch_up(spark, records.dropDuplicates().writeStream.foreachBatch(store), _folder(target))
     return loaded_activity(target)

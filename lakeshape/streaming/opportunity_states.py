@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.plans.crm import LOST, OPEN, WON
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.schemas import OPPORTUNITY
-from lakeshape.sources.stored_table import KeyedTable, StoredTable
+from lakeshape.sources.stored_table import BucketedTable, KeyedTable
 from lakeshape.streaming.inbox import arriving, catch_up
 
 
-def state_counts(latest: DataFrame) -> DataFrame:
+def state_counts(latest: DataFrame, *more_keys: Column) -> DataFrame:
     """Per program: its opportunities, how many are open, won and lost, and their last modification."""
-    return latest.groupBy("program_id").agg(
+    return latest.groupBy("program_id", *more_keys).agg(
         F.count("*").alias("opportunities"),
         F.count_if(F.expr(OPEN)).alias("open_count"),
         F.count_if(F.expr(WON)).alias("won_count"),
@@ -29,19 +29,21 @@ def update_opportunity_states(
     """Apply the opportunity versions that have arrived in the inbox ``source``, and return the current counts.
 
     A new version can move an opportunity to another state or program, which a streaming aggregate
-    can't take back. So each batch is merged into a narrow table of latest versions, and that is counted.
-    Both steps give the same result if a batch is replayed.
+    can't take back. So each batch is merged into a narrow table of latest versions. Counts are kept per bucket
+    of that table, and only the buckets that the batch touches are counted anew. Both steps give the same result
+    if a batch is replayed.
     """
     folder = Lake.open(spark, lake).path("streams", "opportunity_states")
     versions = arriving(spark, source, OPPORTUNITY, files_per_batch).select(
         "opportunity_id", "modifiedon", "program_id", "statecode"
     )
     latest = KeyedTable(spark, f"{folder}/latest", versions.schema, OPPORTUNITY.keys, "modifiedon")
-    counts = StoredTable(spark, f"{folder}/counts", state_counts(versions).schema)
+    counts = BucketedTable(spark, f"{folder}/counts", state_counts(versions).schema)
 
     def apply(batch: DataFrame, _: int) -> None:
-        latest.merge(batch)
-        counts.replace(state_counts(latest.read()))
+        touched = latest.merge(batch)
+        counts.replace(state_counts(latest.read(touched), latest.bucket))
 
     catch_up(spark, versions.writeStream.foreachBatch(apply), folder)
-    return counts.read()
+    sums = (F.sum(name).alias(name) for name in ("opportunities", "open_count", "won_count", "lost_count"))
+    return counts.read().groupBy("program_id").agg(*sums, F.max("last_modified").alias("last_modified"))

@@ -8,12 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from lakeshape import storage
 from lakeshape.operators.ordering import number_rows
 from lakeshape.plans.opportunities.changes import merge_opportunities
+from lakeshape.sources import piecewise
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.piecewise import PiecewiseDataset
-from lakeshape.sources.stored_table import KeyedTable
-from lakeshape.storage import shared_folder
+from lakeshape.sources.stored_table import KeyedTable, StoredTable
+from lakeshape.storage import SCRATCH_VARIABLE, Drafts, shared_folder
 from tests.support import assert_rows, csv_files
 
 
@@ -62,6 +64,65 @@ def test_a_torn_file_of_an_unfinished_piece_never_reaches_readers(spark, lake):
     assert dataset.read().count() == 1000
 
 
+def test_more_pieces_take_no_more_passes_over_a_table_of_files(spark, lake, tmp_path, monkeypatch):
+    spark.range(1000, numPartitions=5).write.parquet(str(tmp_path / "source"))
+    source, zone, files_read = spark.read.parquet(str(tmp_path / "source")), Lake.open(spark, lake).landing("erp"), []
+    dataset, write_csv = PiecewiseDataset(zone, "rows", ["id"], rows_per_piece=150), piecewise.write_csv
+
+    def counting_files(piece, *arguments):
+        scan = piece._jdf.queryExecution().executedPlan().collectLeaves().head()
+        files_read.append(scan.selectedPartitions().totalNumberOfFiles())
+        return write_csv(piece, *arguments)
+
+    monkeypatch.setattr(piecewise, "write_csv", counting_files)
+    assert not dataset.land(source, "process", "code", max_pieces=2)
+    storage.create_text_file(spark, f"{Drafts(spark).begin(dataset.piece_path(2))}/part-0.csv.gz", "made up: torn")
+    assert_rows(zone.read("rows"), [(str(n),) for n in range(2 * 1000 // 7)])
+    with pytest.raises(ValueError, match="other source files"):
+        dataset.land(spark.read.parquet(source.inputFiles()[0]), "process", "code")
+    assert dataset.land(source, "process", "code")
+    assert_rows(zone.read("rows"), [(str(n),) for n in range(1000)])
+    assert len(files_read) == 7 and max(files_read) == 2
+
+
+def test_a_failed_rerun_leaves_every_dataset_as_the_manifest_has_it(spark, lake):
+    target = Lake.open(spark, lake)
+    zone, tables = target.process("any"), target.tables("any")
+
+    def publish(first, second):
+        with target.run("process", "code") as run:
+            run.publish(zone, "first", first)
+            run.publish(zone, "second", second)
+
+    publish(spark.range(10), spark.range(20))
+    tables.replace_table("third", spark.range(30))
+    with outage():
+        publish(spark.range(5), rows_until(spark, 999))
+    with outage():
+        tables.replace_table("third", rows_until(spark, 999))
+    assert [zone.read("first").count(), zone.read("second").count(), tables.table("third").count()] == [10, 20, 30]
+    assert_rows(target.manifest().select("dataset", "row_count"), [("first", 10), ("second", 20)])
+    assert storage.list_names(spark, zone.folder) == ["first", "second"]
+
+
+def test_a_writer_removes_only_its_own_outdated_states(spark, tmp_path):
+    earlier, writer = (StoredTable(spark, str(tmp_path), spark.range(0).schema) for _ in range(2))
+    earlier.replace(spark.range(1))
+    for rows in range(2, 6):
+        writer.replace(spark.range(rows))
+    assert storage.list_names(spark, str(tmp_path)) == [f"{number:010d}-full" for number in (0, 3, 4)]
+    assert writer.read().count() == 5
+
+
+def test_a_merge_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "1 AS version")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "version")
+    assert len(table.merge(rows)) == 16
+    compared, (bucket,) = table.with_stored(rows.where("id = 7"))
+    assert {Path(file).parent.name for file in compared.inputFiles() if str(tmp_path) in file} == {f"bucket={bucket}"}
+    assert_rows(compared, [(7, 1, {"version": 1})])
+
+
 def test_a_failed_merge_leaves_the_previous_state(spark, tmp_path):
     first = spark.range(10).selectExpr("1L AS value", "id")
     table = KeyedTable(spark, str(tmp_path / "table"), first.schema, ["id"], "value")
@@ -108,7 +169,8 @@ def test_tasks_that_run_after_a_lost_shuffle_continue_the_same_numbering(spark):
     assert sorted(before + after) == [(n, n) for n in range(20_000)]
 
 
-def test_a_cluster_never_falls_back_on_a_folder_of_one_machine():
+def test_a_cluster_never_falls_back_on_a_folder_of_one_machine(monkeypatch):
+    monkeypatch.setenv(SCRATCH_VARIABLE, "/local")
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
