@@ -32,7 +32,7 @@ def _opportunity(tables: Entities) -> DataFrame:
     )
     first_touches = first_per_key(registrations, "person_id", ["registered", "registration"])
     people = tables.entity("contact").where(ACTIVE).select("person_id").join(first_touches, "person_id", "left")
-    attributed = lookup(latest_versions(tables.entity("opportunity")), people, "person_id", "inner")
+    attributed = lookup(latest_versions(tables.entity("opportunity")), people, "person_id", "inner", hot=True)
     labels = option_labels(tables.entity("stringmap"), "opportunity")
     return decode_options(attributed, labels, ["statuscode"]).selectExpr(
         "opportunity_id",
@@ -60,7 +60,8 @@ def _enrollment(tables: Entities) -> DataFrame:
         .select(F.col("parent_id").alias("record_id"), non_blank("name").alias("name"))
     )
     # Names under a missing or placeholder parent go first, or they would be gathered only to be dropped.
-    recommenders = join_values(keep_matching(names, admissions, "record_id"), "record_id", "name", "recommenders")
+    names = keep_matching(names, admissions, "record_id", hot=True)
+    recommenders = join_values(names, "record_id", "name", "recommenders")
     return admissions.join(recommenders, "record_id", "left").selectExpr(
         "record_id AS enrollment_id",
         "offering_id",
@@ -74,6 +75,13 @@ def _enrollment(tables: Entities) -> DataFrame:
     )
 
 
+def reported_aids(tables: Entities) -> DataFrame:
+    """The aids that reporting covers, by ``financial_aid_id``: the active ones on admissions of active people."""
+    admissions = of_active_people(tables.entity("admission"), tables).selectExpr("record_id AS parent_id")
+    grants = keep_matching(tables.entity("grant").where(ACTIVE), admissions, "parent_id")
+    return grants.withColumnRenamed("record_id", "financial_aid_id")
+
+
 def active_fellowships(tables: Entities) -> DataFrame:
     """The active fellowships, each with its ``financial_aid_id``."""
     return tables.entity("fellowship").where(ACTIVE).withColumnRenamed("parent_id", "financial_aid_id")
@@ -89,11 +97,8 @@ def _financial_aid(tables: Entities) -> DataFrame:
     fellowships = active_fellowships(tables)
     slots = pivot_slots(main_fellowships(fellowships), "financial_aid_id", "slot", FELLOWSHIP_SLOTS, _SLOT_NAMES)
     approved = fellowships.where(APPROVED).groupBy("financial_aid_id").agg(F.sum("amount").alias("approved"))
-
-    admissions = of_active_people(tables.entity("admission"), tables).selectExpr("record_id AS parent_id")
-    grants = keep_matching(tables.entity("grant").where(ACTIVE), admissions, "parent_id")
     return (
-        grants.withColumnRenamed("record_id", "financial_aid_id")
+        reported_aids(tables)
         .join(slots, "financial_aid_id", "left")
         .join(approved, "financial_aid_id", "left")
         .selectExpr(

@@ -11,9 +11,9 @@ from lakeshape.operators.labels import decode_enum
 from lakeshape.operators.profiling import audit_keys, profile_columns
 from lakeshape.parallel import run_all
 from lakeshape.plans.crm import APPROVED, ENGLISH, SPANISH
-from lakeshape.plans.marts.admissions import FELLOWSHIP_SLOTS, active_fellowships, main_fellowships
+from lakeshape.plans.marts.admissions import FELLOWSHIP_SLOTS, active_fellowships, main_fellowships, reported_aids
 from lakeshape.sources import open_tables, schemas
-from lakeshape.sources.landed_files import FORMATS, file_outcomes
+from lakeshape.sources.landed_files import file_outcomes
 
 AUDITED_TABLES = (schemas.LEDGER_POSTING, schemas.STORE, schemas.OPPORTUNITY, schemas.LEDGER_ACCOUNT)
 
@@ -99,7 +99,7 @@ def option_code_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fellowship_overflow_audit(spark: SparkSession, source: str) -> DataFrame:
-    """The active aids with more fellowships than the mart has slots, and the approved ones that it can't show.
+    """The mart's aids that have more fellowships than it has slots, and the approved ones that it can't show.
 
     The mart takes a fourth fellowship for a slip of data entry. Where one of them is approved, the
     amounts in the slots no longer add up to the amount granted.
@@ -116,9 +116,9 @@ def fellowship_overflow_audit(spark: SparkSession, source: str) -> DataFrame:
 
     fellowships = active_fellowships(tables)
     overflowing = totals(fellowships, "held").where(F.col("held.fellowships") > FELLOWSHIP_SLOTS)
-    aids = tables.entity("grant").where(schemas.ACTIVE).withColumnRenamed("record_id", "financial_aid_id")
     return (
-        aids.join(overflowing, "financial_aid_id")
+        reported_aids(tables)
+        .join(overflowing, "financial_aid_id")
         .join(totals(main_fellowships(fellowships), "shown"), "financial_aid_id")
         .selectExpr(
             "financial_aid_id",
@@ -131,6 +131,9 @@ def fellowship_overflow_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def landed_file_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Per dataset and dialect of landed files with a header each: what loading them would accept and reject."""
-    dialects = [dialect for dialect in FORMATS if dialect != "blocks"]
-    return file_outcomes(open_tables(spark, source).entity("file"), dialects, ["dataset", "dialect"])
+    """Per dataset and dialect, for every landed file: what loading it would accept and reject.
+
+    A file of an unknown dialect is unreadable. Blocks are checked against their folder's header, and are
+    headless if that is missing or unreadable.
+    """
+    return file_outcomes(open_tables(spark, source).entity("file"), ["dataset", "dialect"])

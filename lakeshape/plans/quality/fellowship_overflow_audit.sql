@@ -9,6 +9,9 @@ SELECT record_id AS financial_aid_id, status AS financial_aid_status, count(*) A
     count(*) FILTER (hidden) AS hidden_approved,
     coalesce(sum(ranked.amount) FILTER (hidden), 0)::DECIMAL(28, 2) AS hidden_amount
 FROM crm_admission JOIN ranked ON ranked.parent_id = record_id
-WHERE entity = 'grant' AND statecode = 0
+WHERE entity = 'grant' AND statecode = 0 AND crm_admission.parent_id IN (
+    SELECT record_id FROM crm_admission
+    WHERE entity = 'admission' AND person_id IN (SELECT person_id FROM crm_contact WHERE statecode = 0)
+)
 GROUP BY record_id, status
 HAVING count(*) > 3

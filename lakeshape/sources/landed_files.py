@@ -11,23 +11,20 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeshape.operators.joins import lookup
 from lakeshape.operators.ordering import total_before
-from lakeshape.parallel import spread
 from lakeshape.sources import unpacking
 from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, Dialect
 from lakeshape.sources.lake import Lake
 from lakeshape.storage import materialize
+from lakeshape.workers import ship_package
 
 log = logging.getLogger(__name__)
 
-cloudpickle.register_pickle_by_value(unpacking)
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -49,26 +46,30 @@ FORMATS = {
 _FIRST_BLOCK = r"(?:\A|/)00000\.csv\.gz\z"
 _LATER_BLOCK = r"(?:\A|/)00000_([1-9][0-9]*)\.csv\.gz\z"
 
-_MISSHAPEN, _REPEATED_HEADER = "wrong number of fields", "repeated header"
+# The reasons for rejecting a file or a record.
+UNREADABLE = "unreadable file"
+MISQUOTED = "broken quoting"
+MISSHAPEN = "wrong number of fields"
+HEADLESS = "no header"
+REPEATED_HEADER = "repeated header"
 
 
 def unpack_files(files: DataFrame, *dialects: str) -> DataFrame:
-    """The files of ``dialects`` as chunks: a ``header`` and up to a thousand ``records``, or an ``error``."""
-    formats = {name: FORMATS[name] for name in dialects}
-    chosen = files.where(F.col("dialect").isin(*formats))
+    """The files of ``dialects``, or all, as chunks: a ``header`` and up to a thousand ``records``, or an ``error``."""
 
     def by_dialect(values: list[str | None]) -> Column:
-        return F.map_from_arrays(F.lit(list(formats)), F.lit(values).cast("array<string>"))[F.col("dialect")]
+        return F.map_from_arrays(F.lit(list(FORMATS)), F.lit(values).cast("array<string>"))[F.col("dialect")]
 
-    described = (chosen if chosen.isStreaming else spread(chosen)).select(
+    ship_package(files.sparkSession)
+    described = (files.where(F.col("dialect").isin(*dialects)) if dialects else files).select(
         "file_path",
         "dataset",
         "dialect",
         "charset",
         "content",
-        by_dialect([each.container for each in formats.values()]).alias("container"),
-        by_dialect([each.dialect.separator for each in formats.values()]).alias("separator"),
-        by_dialect([each.dialect.quote for each in formats.values()]).alias("quote"),
+        by_dialect([each.container for each in FORMATS.values()]).alias("container"),
+        by_dialect([each.dialect.separator for each in FORMATS.values()]).alias("separator"),
+        by_dialect([each.dialect.quote for each in FORMATS.values()]).alias("quote"),
         ((F.col("dialect") != "blocks") | F.col("file_path").rlike(_FIRST_BLOCK)).alias("has_header"),
     )
     return described.mapInArrow(unpacking.unpack, from_arrow_schema(unpacking.CHUNK_SCHEMA))
@@ -79,9 +80,11 @@ def _fault(record: Column) -> Column:
     # Old loads appended to their files, header and all.
     repeats_header = (F.col("dialect") == "legacy") & (record == F.col("header"))
     return (
-        F.when(F.isnotnull("error"), F.concat(F.lit("unreadable file: "), "error"))
-        .when(F.array_size(record) != F.array_size("header"), _MISSHAPEN)
-        .when(repeats_header, _REPEATED_HEADER)
+        F.when(F.isnotnull("error"), F.concat(F.lit(f"{UNREADABLE}: "), "error"))
+        .when(F.isnull("header"), HEADLESS)
+        .when(record.isNull(), MISQUOTED)
+        .when(F.array_size(record) != F.array_size("header"), MISSHAPEN)
+        .when(repeats_header, REPEATED_HEADER)
     )
 
 
@@ -106,29 +109,39 @@ def accepted_records(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checked_records(chunks, columns).where("reason IS NULL").drop("fields", "reason")
 
 
-def report_rejects(chunks: DataFrame, lake: Lake, table: str) -> None:
-    """Replace one of the lake's rejects tables with the unreadable files and faulty records, and the reasons."""
-    rejected, seen = checked_records(chunks, ()).where("reason IS NOT NULL"), Observation()
-    counted = rejected.observe(seen, F.expr("count_if(fields IS NULL) AS files"), F.count("fields").alias("records"))
+def store_rejects(rejected: DataFrame, lake: Lake, table: str) -> None:
+    """Replace one of the lake's rejects tables. A row without a ``record_no`` stands for a whole file."""
+    seen = Observation()
+    counted = rejected.observe(seen, F.expr("count_if(record_no IS NULL) AS files"), F.count("record_no").alias("records"))
     lake.tables("rejects").replace_table(table, counted.select("dataset", "file_path", "record_no", "reason", "fields"))
     log.info("Rejected %d files and %d records; see the table %s", seen.get["files"], seen.get["records"], table)
 
 
-def file_outcomes(files: DataFrame, dialects: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per ``keys``: the files, the unreadable ones, and the records that are sound, misshapen or repeated headers."""
+def report_rejects(chunks: DataFrame, lake: Lake, table: str) -> None:
+    """Replace one of the lake's rejects tables with the unreadable files and faulty records, and the reasons."""
+    store_rejects(checked_records(chunks, ()).where("reason IS NOT NULL"), lake, table)
+
+
+def file_outcomes(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: all files, the unreadable and the headless ones, and the records by what is wrong with them."""
 
     def records(fault: str | None) -> Column:
         return F.sum(F.array_size(F.filter("records", lambda record: _fault(record).eqNullSafe(fault))))
 
+    first_chunk = F.zeroifnull("records_before") == 0
     return (
-        unpack_files(files, *dialects)
+        unpack_files(files.where("dialect <> 'blocks'"))
+        .unionByName(_under_folder_headers(files), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            F.count_if(F.zeroifnull("records_before") == 0).alias("files"),
+            F.count_if(first_chunk).alias("files"),
             F.count("error").alias("unreadable_files"),
+            F.count_if(first_chunk & F.isnull("error") & F.isnull("header")).alias("headless_files"),
             records(None).alias("sound_records"),
-            records(_MISSHAPEN).alias("misshapen_records"),
-            records(_REPEATED_HEADER).alias("repeated_headers"),
+            records(MISSHAPEN).alias("misshapen_records"),
+            records(REPEATED_HEADER).alias("repeated_headers"),
+            records(MISQUOTED).alias("misquoted_records"),
+            records(HEADLESS).alias("headless_records"),
         )
     )
 
@@ -141,18 +154,22 @@ def require_header_columns(chunks: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"No file has the columns: {', '.join(missing)}")
 
 
-def unpack_blocks(files: DataFrame) -> DataFrame:
-    """The chunks of the tables that were dumped in blocks, each under the header of its ``folder``.
-
-    Only sound records are left in them. ``block`` is the file's number, null if its name has none.
-    Folders without a readable first block are left out.
-    """
+def _under_folder_headers(files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     block = F.when(path.rlike(_FIRST_BLOCK), 0).otherwise(F.regexp_extract(path, _LATER_BLOCK, 1).try_cast("bigint"))
     placed = {"folder": F.regexp_extract(path, r"(?s)\A(.*)/", 1), "block": block}
     chunks = materialize(unpack_files(files, "blocks").withColumns(placed))
     headers = chunks.where("header IS NOT NULL AND records_before = 0").select("folder", "header")
-    headed = lookup(chunks.where("error IS NULL").drop("header"), headers, "folder", "inner")
+    return lookup(chunks.drop("header"), headers, "folder")
+
+
+def unpack_blocks(files: DataFrame) -> DataFrame:
+    """The chunks of the tables that were dumped in blocks, each under the header of its ``folder``.
+
+    Only sound records are left in them. ``block`` is the file's number, null if its name has none.
+    Folders without a readable first block are left out; ``file_outcomes`` reports them.
+    """
+    headed = _under_folder_headers(files).where("error IS NULL AND header IS NOT NULL")
     return headed.withColumn("records", F.filter("records", lambda record: _fault(record).isNull()))
 
 

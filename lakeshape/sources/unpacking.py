@@ -1,7 +1,4 @@
-"""The one step that Spark has no function for: turning the bytes of a file, held in a row, into fields.
-
-This module runs on the executors and is shipped to them with the task, so it imports nothing of the library.
-"""
+"""The one step that Spark has no function for: turning the bytes of a file, held in a row, into fields."""
 
 from __future__ import annotations
 
@@ -51,23 +48,37 @@ def _open_text(content: bytes, container: str | None, charset: str) -> io.TextIO
     return io.TextIOWrapper(stream, encoding=charset, newline="")
 
 
+def _records(reader: Iterator[list[str]]) -> Iterator[list[str] | None]:
+    """None stands for a record with broken quoting. An unclosed quote takes the rest of the file with it."""
+    while True:
+        try:
+            # The reader ends a record at CR or LF alike. Dropping the empty ones in between covers CR LF and LF CR.
+            yield from filter(None, reader)
+            return
+        except csv.Error:
+            yield None
+
+
 def _chunks_of(file: dict) -> Iterator[dict]:
     origin = {name: file[name] for name in ("file_path", "dataset", "dialect")}
     open_text = partial(_open_text, file["content"], file["container"], file["charset"])
     try:
+        if file["quote"] is None:
+            raise LookupError("unknown dialect")
         text = open_text()
         # A file that is damaged near its end must give no records at all, so it is read through first.
         while text.read(1 << 20):
             pass
+        records = _records(csv.reader(open_text(), delimiter=file["separator"], quotechar=file["quote"], strict=True))
+        header = next(records, []) if file["has_header"] else []
+        if header is None:
+            raise ValueError("broken quoting in the header")
     except _UNREADABLE as error:
         yield origin | {"records": [], "error": f"{type(error).__name__}: {error}"}
         return
-    # The reader ends a record at CR or LF alike. Dropping the empty ones in between covers CR LF and LF CR.
-    records = filter(None, csv.reader(open_text(), delimiter=file["separator"], quotechar=file["quote"]))
-    header = next(records, None) if file["has_header"] else None
     done = 0
     while (chunk := list(islice(records, RECORDS_PER_CHUNK))) or not done:
-        yield origin | {"header": header, "records_before": done, "records": chunk}
+        yield origin | {"header": header or None, "records_before": done, "records": chunk}
         done += RECORDS_PER_CHUNK
 
 
@@ -76,8 +87,8 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
     pending, size = [], 0
     for batch in batches:
-        for file in batch.to_pylist():
-            for chunk in _chunks_of(file):
+        for file in batch.to_struct_array():
+            for chunk in _chunks_of(file.as_py()):
                 pending.append(chunk)
                 size += len(chunk["records"]) + 1
                 if size >= RECORDS_PER_BATCH:
