@@ -1,20 +1,22 @@
 """Matching applicants to contacts despite misspelt names and changed addresses.
 
-Every person gets a set of search keys. The contacts are reduced to one per key before any applicant meets
-them, so a placeholder address or a common name never pairs up a whole group. Contacts that share a key
-are told apart by the keys that combine it with the other fields; those equal in all fields go to the
-lowest id and are marked ambiguous. How far to trust each pattern of agreement is learnt from the
-applicants whose application carries a CRM id.
+Two people agree in each of name, e-mail address and telephone at one of four levels, and that pattern is all the
+evidence there is. Every contact is indexed under a key for each pattern in which somebody could agree with it. So an
+applicant's keys find exactly the best patterns that comparing it with every contact would, and all holders of such a
+key are tied in every respect. Hence they are counted, not listed: a placeholder address or a common name costs one
+row, and can't hide a contact that agrees better.
+
+How far to trust each pattern is learnt from the applicants whose application carries a CRM id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.keys import email_key, name_words, phone_key
-from lakeshape.operators.columns import empty_as_null
 from lakeshape.operators.joins import link_records, lookup
+from lakeshape.operators.labels import decode_enum
 from lakeshape.operators.learning import Inputs, OutcomeModel
 from lakeshape.operators.ranking import last_per_key
 from lakeshape.plans.people.identity import id_rules
@@ -22,92 +24,120 @@ from lakeshape.sources import open_tables
 from lakeshape.sources.tables import Entities
 from lakeshape.storage import materialize, new_folder
 
-MAX_NAME_EDITS = 2
 MIN_PROBABILITY = 0.5
 
-_FIELDS = ("name", "email", "mailbox", "phone")
-_CHANNELS = (("email",), ("mailbox",), ("phone",), ("email", "phone"), ("mailbox", "phone"))
+# The levels of agreement, as points. A field that either side lacks is unknown.
+SAME, SIMILAR, UNKNOWN, DIFFERENT = 2, 1, 0, -1
+
+_LEVEL_NAMES = {SAME: "same", SIMILAR: "similar", DIFFERENT: "different"}
 _EVIDENCE = ("name_match", "email_match", "phone_match")
-_MODEL_INPUTS = Inputs(categories=("ambiguous", "outdone", *_EVIDENCE), numbers=("net_agreement",))
-
-
-def _comparable(people: DataFrame, *kept: str) -> DataFrame:
-    """The fields in comparable form. ``mailbox``, the letters before the '@', outlives a change of provider."""
-    name = F.array_join(F.sort_array(name_words("full_name")), " ")
-    mailbox = F.regexp_replace(F.substring_index(email_key("email_address"), "@", 1), r"\P{L}+", "")
-    cleaned = people.select(
-        *kept,
-        name.alias("name"),
-        email_key("email_address").alias("email"),
-        mailbox.alias("mailbox"),
-        phone_key("telephone").alias("phone"),
-    )
-    return materialize(empty_as_null(cleaned))
+_MODEL_INPUTS = Inputs(categories=("outdone", *_EVIDENCE), numbers=("net_agreement",))
+
+_NAME_AND_CHANNEL = "name_match > 0 AND greatest(email_match, phone_match) > 0"
 
+# Tied contacts pass for one human entered twice only if more than a name or a shared channel speaks for them.
+_PLAUSIBLE = f"IF(ambiguous, {_NAME_AND_CHANNEL}, name_match > 0 OR net_agreement > 0)"
 
-def _name_keys(people: DataFrame, person: str) -> DataFrame:
-    """The hashes of each name with one letter left out, or none. Names one typing error apart share one.
+# What counts as a match while there are no right and wrong examples to learn from.
+_EVIDENT = f"({_NAME_AND_CHANNEL}) OR (name_match > 0 AND least(email_match, phone_match) >= 0)"
 
-    A name's hash combines those of its pairs of neighbouring letters. So it ignores the order of the
-    words, and leaving out a letter changes only three terms, however long the name is.
+
+def _comparable(people: DataFrame, person: str) -> DataFrame:
+    """Each field's exact form, and the forms that similar values have in common.
+
+    A name is the sum of its words' hashes, which ignores their order and counts repeats. Its variants leave out one
+    letter or one space, or nothing, so names one typing error apart share one. The ``mailbox``, the letters before
+    the '@', outlives a change of provider.
     """
 
-    def pair(first: str, second: str) -> str:
-        return f"xxhash64(letters[{first}], letters[{second}])"
+    def hashed(word: str) -> str:
+        return f"CAST(IF({word} = '', 0, xxhash64({word})) AS decimal(38,0))"
 
-    whole = f"aggregate(places, 0L, (hash, at) -> hash ^ {pair('at', 'at + 1')})"
-    change = f"{pair('at - 1', 'at')} ^ {pair('at', 'at + 1')} ^ {pair('at - 1', 'at + 1')}"
+    shortened = hashed("overlay(word, '', at, 1)")
+    joined = f"{hashed('words[n] || word')} - {hashed('words[n]')}"
+    less_a_letter = f"transform(sequence(1, length(word)), at -> {shortened} - {hashed('word')})"
+    less_a_space = f"transform(filter(words, (word, n) -> n > 0), (word, n) -> {joined} - {hashed('word')})"
+    changes = f"array_distinct(concat(array(0), flatten(transform(words, word -> {less_a_letter})), {less_a_space}))"
+    mailbox = F.regexp_replace(F.substring_index("email", "@", 1), r"\P{L}+", "")
     return (
-        people.selectExpr(person, "split(' ' || name || ' ', '') AS letters", "sequence(0, length(name)) AS places")
-        .withColumn("whole", F.expr(whole))
-        .withColumn("at", F.explode("places"))
-        .selectExpr(person, f"IF(at = 0, whole, whole ^ {change}) AS search_key")
+        people.select(person, name_words("full_name"), email_key("email_address"), phone_key("telephone"))
+        .toDF(person, "words", "email", "phone")
+        .withColumn("name", F.expr(f"aggregate(words, CAST(0 AS decimal(38,0)), (sum, word) -> sum + {hashed('word')})"))
+        .select(
+            person,
+            F.expr("nullif(name, 0) AS name"),
+            F.expr(f"transform({changes}, change -> name + change) AS name_variants"),
+            "email",
+            F.nullif(mailbox, F.lit("")).alias("mailbox"),
+            "phone",
+        )
     )
 
 
-def _search_keys(people: DataFrame, person: str) -> DataFrame:
-    """One row per person and ``search_key``: each channel with and without the name, and the name's variants."""
-    combinations = [fields for channel in _CHANNELS for fields in (channel, (*channel, "name"))]
-    hashes = [
-        F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(number), *fields))
-        for number, fields in enumerate(combinations)
-    ]
-    exact = people.select(person, F.explode(F.array(*hashes)).alias("search_key")).dropna()
-    return exact.unionByName(_name_keys(people, person))
+def _terms(value: str, variants: str, asking: bool) -> Column:
+    """The ``level`` and ``term`` of each way in which a field can agree. Equal terms give at least that level."""
+
+    def term(level: int, *parts: object) -> str:
+        return f"struct({level} AS level, xxhash64({', '.join(map(str, parts))}) AS term)"
+
+    anything, lacking = term(DIFFERENT, DIFFERENT), term(UNKNOWN, UNKNOWN)
+    # An applicant who lacks the field has it unknown with every contact; one who has it, with those who lack it.
+    without = [term(UNKNOWN, DIFFERENT)] if asking else [anything, lacking]
+    plain = [term(SAME, SAME, value), anything, *([lacking] if asking else [])]
+    similar = f"transform({variants}, variant -> {term(SIMILAR, SIMILAR, 'variant')})"
+    return F.expr(f"IF({value} IS NULL, array({', '.join(without)}), concat(array({', '.join(plain)}), {similar}))")
 
 
-def _agreement(field: str, similar: Column | None = None) -> Column:
-    """'same', 'similar' or 'different'; null if either side lacks the field."""
-    equal = F.col(f"applicant.{field}") == F.col(f"contact.{field}")
-    verdict = F.when(equal, "same")
-    return (verdict if similar is None else verdict.when(similar, "similar")).when(~equal, "different")
+def _search_keys(people: DataFrame, person: str, asking: bool) -> DataFrame:
+    """One row per person and combination of terms: its ``search_key``, and the levels that it stands for."""
+    terms = _comparable(people, person).select(
+        person,
+        _terms("name", "array_remove(name_variants, 0)", asking).alias("name_match"),
+        _terms("email", "array_compact(array(mailbox))", asking).alias("email_match"),
+        _terms("phone", "array()", asking).alias("phone_match"),
+    )
+    # The combinations multiply the rows about a hundredfold, so they are made after a shuffle.
+    terms = terms.hint("rebalance")
+    for field in _EVIDENCE:
+        terms = terms.withColumn(field, F.explode_outer(field))
+    levels = (F.col(field)["level"].alias(field) for field in _EVIDENCE)
+    return terms.select(person, F.xxhash64(*(f"{field}.term" for field in _EVIDENCE)).alias("search_key"), *levels)
+
 
+def best_patterns(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
+    """For each applicant, the patterns of agreement that no contact improves on in any field without losing in another.
 
-def _candidates(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The contacts that each applicant's keys lead to, with the evidence for each."""
-    index = (
-        _search_keys(contacts, "person_id")
-        .groupBy("search_key")
-        .agg(F.expr("min(person_id) AS person_id"), F.expr("min(person_id) <> max(person_id) AS shared"))
+    ``person_id`` is the contact with that pattern. If there are several, it is the lowest, and ``ambiguous`` is true.
+    """
+    some_agreement = F.greatest(*_EVIDENCE) > UNKNOWN
+    holders = _search_keys(contacts, "person_id", asking=False).where(some_agreement).groupBy("search_key")
+    index = holders.agg(F.min("person_id").alias("lowest"), F.max("person_id").alias("highest"))
+    asked = _search_keys(applicants, "person_id_oa", asking=True).where(some_agreement)
+    patterns = (
+        lookup(asked, index, "search_key", "inner", hot=True)
+        .groupBy("person_id_oa", *_EVIDENCE)
+        .agg(F.min("lowest").alias("person_id"), F.expr("min(lowest) < max(highest) AS ambiguous"))
+        .withColumn("net_agreement", F.expr(" + ".join(_EVIDENCE)))
     )
-    found = (
-        lookup(_search_keys(applicants, "person_id_oa"), index, "search_key", "inner")
-        .groupBy("person_id_oa", "person_id")
-        .agg(F.bool_and("shared").alias("ambiguous"))
+    # An applicant has at most 4 * 4 * 3 patterns.
+    found = patterns.groupBy("person_id_oa").agg(F.collect_list(F.struct(patterns.columns[1:])).alias("found"))
+    as_good = " AND ".join(f"other.{field} >= {field}" for field in _EVIDENCE)
+    return (
+        found.select("*", F.inline("found"))
+        .where(f"NOT exists(found, other -> {as_good} AND other.net_agreement > net_agreement)")
+        .withColumn("outdone", F.expr("net_agreement < array_max(found.net_agreement)"))
+        .drop("found")
     )
-    fields = F.struct(*_FIELDS)
-    pairs = lookup(found, contacts.select("person_id", fields.alias("contact")), "person_id")
-    pairs = pairs.join(applicants.select("person_id_oa", "linked_id", fields.alias("applicant")), "person_id_oa")
-    evidence = {
-        "name_match": _agreement("name", F.levenshtein("applicant.name", "contact.name", MAX_NAME_EDITS) >= 0),
-        "email_match": _agreement("email", F.expr("applicant.mailbox = contact.mailbox")),
-        "phone_match": _agreement("phone"),
-    }
-    points = (F.expr(f"decode({field}, 'same', 2, 'similar', 1, 'different', -1, 0)") for field in _EVIDENCE)
-    compared = pairs.withColumns(evidence).withColumn("net_agreement", sum(points)).drop("applicant", "contact")
-    # An applicant has at most one candidate per search key, so this window is small.
-    best_agreement = F.max("net_agreement").over(Window.partitionBy("person_id_oa"))
-    return compared.withColumn("outdone", F.col("net_agreement") < best_agreement)
+
+
+def _accepted(candidates: DataFrame, learn_from: Column, min_probability: float) -> DataFrame:
+    # Ties are left out, so that what is learnt doesn't depend on how contacts are numbered.
+    examples, is_right = candidates.where(learn_from).where("NOT ambiguous"), F.expr("person_id = linked_id")
+    if not examples.agg(F.bool_or(is_right) & F.bool_or(~is_right)).first()[0]:
+        return candidates.where(_EVIDENT).withColumn("match_probability", F.lit(None).cast("double"))
+    folder = new_folder(examples.sparkSession, "model")
+    model = OutcomeModel.train(_MODEL_INPUTS, examples.where("linked_id IS NOT NULL"), is_right, folder)
+    return model.score(candidates, "match_probability").where(F.col("match_probability") >= min_probability)
 
 
 def match_applicants(tables: Entities, learn_from: Column, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -116,29 +146,23 @@ def match_applicants(tables: Entities, learn_from: Column, min_probability: floa
     The model sees only the linked applicants for which ``learn_from`` is true.
     """
     linked = link_records(tables.entity("applicant"), id_rules(tables), "linked_id", "link_rule")
-    applicants = _comparable(linked, "person_id_oa", "linked_id")
-    candidates = materialize(_candidates(applicants, _comparable(tables.entity("contact"), "person_id")))
-    examples = candidates.where(F.isnotnull("linked_id") & learn_from)
-    is_right = F.expr("person_id = linked_id")
-    model = OutcomeModel.train(_MODEL_INPUTS, examples, is_right, new_folder(examples.sparkSession, "model"))
-    scored = model.score(candidates.drop("linked_id"), "match_probability")
-    best = last_per_key(
-        scored.where(F.col("match_probability") >= min_probability),
-        "person_id_oa",
-        ["match_probability", "net_agreement", F.bitwise_not("person_id")],
-    )
-    return applicants.select("person_id_oa", "linked_id").join(best, "person_id_oa", "left")
+    applicants = materialize(linked.select("person_id_oa", "linked_id"))
+    patterns = best_patterns(tables.entity("applicant"), tables.entity("contact"))
+    accepted = _accepted(materialize(patterns.join(applicants, "person_id_oa")), learn_from, min_probability)
+    best = last_per_key(accepted.where(_PLAUSIBLE), "person_id_oa", ["match_probability", "net_agreement", *_EVIDENCE])
+    return applicants.join(best.drop("linked_id"), "person_id_oa", "left")
 
 
 def fuzzy_applicant_match(spark: SparkSession, source: str, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """For each applicant that no CRM id links to a contact: the most probable contact, and the evidence.
 
-    All but ``person_id_oa`` is null when no contact reaches ``min_probability``.
+    All but ``person_id_oa`` is null when no contact reaches ``min_probability``. If the linked applicants give
+    nothing to learn from, there is no probability, and a match takes an agreeing name that a channel confirms or
+    none contradicts.
     """
-    matches = match_applicants(open_tables(spark, source), F.lit(True), min_probability)
-    return matches.where("linked_id IS NULL").select(
-        "person_id_oa", "person_id", "match_probability", *_EVIDENCE, "ambiguous"
-    )
+    matches = match_applicants(open_tables(spark, source), F.lit(True), min_probability).where("linked_id IS NULL")
+    evidence = (decode_enum(field, _LEVEL_NAMES).alias(field) for field in _EVIDENCE)
+    return matches.select("person_id_oa", "person_id", "match_probability", *evidence, "ambiguous")
 
 
 def fuzzy_match_quality(

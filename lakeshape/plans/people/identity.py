@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.keys import email_key, phone_key
+from lakeshape.functions.missing import MISSING_SPELLINGS, null_if_missing
 from lakeshape.functions.text import non_blank
 from lakeshape.operators.graphs import connected_components
-from lakeshape.operators.joins import LinkRule, keep_matching, link_records, lookup
+from lakeshape.operators.joins import LinkRule, flag_matching, keep_matching, link_records, lookup
 from lakeshape.plans.crm import latest_versions
 from lakeshape.sources import open_tables
 from lakeshape.sources.schemas import ACTIVE
@@ -19,6 +20,9 @@ from lakeshape.sources.tables import Entities
 # An address or number that more contacts share is a placeholder or a switchboard, not one person's own.
 MAX_HOLDERS = 10
 
+_IDENTIFIERS = {"email_address": email_key, "telephone": phone_key}
+_NAMIBIA = "NA"
+
 
 def id_rules(tables: Entities) -> list[LinkRule]:
     """The ways from an applicant to a contact by a CRM id on the application, the surest first."""
@@ -31,39 +35,44 @@ def id_rules(tables: Entities) -> list[LinkRule]:
     ]
 
 
-def link_applicants(spark: SparkSession, source: str) -> DataFrame:
-    """Each applicant's contact, found by enrollment, else by opportunity, else by e-mail, and the rule that did.
-
-    ``email_matches`` counts the contacts with the applicant's address, which shows how far to trust it.
-    """
-    tables = open_tables(spark, source)
+def linked_applicants(applicants: DataFrame, tables: Entities) -> DataFrame:
+    """Each applicant's ``person_id``, its ``link_rule``, and ``email_matches``, the contacts with its address."""
     address = email_key("email_address").alias("address")
     holders = (
         tables.entity("contact")
         .groupBy(address)
         .agg(F.min("person_id").alias("person_id"), F.count("*").alias("email_matches"))
     )
-    applicants = tables.entity("applicant").select("person_id_oa", "enrollment_id", "opportunity_id", address)
+    applicants = applicants.select("person_id_oa", "enrollment_id", "opportunity_id", address)
     rules = [*id_rules(tables), LinkRule("email", F.col("address"), holders)]
     return link_records(applicants, rules, "person_id", "link_rule").select(
         "person_id_oa", "person_id", "link_rule", F.zeroifnull("email_matches").alias("email_matches")
     )
 
 
+def link_applicants(spark: SparkSession, source: str) -> DataFrame:
+    """Each applicant's contact, found by enrollment, else by opportunity, else by e-mail, and the rule that did.
+
+    ``email_matches`` counts the contacts with the applicant's address, which shows how far to trust it.
+    """
+    tables = open_tables(spark, source)
+    return linked_applicants(tables.entity("applicant"), tables)
+
+
 def with_clusters(contacts: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Add ``cluster_id``, the lowest ``person_id`` that shared addresses and numbers lead to, and ``cluster_size``."""
     identifier = ["kind", "value"]
-    held = contacts.select(
-        "person_id", F.posexplode(F.array(email_key("email_address"), phone_key("telephone"))).alias(*identifier)
-    ).where("value IS NOT NULL")
+    keys = F.array(*(key(field) for field, key in _IDENTIFIERS.items()))
+    held = contacts.select("person_id", F.posexplode(keys).alias(*identifier)).where("value IS NOT NULL")
     shared = (
         held.groupBy(identifier)
         .agg(F.min("person_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_holders))
     )
-    members = connected_components(lookup(held, shared, identifier, "inner").select("person_id", "first_holder"))
+    links = lookup(held, shared, identifier, "inner", hot=True)
+    members = connected_components(links.select("person_id", "first_holder"))
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
-    clustered = lookup(members, sizes, "component").unionByName(sizes.withColumn("node", F.col("component")))
+    clustered = lookup(members, sizes, "component", hot=True).unionByName(sizes.withColumn("node", F.col("component")))
     return contacts.join(clustered.withColumnRenamed("node", "person_id"), "person_id", "left").selectExpr(
         *contacts.columns, "coalesce(component, person_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
@@ -87,13 +96,22 @@ def merged_contacts(
     """One row per human, so that mailings and head counts don't count somebody once per duplicate contact.
 
     Each field is stripped, and comes from the most recently modified of the cluster's contacts that has it
-    filled in. A human is ``active`` if any of the contacts is.
+    filled in. Spellings such as 'N/A' aren't filled in, except for the country code 'NA'. A placeholder address or
+    switchboard number is taken only if the cluster has no other. A human is ``active`` if any of the contacts is.
     """
-    contacts = with_clusters(open_tables(spark, source).entity("contact"))
+    everyone = open_tables(spark, source).entity("contact")
+    contacts = with_clusters(everyone)
+    for field, key in _IDENTIFIERS.items():
+        crowded = everyone.groupBy(key(field).alias("identifier")).count().where(F.col("count") > MAX_HOLDERS)
+        contacts = flag_matching(contacts.withColumn("identifier", key(field)), crowded, "identifier", f"shared_{field}")
 
     def freshest(field: str) -> Column:
-        value = non_blank(field)
-        return F.max_by(value, F.when(value.isNotNull(), F.struct("modifiedon", "person_id"))).alias(field)
+        is_country = field.endswith(("country", "nationality"))
+        value = null_if_missing(non_blank(field), [each for each in MISSING_SPELLINGS if not is_country or each != _NAMIBIA])
+        order = ["modifiedon", "person_id"]
+        if key := _IDENTIFIERS.get(field):
+            order.insert(0, key(field).isNotNull() & ~F.col(f"shared_{field}"))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(field)
 
     return contacts.groupBy("cluster_id").agg(
         F.count("*").alias("contacts"),

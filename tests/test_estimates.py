@@ -13,7 +13,8 @@ import pytest
 from lakeshape.plans.ledger.reports import approx_amount_quantiles, approx_distinct_profile
 from lakeshape.plans.opportunities.win_model import opportunity_win_model, score_opportunities
 from lakeshape.plans.people.contacts import random_ints
-from lakeshape.plans.people.fuzzy import fuzzy_applicant_match, fuzzy_match_quality
+from lakeshape.plans.people.fuzzy import best_patterns, fuzzy_applicant_match, fuzzy_match_quality
+from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
 from tests.support import assert_rows, read_table, records
 
@@ -135,6 +136,51 @@ def test_the_matcher_sees_through_typos_and_placeholders_but_leaves_strangers_al
     assert_rows(matches.select("person_id_oa", "person_id"), [(n, n if n < 300 else None) for n in range(200, 331)])
 
 
+def people(key, *profiles):
+    """Made-up people, numbered from 0."""
+    fields = ("full_name", "email_address", "telephone")
+    return [{key: number, **dict(zip(fields, profile, strict=False))} for number, profile in enumerate(profiles)]
+
+
+def test_relatives_namesakes_and_doubled_surnames_hide_nobody_and_strangers_stay_apart(spark, tables):
+    home, other = ("quiroz@mail.example", "+999 1"), ("other@mail.example", "+999 2")
+    contacts = [("Pedro Quiroz", *home), ("Marta Quiroz", *other), ("Marta Quiroz", *home)]
+    contacts += [("Ximena",), ("Ximena Zabala Zabala",), ("Ximena Urrutia Urrutia",)]
+    contacts += [("Maria Lopez", "lopez@mail.example", "000")]
+    applicants = [("Marta Qiroz", *home), ("Ximena Urrutia Urutia",), ("Wei Zhang", "wei@mail.example", "000")]
+    applicants += [("Marta Quiroz",), ("MariaLopez", "lopez@new.example")]
+    source = tables(crm_contact=people("person_id", *contacts), oa_applicant=people("person_id_oa", *applicants))
+    matches = fuzzy_applicant_match(spark, source).select("person_id_oa", "person_id")
+    assert_rows(matches, [(0, 2), (1, 5), (2, None), (3, None), (4, 6)])
+
+
+def test_search_keys_find_the_patterns_that_comparing_all_pairs_finds(spark, tables):
+    chance = random.Random(5)
+
+    def invent():
+        name = " ".join("".join(chance.choices("ab", k=chance.randint(1, 4))) for _ in range(chance.randint(0, 3)))
+        address = f"{chance.choice('uvw')}{chance.randrange(4)}@mail.example"
+        return name, chance.choice([address, address, None]), chance.choice(["0", "0", "1", "2", "3", None])
+
+    def variants(name):
+        return {tuple(sorted((name[:n] + name[n + 1 :]).split())) for n in range(len(name) + 1)} - {()}
+
+    def pattern(one, other):
+        alike = [variants(one[0]) & variants(other[0]), (one[1] or " ")[0] == (other[1] or " ")[0], False]
+        same = [sorted(one[0].split()) == sorted(other[0].split()), one[1] == other[1], one[2] == other[2]]
+        return tuple(0 if not (one[n] and other[n]) else 2 if same[n] else 1 if alike[n] else -1 for n in range(3))
+
+    contacts, applicants, expected = [invent() for _ in range(80)], [invent() for _ in range(120)], []
+    for number, applicant in enumerate(applicants):
+        found = [pattern(applicant, contact) for contact in contacts]
+        for own in set(found):
+            if max(own) > 0 and not any(rival != own and all(map(int.__ge__, rival, own)) for rival in found):
+                expected.append((number, *own, found.index(own), found.count(own) > 1))
+    source = tables(crm_contact=people("person_id", *contacts), oa_applicant=people("person_id_oa", *applicants))
+    sides = (open_tables(spark, source).entity(name) for name in ("applicant", "contact"))
+    assert_rows(best_patterns(*sides).drop("net_agreement", "outdone"), expected)
+
+
 def test_a_typo_at_the_end_of_a_very_long_name_is_seen_through(spark, tables):
     name = "".join(random.Random(1).choices("abcdñ🎓", k=50_000))
     source = tables(
