@@ -154,7 +154,7 @@ def train_language_model(
     hash_bits: int = 12,
     head_size: int = 1 << 18,
     rounds: int = 3,
-    rate: float = 0.4,
+    rate: float = 0.7,
     tokens_per_task: int = 3_000_000,
 ) -> LanguageModel:
     """Count all tokens, then learn from every document once, by iterative parameter mixing (McDonald et al. 2010).

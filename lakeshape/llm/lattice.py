@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from lakeshape.llm.batches import binary_array, flat_bytes
+from lakeshape.llm.batches import binary_array, flat_bytes, offsets_of
 
 _SPACE_MARK = "▁"
 _ZIPF_OFFSET = 10
@@ -74,8 +74,9 @@ class Lattice:
     """Every segmentation of some texts, with each edge's exact probability given the path so far.
 
     No piece spans two bytes that aren't joined in the vocabulary, so texts fall apart into independent chunks,
-    mostly words. Each distinct chunk is worked out once. A node is a byte of a distinct chunk; a position is a byte
-    of the texts laid end to end, which meet at ``offsets``.
+    mostly words. What can follow at some point depends only on the rest of the chunk. So there is one node for each
+    distinct rest, shorter ones first, and node 0 is the end. A position is a byte of the texts laid end to end,
+    which meet at ``offsets``.
     """
 
     def __init__(self, pieces: Pieces, texts: pa.Array) -> None:
@@ -90,57 +91,73 @@ class Lattice:
         self._cuts = np.flatnonzero(cut)
         self._text_of_chunk = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self._cuts, self.offsets)))
         chunks = binary_array(content, self._cuts).dictionary_encode()
-        letters, bounds = flat_bytes(chunks.dictionary)
-        self._chunk_nodes = bounds[chunks.indices.to_numpy()]
-        bytes_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(letters))
-        self._weigh(pieces, bytes_left, *self._match(pieces, letters, bytes_left))
-
-    @staticmethod
-    def _match(pieces: Pieces, letters: np.ndarray, bytes_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The node and piece of each edge, longest first. A character that is no piece is spelt in bytes."""
-        nodes, states, found = np.arange(len(letters)), np.zeros(len(letters), np.intp), []
-        unspelt = np.ones(len(letters), bool)
+        self._chunk_nodes = self._number_rests(*flat_bytes(chunks.dictionary))[chunks.indices.to_numpy()]
+        self._match(pieces)
+        self._weigh(pieces)
+
+    def _number_rests(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Make the nodes, each from its first byte and the node after that, and return those of the whole chunks."""
+        nodes, chunks, keys = np.zeros(len(bounds) - 1, np.intp), np.arange(len(bounds) - 1), [np.zeros(1, np.intp)]
+        self._layers = [1]
+        while len(chunks):
+            at = bounds[chunks + 1] - len(keys)
+            distinct, numbers = np.unique(nodes[chunks] << 8 | content[at], return_inverse=True)
+            nodes[chunks] = self._layers[-1] + numbers
+            self._layers.append(self._layers[-1] + len(distinct))
+            keys.append(distinct)
+            chunks = chunks[at > bounds[chunks]]
+        self._rests = np.concatenate(keys)
+        return nodes
+
+    def _match(self, pieces: Pieces) -> None:
+        """Find each node's edges, longest first. A character that is no piece is spelt in bytes."""
+        nodes = np.arange(1, len(self._rests))
+        reached, states, unspelt, found = nodes, np.zeros_like(nodes), np.arange(len(self._rests)) > 0, []
         while len(nodes):
-            states = pieces.trie.take(states << 8 | letters[nodes + len(found)]).astype(np.intp)
+            rests = self._rests[reached]
+            states, reached = pieces.trie.take(states << 8 | rests & 255).astype(np.intp), rests >> 8
             matched = pieces.piece_at[states]
             hits = np.flatnonzero(matched >= 0)
             starts, ids = nodes[hits], matched[hits]
-            found.append((starts, ids))
+            found.append((starts, ids, reached[hits]))
             unspelt[starts[pieces.is_character[ids]]] = False
-            going_on = np.flatnonzero((states > 0) & (bytes_left[nodes] > len(found)))
-            nodes, states = nodes[going_on], states[going_on]
-        fallback = np.flatnonzero(unspelt), pieces.byte_ids[letters[unspelt]]
-        return tuple(map(np.concatenate, zip(*reversed(found), fallback, strict=True)))
-
-    def _weigh(self, pieces: Pieces, bytes_left: np.ndarray, nodes: np.ndarray, ids: np.ndarray) -> None:
-        """Sum the weights of all ways on from each node, working back from the chunks' ends."""
-        in_order = np.argsort(bytes_left[nodes] << 32 | nodes, kind="stable")
-        self.node, self.piece = nodes[in_order], ids[in_order]
-        self.length, left = pieces.lengths[self.piece], bytes_left[self.node]
-        self._next_node = np.where(self.length < left, self.node + self.length, -1)
-        firsts = np.flatnonzero(np.diff(self.node, prepend=-1, append=-1))
-        self.first_edge, self.degree = np.zeros((2, len(bytes_left)), np.intp)
-        self.first_edge[self.node[firsts[:-1]]], self.degree[self.node[firsts[:-1]]] = firsts[:-1], np.diff(firsts)
-
-        onward, through = np.zeros(len(bytes_left) + 1), pieces.log_weights[self.piece]
-        for low, high in pairwise(np.flatnonzero(np.diff(left[firsts[:-1]], prepend=0, append=0))):
-            edges, starts = slice(firsts[low], firsts[high]), firsts[low:high]
+            going_on = np.flatnonzero((states > 0) & (reached > 0))
+            nodes, states, reached = nodes[going_on], states[going_on], reached[going_on]
+        fallback = np.flatnonzero(unspelt), pieces.byte_ids[self._rests[unspelt] & 255], self._rests[unspelt] >> 8
+        edges = [np.concatenate(field) for field in zip(*reversed(found), fallback, strict=True)]
+        by_node = np.argsort(edges[0], kind="stable")
+        self.node, self.piece, self._next_node = (field[by_node] for field in edges)
+        self.length, self.degree = pieces.lengths[self.piece], np.bincount(self.node, minlength=len(self._rests))
+        self.first_edge = offsets_of(self.degree)
+
+    def _weigh(self, pieces: Pieces) -> None:
+        """Sum the weights of all ways on from each node, as logs, working back from the end."""
+        onward, through = np.zeros(len(self._rests)), pieces.log_weights[self.piece]
+        for low, high in pairwise(self._layers):
+            edges, firsts = slice(self.first_edge[low], self.first_edge[high]), self.first_edge[low:high]
             through[edges] += onward[self._next_node[edges]]
-            onward[self.node[starts]] = np.logaddexp.reduceat(through[edges], starts - starts[0])
+            onward[low:high] = np.maximum.reduceat(through[edges], firsts - firsts[0])
+            relative = np.exp(through[edges] - onward[self.node[edges]])
+            onward[low:high] += np.log(np.bincount(self.node[edges] - low, relative))
         # Multiples of a power of two add up without rounding, so a text's sums don't depend on its batch.
         self.log_chance = np.minimum(np.round((through - onward[self.node]) * 2**24) / 2**24, 0)
         self._chance = np.exp(self.log_chance)
-        self._chance[firsts[1:] - 1] = np.inf
+        self._chance[self.first_edge[2:] - 1] = np.inf
 
-    def complete(self, path: np.ndarray, resume: np.ndarray, uniform: Callable[..., np.ndarray]) -> None:
-        """Draw each text's edges from its position ``resume`` on, and enter them in ``path`` where they start.
+    def complete(
+        self, path: np.ndarray, resume: np.ndarray, last_edge: np.ndarray, uniform: Callable[..., np.ndarray]
+    ) -> None:
+        """Draw each text's edges from the position ``resume`` on, and enter them in ``path`` where they start.
 
-        ``uniform`` gives the random number for texts at positions. All chunks advance side by side.
+        ``last_edge`` is the edge that led there, if any, and ``uniform`` gives the random number for texts at
+        positions. All chunks advance side by side.
         """
-        positions = np.maximum(self._cuts[:-1], resume[self._text_of_chunk])
-        nodes = np.where(positions < self._cuts[1:], self._chunk_nodes + positions - self._cuts[:-1], -1)
         texts = self._text_of_chunk
-        while len(going_on := np.flatnonzero(nodes >= 0)):
+        positions = np.maximum(self._cuts[:-1], resume[texts])
+        nodes = np.where(positions < self._cuts[1:], self._chunk_nodes, 0)
+        begun = (nodes > 0) & (positions > self._cuts[:-1])
+        nodes[begun] = self._next_node[last_edge[texts[begun]]]
+        while len(going_on := np.flatnonzero(nodes)):
             texts, positions, edges = texts[going_on], positions[going_on], self.first_edge[nodes[going_on]]
             unspent, undecided = uniform(texts, positions) - self._chance[edges], np.arange(len(edges))
             while len(further := np.flatnonzero(unspent > 0)):

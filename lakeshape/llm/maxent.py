@@ -7,19 +7,36 @@ last token (bigram), the last two (trigram) and the one before the last (skip).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from lakeshape.llm.batches import scramble
+from lakeshape.llm.batches import offsets_of, scramble
 
 _FEATURES = 3
 _DECISIONS_IN_CACHE = 1_024
 _TOKENS_PER_STEP = 32_768
 
-# Keeps the sum of a decision's exponentials within single precision.
-_MAX_WEIGHT = 20
+# Keeps every option's chance within the range of single precision.
+_MAX_WEIGHT = 8
+
+
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at(total, rows, values)``, in a few hundred whole-array steps instead of one per number.
+
+    Each frequent row sums its own values. The other rows take their first values together, then their second ones.
+    """
+    by_row, counts = np.argsort(rows), np.bincount(rows)
+    frequent_first = np.argsort(-counts)[: np.count_nonzero(counts)]
+    starts, counts = offsets_of(counts)[frequent_first], counts[frequent_first]
+    sums, frequent = np.zeros((len(counts), values.shape[1]), values.dtype), np.count_nonzero(counts > 64)
+    for n in range(frequent):
+        sums[n] = values.take(by_row[starts[n] : starts[n] + counts[n]], axis=0).sum(axis=0)
+    for taken in range(counts[frequent:].max(initial=0)):
+        unfinished = slice(frequent, np.count_nonzero(counts > taken))
+        sums[unfinished] += values.take(by_row[starts[unfinished] + taken], axis=0)
+    total[frequent_first] += sums
 
 
 @dataclass(frozen=True)
@@ -37,8 +54,8 @@ class MaxEnt:
             log_shares = np.log(options / np.maximum(options.sum(axis=1, keepdims=True), np.finfo(float).tiny))
         return cls(log_shares.astype(np.float32), np.zeros((2 * _FEATURES << hash_bits, len(masses)), np.float32))
 
-    def _decide(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For some decisions at a time: their events, rows of ``log_shares`` and weights, choices and chances."""
+    def _decide(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each decision's event, its rows of ``log_shares`` and of weights, the option chosen, and all options' chances."""
         width, region = self.weights.shape[1], len(self.weights) // (2 * _FEATURES)
         outputs, last, before = events
         classes, places = np.divmod(outputs, width)
@@ -50,32 +67,31 @@ class MaxEnt:
         contexts = np.stack([last, last << 24 | before, before])[:, event] | question << 48
         regions = np.arange(_FEATURES)[:, None] + _FEATURES * (question > 0)
         rows = (scramble(contexts.view(np.uint64)).view(np.int64) & (region - 1)) + region * regions
+        chances = self.log_shares.take(question, axis=0)
         for start in range(0, len(event), _DECISIONS_IN_CACHE):
-            some = slice(start, start + _DECISIONS_IN_CACHE)
-            chances = self.log_shares.take(question[some], axis=0)
-            for feature in rows[:, some]:
-                chances += self.weights.take(feature, axis=0)
-            np.exp(chances, out=chances)
-            chances /= np.einsum("ij->i", chances)[:, None]
-            yield event[some], question[some], rows[:, some], choice[some], chances
+            some = chances[start : start + _DECISIONS_IN_CACHE]
+            for feature in rows[:, start : start + _DECISIONS_IN_CACHE]:
+                some += self.weights.take(feature, axis=0)
+            np.exp(some, out=some)
+            some /= np.einsum("ij->i", some)[:, None]
+        return event, question, rows, choice, chances
 
     def log_gains(self, events: np.ndarray) -> np.ndarray:
         """The natural log of how much likelier each output is in its context than by its share alone."""
-        gains = np.zeros(events.shape[1])
-        for start in range(0, len(gains), _TOKENS_PER_STEP):
-            for event, question, _, choice, chances in self._decide(events[:, start : start + _TOKENS_PER_STEP]):
-                gain = np.log(chances[np.arange(len(choice)), choice]) - self.log_shares[question, choice]
-                np.add.at(gains, start + event, gain.astype(np.float64))
-        return gains
+        gains = []
+        for start in range(0, events.shape[1], _TOKENS_PER_STEP):
+            event, question, _, choice, chances = self._decide(events[:, start : start + _TOKENS_PER_STEP])
+            gain = np.log(chances[np.arange(len(choice)), choice]) - self.log_shares[question, choice]
+            gains.append(np.bincount(event, gain))
+        return np.concatenate(gains)
 
     def gradient(self, events: np.ndarray) -> np.ndarray:
         """The gradient of the events' negative log-likelihood."""
+        _, _, rows, choice, errors = self._decide(events)
+        errors[np.arange(len(choice)), choice] -= 1
         total = np.zeros_like(self.weights)
-        cells, width = total.ravel(), total.shape[1]
-        for _, _, rows, choice, errors in self._decide(events):
-            errors[np.arange(len(choice)), choice] -= 1
-            for feature in rows:
-                np.add.at(cells, np.add.outer(feature * width, np.arange(width)).ravel(), errors.ravel())
+        for feature in rows:
+            _add_rows(total, feature, errors)
         return total
 
     def learn(self, batches: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:

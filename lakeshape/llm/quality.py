@@ -183,7 +183,7 @@ def plan_cascade(
 
     if not rules:
         return Cascade([])
-    sample = documents.select("text").sample(min(1.0, sample_size / max(documents.count(), 1)), seed=0)
+    sample = documents.select("text").sample(fraction=min(1.0, sample_size / max(documents.count(), 1)), seed=0)
     tried = F.col("tried")
     spent = (F.sum(tried[n]["ended"] - tried[n]["began"]) for n in range(len(rules)))
     outcomes = (

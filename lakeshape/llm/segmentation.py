@@ -34,7 +34,10 @@ _PREFIX = np.dtype([("key", "f8"), *((name, "i8") for name in ("text", "parent",
 
 _SAMPLE_COLUMNS = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
-load_pieces = lru_cache(maxsize=1)(Pieces)
+
+@lru_cache(maxsize=1)
+def _load_pieces(model: bytes, alpha: float) -> Pieces:
+    return Pieces(model, alpha)
 
 
 def _uniform(streams: np.ndarray, counters: np.ndarray) -> np.ndarray:
@@ -81,13 +84,13 @@ class GumbelSearch:
     def _complete(self, prefixes: np.ndarray) -> np.ndarray:
         """The edge that starts at each position, or -1, on the best completion of each prefix."""
         offsets, streams = self._lattice.offsets, self._streams(2 * len(self._paths) + 1)
-        path, resume = np.full(offsets[-1], -1, np.int32), offsets[1:].copy()
+        path, resume, last_edge = np.full(offsets[-1], -1, np.int32), offsets[1:].copy(), np.full(len(streams), -1)
         for parent, earlier in enumerate(self._paths):
             own = prefixes[prefixes["parent"] == parent]
             shared = ranges(offsets[own["text"]], own["position"] - offsets[own["text"]])
             path[shared], path[own["position"]] = earlier[shared], own["edge"]
-        resume[prefixes["text"]] = prefixes["resume"]
-        self._lattice.complete(path, resume, lambda texts, at: _uniform(streams[texts], at - offsets[texts]))
+        resume[prefixes["text"]], last_edge[prefixes["text"]] = prefixes["resume"], prefixes["edge"]
+        self._lattice.complete(path, resume, last_edge, lambda texts, at: _uniform(streams[texts], at - offsets[texts]))
         return path
 
     def next_samples(self) -> Samples:
@@ -126,7 +129,7 @@ class GumbelSearch:
 
 
 def _sample(model: bytes, count: int, alpha: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = load_pieces(model, alpha)
+    pieces = _load_pieces(model, alpha)
     for batch in sliced(batches):
         texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
         search = GumbelSearch(Lattice(pieces, texts), batch["seed"].to_numpy())
@@ -167,7 +170,7 @@ def decode_pieces(frame: DataFrame, model_file: str) -> DataFrame:
     model = Path(model_file).read_bytes()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = load_pieces(model, 1.0)
+        pieces = _load_pieces(model, 1.0)
         for ids in batches:
             for rows in cut_by_weight(pc.list_value_length(ids).fill_null(0).to_numpy(), SLICE_BYTES):
                 yield pieces.decode(ids[rows]).cast(pa.binary())

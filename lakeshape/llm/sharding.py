@@ -94,7 +94,7 @@ def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0, bucket_byt
     layout = layout.repartitionById(buckets, "bucket").select("bucket", "before", places.alias("places"))
 
     rows = rows.drop("bytes")
-    one_of_each = keep_matching(rows, repeated, "digest").groupBy("digest")
+    one_of_each = keep_matching(rows, repeated, "digest", hot=True).groupBy("digest")
     scattered = scatter(
         drop_matching(rows, repeated, "digest"),
         one_of_each.agg(F.first("row").alias("row"), F.count("*").alias("copies")),

@@ -175,9 +175,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     """
     printed = _fingerprint_documents(documents, shingle_words)
     members, leaders = _find_leaders(printed, max_distance)
-    named = lookup(members, leaders.select("component", F.col("doc_id").alias("component_id")), "component")
+    named = lookup(members, leaders.selectExpr("component", "doc_id AS component_id"), "component", hot=True)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return lookup(printed, named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return lookup(printed, named, "fingerprint", hot=True).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -13,12 +13,10 @@ The index is written last and names only files that were completed, so lost and
 
 from __future__ import annotations
 
-import json
 import math
-import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +29,7 @@ from tokenizers import Tokenizer
 from lakeshape import storage
 from lakeshape.llm import stream_vbyte
 from lakeshape.llm.batches import SLICE_BYTES, combine_counts, flat_bytes, map_batches, sliced, text_function
+from lakeshape.llm.tokenizing import load_encoder
 from lakeshape.operators.ordering import KeyRanges, total_before
 from lakeshape.workers import open_folder
 
@@ -40,51 +39,6 @@ _INDEX_FOLDER = "index"
 _PART_COLUMNS = "part int, file string, documents bigint, tokens bigint"
 _DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 
-_REMEMBERED_WORDS = 300_000
-
-# Python counts the control codes 1C to 1F as white space; Unicode and the tokenizer don't.
-_SPACE, _NON_SPACE, _LATIN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]", r"[A-Za-zÀ-ÖØ-öø-ɏ]"
-_SPACED_WORD = re.compile(rf" ?{_LATIN}++(?=[ .,;:!?])|{_SPACE}*+{_NON_SPACE}+|{_SPACE}+")
-
-
-def _encodes_words_apart(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens never reach from one ``_SPACED_WORD`` into the next."""
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
-        and all(
-            re.fullmatch(r"<\S+>", added["content"]) and not (added["lstrip"] or added["rstrip"])
-            for added in settings.get("added_tokens", [])
-        )
-    )
-
-
-@lru_cache(maxsize=1)
-def load_encoder(definition: str, id_type: str) -> Callable[[str], bytes]:
-    """A function from a text to its token ids, packed little-endian as ``struct``'s ``id_type``.
-
-    Where that gives the same ids, the tokenizer is asked word by word, and its answers are remembered.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{id_type}", *ids)
-
-    if not _encodes_words_apart(json.loads(definition)):
-        return encode
-    encode_word = lru_cache(_REMEMBERED_WORDS)(encode)
-    return lambda text: b"".join(map(encode_word, _SPACED_WORD.findall(text)))
-
-
-def _tokenize(definition: str, id_type: str, end_id: int, texts: pa.Array) -> pa.Array:
-    encode, end = load_encoder(definition, id_type), struct.pack(f"<{id_type}", end_id)
-    return pa.array([encode(text or "") + end for text in texts.to_pylist()], pa.binary())
-
 
 def _count_ids(id_type: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(batch: pa.RecordBatch) -> pa.Table:
@@ -126,8 +80,8 @@ def write_token_files(
     id_count = 1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "H" if id_count <= 1 << 16 else "I"
 
-    tokenize = text_function(spark, partial(_tokenize, definition, id_type, end_id), "binary")
-    tokenized = documents.select(F.col("doc_id").cast("bigint"), tokenize(F.make_valid_utf8("text")).alias("ids"))
+    tokenize = text_function(spark, lambda texts: load_encoder(definition, id_type).encode(texts, end_id), "binary")
+    tokenized = documents.select(F.col("doc_id").cast("bigint"), tokenize("text").alias("ids"))
     # The row number only lets a great many equal rows be spread over several files.
     tie_breaks = {"ids_hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
     tokenized = storage.materialize(tokenized.withColumns(tie_breaks), compression="zstd")
@@ -141,7 +95,7 @@ def write_token_files(
 
     order = ["doc_id", *tie_breaks]
     files = max(spark.sparkContext.defaultParallelism, math.ceil(frequencies.sum() / tokens_per_file))
-    parts = KeyRanges.sample(tokenized, order, files, tokenized.count())
+    parts = KeyRanges.sample(tokenized, order, tokenized.count(), files)
     code = text_function(spark, partial(_code_ranks, id_type, np.argsort(ids_by_rank).astype(np.uint32)), "binary")
     count = F.expr(f"octet_length(ids) DIV {struct.calcsize(id_type)}")
     coded = parts.assign(tokenized, "part").select("part", *order, count.alias("count"), code("ids").alias("coded"))

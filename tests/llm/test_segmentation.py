@@ -81,7 +81,9 @@ def test_odd_texts_get_distinct_samples_that_decode_exactly(spark, odd_corpus, o
         assert row["round_trip"] and library.decode(row["ids"]) == row["text"]
         assert -math.inf < row["log_prob"] <= 0 and -math.inf < row["log_inclusion"] <= 0
         different[row["doc_id"], row["text"]].add(tuple(row["ids"]))
-    assert {key: len(own) for key, own in different.items()} == {key: 2 if key[1] else 1 for key in firsts}
+    # No piece joins a digit to anything, so the text of numbers has just one segmentation, like the empty one.
+    expected = {(doc_id, text): 1 if text[:2] in ("", "12") else 2 for doc_id, text in firsts}
+    assert {key: len(own) for key, own in different.items()} == expected
 
 
 def test_samples_follow_the_seed_and_the_key_but_not_the_batch(odd, model_file):

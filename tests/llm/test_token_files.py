@@ -1,10 +1,12 @@
 """The coding by hand and by round trip, and stored ids against the tokenizer on whole texts."""
 
+import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,8 @@ from tokenizers import Tokenizer
 
 from lakeshape.llm import stream_vbyte
 from lakeshape.llm.queries import BYTE_BPE_FILE, stored_token_ids, tokenizer_path
-from lakeshape.llm.token_files import load_encoder, read_token_files, write_token_files
+from lakeshape.llm.token_files import read_token_files, write_token_files
+from lakeshape.llm.tokenizing import load_encoder
 from tests.llm.corpus import as_frame, clean_documents
 from tests.support import assert_rows, records
 
@@ -24,11 +27,6 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE))
 
 
-@pytest.fixture(scope="module")
-def encode():
-    return load_encoder(Path(tokenizer_path(BYTE_BPE_FILE)).read_text(encoding="utf-8"), "I")
-
-
 def test_control_bytes_stand_before_the_data():
     assert stream_vbyte.encode([1, 0x100, 0x10000, 0x1000000, 0xFF]).hex(" ") == "e4 00 01 00 01 00 00 01 00 00 00 01 ff"
 
@@ -39,10 +37,13 @@ def test_any_integers_come_back(values):
     assert stream_vbyte.decode(stream_vbyte.encode(values), len(values)).tolist() == values
 
 
-@settings(deadline=None, database=None, max_examples=2000)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join))
-def test_encoding_word_by_word_changes_no_id(tokenizer, encode, text):
-    assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def test_encoding_word_by_word_changes_no_id(tokenizer):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(10))) for _ in range(20_000)]
+    texts += [f"a{chr(point)}b {chr(point)}" for point in range(0x600)]
+    encoder = load_encoder(Path(tokenizer_path(BYTE_BPE_FILE)).read_text(encoding="utf-8"), "I")
+    for text, ids in zip(texts, encoder.encode(pa.array(texts), 7).to_pylist(), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], text
 
 
 def test_odd_documents_come_back_from_the_files_in_order(spark, odd_corpus, odd_rows, tokenizer, tmp_path):
