@@ -1,4 +1,4 @@
-"""Comparing two states of a keyed table."""
+"""Comparing the states of a keyed table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import Names, as_names
+from lakeshape.operators.ordering import number_rows
+from lakeshape.storage import materialize, materialize_counting
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Names, columns: Sequence[str]) -> DataFrame:
@@ -29,3 +31,27 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Names, columns: Sequenc
     )
     changed_columns = F.when(before != after, F.concat_ws(",", *differing))
     return both.withColumns({"change_type": change_type, "changed_columns": changed_columns})
+
+
+def _numbered(frame: DataFrame, key: str, order_by: str, name: str) -> DataFrame:
+    stored, rows = materialize_counting(frame)
+    return materialize(number_rows(stored, order_by, name, within=key, rows=rows))
+
+
+def validity_periods(versions: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
+    """Merge each key's successive versions into one period for as long as ``tracked`` stays the same.
+
+    Returns the key, ``period_no`` from 1, ``valid_from``, the excluded ``valid_to``, which is null for the last
+    period, the tracked values and the number of ``versions``. Copies count once, and null equals null. Neighbours
+    meet by their numbers instead of in a window, so a key may have any number of versions.
+    """
+    distinct = versions.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state")).distinct()
+    numbered = _numbered(distinct, key, "valid_from", "place")
+    previous = numbered.selectExpr(key, "place + 1 AS place", "state AS previous")
+    # The outer join adds a row after the last version, which closes the last period.
+    changes = numbered.join(previous, [key, "place"], "full").where("NOT state <=> previous").drop("previous")
+    borders = _numbered(changes, key, "place", "period_no")
+    ends = borders.selectExpr(key, "period_no - 1 AS period_no", "valid_from AS valid_to", "place AS end")
+    return borders.join(ends, [key, "period_no"]).selectExpr(
+        key, "period_no", "valid_from", "valid_to", "state.*", "end - place AS versions"
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.plans.landing.crm import ingest_crm_entities
 from lakeshape.plans.landing.store import dump_store_database
+from lakeshape.plans.marts.database_marts import export_database_marts
 from lakeshape.plans.opportunities.reports import admissions_per_contact
 from lakeshape.sources.database import Database, Syntax
 from tests.awkward import TEXTS
@@ -45,6 +46,32 @@ def test_a_load_replaces_the_table_and_keeps_every_value(spark, database):
     assert_rows(database.table("odd name"), rows)
 
 
+def test_a_failed_load_leaves_the_table_as_it_was(spark, database):
+    database.replace_table("codes", spark.range(3))
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.replace_table("codes", spark.sql("SELECT 'too long' AS code"), "code varchar(2)")
+    assert database.table_names() == ["codes"]
+    assert database.table("codes").count() == 3
+
+
+def test_a_configured_mart_is_computed_by_its_database_and_published_key_first(
+    spark, database, database_name, lake, tmp_path, configure
+):
+    database.replace_table("numbers", spark.range(4))
+    listing = f"""
+        ["OA.Even"]
+        database = "{database_name}"
+        prepare = 'SELECT "id" FROM "numbers" WHERE MOD("id", 2) = 0'
+        statement = 'SELECT "id" * 10 AS "tenfold", "id" AS "EvenNum" FROM {{auxiliary}}'
+    """
+    (tmp_path / "marts.toml").write_text(listing)
+    configure("spark.lakeshape.databaseMarts", str(tmp_path / "marts.toml"))
+    published = export_database_marts(spark, f"database:{database_name}", lake)
+    assert_rows(published, [("OA.Even", "EvenNum", 0, 0), ("OA.Even", "EvenNum", 2, 20)])
+    assert {tuple(file[0]) for file in csv_files(f"{lake}/process/oa/OA.Even", "|")} == {("EvenNum", "tenfold")}
+    assert database.table_names() == ["numbers"]
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, database, monkeypatch):
     write, attempts = DataFrameWriter.jdbc, []
 

@@ -19,6 +19,7 @@ from lakeshape.plans.landing.crm import csv_append_sink, ingest_crm_entities
 from lakeshape.plans.landing.erp import ingest_erp_entities
 from lakeshape.plans.landing.store import dump_store_database
 from lakeshape.plans.ledger.accounts import ledger_accounts
+from lakeshape.plans.ledger.facts import ledger_posting_facts
 from lakeshape.plans.marts.export import export_crm_marts, export_oa_marts
 from lakeshape.plans.programs.dimension import crm_landing_to_process, program_dimension
 from lakeshape.plans.store.listings import csv_split_sink, sorted_track_export
@@ -155,6 +156,28 @@ def test_the_store_tables_need_only_the_dump(spark, awkward_source, lake):
     assert_matches_sql(nested, awkward_source, equivalent_sql(track_buyers_nested))
 
 
+def test_a_dump_holds_just_the_sources_tables_with_their_own_columns(spark, tables, lake):
+    genre, customer = {"entity": "genres", "row_id": 1, "name": "Jazz"}, {"entity": "customers", "row_id": 1}
+    dump_store_database(spark, tables(store_dump=[genre, customer]), lake)
+    assert csv_files(f"{lake}/landing/store/table=customers", '"')[0][0] == ["row_id", "first_name", "last_name", "company"]
+    dump_store_database(spark, tables(store_dump=[genre]), lake)
+    assert [csv_files(folder, '"') for folder in Path(lake, "landing/store").glob("table=*")] == [
+        [[["row_id", "name"], ["1", "Jazz"]]]
+    ]
+    assert_rows(Lake.open(spark, lake).manifest().select("dataset"), [("genres",), ("genres",), ("customers",)])
+
+
+def test_one_year_of_postings_is_rebuilt_without_touching_the_others(spark, tables, lake):
+    def postings(text):
+        days = [date(2015, 12, 31), date(2016, 1, 1), None]
+        return [{"dataareaid": "a", "recid": n, "transdate": day, "txt": text} for n, day in enumerate(days)]
+
+    ingest_erp_entities(spark, tables(erp_ledgertrans=postings("old")), lake)
+    ledger_posting_facts(spark, "nowhere", lake, landed=True)
+    rebuilt = ledger_posting_facts(spark, tables(erp_ledgertrans=postings("new")), lake, years=[2016, None])
+    assert_rows(rebuilt.select("posting_year", "txt"), [(2015, "old"), (2016, "new"), (None, "new")])
+
+
 def test_the_export_publishes_each_mart_as_its_own_job_does(spark, awkward_source, lake):
     counts = {row["dataset"]: row["row_count"] for row in records(export_crm_marts(spark, awkward_source, lake))}
     jobs = {name.replace("_", ""): job for name, job in JOBS.items()}

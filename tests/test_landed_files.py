@@ -3,14 +3,16 @@
 import gzip
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from lakeshape.functions.parsing import parse_integer
 from lakeshape.plans.landing.files import collect_files
+from lakeshape.plans.marketing.attribution import campaign_attribution
 from lakeshape.plans.marketing.engagement import campaign_engagement
+from lakeshape.plans.marketing.folders import load_export_folder
 from lakeshape.plans.marketing.loads import csv_typed_scan, load_marketing_archives, load_marketing_exports
 from lakeshape.plans.marts.activities import csv_legacy_scan, mart_lead_followup, mart_opportunity_task
 from lakeshape.plans.quality.audits import landed_file_audit
@@ -163,18 +165,107 @@ def test_types_are_inferred_from_every_value(spark, source):
 
 
 def test_file_audit_accounts_for_every_file_and_record(spark, source):
-    totals = defaultdict(Counter)
-    for file in read_table(source, "landing_file"):
-        if file["dialect"] != "blocks":
-            found, total = split_records(file), totals[file["dataset"], file["dialect"]]
-            total.update(files=1, unreadable=found is None)
-            for record in (found or [])[1:]:
-                total["misshapen" if len(record) != len(found[0]) else "header" if record == found[0] else "sound"] += 1
-    figures = ("files", "unreadable", "sound", "misshapen", "header")
+    totals, files = defaultdict(Counter), read_table(source, "landing_file")
+    headers = {folder: header for folder, header, _ in block_tables(source)}
+    for file in files:
+        found, total = split_records(file), totals[file["dataset"], file["dialect"]]
+        folder, _, name = file["file_path"].rpartition("/")
+        if file["dialect"] == "blocks" and name != "00000.csv.gz":
+            header, rest = headers.get(folder), found or []
+        else:
+            header, *rest = found or [None]
+        total.update(files=1, unreadable=found is None, headless=found is not None and not header)
+        for record in rest:
+            fits = header and len(record) == len(header)
+            total["stray" if not header else "misshapen" if not fits else "header" if record == header else "sound"] += 1
+    figures = ("files", "unreadable", "headless", "sound", "misshapen", "header", "misquoted", "stray")
     expected = [(*key, *(total[figure] for figure in figures)) for key, total in totals.items()]
+    assert sum(total["files"] for total in totals.values()) == len(files)
     assert_rows(landed_file_audit(spark, source), expected)
 
 
+def test_file_audit_reports_cut_blocks_headless_folders_unknown_dialects_and_open_quotes(spark, tables):
+    # The files, and their damage, are made up.
+    block = gzip.compress(b"1;2\n3\n")
+    files = [
+        landed_file("a/00000.csv.gz", "d", "blocks", gzip.compress(b"x;y\n")),
+        landed_file("a/00000_1.csv.gz", "d", "blocks", block),
+        landed_file("a/00000_2.csv.gz", "d", "blocks", block[:-4]),
+        landed_file("b/00000_1.csv.gz", "d", "blocks", block),
+        landed_file("sheet.xls", "d", "sheet", b"x;y\n1;2\n"),
+        landed_file("open.csv", "d", "mail", b'x;y\r\n0;0\r\n1;"open\r\n2;b\r\n3;c\r\n'),
+    ]
+    assert_rows(
+        landed_file_audit(spark, tables(landing_file=files)).drop("dataset"),
+        [("blocks", 4, 1, 1, 1, 1, 0, 0, 2), ("sheet", 1, 1, 0, 0, 0, 0, 0, 0), ("mail", 1, 0, 0, 1, 0, 0, 1, 0)],
+    )
+
+
+def test_attribution_agrees_with_trying_every_touch(spark, source):
+    def address(text):
+        return (text or "").strip().lower()
+
+    touches = defaultdict(set)
+    for _, row in sound_records(source, "mail", "mail_zip"):
+        when = time(row.get("action_time"), "%d/%m/%Y %H:%M:%S")
+        if address(row.get("email")) and when and row.get("campaign") and row.get("action") in ("open", "click"):
+            touches[address(row["email"])].add((when, row["campaign"], row["action"]))
+    people = {row["person_id"]: row for row in read_table(source, "crm_contact") if row["statecode"] == 0}
+    versions, expected = sorted(read_table(source, "crm_opportunity"), key=lambda row: row["modifiedon"]), []
+    for key, row in {row["opportunity_id"]: row for row in versions}.items():
+        if row["person_id"] in people:
+            own = touches[address(people[row["person_id"]]["email_address"])] if row["createdon"] else ()
+            ages = [(row["createdon"] - when, campaign) for when, campaign, _ in own]
+            recent = [(age, campaign) for age, campaign in ages if timedelta(0) <= age <= timedelta(90)]
+            first, last = (min([(sign * age, name) for age, name in recent], default=(0, None))[1] for sign in (-1, 1))
+            expected.append((key, row["person_id"], row["statecode"], len(recent), first, last))
+    assert_rows(campaign_attribution(spark, source), expected)
+
+
+def test_both_ends_of_the_attribution_window_count(spark, tables):
+    times = {"31/12/2016 23:59:59": "early", "01/01/2017 00:00:00": "b a", "01/04/2017 00:00:00": "z y y"}
+    rows = [(" A@mail.example", name, "open", when) for when, names in times.items() for name in names.split()]
+    created = datetime(2017, 4, 1)
+    source = tables(
+        landing_file=[landed_file("a", "d", "mail", csv_bytes([("email", "campaign", "action", "action_time"), *rows], "mail"))],
+        crm_contact=[{"person_id": 1, "statecode": 0, "email_address": "a@mail.example"}],
+        crm_opportunity=[{"opportunity_id": 5, "person_id": 1, "createdon": created, "modifiedon": created}],
+    )
+    assert_rows(campaign_attribution(spark, source), [(5, 1, None, 4, "a", "y")])
+
+
+def test_a_folder_is_loaded_with_every_column_and_without_python(spark, tmp_path, lake, monkeypatch):
+    # The exports, and their damage, are made up.
+    files = {
+        "west/a.csv": 'id;note;id;rate\r\n1;"Año; ""5 €""\r\n";9;2\r\nshort\r\n2;"open;9;3\r\n'.encode("cp1252"),
+        "west/undecodable.csv": b"id\r\n\x81\r\n",
+        "world/deep/b.csv": "\N{ZERO WIDTH NO-BREAK SPACE}rate;ID;id;new.one\n1e1;ж;;\n".encode(),
+    }
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    exports = [{"path": "west", "dataset": "d", "charset": "cp1252"}, {"path": "world", "dataset": "d"}]
+    loaded = records(load_export_folder(spark, str(tmp_path), lake, exports=exports).orderBy("file_path"))
+    assert [[tuple(cell.values()) for cell in row["cells"]] for row in loaded] == [
+        [("id", 1, None, None), ("note", None, None, 'Año; "5 €"\r\n'), ("rate", None, 2.0, None)],
+        [("ID", None, None, "ж"), ("rate", None, 10.0, None)],
+    ]
+    target = Lake.open(spark, lake)
+    assert target.tables("marketing").table("marketing_export_d").columns == "file_path ID id_1 new.one note rate".split()
+    assert_rows(
+        target.tables("rejects").table("export_folders").select("record_no", "reason"),
+        [(2, "wrong number of fields"), (3, "broken quoting"), (None, "unreadable file: not in its charset")],
+    )
+
+
+def test_the_table_of_a_dataset_without_files_is_emptied(spark, tables, lake):
+    for dataset in ("old", "new"):
+        load_marketing_exports(spark, tables(landing_file=[landed_file("a", dataset, "mail", b"link\r\nx\r\n")]), lake)
+    loaded = Lake.open(spark, lake).tables("marketing")
+    assert [loaded.table(f"marketing_export_{dataset}").count() for dataset in ("old", "new")] == [0, 1]
+
+
 @pytest.fixture
 def faulty_files(tables):
     """One sound and one short record per dialect, and deliberately damaged files; all made up."""

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from lakeshape.operators import columns, joins, ordering
 from lakeshape.operators.aggregates import join_values
-from lakeshape.operators.changes import diff_snapshots
+from lakeshape.operators.changes import diff_snapshots, validity_periods
 from lakeshape.operators.graphs import connected_components, reachable
 from lakeshape.operators.intervals import covered_days, flag_followed_within, lookup_valid_on, merge_intervals
-from lakeshape.operators.labels import MAX_INLINE_LABELS, decode_options
+from lakeshape.operators.labels import decode_options
 from lakeshape.operators.learning import Inputs, OutcomeModel
 from lakeshape.operators.profiling import profile_columns
 from tests.support import assert_rows, records
@@ -77,10 +77,10 @@ def test_names_are_inherited_over_one_hop_from_parents_that_exist(frame):
     programs = frame([("a", "A"), ("b", "B"), ("c", None), ("d", "D"), ("e", "E")], "id string, name string")
     links = frame([("a", "b"), ("a", "b"), ("b", "c"), ("d", "gone"), ("e", "a"), ("e", "d")], "id string, core string")
     expected = [("a", "B"), ("b", None), ("c", None), ("d", "D"), ("e", "A"), ("e", "D")]
-    assert_rows(joins.inherit_from_parents(programs, links, "id", "core", ["name"]), expected)
+    assert_rows(joins.inherit_from_parents(programs, links, "id", "core", programs), expected)
 
 
-@pytest.mark.parametrize("unused_codes", [0, MAX_INLINE_LABELS])
+@pytest.mark.parametrize("unused_codes", [0, 200])
 def test_each_column_takes_its_own_labels_from_short_and_long_lists(frame, unused_codes):
     labels = [("flag", 1, "Yes"), ("flag", 1, "yes"), ("flag", 1, None), ("kind", 1, "Core"), ("other", 2, "Other")]
     labels += [("kind", 100 + n, "Unused") for n in range(unused_codes)]
@@ -103,6 +103,12 @@ def test_snapshot_diff_finds_all_four_kinds_of_change(frame):
     )
 
 
+def test_a_period_ends_only_when_a_tracked_value_changes(frame):
+    versions = frame([(1, 10, None), (1, 10, None), (1, 20, None), (1, 30, 7), (1, 40, None), (2, 5, 7)], "k int, t int, v int")
+    expected = [(1, 1, 10, 30, None, 2), (1, 2, 30, 40, 7, 1), (1, 3, 40, None, None, 1), (2, 1, 5, None, 7, 1)]
+    assert_rows(validity_periods(versions, "k", "t", ["v"]), expected)
+
+
 @pytest.mark.parametrize("rows_per_range", [40, 10_000])
 def test_rows_are_numbered_within_groups_that_span_many_ranges(frame, chance, monkeypatch, rows_per_range):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", rows_per_range)
@@ -128,7 +134,7 @@ def test_fewer_rows_than_parts_give_one_part_each(spark):
     assert_rows(ordering.equal_bounds(spark.range(3), "id", 16).select("part", "rows"), [(0, 1), (1, 1), (2, 1)])
 
 
-@pytest.mark.parametrize("offset", [5, 2 * ordering.MAX_TOP_ROWS])
+@pytest.mark.parametrize("offset", [5, 20_000])
 def test_shallow_and_deep_pages(spark, offset):
     page = ordering.fetch_page(spark.range(30_000), "id", 2, offset, "place")
     assert_rows(page, [(offset, offset + 1), (offset + 1, offset + 2)])

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, across stops and replays."""
 
 import hashlib
+import os
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from lakeshape.sources.lake import Lake
 from lakeshape.sources.stored_table import StoredTable
 from lakeshape.sql import equivalent_sql
 from lakeshape.streaming.file_sync import sync_files
+from lakeshape.streaming.folder_sync import sync_folder
 from lakeshape.streaming.ledger_totals import update_daily_totals
 from lakeshape.streaming.marketing_activity import rejected_activity, update_marketing_activity
 from lakeshape.streaming.opportunity_states import update_opportunity_states
@@ -87,3 +89,26 @@ def test_only_new_and_changed_files_are_published(spark, inbox, lake):
     assert not Path(lake, "out").exists()
 
     assert sync("d", ("x/changed", b"same time, other bytes", 3))["x/changed"]["size_bytes"] == 22
+
+
+def test_a_folder_sync_copies_what_is_new_changed_or_lost_and_deletes_nothing(spark, tmp_path, lake):
+    source, target = tmp_path / "source", tmp_path / "target"
+    (source / "a/b c").mkdir(parents=True)
+    contents = {"kept": b"1", "a/b c/_empty 5%": b"", "a/rewritten": b"ab", "a/gone": b"2", "lost": b"3", "longer": b"4"}
+    for path, content in contents.items():
+        (source / path).write_bytes(content)
+    sync_folder(spark, str(source), lake, str(target))
+
+    untouched, old_time = (target / "kept").stat(), (source / "longer").stat().st_mtime_ns
+    changes = {"a/rewritten": b"ba", "longer": b"44", "a/new": b"5"}
+    for path, content in changes.items():
+        (source / path).write_bytes(content)
+    os.utime(source / "longer", ns=(old_time, old_time))
+    (source / "a/gone").unlink()
+    (target / "lost").unlink()
+    inventory = sync_folder(spark, str(source), lake, str(target)).select("file_path", "times_copied", "sha256")
+
+    again, final = {"a/rewritten", "longer", "lost"}, contents | changes
+    assert_rows(inventory, [(path, 1 + (path in again), hashlib.sha256(final[path]).hexdigest()) for path in final])
+    assert {path: (target / path).read_bytes() for path in final} == final
+    assert (target / "kept").stat().st_mtime_ns == untouched.st_mtime_ns

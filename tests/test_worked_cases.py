@@ -4,7 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from lakeshape import jobs
-from tests.support import assert_rows
+from tests.support import assert_rows, records
 
 
 def crm(entity, record_id, **values):
@@ -159,3 +159,55 @@ def test_each_line_takes_the_buyer_of_its_own_invoice(spark, tables):
     buyer = {"name": "ANA O'NEIL", "company": "N/A"}
     bought = {3: [buyer | {"unit_price": 1.5, "quantity": 2}], 7: [buyer | {"unit_price": 0.5, "quantity": 1}], 9: None}
     assert_rows(jobs.track_buyers_nested(spark, tables(store_dump=STORE)).select("track_id", "users"), bought.items())
+
+
+def test_buyer_pages_in_order_are_the_buyer_lists_of_existing_tracks(spark, tables):
+    lines = [store("invoice_items", n, track_id=1 if n < 5 else 99, invoice_id=-n, quantity=n) for n in range(7)]
+    source = tables(store_dump=[store("tracks", 1), *lines, lines[0]])
+    pages = records(jobs.track_buyer_pages(spark, source, page_size=2).orderBy("page_no"))
+    quantities = [(page["track_id"], [user["quantity"] for user in page["users"]]) for page in pages]
+    assert quantities == [(1, [4, 3]), (1, [2, 1]), (1, [0])]
+    whole = [user for page in pages for user in page["users"]]
+    assert_rows(jobs.track_buyers_nested(spark, source).select("track_id", "users"), [(1, whole)])
+
+
+def test_the_overflow_audit_covers_only_the_aids_in_the_mart(spark, tables):
+    rows = [crm("admission", 1, person_id=1), crm("admission", 2, person_id=99)]
+    for aid in (1, 2, 3):
+        approved = {"parent_id": 10 * aid, "status": "Approved"}
+        rows += [crm("fellowship", 100 * aid + n, amount=Decimal(n), **approved) for n in range(1, 5)]
+        rows.append(crm("grant", 10 * aid, parent_id=aid, status="Granted"))
+    source = tables(crm_contact=PEOPLE, crm_admission=rows)
+    assert_rows(jobs.fellowship_overflow_audit(spark, source), [(10, "Granted", 4, 1, Decimal(4))])
+    assert_rows(jobs.mart_financial_aid(spark, source).select("financial_aid_id"), [(10,)])
+
+
+def test_a_newer_filler_or_placeholder_never_beats_a_real_value(spark, tables):
+    fields = ("full_name", "email_address", "telephone", "home_country", "mkt_city")
+    older = dict(zip(fields, ("Ana Paz", "ana@mail.example", "+999 1", "ES", "Lugo"), strict=True))
+    newer = dict(zip(fields, (" N/A ", "none@mail.example", "999-1", "NA", "NA"), strict=True))
+    contacts = [older | {"person_id": 1}, newer | {"person_id": 2, "modifiedon": datetime(2017, 1, 1)}]
+    contacts += [{"person_id": n, "email_address": "none@mail.example", "mkt_city": "NULL"} for n in range(3, 13)]
+    merged = jobs.merged_contacts(spark, tables(crm_contact=contacts)).where("cluster_id <= 3").select(*fields)
+    assert_rows(merged, [("Ana Paz", "ana@mail.example", "999-1", "NA", "Lugo"), (None, "none@mail.example", *[None] * 3)])
+
+
+def test_one_sources_rows_never_multiply_anothers_in_the_overview(spark, tables):
+    attended = {"person_id": 1, "event_id": "e", "status": "Confirmed attendance"}
+    source = tables(
+        crm_contact=PEOPLE,
+        crm_catalog=[crm("event", "e")],
+        crm_person_record=[crm("registration", n, **attended) for n in (1, 2)],
+        crm_opportunity=[
+            {"opportunity_id": key, "person_id": 1, "statecode": state, "modifiedon": datetime(year, 1, 1)}
+            for key, state, year in [(1, 0, 2015), (1, 1, 2016), (2, 2, 2016)]
+        ],
+        crm_admission=[
+            crm("admission", 1, person_id=1),
+            crm("admission", 2, person_id=1, statecode=1),
+            crm("grant", 3, parent_id=2, status="Granted"),
+            *(crm("fellowship", n, parent_id=3, status="Approved", amount=Decimal(n)) for n in (4, 5)),
+        ],
+        oa_applicant=[{"person_id_oa": n, "application_num": n or None, "opportunity_id": 2} for n in range(4)],
+    )
+    assert_rows(jobs.person_overview(spark, source), [(1, 1, 2, 1, 3, 1, Decimal(9)), (2, 0, 0, 0, 0, 0, Decimal(0))])
