@@ -31,11 +31,14 @@ def lookup(
     """
     keys = as_names(on)
     others = {key: f"_other{n}" for n, key in enumerate(keys)}
-    # greatest skips the null, so it is the key once more, in a form that no earlier partitioning covers.
-    forms = ["{}", "greatest({}, NULL)"] if hot else ["{}"]
-    equal = " <=> " if null_safe else " = "
-    conditions = (equal.join(map(form.format, (quoted(key), others[key]))) for form in forms for key in keys)
-    return frame.join(table.withColumnsRenamed(others), F.expr(" AND ".join(conditions)), how).drop(*others.values())
+    pairs, copies = {quoted(key): other for key, other in others.items()}, {}
+    if hot:
+        # greatest skips the null, so this is the key once more, in a column that no earlier partitioning covers.
+        copies = {f"_copy{n}": F.greatest(quoted(key), F.lit(None)) for n, key in enumerate(keys)}
+        pairs |= {copy: f"greatest({other}, NULL)" for copy, other in zip(copies, others.values(), strict=True)}
+        frame = frame.withColumns(copies)
+    condition = F.expr(" AND ".join(map((" <=> " if null_safe else " = ").join, pairs.items())))
+    return frame.join(table.withColumnsRenamed(others), condition, how).drop(*others.values(), *copies)
 
 
 def keep_matching(frame: DataFrame, owners: DataFrame, on: Names, hot: bool = False) -> DataFrame:

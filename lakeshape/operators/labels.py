@@ -28,4 +28,5 @@ def decode_options(frame: DataFrame, labels: DataFrame, columns: Sequence[str])
     options = wanted.groupBy("attribute", "code").agg(F.min("label").alias("label"))
     lists = (F.collect_list(F.when(F.col("attribute") == name, F.struct("code", "label"))) for name in columns)
     maps = options.agg(F.array(*map(F.map_from_entries, lists))).scalar()
-    return frame.withColumns({name: maps[n][F.col(name)] for n, name in enumerate(columns)})
+    decoded = {name: F.col("_labels")[n][F.col(name)] for n, name in enumerate(columns)}
+    return frame.withColumn("_labels", maps).withColumns(decoded).drop("_labels")

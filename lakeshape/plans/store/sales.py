@@ -17,7 +17,7 @@ from lakeshape.plans.store.rows import reporting_zone, store_rows
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
 from lakeshape.sources.tables import Entities
-from lakeshape.storage import materialize_counting
+from lakeshape.storage import materialize, materialize_counting
 
 _BUYER_FIELDS = ("name", "company", "unit_price", "quantity")
 _BUYER_ORDER = ("no_invoice", "invoice_id", "line_id")
@@ -43,14 +43,11 @@ def _described(tracks: DataFrame, tables: Entities) -> DataFrame:
     albums = empty_as_null(tables.entity("albums")).select(
         F.col("row_id").alias("album_id"), "artist_id", F.upper(strip("name")).alias("album_title")
     )
-    described = {
-        "album_id": lookup(albums, artists, "artist_id").dropDuplicates(["album_id"]),
-        "genre_id": _rows(tables, "genres", "genre_id", "name AS genre_name"),
-        "media_type_id": _rows(tables, "media_types", "media_type_id", "name AS media_name"),
-    }
-    for key, table in described.items():
-        tracks = lookup(tracks, table, key, hot=True)
-    return tracks
+    tracks = lookup(tracks, lookup(albums, artists, "artist_id").dropDuplicates(["album_id"]), "album_id", hot=True)
+    # Stored on their own, these short lists have a size that the planner can see, so tracks aren't shuffled for them.
+    genres = materialize(_rows(tables, "genres", "genre_id", "name AS genre_name"))
+    media = materialize(_rows(tables, "media_types", "media_type_id", "name AS media_name"))
+    return lookup(lookup(tracks, genres, "genre_id"), media, "media_type_id")
 
 
 def _lines(tables: Entities) -> DataFrame:

@@ -1,7 +1,6 @@
 """The shapes of plans: no work grows faster than the data, and hot keys don't end up in one task."""
 
 import inspect
-import re
 from collections import Counter
 from datetime import date
 
@@ -66,11 +65,10 @@ def test_a_filter_on_the_key_reaches_both_scans(spark, sample_source, hot):
     assert executed_plan(lookup(*sides, "person_id", hot=hot).where("person_id = 5")).count("EqualTo(person_id,5)") == 2
 
 
-@pytest.mark.parametrize(("build", "most"), [(build_track_sales, 18), (build_program_dimension, 13)])
+@pytest.mark.parametrize(("build", "most"), [(build_track_sales, 18), (build_program_dimension, 15)])
 def test_the_wide_tables_take_few_shuffles(spark, sample_source, like_a_cluster, build, most):
     plan = build(open_tables(spark, sample_source))._jdf.queryExecution().executedPlan().toString()
-    # The label lists' own tiny plan is printed at each column that uses it.
-    assert len(re.findall(r"Exchange (?!SinglePartition|hashpartitioning\(attribute)", plan)) <= most
+    assert plan.count("Exchange") <= most
 
 
 def test_a_hot_keys_list_is_assembled_in_order_from_bounded_pages(skewed, monkeypatch):
