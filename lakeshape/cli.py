@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from lakeshape.jobs import JOBS
 from lakeshape.session import build_session
@@ -68,20 +68,20 @@ def _run(job: Callable, options: dict[str, object], arguments: argparse.Namespac
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """List, describe or run jobs, or show what they have published."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
     if arguments.command == "manifest":
         published = Lake.open(build_session(), arguments.lake).manifest()
         published.orderBy("finished_at", "dataset", ascending=[False, True]).show(arguments.rows, truncate=False)
         return
-    if arguments.job not in JOBS:
+    if arguments.job not in jobs:
         parser.error(f"there is no job {arguments.job!r}; see 'lakeshape list'")
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     if arguments.command == "describe":
         print(inspect.getdoc(job))
         for name, default in _option_defaults(job).items():

@@ -9,26 +9,40 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions import ColumnOrName, as_column
 
+LATIN_1 = "ISO-8859-1"
+
 # With ';' as separator and '"' as quote. Possessive repeats keep the matching linear and free of recursion.
 _OPENED = r'"(?:[^"]++|"")*+'
 _SOUND_FIELD = rf'{_OPENED}"|(?!")[^;\r\n]*+'
 _ANY_FIELD = rf'(?:{_OPENED}"?)?+[^;\r\n]*+'
 
 
+def is_utf8(charset: str) -> bool:
+    """Whether a charset's name is one of those for UTF-8."""
+    return codecs.lookup(charset).name == "utf-8"
+
+
+def reinterpret(latin: ColumnOrName, charset: str) -> Column:
+    """What text that was read as Latin-1 says in another single-byte charset; null if it has a byte that means nothing.
+
+    Spark knows few charsets, but Latin-1 turns each byte into one character, which can then be translated.
+    """
+    characters = bytes(range(256)).decode(charset, "replace")
+    if len(characters) != 256:
+        raise ValueError(f"{charset} is neither UTF-8 nor a single-byte charset")
+    other = {chr(byte): character for byte, character in enumerate(characters) if character != chr(byte)}
+    unassigned = [f"\\x{ord(byte):02x}" for byte, character in other.items() if character == "\N{REPLACEMENT CHARACTER}"]
+    translated = F.translate(latin, "".join(other), "".join(other.values()))
+    return F.when(~as_column(latin).rlike("|".join(unassigned) or "(?!)"), translated)
+
+
 def decode_bytes(content: ColumnOrName, charset: str) -> Column:
     """The text of bytes in UTF-8 or a single-byte charset, without a byte order mark; null if they don't fit it."""
     content, mark = as_column(content), F.lit(codecs.BOM_UTF8)
     content = F.when(F.substring(content, 1, 3) == mark, F.substr(content, F.lit(4))).otherwise(content)
-    if codecs.lookup(charset).name == "utf-8":
+    if is_utf8(charset):
         return F.try_validate_utf8(content.cast("string"))
-    characters = bytes(range(256)).decode(charset, "replace")
-    if len(characters) != 256:
-        raise ValueError(f"{charset} is neither UTF-8 nor a single-byte charset")
-    # Spark knows few charsets, but Latin-1 turns each byte into one character, which can then be translated.
-    latin = F.decode(content, "ISO-8859-1")
-    other = {chr(byte): character for byte, character in enumerate(characters) if character != chr(byte)}
-    unassigned = "|".join(f"\\x{ord(byte):02x}" for byte, character in other.items() if character == "�")
-    return F.when(~latin.rlike(unassigned or "(?!)"), F.translate(latin, "".join(other), "".join(other.values())))
+    return reinterpret(F.decode(content, LATIN_1), charset)
 
 
 def split_records(text: ColumnOrName) -> Column:

@@ -90,7 +90,8 @@ def inherit_from_parents(
     A row comes once per distinct set of inherited values, and is unchanged if no parent of it exists.
     """
     values = F.struct(other_columns(parents, [key])).alias("_inherited")
-    heirs = through_bridge(links.select(key, parent_key), parents.select(F.col(key).alias(parent_key), values), parent_key)
+    estates = parents.select(F.col(key).alias(parent_key), values)
+    heirs = through_bridge(links.select(key, parent_key), estates, parent_key)
     taken = {name: F.col("_inherited")[name] for name in heirs.schema["_inherited"].dataType.names}
     return override_where(lookup(frame, heirs, key), F.isnotnull("_inherited"), taken).drop("_inherited")
 

@@ -48,7 +48,8 @@ def build_posting_facts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _booked_in(year: int | None) -> Column:
     """A filter on the day itself, which the source can evaluate."""
-    return F.isnull("transdate") if year is None else F.col("transdate").between(f"{year:04d}-01-01", f"{year:04d}-12-31")
+    day = F.col("transdate")
+    return day.isNull() if year is None else day.between(f"{year:04d}-01-01", f"{year:04d}-12-31")
 
 
 def _write(facts: DataFrame, path: str, *partition_by: str) -> int:

@@ -27,7 +27,8 @@ def _touched_moments(tables: Entities) -> DataFrame:
     return (
         accepted_records(chunks, ["email", "campaign", "action", "action_time"])
         .where("action IN ('open', 'click')")
-        .select(email_key("email").alias("address"), parse_day_first_time("action_time").alias("time"), "campaign", "action")
+        .select(email_key("email"), parse_day_first_time("action_time"), "campaign", "action")
+        .toDF("address", "time", "campaign", "action")
         .dropna()
         .groupBy("address", "time", F.lit(_TOUCHED).alias("kind"))
         .agg(F.count_distinct("campaign", "action").alias("touches"), F.min("campaign").alias("campaign"))
@@ -35,7 +36,7 @@ def _touched_moments(tables: Entities) -> DataFrame:
 
 
 def campaign_attribution(spark: SparkSession, source: str, within_days: int = 90) -> DataFrame:
-    """Each active person's opportunities, with the opens and clicks in the days before, and the first and last campaign.
+    """Active people's opportunities, with the opens and clicks shortly before, and their first and last campaign.
 
     Joining by address would pair all opportunities and all touches of a shared one. Instead the touches and both
     ends of every window are put on one timeline and given the count of the touches before them. The counts at a
@@ -45,7 +46,8 @@ def campaign_attribution(spark: SparkSession, source: str, within_days: int = 90
     people = tables.entity("contact").where(ACTIVE).select("person_id", email_key("email_address").alias("address"))
     latest = latest_versions(tables.entity("opportunity"), "person_id", "statecode", "createdon")
     ends = f"stack(2, {_OPENING}, createdon - INTERVAL {within_days:d} DAYS, {_CLOSING}, createdon) AS (kind, time)"
-    windows = lookup(latest, people, "person_id", "inner").selectExpr("opportunity_id", "person_id", "statecode", "address", ends)
+    addressed = lookup(latest, people, "person_id", "inner")
+    windows = addressed.selectExpr("opportunity_id", "person_id", "statecode", "address", ends)
     points, count = materialize_counting(union_all([windows, _touched_moments(tables)], fill_missing=True))
     order = ["address", "time", "kind", "opportunity_id"]
     timeline = materialize(total_before(points, F.col("touches"), order, "before", rows=count))

@@ -42,7 +42,7 @@ class _TableColumn:
 
     def cell(self) -> Column:
         stored = F.col(quoted(self.name))
-        values = ((stored if kind == self.kind else F.lit(None)).cast(sql_type) for kind, sql_type in _SQL_TYPES.items())
+        values = ((stored if kind == self.kind else F.lit(None)).cast(_SQL_TYPES[kind]) for kind in _SQL_TYPES)
         return F.when(stored.isNotNull(), F.struct(F.lit(self.header), *values))
 
 

@@ -73,7 +73,8 @@ def load_marketing_exports(
     chunks, target = _unpacked(spark, source, "mail"), Lake.open(spark, lake)
     report_rejects(chunks, target, "marketing_exports")
     records = accepted_records(chunks, ACTIVITY_COLUMNS).select("dataset", "file_path", *ACTIVITY_COLUMNS)
-    exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in stacked_tables(chunks, "dataset")}
+    datasets = stacked_tables(chunks, "dataset")
+    exports = {name: records.where(F.col("dataset") == name).drop("dataset") for name in datasets}
     tables = replace_exports(exports, target, database, empty_others=True)
     loaded = [table.select(F.lit(name).alias("dataset"), "*") for name, table in tables.items()]
     return union_all(loaded) if loaded else records

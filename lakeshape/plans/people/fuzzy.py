@@ -53,6 +53,7 @@ def _comparable(people: DataFrame, person: str) -> DataFrame:
     def hashed(word: str) -> str:
         return f"CAST(IF({word} = '', 0, xxhash64({word})) AS decimal(38,0))"
 
+    whole = f"aggregate(words, CAST(0 AS decimal(38,0)), (sum, word) -> sum + {hashed('word')})"
     shortened = hashed("overlay(word, '', at, 1)")
     joined = f"{hashed('words[n] || word')} - {hashed('words[n]')}"
     less_a_letter = f"transform(sequence(1, length(word)), at -> {shortened} - {hashed('word')})"
@@ -62,7 +63,7 @@ def _comparable(people: DataFrame, person: str) -> DataFrame:
     return (
         people.select(person, name_words("full_name"), email_key("email_address"), phone_key("telephone"))
         .toDF(person, "words", "email", "phone")
-        .withColumn("name", F.expr(f"aggregate(words, CAST(0 AS decimal(38,0)), (sum, word) -> sum + {hashed('word')})"))
+        .withColumn("name", F.expr(whole))
         .select(
             person,
             F.expr("nullif(name, 0) AS name"),

@@ -103,11 +103,13 @@ def merged_contacts(
     contacts = with_clusters(everyone)
     for field, key in _IDENTIFIERS.items():
         crowded = everyone.groupBy(key(field).alias("identifier")).count().where(F.col("count") > MAX_HOLDERS)
-        contacts = flag_matching(contacts.withColumn("identifier", key(field)), crowded, "identifier", f"shared_{field}")
+        keyed = contacts.withColumn("identifier", key(field))
+        contacts = flag_matching(keyed, crowded, "identifier", f"shared_{field}")
 
     def freshest(field: str) -> Column:
         is_country = field.endswith(("country", "nationality"))
-        value = null_if_missing(non_blank(field), [each for each in MISSING_SPELLINGS if not is_country or each != _NAMIBIA])
+        fillers = [each for each in MISSING_SPELLINGS if not is_country or each != _NAMIBIA]
+        value = null_if_missing(non_blank(field), fillers)
         order = ["modifiedon", "person_id"]
         if key := _IDENTIFIERS.get(field):
             order.insert(0, key(field).isNotNull() & ~F.col(f"shared_{field}"))

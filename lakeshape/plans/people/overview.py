@@ -26,7 +26,8 @@ def _attendances(tables: Entities) -> DataFrame:
 def _granted_amounts(tables: Entities) -> DataFrame:
     admissions = tables.entity("admission").selectExpr("record_id AS parent_id", "person_id")
     grants = tables.entity("grant").where(f"{ACTIVE} AND {GRANTED}").selectExpr("record_id AS grant_id", "parent_id")
-    amounts = tables.entity("fellowship").where(f"{ACTIVE} AND {APPROVED}").selectExpr("parent_id AS grant_id", "amount")
+    approved = tables.entity("fellowship").where(f"{ACTIVE} AND {APPROVED}")
+    amounts = approved.selectExpr("parent_id AS grant_id", "amount")
     return lookup(amounts, lookup(grants, admissions, "parent_id", "inner"), "grant_id", "inner")
 
 

@@ -24,7 +24,8 @@ WITH latest AS (
 ), aid AS (
     SELECT a.person_id, f.amount
     FROM crm_admission f
-    JOIN crm_admission g ON g.entity = 'grant' AND g.statecode = 0 AND g.status = 'Granted' AND g.record_id = f.parent_id
+    JOIN crm_admission g
+        ON g.entity = 'grant' AND g.statecode = 0 AND g.status = 'Granted' AND g.record_id = f.parent_id
     JOIN crm_admission a ON a.entity = 'admission' AND a.record_id = g.parent_id
     WHERE f.entity = 'fellowship' AND f.statecode = 0 AND f.status = 'Approved'
 )

@@ -61,7 +61,7 @@ def _customers(tables: Entities) -> DataFrame:
 
 
 def _with_buyer(lines: DataFrame, customers: DataFrame, tables: Entities) -> DataFrame:
-    """Each line once, with its customer. Copies of invoices and lines are dropped where the joins bring them together."""
+    """Each line once, with its customer. Copies of invoices and lines are dropped where the joins unite them."""
     invoices = tables.entity("invoices").selectExpr("row_id AS invoice_id", "customer_id")
     billed = lookup(invoices, customers, "customer_id").dropDuplicates(["invoice_id"])
     return lookup(lines, billed, "invoice_id").dropDuplicates(["invoice_id", "line_id"])

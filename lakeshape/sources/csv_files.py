@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from lakeshape.functions.csv_text import LATIN_1, is_utf8, reinterpret
 from lakeshape.functions.parsing import EXACT_TIMES
-from lakeshape.operators.columns import quoted
+from lakeshape.operators.columns import map_columns, quoted
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,7 @@ class Dialect:
 
     quote: str
     separator: str = ";"
+    line_end: str = "\n"
 
     def options(self) -> dict[str, object]:
         """The options that Spark's reader and writer share."""
@@ -31,7 +33,7 @@ class Dialect:
             "sep": self.separator,
             "quote": self.quote,
             "escape": self.quote,
-            "lineSep": "\n",
+            "lineSep": self.line_end,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -90,15 +92,18 @@ def read_csv(
     schema: StructType | None = None,
     keep_empty: bool = False,
     infer_types: bool = False,
+    charset: str = "utf-8",
 ) -> DataFrame:
     """Read files, in subfolders too, that share one header; one that differs, or a broken record, is an error.
 
     ``schema`` lists all columns in the files' order. Without it the header names them, and they are
     text unless ``infer_types`` spends a further pass on their types. Empty text is null, as most CSV
-    readers have it, unless ``keep_empty`` asks to tell the two apart.
+    readers have it, unless ``keep_empty`` asks to tell the two apart. ``charset`` is UTF-8 or a
+    single-byte one such as cp1252. Files are streamed, so they may have any size.
     """
     reader = spark.read.options(
         **dialect.options(),
+        encoding="UTF-8" if is_utf8(charset) else LATIN_1,
         multiLine=True,
         recursiveFileLookup=True,
         enforceSchema=False,
@@ -110,6 +115,9 @@ def read_csv(
         nullValue=uuid.uuid4().hex if keep_empty else "",
     )
     frame = reader.csv(path, schema=as_stored(schema) if schema else None)
+    if not is_utf8(charset):
+        frame = map_columns(frame, lambda text: reinterpret(text, charset))
+        frame = frame.toDF(*(name.encode(LATIN_1).decode(charset) for name in frame.columns))
     for field in _nested(schema):
         frame = frame.withColumn(field.name, F.from_json(quoted(field.name), field.dataType, EXACT_TIMES))
     return frame

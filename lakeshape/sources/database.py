@@ -17,6 +17,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from lakeshape.session import SETTINGS_PREFIX, setting
 from lakeshape.sources.tables import Tables
@@ -122,7 +123,11 @@ class Database(Tables):
         return [places[place] for place in sorted(places)]
 
     def _open(self, name: str, keys: Sequence[str]) -> DataFrame:
-        return self.scan(name, keys or self.primary_key(name))
+        return self.scan(name, keys or self.primary_key(name) or self._integer_columns(name)[:1])
+
+    def _integer_columns(self, table: str) -> list[str]:
+        schema = self._read(self.syntax.name(table)).schema
+        return [field.name for field in schema if isinstance(field.dataType, IntegralType)]
 
     def scan(self, table: str, keys: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
         """Read a table with one query per range of ``keys``, in parallel; without keys, with one in all.

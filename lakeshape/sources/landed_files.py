@@ -111,8 +111,8 @@ def accepted_records(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def store_rejects(rejected: DataFrame, lake: Lake, table: str) -> None:
     """Replace one of the lake's rejects tables. A row without a ``record_no`` stands for a whole file."""
-    seen = Observation()
-    counted = rejected.observe(seen, F.expr("count_if(record_no IS NULL) AS files"), F.count("record_no").alias("records"))
+    seen, figures = Observation(), ("count_if(record_no IS NULL) AS files", "count(record_no) AS records")
+    counted = rejected.observe(seen, *map(F.expr, figures))
     lake.tables("rejects").replace_table(table, counted.select("dataset", "file_path", "record_no", "reason", "fields"))
     log.info("Rejected %d files and %d records; see the table %s", seen.get["files"], seen.get["records"], table)
 

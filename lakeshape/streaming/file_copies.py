@@ -112,7 +112,9 @@ def select_outdated(target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[
     def is_outdated(file: dict, copy: fs.FileInfo) -> bool:
         if copy.size != file["size"]:
             return True
-        return file["modified_ns"] > copy.mtime_ns if file["copied_ns"] is None else file["modified_ns"] != file["copied_ns"]
+        if file["copied_ns"] is None:
+            return file["modified_ns"] > copy.mtime_ns
+        return file["modified_ns"] != file["copied_ns"]
 
     folder = Folder(target)
     for batch in batches:

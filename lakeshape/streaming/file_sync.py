@@ -45,7 +45,8 @@ class FileSync:
         run, publications = Run("Sync of landed files", "sync_files"), self._publications()
         copy = partial(file_copies.publish_rows, self._target())
         place = {"inbox_file": F.col("_metadata.file_path"), "inbox_row": F.col("_metadata.row_index")}
-        digested = files.withColumns(place).select("file_path", "modified_at", F.sha2("content", 256).alias("source_sha256"), *place)
+        digest = F.sha2("content", 256).alias("source_sha256")
+        digested = files.withColumns(place).select("file_path", "modified_at", digest, *place)
 
         def publish(batch: DataFrame, number: int) -> None:
             arrived = last_per_key(batch, "file_path", ["modified_at", "source_sha256"])

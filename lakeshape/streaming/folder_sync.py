@@ -65,7 +65,7 @@ class FolderSync:
         return spark.read.load([path] if storage.exists(spark, path) else [], "parquet", _COPY)
 
     def inventory(self) -> DataFrame:
-        """Each copied file with ``times_copied``, its last lineage, and the size and digest that it has in the target."""
+        """Each copied file with ``times_copied``, its last lineage, and its size and digest in the target."""
         ship_package(self.lake.spark)
         schema = f"{_COPY}, times_copied int, size_bytes bigint, sha256 string"
         files = self._latest().repartition(self.lake.spark.sparkContext.defaultParallelism)

@@ -104,6 +104,11 @@ def test_a_text_key_gives_at_least_four_ranges(spark, database, count):
     assert scan.rdd.getNumPartitions() >= 4
 
 
+def test_a_table_without_a_key_is_cut_by_a_number(spark, database):
+    database.replace_table("log", spark.range(100).selectExpr("'text' AS note", "id DIV 5 AS day"))
+    assert sorted(range_sizes(database.table("log"))) == [25] * 4
+
+
 def test_ranges_share_the_allowed_connections(spark, database_name, configure):
     configure(f"spark.lakeshape.database.{database_name}.maxConnections", "2")
     database = Database.configured(spark, database_name)

@@ -24,7 +24,7 @@ from lakeshape.plans.marts.export import export_crm_marts, export_oa_marts
 from lakeshape.plans.programs.dimension import crm_landing_to_process, program_dimension
 from lakeshape.plans.store.listings import csv_split_sink, sorted_track_export
 from lakeshape.plans.store.sales import store_landing_to_process, track_buyers_nested, track_sales_wide
-from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, ROWS_PER_FILE, read_csv, write_csv
+from lakeshape.sources.csv_files import DOUBLE_QUOTED, PIPE_QUOTED, ROWS_PER_FILE, Dialect, read_csv, write_csv
 from lakeshape.sources.lake import Lake
 from lakeshape.sql import equivalent_sql
 from tests.support import assert_matches_sql, assert_rows, csv_files, read_table, records, run_sql
@@ -61,6 +61,12 @@ def test_types_are_inferred_on_request(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out"), DOUBLE_QUOTED, infer_types=True), [(7, 1.5, "a;b")])
 
 
+def test_a_windows_export_is_read_from_its_path(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes('n;in €\r\n7;"“Año”; 5 €"\r\n'.encode("cp1252"))
+    read = read_csv(spark, str(tmp_path), Dialect('"', line_end="\r\n"), infer_types=True, charset="cp1252")
+    assert records(read) == [{"n": 7, "in €": "“Año”; 5 €"}]
+
+
 def test_a_header_that_differs_from_the_schema_is_an_error(spark, tmp_path):
     frame = spark.sql("SELECT 'x' AS a, 'y' AS b")
     write_csv(frame, str(tmp_path / "out"), PIPE_QUOTED)
@@ -159,7 +165,8 @@ def test_the_store_tables_need_only_the_dump(spark, awkward_source, lake):
 def test_a_dump_holds_just_the_sources_tables_with_their_own_columns(spark, tables, lake):
     genre, customer = {"entity": "genres", "row_id": 1, "name": "Jazz"}, {"entity": "customers", "row_id": 1}
     dump_store_database(spark, tables(store_dump=[genre, customer]), lake)
-    assert csv_files(f"{lake}/landing/store/table=customers", '"')[0][0] == ["row_id", "first_name", "last_name", "company"]
+    ((header, _),) = csv_files(f"{lake}/landing/store/table=customers", '"')
+    assert header == ["row_id", "first_name", "last_name", "company"]
     dump_store_database(spark, tables(store_dump=[genre]), lake)
     assert [csv_files(folder, '"') for folder in Path(lake, "landing/store").glob("table=*")] == [
         [[["row_id", "name"], ["1", "Jazz"]]]

@@ -176,8 +176,10 @@ def test_file_audit_accounts_for_every_file_and_record(spark, source):
             header, *rest = found or [None]
         total.update(files=1, unreadable=found is None, headless=found is not None and not header)
         for record in rest:
-            fits = header and len(record) == len(header)
-            total["stray" if not header else "misshapen" if not fits else "header" if record == header else "sound"] += 1
+            if not header:
+                total["stray"] += 1
+            else:
+                total["misshapen" if len(record) != len(header) else "header" if record == header else "sound"] += 1
     figures = ("files", "unreadable", "headless", "sound", "misshapen", "header", "misquoted", "stray")
     expected = [(*key, *(total[figure] for figure in figures)) for key, total in totals.items()]
     assert sum(total["files"] for total in totals.values()) == len(files)
@@ -225,9 +227,9 @@ def test_attribution_agrees_with_trying_every_touch(spark, source):
 def test_both_ends_of_the_attribution_window_count(spark, tables):
     times = {"31/12/2016 23:59:59": "early", "01/01/2017 00:00:00": "b a", "01/04/2017 00:00:00": "z y y"}
     rows = [(" A@mail.example", name, "open", when) for when, names in times.items() for name in names.split()]
-    created = datetime(2017, 4, 1)
+    created, content = datetime(2017, 4, 1), csv_bytes([("email", "campaign", "action", "action_time"), *rows], "mail")
     source = tables(
-        landing_file=[landed_file("a", "d", "mail", csv_bytes([("email", "campaign", "action", "action_time"), *rows], "mail"))],
+        landing_file=[landed_file("a", "d", "mail", content)],
         crm_contact=[{"person_id": 1, "statecode": 0, "email_address": "a@mail.example"}],
         crm_opportunity=[{"opportunity_id": 5, "person_id": 1, "createdon": created, "modifiedon": created}],
     )
@@ -252,7 +254,8 @@ def test_a_folder_is_loaded_with_every_column_and_without_python(spark, tmp_path
         [("ID", None, None, "ж"), ("rate", None, 10.0, None)],
     ]
     target = Lake.open(spark, lake)
-    assert target.tables("marketing").table("marketing_export_d").columns == "file_path ID id_1 new.one note rate".split()
+    table = target.tables("marketing").table("marketing_export_d")
+    assert table.columns == ["file_path", "ID", "id_1", "new.one", "note", "rate"]
     assert_rows(
         target.tables("rejects").table("export_folders").select("record_no", "reason"),
         [(2, "wrong number of fields"), (3, "broken quoting"), (None, "unreadable file: not in its charset")],

@@ -104,7 +104,8 @@ def test_snapshot_diff_finds_all_four_kinds_of_change(frame):
 
 
 def test_a_period_ends_only_when_a_tracked_value_changes(frame):
-    versions = frame([(1, 10, None), (1, 10, None), (1, 20, None), (1, 30, 7), (1, 40, None), (2, 5, 7)], "k int, t int, v int")
+    rows = [(1, 10, None), (1, 10, None), (1, 20, None), (1, 30, 7), (1, 40, None), (2, 5, 7)]
+    versions = frame(rows, "k int, t int, v int")
     expected = [(1, 1, 10, 30, None, 2), (1, 2, 30, 40, 7, 1), (1, 3, 40, None, None, 1), (2, 1, 5, None, 7, 1)]
     assert_rows(validity_periods(versions, "k", "t", ["v"]), expected)
 

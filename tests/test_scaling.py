@@ -83,7 +83,8 @@ def test_a_hot_keys_list_is_assembled_in_order_from_bounded_pages(skewed, monkey
 
 def test_equal_parts_of_a_skewed_key_need_no_shuffle_of_its_rows(spark):
     rows = 1_000_000
-    bounds = equal_bounds(spark.range(rows).selectExpr("IF(id % 3 = 0, 0, id % 50) AS k", "id * id AS id"), ["k", "id"], 16)
+    keys = spark.range(rows).selectExpr("IF(id % 3 = 0, 0, id % 50) AS k", "id * id AS id")
+    bounds = equal_bounds(keys, ["k", "id"], 16)
     plan = executed_plan(bounds)
     assert plan.count("Exchange") == 1 and "partial_min" in plan.partition("Exchange")[2]
     assert [part["rows"] for part in bounds.collect()] == pytest.approx([rows / 16] * 16, abs=0.005 * rows)

@@ -94,7 +94,8 @@ def test_only_new_and_changed_files_are_published(spark, inbox, lake):
 def test_a_folder_sync_copies_what_is_new_changed_or_lost_and_deletes_nothing(spark, tmp_path, lake):
     source, target = tmp_path / "source", tmp_path / "target"
     (source / "a/b c").mkdir(parents=True)
-    contents = {"kept": b"1", "a/b c/_empty 5%": b"", "a/rewritten": b"ab", "a/gone": b"2", "lost": b"3", "longer": b"4"}
+    contents = {"kept": b"1", "a/b c/_empty 5%": b"", "a/rewritten": b"ab", "a/gone": b"2"}
+    contents |= {"lost": b"3", "longer": b"4"}
     for path, content in contents.items():
         (source / path).write_bytes(content)
     sync_folder(spark, str(source), lake, str(target))

@@ -189,7 +189,8 @@ def test_a_newer_filler_or_placeholder_never_beats_a_real_value(spark, tables):
     contacts = [older | {"person_id": 1}, newer | {"person_id": 2, "modifiedon": datetime(2017, 1, 1)}]
     contacts += [{"person_id": n, "email_address": "none@mail.example", "mkt_city": "NULL"} for n in range(3, 13)]
     merged = jobs.merged_contacts(spark, tables(crm_contact=contacts)).where("cluster_id <= 3").select(*fields)
-    assert_rows(merged, [("Ana Paz", "ana@mail.example", "999-1", "NA", "Lugo"), (None, "none@mail.example", *[None] * 3)])
+    alone = (None, "none@mail.example", None, None, None)
+    assert_rows(merged, [("Ana Paz", "ana@mail.example", "999-1", "NA", "Lugo"), alone])
 
 
 def test_one_sources_rows_never_multiply_anothers_in_the_overview(spark, tables):
