@@ -98,7 +98,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True,
     def meeting_all(frame: DataFrame, name: str, others: int) -> DataFrame:
         return frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
-    tiles = meeting_all(index, "group", groups).join(meeting_all(asked, "block", blocks).hint("merge"), ["block", "group"])
+    # Spark doesn't see how much the rows have been multiplied, and might broadcast a side.
+    asked = meeting_all(asked, "block", blocks).hint("merge")
+    tiles = meeting_all(index, "group", groups).join(asked, ["block", "group"])
     columns = "query_id bigint, query_key bigint, vec_id bigint, score bigint"
     best = map_batches(tiles, partial(_search_tiles, k, skip_own), columns)
     ranked = top_per_key(best, ["query_id", "query_key"], [F.desc("score"), "vec_id"], k, "rank")

@@ -146,7 +146,8 @@ def train_identifier(labelled: DataFrame, order: int = 3, max_nodes: int = 2_000
     suffixes = F.array(*(F.col("gram").bitwiseAND(_low_bytes(length + 1)) for length in range(order + 1)))
     nodes = longest.select("lang", "count", F.posexplode(suffixes).alias("length", "gram"))
     nodes = materialize(nodes.groupBy("lang", "length", "gram").agg(F.sum("count").alias("count")))
-    sizes, languages = materialize_counting(nodes.where("length = 0").groupBy("lang").agg(F.sum("count").alias("bytes")))
+    roots = nodes.where("length = 0").groupBy("lang")
+    sizes, languages = materialize_counting(roots.agg(F.sum("count").alias("bytes")))
     least_share = languages * (order + 1) / max_nodes
     kept = lookup(nodes, sizes, "lang").where(F.col("count") >= least_share * F.col("bytes")).drop("bytes").toArrow()
 

@@ -138,7 +138,7 @@ def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> I
     yield pa.record_batch({"shard": [key[0].as_py()], "change": [(total / seen).astype(np.float32).tobytes()]})
 
 
-def _train_round(texts: DataFrame, predictor: Predictor, rate: float) -> MaxEnt:
+def _train_cycle(texts: DataFrame, predictor: Predictor, rate: float) -> MaxEnt:
     """Let every partition learn from its own texts, and average the changes on the executors, shard by shard."""
     shared = texts.sparkSession.sparkContext.broadcast(predictor)
     changes = map_batches(texts, partial(_learn, shared, rate), "shard bigint, seen bigint, change binary")
@@ -153,13 +153,13 @@ def train_language_model(
     width: int = 64,
     hash_bits: int = 12,
     head_size: int = 1 << 18,
-    rounds: int = 3,
+    cycles: int = 3,
     rate: float = 0.7,
     tokens_per_task: int = 3_000_000,
 ) -> LanguageModel:
     """Count all tokens, then learn from every document once, by iterative parameter mixing (McDonald et al. 2010).
 
-    Each of the ``rounds`` takes its share of the documents where they lie, in tasks of about ``tokens_per_task``,
+    Each of the ``cycles`` takes its share of the documents where they lie, in tasks of about ``tokens_per_task``,
     so no text is shuffled, and the learned weights depend slightly on the partitioning. The model has ``width``
     classes of ``width`` outputs and 6 * ``width`` * 2 ** ``hash_bits`` weights. They and ``head_size`` tokens are
     all that is collected and broadcast.
@@ -180,11 +180,11 @@ def train_language_model(
     masses[-1, 0] = total_mass - masses.sum()
 
     model = MaxEnt.untrained(masses, hash_bits)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / rounds / tokens_per_task))
-    for number in range(rounds):
-        share = documents.where(F.pmod(F.xxhash64("doc_id", "text"), rounds) == number).select("text").coalesce(tasks)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / cycles / tokens_per_task))
+    for number in range(cycles):
+        share = documents.where(F.pmod(F.xxhash64("doc_id", "text"), cycles) == number).select("text").coalesce(tasks)
         learner = Predictor(pa.concat_arrays([tokens[:own_outputs]]), head_counts[:own_outputs], model)
-        model = _train_round(share, learner, rate / (1 + number))
+        model = _train_cycle(share, learner, rate / (1 + number))
     return LanguageModel(vocabulary, total, total_mass, Predictor(tokens, head_counts, model))
 
 

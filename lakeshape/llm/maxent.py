@@ -55,7 +55,7 @@ class MaxEnt:
         return cls(log_shares.astype(np.float32), np.zeros((2 * _FEATURES << hash_bits, len(masses)), np.float32))
 
     def _decide(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each decision's event, its rows of ``log_shares`` and of weights, the option chosen, and all options' chances."""
+        """Each decision's event, its rows of ``log_shares`` and of weights, its choice, and its options' chances."""
         width, region = self.weights.shape[1], len(self.weights) // (2 * _FEATURES)
         outputs, last, before = events
         classes, places = np.divmod(outputs, width)

@@ -3,7 +3,7 @@
 Every document has a fixed random ``draw``. A source's target is met by some whole passes over it, plus the
 documents whose draw lies under a threshold. The threshold is read from a histogram of sizes by draw, of which
 only the boundary bucket is refined. As the draws never change, the mix for a smaller budget is contained in
-that for a larger one. Everything here is a Spark expression, and no row comes to the driver.
+that for a larger one. Everything here is a Spark expression, and no row is collected.
 """
 
 from __future__ import annotations

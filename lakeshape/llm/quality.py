@@ -48,9 +48,7 @@ def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
     """The elements whose key occurs more than once. Sorting the elements must bring equal keys together."""
 
     def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda each, n: (key(each) == key(F.get(ordered, n - 1))) | (key(each) == key(F.get(ordered, n + 1)))
-        )
+        return F.filter(ordered, lambda each, n: key(each).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
 
     return let(F.sort_array(values), beside_a_twin)
 

@@ -13,7 +13,8 @@ WITH texts AS MATERIALIZED (
     SELECT document, echo, bool_or(repeated) OVER (PARTITION BY document ORDER BY place ROWS 4 PRECEDING) AS covered
     FROM (SELECT *, count(run) OVER (PARTITION BY document, run) > 1 AS repeated FROM runs)
 ), repeats AS (
-    SELECT document, count(*) FILTER (covered) AS covered, count(*) FILTER (echo) AS echoes FROM marked GROUP BY document
+    SELECT document, count(*) FILTER (covered) AS covered, count(*) FILTER (echo) AS echoes
+    FROM marked GROUP BY document
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

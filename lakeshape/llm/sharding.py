@@ -49,8 +49,10 @@ def fisher_yates_places(count: Column, draw: Callable[[Column], Column]) -> Colu
         chain_ends = F.aggregate(doublings, hops, lambda hop, _: F.transform(hop, lambda place: hop[place]))
 
         def outcomes(ends: Column) -> Column:
-            drawn = F.filter(linked, lambda v: ~v["own"])
-            return F.transform(drawn, lambda v: F.struct(v["step"], F.coalesce(ends[v["next"]], v["place"]).alias("end")))
+            return F.transform(
+                F.filter(linked, lambda v: ~v["own"]),
+                lambda v: F.struct(v["step"], F.coalesce(ends[v["next"]], v["place"]).alias("end")),
+            )
 
         return F.sort_array(let(chain_ends, outcomes))["end"]
 

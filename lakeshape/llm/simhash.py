@@ -83,7 +83,8 @@ def _deal_into_shards(fingerprints: DataFrame, max_distance: int, shard_size: in
         cuts = ", ".join(f"{mask}L, array({', '.join(f'{each}L' for each in finer[mask])})" for mask in finer)
         entries = pending.select("fingerprint", F.explode(F.expr(f"map({cuts})[fixed]")).alias("fixed"))
         # Two different shards can be cut into the same one.
-        entries = (entries.distinct() if len(masks) > 1 else entries).withColumn("shared", F.expr("fingerprint & fixed"))
+        entries = entries.distinct() if len(masks) > 1 else entries
+        entries = entries.withColumn("shared", F.expr("fingerprint & fixed"))
         masks = {mask for cut in finer.values() for mask in cut if _finer_masks(mask, max_distance)}
         sizes = entries.where(F.col("fixed").isin(masks)).groupBy(keys).count()
         crowded, any_crowded = materialize_counting(sizes.where(F.col("count") > shard_size))
@@ -107,7 +108,10 @@ def _count_filtered_pairs(prints: np.ndarray, fixed: int, max_distance: int) ->
         postings.append((listed, after, np.searchsorted(keys[listed], keys, side="right") - after))
     for rows in cut_by_weight(sum(partners for _, _, partners in postings), _PAIRS_AT_ONCE):
         own = np.arange(rows.start, rows.stop) * len(prints)
-        met = [np.repeat(own, later[rows]) + listed[ranges(after[rows], later[rows])] for listed, after, later in postings]
+        met = [
+            np.repeat(own, partners[rows]) + listed[ranges(after[rows], partners[rows])]
+            for listed, after, partners in postings
+        ]
         pairs, shared_lists = np.unique(np.concatenate(met), return_counts=True)
         yield np.divmod(pairs[shared_lists >= len(indexed) - max_distance], len(prints))
 
@@ -141,7 +145,7 @@ def connect_fingerprints(fingerprints: DataFrame, max_distance: int = 2, shard_s
     ship_package(fingerprints.sparkSession)
     # Most shards hold a fingerprint or two, so one call works on a lane of many.
     lane = F.pmod(F.xxhash64("shared"), max(1, math.ceil(fingerprints.count() / shard_size)))
-    shards = _deal_into_shards(fingerprints, max_distance, shard_size).select("fingerprint", "fixed", lane.alias("lane"))
+    shards = _deal_into_shards(fingerprints, max_distance, shard_size).withColumn("lane", lane).drop("shared")
     links = shards.groupBy("fixed", "lane").applyInArrow(
         lambda entries: _link_shards(entries, max_distance), "fingerprint bigint, root bigint"
     )

@@ -53,5 +53,6 @@ def test_few_candidates_are_all_returned(spark, tmp_path):
 
 
 def test_scores_that_could_overflow_are_an_error(spark):
+    huge = as_frame(spark, [{"vec_id": 1, "embedding": [1e9]}], "embeddings")
     with pytest.raises(PythonException, match="lower scale"):
-        exact_search.build_index(exact_search.quantise(as_frame(spark, [{"vec_id": 1, "embedding": [1e9]}], "embeddings")))
+        exact_search.build_index(exact_search.quantise(huge))

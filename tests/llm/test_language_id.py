@@ -63,7 +63,8 @@ def test_held_out_documents_get_their_language(spark, sample_source):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, odd_corpus, odd_rows):
-    found = predicted_languages(spark, odd_corpus).selectExpr("doc_id", "lang_pred <> 'und'", "score BETWEEN 0.33 AND 1")
+    predicted = predicted_languages(spark, odd_corpus)
+    found = predicted.selectExpr("doc_id", "lang_pred <> 'und'", "score BETWEEN 0.33 AND 1")
     assert_rows(found, [(row["doc_id"], has_letter(row), has_letter(row)) for row in odd_rows])
 
 

@@ -52,7 +52,7 @@ def test_the_gradient_is_the_slope_of_the_likelihood(model):
 
 
 def test_counts_are_exact_when_most_tokens_lie_beyond_the_head(odd, odd_rows):
-    trained = train_language_model(odd.where("doc_id < 110"), width=4, hash_bits=6, head_size=20, rounds=1)
+    trained = train_language_model(odd.where("doc_id < 110"), width=4, hash_bits=6, head_size=20, cycles=1)
     training = [row for row in odd_rows if row["doc_id"] is not None and row["doc_id"] < 110]
     assert trained.train_tokens == assert_counts(records(score_texts(odd, trained)), odd_rows, training)
 
@@ -66,7 +66,8 @@ def test_context_makes_held_out_texts_likelier(spark, sample_source):
 
 
 def test_word_order_and_skipped_words_count(spark):
-    training = [{"doc_id": n, "text": f"{a} filler{n} {b}"} for n in range(300) for a, b in (("if", "then"), ("or", "else"))]
+    forms = ("if filler{} then", "or filler{} else")
+    training = [{"doc_id": n, "text": form.format(n)} for n in range(300) for form in forms]
     probes = ["if new then", "if new else", "then new if"]
     trained = train_language_model(as_frame(spark, training).repartition(2))
     scored = score_texts(as_frame(spark, [{"doc_id": n, "text": text} for n, text in enumerate(probes)]), trained)

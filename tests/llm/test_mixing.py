@@ -24,7 +24,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
 
 def test_thresholds_take_what_sorting_would_and_budgets_are_nested(spark):
     # The hot source has several documents per bucket, so its boundary is refined.
-    documents = spark.range(30_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 7)) AS text", "id % 9 DIV 7 source")
+    columns = ("id AS doc_id", "repeat('w ', int(id % 7)) AS text", "id % 9 DIV 7 AS source")
+    documents = spark.range(30_000).selectExpr(*columns)
     measured, budgets = mixing.measure_documents(documents), [0.1, 0.3, 1.2]
     plan = mixing.plan_mix(measured, spark.createDataFrame([(0, 2), (1, 1)], "source long, weight int"), budgets)
     smaller = Counter()

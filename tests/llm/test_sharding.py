@@ -63,5 +63,15 @@ def test_the_order_follows_the_seed_alone_and_scatters_equal_rows(spark):
     assert abs(correlation(ids, range(len(ids)))) < 0.06
 
 
+def test_buckets_that_are_shuffled_after_a_lost_executor_fit_the_earlier_ones(spark):
+    shuffled = shuffle_into_shards(spark.range(3000).repartition(5), 6).rdd
+    before = spark.sparkContext.runJob(shuffled, list, [0, 2, 4])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    rows = before + spark.sparkContext.runJob(shuffled, list, [1, 3, 5])
+    assert_even_and_gapless(rows, 6)
+    assert sorted(row["id"] for row in rows) == list(range(3000))
+
+
 def test_fewer_rows_than_shards(spark):
     assert_even_and_gapless(records(shuffle_into_shards(spark.range(2), 5)), 5)

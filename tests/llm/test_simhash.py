@@ -56,6 +56,8 @@ def test_no_link_is_lost_however_crowded_shards_are_cut(spark, max_distance, sha
     for _ in range(40):
         chain.append(flipped(chain[-1], chance.choice([max_distance] * 5 + [max_distance + 1])))
     cloud = [flipped(centre, chance.randint(1, 5), among) for among in (range(64), range(48, 64)) for _ in range(200)]
-    prints = np.unique(np.array([*chain, *cloud, *(chance.getrandbits(64) for _ in range(200))], np.uint64)).view(np.int64)
-    found = simhash.connect_fingerprints(spark.createDataFrame(pa.table({"fingerprint": prints})), max_distance, shard_size)
+    strangers = [chance.getrandbits(64) for _ in range(200)]
+    prints = np.unique(np.array([*chain, *cloud, *strangers], np.uint64)).view(np.int64)
+    frame = spark.createDataFrame(pa.table({"fingerprint": prints}))
+    found = simhash.connect_fingerprints(frame, max_distance, shard_size)
     assert_rows(found, [(each, min(group)) for group in plain_groups(prints.tolist(), max_distance) for each in group])
