@@ -31,7 +31,7 @@ def reinterpret(latin: ColumnOrName, charset: str) -> Column:
     if len(characters) != 256:
         raise ValueError(f"{charset} is neither UTF-8 nor a single-byte charset")
     other = {chr(byte): character for byte, character in enumerate(characters) if character != chr(byte)}
-    unassigned = [f"\\x{ord(byte):02x}" for byte, character in other.items() if character == "\N{REPLACEMENT CHARACTER}"]
+    unassigned = [f"\\x{ord(byte):02x}" for byte in other if other[byte] == "\N{REPLACEMENT CHARACTER}"]
     translated = F.translate(latin, "".join(other), "".join(other.values()))
     return F.when(~as_column(latin).rlike("|".join(unassigned) or "(?!)"), translated)
 

@@ -31,7 +31,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{storage.new_folder(spark, 'code')}/{package.name}-tasks.zip"
+        path = f"{storage.new_folder(spark, 'code')}.zip"
         storage.create_file(spark, path, content.getvalue())
         context.addPyFile(storage.qualified_uri(spark, path))
         _shipped_to.add(context)
