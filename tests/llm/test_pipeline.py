@@ -36,9 +36,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_rows, tmp_path):
     assert columns == [columns[0]] * 5
 
     passing, identified, distinct, mixed, encoded = kept
-    originals = Counter([*range(60), 112, -7, None])
+    # 108 repeats only a few lines, 111 is the long text, 112 its near copy, and 113 a copy of 0.
+    originals = Counter([*range(60), 108, 111, -7, None])
     assert passing == identified + Counter([200])
-    assert identified == originals + Counter([1, 1, 113, 114])
+    assert identified == originals + Counter([1, 1, 112, 113])
     assert distinct == originals
     assert distinct < mixed < distinct + distinct
     assert encoded == mixed + mixed
