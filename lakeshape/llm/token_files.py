@@ -42,14 +42,14 @@ _DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids":
 
 def _count_ids(id_type: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(batch: pa.RecordBatch) -> pa.Table:
-        counts = np.bincount(flat_bytes(batch["ids"])[0].view(f"<{id_type}"))
+        counts = np.bincount(flat_bytes(batch["ids"])[0].view(id_type))
         return pa.table({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     return combine_counts(map(counted, sliced(batches, "ids")))
 
 
 def _code_ranks(id_type: str, ranks: np.ndarray, packed: pa.Array) -> pa.Array:
-    documents = (np.frombuffer(ids, f"<{id_type}") for ids in packed.to_pylist())
+    documents = (np.frombuffer(ids, id_type) for ids in packed.to_pylist())
     return pa.array([stream_vbyte.encode(ranks.take(ids)) for ids in documents], pa.binary())
 
 
@@ -78,7 +78,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_count = 1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    id_type = "H" if id_count <= 1 << 16 else "I"
+    id_type = "<u2" if id_count <= 1 << 16 else "<u4"
 
     tokenize = text_function(spark, lambda texts: load_encoder(definition, id_type).encode(texts, end_id), "binary")
     tokenized = documents.select(F.col("doc_id").cast("bigint"), tokenize("text").alias("ids"))
@@ -97,7 +97,7 @@ def write_token_files(
     files = max(spark.sparkContext.defaultParallelism, math.ceil(frequencies.sum() / tokens_per_file))
     parts = KeyRanges.sample(tokenized, order, tokenized.count(), files)
     code = text_function(spark, partial(_code_ranks, id_type, np.argsort(ids_by_rank).astype(np.uint32)), "binary")
-    count = F.expr(f"octet_length(ids) DIV {struct.calcsize(id_type)}")
+    count = F.expr(f"octet_length(ids) DIV {np.dtype(id_type).itemsize}")
     coded = parts.assign(tokenized, "part").select("part", *order, count.alias("count"), code("ids").alias("coded"))
     in_order = coded.repartitionById(len(parts), "part").sortWithinPartitions(order).select("doc_id", "count", "coded")
     write_part = partial(_write_part, storage.qualified_uri(spark, folder))

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import string
-import struct
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakeshape.llm.batches import binary_array, flat_bytes, with_ending
+from lakeshape.llm.batches import binary_array, flat_bytes, offsets_of, with_ending
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 48
 
-# Latin, Greek and Cyrillic lie below this character, and their letters are the same in all versions of Unicode.
-_END_OF_ALPHABETS = "԰"
+# What the byte-level pattern never splits: Latin, Greek or Cyrillic letters after an optional space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
 
 # Byte-level BPE shows printable bytes as themselves, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-_BYTE_LETTERS = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
+_BYTE_LETTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -33,10 +36,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
         [splitter.get(option) for option in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
-        and all(
-            re.fullmatch(r"<\S+>", added["content"]) and not (added["lstrip"] or added["rstrip"] or added["single_word"])
-            for added in settings["added_tokens"]
-        )
+        and all(re.fullmatch(r"<\S+>", added["content"]) for added in settings["added_tokens"])
+        and not any(added["lstrip"] or added["rstrip"] or added["single_word"] for added in settings["added_tokens"])
     )
 
 
@@ -46,37 +47,53 @@ def _pair_table(firsts: bytes, seconds: bytes) -> np.ndarray:
     return table
 
 
-class Encoder(dict[bytes, bytes]):
-    """Turns texts into their ids, packed little-endian as ``struct``'s ``id_type``. As a mapping, it remembers words."""
+class Encoder:
+    """Turns texts into their ids, packed as the numpy type ``id_type``, and remembers a bounded number of words."""
 
     def __init__(self, definition: str, id_type: str) -> None:
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
+        self._tokenizer, self._id_type, settings = Tokenizer.from_str(definition), id_type, json.loads(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, settings = self._tokenizer.model, json.loads(definition)
         self._by_word = _is_plain_byte_level(settings)
+        self._known: dict[bytes, bytes] = {}
 
         letters, signs, spaces = string.ascii_letters.encode(), string.punctuation.encode(), b" \t\n\r"
         word_starts = letters + bytes(range(0xC3, 0xE0))
         # The last white space before a word is always split from any before it. Only a space joins the word.
         self._opens = _pair_table(spaces, word_starts)
-        self._parts = _pair_table(letters + signs, spaces) | _pair_table(letters, signs) | _pair_table(b"\n", word_starts)
+        self._parts = _pair_table(letters + signs, spaces) | _pair_table(letters, signs)
+        self._parts |= _pair_table(b"\n", word_starts)
         for added in settings["added_tokens"]:
             for pair in pairwise(added["content"].encode()):
                 self._parts[pair] = False
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        text = chunk.decode(errors="replace")
-        if self._by_word and text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _END_OF_ALPHABETS):
-            ids = [token.id for token in self._model.tokenize(chunk.decode("latin-1").translate(_BYTE_LETTERS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}{self._id_type}", *ids)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self[chunk] = packed
-        return packed
+    def _packed(self, ids: Iterable[int], lengths: list[int]) -> np.ndarray:
+        flat = np.fromiter(ids, self._id_type)
+        return binary_array(flat, offsets_of(lengths) * flat.itemsize).to_numpy(zero_copy_only=False)
+
+    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+        """Plain words need no splitting, so they go straight to the tokenizer's model."""
+        shown, _ = codecs.charmap_decode(b"\n".join(words), "strict", _BYTE_LETTERS)
+        tokens = list(map(self._tokenizer.model.tokenize, shown.split(_BYTE_LETTERS[ord("\n")])[: len(words)]))
+        return self._packed(map(attrgetter("id"), chain.from_iterable(tokens)), list(map(len, tokens)))
+
+    def _encode_others(self, chunks: np.ndarray) -> np.ndarray:
+        ids = [self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids for chunk in chunks]
+        return self._packed(chain.from_iterable(ids), list(map(len, ids)))
+
+    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, chunks), object, len(chunks))
+        new = np.flatnonzero(np.equal(found, None))
+        texts = distinct.take(new).view(pa.large_string())
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        found[new[plain]] = self._encode_words(chunks[new[plain]])
+        found[new[~plain]] = self._encode_others(chunks[new[~plain]])
+        if len(self._known) >= _REMEMBERED_WORDS:
+            self._known.clear()
+        short = new[pc.binary_length(texts).to_numpy() <= _LONGEST_REMEMBERED]
+        self._known.update(zip(chunks[short], found[short], strict=True))
+        return pa.array(found, pa.large_binary())
 
     def _cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The ends of the texts, and the places in them where the tokenizer would split whatever surrounds them."""
@@ -94,9 +111,8 @@ class Encoder(dict[bytes, bytes]):
         content, offsets = flat_bytes(texts)
         cuts = self._cuts(content, offsets)
         chunks = binary_array(content, cuts).dictionary_encode()
-        distinct = list(map(self.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)))
-        ids, bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
-        ended = with_ending(ids, bounds[np.searchsorted(cuts, offsets)], struct.pack(f"<{self._id_type}", end_id))
+        ids, bounds = flat_bytes(self._encode_distinct(chunks.dictionary).take(chunks.indices))
+        ended = with_ending(ids, bounds[np.searchsorted(cuts, offsets)], np.array(end_id, self._id_type).tobytes())
         return binary_array(*ended).cast(pa.binary())
 
 

@@ -28,7 +28,8 @@ def tokenizer():
 
 
 def test_control_bytes_stand_before_the_data():
-    assert stream_vbyte.encode([1, 0x100, 0x10000, 0x1000000, 0xFF]).hex(" ") == "e4 00 01 00 01 00 00 01 00 00 00 01 ff"
+    coded = stream_vbyte.encode([1, 0x100, 0x10000, 0x1000000, 0xFF])
+    assert coded.hex(" ") == "e4 00 01 00 01 00 00 01 00 00 00 01 ff"
 
 
 @settings(deadline=None, database=None)
@@ -41,7 +42,7 @@ def test_encoding_word_by_word_changes_no_id(tokenizer):
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(10))) for _ in range(20_000)]
     texts += [f"a{chr(point)}b {chr(point)}" for point in range(0x600)]
-    encoder = load_encoder(Path(tokenizer_path(BYTE_BPE_FILE)).read_text(encoding="utf-8"), "I")
+    encoder = load_encoder(Path(tokenizer_path(BYTE_BPE_FILE)).read_text(encoding="utf-8"), "<u4")
     for text, ids in zip(texts, encoder.encode(pa.array(texts), 7).to_pylist(), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], text
 
