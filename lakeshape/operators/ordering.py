@@ -53,8 +53,11 @@ class KeyRanges:
         drawn = keyed.sample(fraction=samples / max(rows, 1), seed=0).hint("rebalance")
         in_order = drawn.orderBy(*map(quoted, keyed.columns))
         place_in_partition = F.monotonically_increasing_id() % (1 << 33)
-        starts = in_order.where(place_in_partition % max(1, math.ceil(samples / ranges)) == 0)
-        return cls(keyed.schema, [cut for (cut,) in starts.select(F.to_json(F.struct("*"), EXACT_TIMES)).collect()][1:])
+        picked = in_order.where(place_in_partition % max(1, math.ceil(samples / ranges)) == 0)
+        starts = [start for (start,) in picked.select(F.to_json(F.struct("*"), EXACT_TIMES)).collect()]
+        # Each partition of the sorted sample begins a range, which can make more of them than are wanted.
+        ranges = min(ranges, len(starts))
+        return cls(keyed.schema, [starts[n * len(starts) // ranges] for n in range(1, ranges)])
 
     @classmethod
     def quantiles(cls, frame: DataFrame, keys: Names, rows: int, parts: int) -> KeyRanges:
