@@ -23,7 +23,10 @@ _CELLS = "array<struct<name: string, integer_value: bigint, float_value: double,
 
 @dataclass(frozen=True)
 class Export:
-    """A file, folder or glob whose files belong to one dataset and have one charset."""
+    """A file, folder or glob whose files belong to one dataset and have one charset.
+
+    As everywhere in Spark, names that start with '_' or '.' are hidden.
+    """
 
     path: str
     dataset: str
