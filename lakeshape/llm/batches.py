@@ -15,6 +15,17 @@ from lakeshape.workers import ship_package
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 32
 _HELD_COUNTS = 300_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless the session says otherwise, have Spark send texts in batches of a few slices.
+
+    A batch is held several times over, outside the JVM's heap, so Spark's default size makes executors large.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 6_000_000)
 
 
 def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -51,7 +62,7 @@ def text_function(
             for rows in text_slices(texts, limit):
                 yield compute(texts[rows])
 
-    ship_package(spark)
+    prepare_tasks(spark)
     return F.arrow_udf(over_batches, result)
 
 
@@ -59,7 +70,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 

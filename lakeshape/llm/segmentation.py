@@ -20,9 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshape.llm.batches import SLICE_BYTES, cut_by_weight, map_batches, owners, ranges, scramble, sliced
+from lakeshape.llm.batches import (
+    SLICE_BYTES,
+    cut_by_weight,
+    map_batches,
+    owners,
+    prepare_tasks,
+    ranges,
+    scramble,
+    sliced,
+)
 from lakeshape.llm.lattice import Lattice, Pieces
-from lakeshape.workers import ship_package
 
 # Where a path has lost this much log probability, what branches off later is below the precision of a double.
 _NEGLIGIBLE = 40.0
@@ -130,7 +138,8 @@ class GumbelSearch:
 
 def _sample(model: bytes, count: int, alpha: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = _load_pieces(model, alpha)
-    for batch in sliced(batches):
+    # The search holds about a hundred bytes for each byte of text.
+    for batch in sliced(batches, limit=SLICE_BYTES // 2):
         texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
         search = GumbelSearch(Lattice(pieces, texts), batch["seed"].to_numpy())
         for number, samples in enumerate([search.next_samples() for _ in range(count)], start=1):
@@ -175,5 +184,5 @@ def decode_pieces(frame: DataFrame, model_file: str) -> DataFrame:
             for rows in cut_by_weight(pc.list_value_length(ids).fill_null(0).to_numpy(), SLICE_BYTES):
                 yield pieces.decode(ids[rows]).cast(pa.binary())
 
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     return frame.withColumn("text", F.make_valid_utf8(F.arrow_udf(decode, "binary")("ids").cast("string")))
