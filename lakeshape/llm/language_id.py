@@ -26,6 +26,7 @@ LETTER = r"\pL"
 MAX_ORDER = 6
 
 _BYTE_VALUES = 256
+_IN_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(_BYTE_VALUES)])
 
 
 def _low_bytes(count: int) -> int:
@@ -106,6 +107,13 @@ class LanguageIdentifier:
         at = places[coded.indices.to_numpy()]
         return np.array([segment_sums(tree.code_lengths(distinct)[at], offsets) for tree in self.trees.values()])
 
+    def mostly_unfamiliar(self, texts: pa.Array, bits: float) -> np.ndarray:
+        """Whether, in every language, most of a text's letters and non-ASCII bytes cost over ``bits`` each."""
+        grams, offsets = byte_grams(texts, self.order)
+        in_letter = _IN_LETTER.take(grams & _low_bytes(1))
+        costly = [segment_sums(in_letter & (tree.code_lengths(grams) > bits), offsets) for tree in self.trees.values()]
+        return 2 * np.min(costly, axis=0) > segment_sums(in_letter, offsets)
+
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's ``lang_pred``, ``score`` and ``bits_per_byte``."""
         names = np.array([*self.trees, UNDETERMINED], object)
@@ -173,10 +181,18 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
 
 def keep_identified(
-    documents: DataFrame, identifier: LanguageIdentifier, languages: Sequence[str] | None = None, min_score: float = 0.5
+    documents: DataFrame,
+    identifier: LanguageIdentifier,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The documents, unchanged, that are in one of ``languages``, by default any learned one, by ``min_score``.
 
+    The score only compares the learned languages with each other. A text in none of them shows by its code length:
+    it goes if that exceeds ``max_bits_per_byte``, by default no compression at all, both on average and for most of
+    its letters. So telephone numbers and keys, which are costly too, don't make a short text foreign.
+
     Null texts and texts without a letter go. If no language was learned, there is nothing to judge the others by,
     and they stay.
     """
@@ -188,6 +204,9 @@ def keep_identified(
 
     def passes(texts: pa.Array) -> pa.Array:
         found = shared.value.predict(texts)
-        return pc.and_(pc.is_in(found.field("lang_pred"), wanted), pc.greater_equal(found.field("score"), min_score))
+        clear = pc.and_(pc.is_in(found.field("lang_pred"), wanted), pc.greater_equal(found.field("score"), min_score))
+        foreign = found.field("bits_per_byte").fill_null(0).to_numpy() > max_bits_per_byte
+        foreign[np.flatnonzero(foreign)] = shared.value.mostly_unfamiliar(texts.filter(foreign), max_bits_per_byte)
+        return pc.and_(clear, pa.array(~foreign))
 
     return documents.where(text_function(spark, passes, "boolean")("text"))

@@ -81,3 +81,13 @@ def test_the_filter_keeps_rows_unchanged(odd, odd_rows, identifier):
     untaught = language_id.LanguageIdentifier(3, {})
     assert_rows(language_id.keep_identified(odd, untaught), as_tuples(list(filter(has_letter, odd_rows))))
     assert untaught.predict(pa.array(["text"])).to_pylist() == [{"lang_pred": "und", "score": 0, "bits_per_byte": None}]
+
+
+def test_the_filter_drops_languages_that_were_never_learned(spark, identifier):
+    unseen = [row["text"] for row in clean_documents(6, seed=9)]
+    foreign = ["これは習ったことのない言語で書かれた文章です。", "هذا نص مكتوب بلغة لم يتعلمها النموذج"]
+    # The telephone numbers are made up for the test.
+    texts = [*unseen, f"{unseen[0]} 東京", "Kalo mitu +1 (555) 010-4136 +1 (555) 010-8272", *foreign]
+    documents = as_frame(spark, [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    assert_rows(language_id.keep_identified(documents, identifier).select("doc_id"), [(n,) for n in range(8)])
+    assert language_id.keep_identified(documents, identifier, max_bits_per_byte=math.inf).count() == len(texts)
