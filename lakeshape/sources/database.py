@@ -141,22 +141,34 @@ class Database(Tables):
         """SQL conditions that hold each row exactly once, and about ``rows_per_range`` rows at most.
 
         The database picks every n-th key in its own order. So gaps, skew and its collation don't
-        matter, and the key may be composite or text. Rows with a null key get a range of their own.
+        matter, and the key may be composite or text. Rows with a null in the key are cut in turn by each part
+        of the key and each integer column that they have a value in, until those left fit in one range. Rows
+        that are equal in what they are cut by stay together.
         """
-        names = [self.syntax.name(key) for key in keys]
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in names)
-        keyed_rows, listed = f"{self.syntax.name(table)} WHERE {filled}", ", ".join(names)
+        spare_keys = [(column,) for column in (*keys, *self._integer_columns(table))]
+        ranges, uncut = [], []
+        for key in dict.fromkeys([tuple(keys), *spare_keys]):
+            names = [self.syntax.name(column) for column in key]
+            filled = " AND ".join(f"{name} IS NOT NULL" for name in names)
+            ranges += self._cut(table, " AND ".join([*uncut, filled]), names, rows_per_range)
+            uncut.append(f"NOT ({filled})")
+            if self._count(f"{self.syntax.name(table)} WHERE {' AND '.join(uncut)}") <= rows_per_range:
+                break
+        ranges = [" AND ".join(uncut), *ranges]
+        return ranges + [_NO_ROWS] * (MIN_RANGES - len(ranges))
+
+    def _cut(self, table: str, condition: str, names: Sequence[str], rows_per_range: int) -> Iterator[str]:
+        """Ranges of the columns ``names`` over the rows that meet ``condition``, which have no null in them."""
+        keyed_rows, listed = f"{self.syntax.name(table)} WHERE {condition}", ", ".join(names)
         rows = self._count(keyed_rows)
         step = max(1, math.ceil(rows / max(MIN_RANGES, math.ceil(rows / rows_per_range))))
         numbered = self.syntax.numbered_keys.format(keys=listed, rows=keyed_rows)
         is_start = f"place > 0 AND place = {step} * FLOOR(place / {step})"
         starts = self.query(f"SELECT place, {listed} FROM ({numbered}) n WHERE {is_start}").collect()
-        ranges = [f"NOT ({filled})"]
         for low, high in pairwise([None, *(start[1:] for start in sorted(starts)), None]):
             from_low = [self._compare(names, low, ">", ">=")] if low else []
             below_high = [self._compare(names, high, "<", "<")] if high else []
-            ranges.append(" AND ".join([filled, *from_low, *below_high]))
-        return ranges + [_NO_ROWS] * (MIN_RANGES - len(ranges))
+            yield " AND ".join([condition, *from_low, *below_high])
 
     def _compare(self, names: Sequence[str], values: Sequence[object], beyond: str, last: str) -> str:
         name, value = names[0], self.syntax.literal(values[0])

@@ -145,3 +145,12 @@ def test_a_dump_discovers_tables_and_reads_them_by_primary_key(spark, database,
     assert database.primary_key("artists") == ["row_id"]
     assert_rows(dump_store_database(spark, f"database:{database_name}", lake), [("artists", 2, 2, 7, 3)])
     assert {tuple(file[0]) for file in csv_files(lake, '"')} == {("row_id", "name")}
+
+
+def test_rows_with_a_null_key_are_cut_by_the_columns_that_they_have(spark, database):
+    # A third of the rows lack half of the key, and another third all of it.
+    rows = [(7 if n % 3 == 0 else None, Decimal(n) if n % 3 < 2 else None, n) for n in range(300)] + [(None,) * 3] * 2
+    database.replace_table("postings", spark.createDataFrame(rows, "company int, voucher decimal(9,0), line long"))
+    ranges = database.key_ranges("postings", ["company", "voucher"], rows_per_range=20)
+    assert max(database.query(f'SELECT COUNT(*) AS n FROM "postings" WHERE {each}').first()[0] for each in ranges) <= 20
+    assert_rows(database.scan("postings", ["company", "voucher"], rows_per_range=20), rows)
