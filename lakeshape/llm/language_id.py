@@ -2,30 +2,45 @@
 
 Each language has a tree of byte contexts, counted over all of its training text. A text belongs to the language
 whose frozen tree would compress it into the fewest bits, with escape method C and full exclusion.
+
+Every counted gram is kept. The commonest contexts, of bounded size, are broadcast. Any others stay a table, and
+what they change in a text's code length is found through a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshape.llm.batches import combine_counts, flat_bytes, map_batches, segment_sums, sliced, text_function
-from lakeshape.llm.texts import with_fields
+from lakeshape.llm.batches import (
+    SLICE_BYTES,
+    combine_counts,
+    flat_bytes,
+    map_batches,
+    owners,
+    segment_sums,
+    sliced,
+    text_function,
+    text_slices,
+)
+from lakeshape.llm.texts import unwrap
 from lakeshape.operators.joins import lookup
-from lakeshape.storage import materialize, materialize_counting
+from lakeshape.storage import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\pL"
 MAX_ORDER = 6
 
 _BYTE_VALUES = 256
+_CONTEXT = ["length", "context"]
 _IN_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(_BYTE_VALUES)])
 
 
@@ -77,6 +92,10 @@ class ContextTree:
         for grams, counts in counted:
             self._levels.append(_Level(grams, counts, self._levels[-1] if self._levels else None))
 
+    def depths(self, grams: np.ndarray) -> np.ndarray:
+        """How many of each gram's contexts the tree has. They are the shortest ones."""
+        return sum(_find(level.contexts, grams >> 8 & _low_bytes(level.length)) >= 0 for level in self._levels)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after the others, escapes included."""
         chance, pending = np.ones(len(grams)), np.arange(len(grams))
@@ -94,30 +113,48 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree for each language."""
+    """A context tree for each language, and the table of the contexts that didn't fit in them, if there are any.
+
+    A context is in the trees, along with its suffixes, for all languages or for none. The methods take what the
+    ``rest`` changes for each text as ``corrections``.
+    """
 
     order: int
     trees: Mapping[str, ContextTree]
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+    rest: DataFrame | None = None
+
+    def _changes(self, corrections: pa.Array | None, field: str) -> np.ndarray | int:
+        """One field of the texts' corrections, in one row per language."""
+        if corrections is None:
+            if self.rest is not None:
+                raise ValueError("Some contexts are in a table; use identify_languages or keep_identified")
+            return 0
+        changes, listed = np.zeros((len(self.trees), len(corrections))), corrections.flatten()
+        texts = owners(pc.list_value_length(corrections).fill_null(0).to_numpy())
+        changes[listed.field("tree").to_numpy(), texts] = listed.field(field).to_numpy()
+        return changes
+
+    def code_lengths(self, texts: pa.Array, corrections: pa.Array | None = None) -> np.ndarray:
         """The bits of each text, in one row per language."""
         grams, offsets = byte_grams(texts, self.order)
         coded = pa.array(grams).dictionary_encode()
         distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
         at = places[coded.indices.to_numpy()]
-        return np.array([segment_sums(tree.code_lengths(distinct)[at], offsets) for tree in self.trees.values()])
+        bits = np.array([segment_sums(tree.code_lengths(distinct)[at], offsets) for tree in self.trees.values()])
+        return bits + self._changes(corrections, "bits")
 
-    def mostly_unfamiliar(self, texts: pa.Array, bits: float) -> np.ndarray:
+    def mostly_unfamiliar(self, texts: pa.Array, bits: float, corrections: pa.Array | None = None) -> np.ndarray:
         """Whether, in every language, most of a text's letters and non-ASCII bytes cost over ``bits`` each."""
         grams, offsets = byte_grams(texts, self.order)
         in_letter = _IN_LETTER.take(grams & _low_bytes(1))
         costly = [segment_sums(in_letter & (tree.code_lengths(grams) > bits), offsets) for tree in self.trees.values()]
+        costly = np.array(costly) + self._changes(corrections, "costly")
         return 2 * np.min(costly, axis=0) > segment_sums(in_letter, offsets)
 
-    def predict(self, texts: pa.Array) -> pa.Array:
+    def predict(self, texts: pa.Array, corrections: pa.Array | None = None) -> pa.Array:
         """Each text's ``lang_pred``, ``score`` and ``bits_per_byte``."""
         names = np.array([*self.trees, UNDETERMINED], object)
-        bits = self.code_lengths(texts) if self.trees else np.zeros((1, len(texts)))
+        bits = self.code_lengths(texts, corrections) if self.trees else np.zeros((1, len(texts)))
         has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         judged, fewest = has_letter & bool(self.trees), bits.min(axis=0)
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -140,12 +177,44 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     return combine_counts(counted())
 
 
+def _added_bits(nodes: DataFrame) -> DataFrame:
+    """Per language and context, the bits that a byte costs more than if coding began one context shorter.
+
+    ``seen_bits`` has them for each byte that has followed the context. For all others they are ``escape_bits``.
+    """
+    keys = ["lang", *_CONTEXT]
+    totals = nodes.groupBy(keys).agg((F.sum("count") + F.count("*")).alias("total"))
+    nodes = lookup(nodes, totals, keys)
+    shorter = nodes.selectExpr("lang", "length + 1 AS length", "gram AS suffix", "count AS below", "total AS all_below")
+    nodes = nodes.withColumn("suffix", F.expr("gram & (shiftleft(1L, 8 * length) - 1)"))
+    # Below the empty context, all byte values are equally likely.
+    nodes = lookup(nodes, shorter, ["lang", "length", "suffix"]).fillna({"below": 1, "all_below": _BYTE_VALUES})
+    seen = F.expr("struct(gram & 255, log2(below / all_below) - log2(count / total))")
+    escape = F.expr("log2(1 - sum(below) / max(all_below)) - log2(count(*) / max(total))")
+    return nodes.groupBy(keys).agg(
+        F.map_from_entries(F.collect_list(seen)).alias("seen_bits"), escape.alias("escape_bits")
+    )
+
+
+def _split_nodes(nodes: DataFrame, max_nodes: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``max_nodes`` nodes, which make up the commonest contexts, and the added bits of any other contexts."""
+    if nodes.count() <= max_nodes:
+        return nodes, None
+    nodes = nodes.withColumn("context", F.shiftright("gram", 8))
+    # No context is commoner than its suffix, and there are about a thousand bands at most.
+    band = F.floor(16 * F.log2(F.sum("count"))).alias("band")
+    contexts = materialize(nodes.groupBy(_CONTEXT).agg(band, F.count("*").alias("nodes")))
+    bands, sizes = np.array(sorted(contexts.groupBy("band").sum("nodes").collect(), reverse=True)).T
+    fitting = F.col("band") > int(bands[np.cumsum(sizes) > max_nodes][0])
+    rest = lookup(_added_bits(nodes), contexts.where(~fitting), _CONTEXT, "left_semi")
+    return lookup(nodes, contexts.where(fitting), _CONTEXT, "left_semi").drop("context"), materialize(rest)
+
+
 def train_identifier(labelled: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageIdentifier:
     """Count contexts of up to ``order`` bytes over every ``text`` whose ``lang`` isn't null.
 
-    The trees have at most ``max_nodes`` nodes together, which bounds what is collected and broadcast. If a level
-    of a tree may have n of them, it keeps the grams that make up at least 1/n of the language's text; the
-    rarer ones are coded through escapes.
+    The trees have at most ``max_nodes`` nodes together, which bounds what is collected and broadcast. The other
+    nodes stay in a table, so no code length depends on that bound.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
@@ -154,17 +223,82 @@ def train_identifier(labelled: DataFrame, order: int = 3, max_nodes: int = 2_000
     suffixes = F.array(*(F.col("gram").bitwiseAND(_low_bytes(length + 1)) for length in range(order + 1)))
     nodes = longest.select("lang", "count", F.posexplode(suffixes).alias("length", "gram"))
     nodes = materialize(nodes.groupBy("lang", "length", "gram").agg(F.sum("count").alias("count")))
-    roots = nodes.where("length = 0").groupBy("lang")
-    sizes, languages = materialize_counting(roots.agg(F.sum("count").alias("bytes")))
-    least_share = languages * (order + 1) / max_nodes
-    kept = lookup(nodes, sizes, "lang").where(F.col("count") >= least_share * F.col("bytes")).drop("bytes").toArrow()
+    languages = sorted(row.lang for row in nodes.where("length = 0").select("lang").distinct().collect())
+    head, rest = _split_nodes(nodes, max_nodes)
+    head = head.toArrow()
 
     def tree_of(lang: str) -> ContextTree:
-        own = kept.filter(pc.field("lang") == lang)
+        own = head.filter(pc.field("lang") == lang)
         levels = (own.filter(pc.field("length") == length) for length in range(order + 1))
         return ContextTree([(level["gram"].to_numpy(), level["count"].to_numpy()) for level in levels])
 
-    return LanguageIdentifier(order, {lang: tree_of(lang) for lang in sorted(kept["lang"].unique().to_pylist())})
+    return LanguageIdentifier(order, {lang: tree_of(lang) for lang in languages}, rest)
+
+
+def _open_grams(shared: Broadcast[LanguageIdentifier], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each text's grams that have a context outside the trees. ``depth`` is the shortest such one's length."""
+    head = shared.value
+
+    def counted(batch: pa.RecordBatch) -> pa.Table:
+        grams, offsets = byte_grams(batch["text"], head.order)
+        distinct, at = np.unique(grams, return_inverse=True)
+        depths = np.max([tree.depths(distinct) for tree in head.trees.values()], axis=0)[at]
+        numbers = np.repeat(batch["number"].to_numpy(), np.diff(offsets))
+        found = pa.table({"number": numbers, "gram": grams, "depth": depths, "count": np.ones_like(grams)})
+        return found.filter(depths <= head.order)
+
+    return combine_counts(map(counted, sliced(batches)))
+
+
+def _head_bits(shared: Broadcast[LanguageIdentifier], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, (lang, tree) in enumerate(shared.value.trees.items()):
+            own = batch.filter(pc.equal(batch["lang"], lang)).select(["gram", "bits"])
+            own = own.append_column("head_bits", pa.array(tree.code_lengths(own["gram"].to_numpy())))
+            yield own.append_column("tree", pa.repeat(number, len(own)))
+
+
+def _corrections(texts: DataFrame, shared: Broadcast[LanguageIdentifier], rest: DataFrame, limit: float) -> DataFrame:
+    """By a text's ``number``, what ``rest`` adds in each language to its bits and to its letters over ``limit``."""
+    columns = "number bigint, gram bigint, depth bigint, count bigint"
+    grams = materialize(map_batches(texts, partial(_open_grams, shared), columns))
+    lengths = F.explode(F.sequence(F.col("depth").cast("int"), F.lit(shared.value.order))).alias("length")
+    asked = grams.select("gram", "depth").distinct().select("gram", lengths)
+    asked = asked.withColumn("context", F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * length) - 1)"))
+    bits = F.expr("sum(coalesce(try_element_at(seen_bits, gram & 255), escape_bits)) AS bits")
+    added = lookup(asked, rest, _CONTEXT, "inner").groupBy("lang", "gram").agg(bits)
+    added = map_batches(added, partial(_head_bits, shared), "gram bigint, bits double, head_bits double, tree bigint")
+
+    in_letter = F.expr("gram & 255").isin(np.flatnonzero(_IN_LETTER).tolist()).cast("int")
+    crossed = (F.expr("head_bits + bits") > limit).cast("int") - (F.col("head_bits") > limit).cast("int")
+    sums = F.expr("sum(count * bits) AS bits"), F.sum(F.col("count") * in_letter * crossed).alias("costly")
+    changes = lookup(grams, added, "gram", "inner", hot=True).groupBy("number", "tree").agg(*sums)
+    return changes.groupBy("number").agg(F.collect_list(F.struct("tree", "bits", "costly")).alias("corrections"))
+
+
+def _judge(
+    documents: DataFrame,
+    identifier: LanguageIdentifier,
+    compute: Callable[[LanguageIdentifier, pa.Array, pa.Array | None], pa.Array],
+    result: str,
+    costly_bits: float = np.inf,
+) -> DataFrame:
+    """Each document as ``row``, and as ``added`` what ``compute`` makes of the trees, its text and its corrections."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(replace(identifier, rest=None))
+    row = F.struct("*").alias("row")
+    if identifier.rest is None:
+        judge = text_function(spark, lambda texts: compute(shared.value, texts, None), result)
+        return documents.select(row, judge("text").alias("added"))
+
+    def corrected(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, corrections in batches:
+            for some in text_slices(texts, SLICE_BYTES):
+                yield compute(shared.value, texts[some], corrections[some])
+
+    rows = materialize(documents.select(row, F.monotonically_increasing_id().alias("number")))
+    rows = lookup(rows, _corrections(rows.select("number", "row.text"), shared, identifier.rest, costly_bits), "number")
+    return rows.select("row", F.arrow_udf(corrected, result)("row.text", "corrections").alias("added"))
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -174,10 +308,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     by name. A text that is null or has no letter is ``und`` with a score of 0, and so is every text if no language
     was learned.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(identifier)
     result = "struct<lang_pred: string, score: double, bits_per_byte: double>"
-    return with_fields(documents, text_function(spark, lambda texts: shared.value.predict(texts), result)("text"))
+    return unwrap(_judge(documents, identifier, LanguageIdentifier.predict, result))
 
 
 def keep_identified(
@@ -198,15 +330,14 @@ def keep_identified(
     """
     if not identifier.trees:
         return documents.where(F.col("text").rlike(LETTER))
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(identifier)
     wanted = pa.array(list(identifier.trees if languages is None else languages), pa.string())
 
-    def passes(texts: pa.Array) -> pa.Array:
-        found = shared.value.predict(texts)
+    def passes(head: LanguageIdentifier, texts: pa.Array, corrections: pa.Array | None) -> pa.Array:
+        found = head.predict(texts, corrections)
         clear = pc.and_(pc.is_in(found.field("lang_pred"), wanted), pc.greater_equal(found.field("score"), min_score))
         foreign = found.field("bits_per_byte").fill_null(0).to_numpy() > max_bits_per_byte
-        foreign[np.flatnonzero(foreign)] = shared.value.mostly_unfamiliar(texts.filter(foreign), max_bits_per_byte)
+        theirs = None if corrections is None else corrections.filter(foreign)
+        foreign[np.flatnonzero(foreign)] = head.mostly_unfamiliar(texts.filter(foreign), max_bits_per_byte, theirs)
         return pc.and_(clear, pa.array(~foreign))
 
-    return documents.where(text_function(spark, passes, "boolean")("text"))
+    return _judge(documents, identifier, passes, "boolean", max_bits_per_byte).where("added").select("row.*")

@@ -49,6 +49,30 @@ def test_code_lengths_are_exact(identifier):
         assert list(bits) == pytest.approx([plain_code_length(training, text) for text in texts])
 
 
+def test_rare_grams_count_in_megabytes_of_training_text(spark):
+    training = [row["text"] for row in clean_documents(6000)] + ["Jq zK"]
+    assert sum(len(text.encode()) for text in training) > 3_000_000
+    trained = language_id.train_identifier(as_frame(spark, [{"lang": "aa", "text": text} for text in training]))
+    text = "Jq zK kalo mitu"
+    assert trained.code_lengths(pa.array([text]))[0, 0] == pytest.approx(plain_code_length(training, text))
+
+
+@pytest.mark.parametrize("max_nodes", [1, 600])
+def test_contexts_beyond_the_broadcast_bound_still_count(spark, identifier, max_nodes):
+    bounded = language_id.train_identifier(as_frame(spark, clean_documents(30)), max_nodes=max_nodes)
+    assert sum(len(level.grams) for tree in bounded.trees.values() for level in tree._levels) <= max_nodes
+    texts = [row["text"] for row in clean_documents(6, seed=9)]
+    texts += [None, "", "k", "schür жора 😀\0", "これは文章です。", "Kalo mitu 0123456789 #%&"]
+    documents = as_frame(spark, [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    found = language_id.identify_languages(documents, bounded).orderBy("doc_id")
+    expected = identifier.predict(pa.array(texts)).to_pylist()
+    assert records(found.select("lang_pred", "score", "bits_per_byte")) == [pytest.approx(row) for row in expected]
+    kept = language_id.keep_identified(documents, identifier, max_bits_per_byte=4).collect()
+    assert_rows(language_id.keep_identified(documents, bounded, max_bits_per_byte=4), map(tuple, kept))
+    with pytest.raises(ValueError, match="in a table"):
+        bounded.predict(pa.array(texts))
+
+
 def test_a_pruned_tree_is_still_a_distribution_in_every_context(spark):
     (tree, *_) = language_id.train_identifier(as_frame(spark, clean_documents(30)), max_nodes=3000).trees.values()
     for context in (b"kal", b"xal", b"xxl", b"xxx", b"\n\n\n"):
