@@ -1,12 +1,11 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words of a text, lower-cased in A-Z, and then an end token. The commonest tokens are outputs of their
-own, in classes by frequency. All others form the last class, which they share by their smoothed counts, so the
-model is a distribution over the whole vocabulary and one unknown token. As context, such a rare token is known by
-its last two bytes.
+Tokens are the words of a text, lower-cased in A-Z, and then an end token. Every token of the vocabulary is an output
+and a context of its own, and one more output stands for all unknown tokens. The commonest tokens are in classes by
+frequency. All others form the last class, in whose subclasses tokens with the same beginning lie together.
 
-The vocabulary is counted exactly and stays a table. Only its head, of bounded size, is broadcast; the other tokens
-find their counts through a join, in which no key is then frequent.
+The vocabulary is counted exactly and stays a table. Only its head, of bounded size, is broadcast as text; the other
+tokens find their outputs by a 64-bit key, and their counts through a join, in which no key is then frequent.
 """
 
 from __future__ import annotations
@@ -29,13 +28,15 @@ from lakeshape.llm.batches import (
     flat_bytes,
     map_batches,
     offsets_of,
+    ranges,
     runs_of,
+    scramble,
     segment_sums,
     sliced,
     text_function,
     with_ending,
 )
-from lakeshape.llm.maxent import MaxEnt
+from lakeshape.llm.maxent import ENDING_BITS, MaxEnt
 from lakeshape.operators.joins import lookup
 from lakeshape.storage import materialize
 
@@ -45,6 +46,7 @@ SMOOTHING = 0.5
 
 _SLICE_BYTES = 3 << 20
 _WEIGHT_SHARDS = 256
+_MIN_HASH_BITS = 12
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -56,17 +58,31 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(content[in_word], offsets_of(lengths)), np.searchsorted(starts, offsets)
 
 
+def token_keys(tokens: pa.Array) -> np.ndarray:
+    """Each token's first two bytes, followed by a 48-bit hash of all of its bytes."""
+    content, bounds = flat_bytes(tokens)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    placed = (ranges(np.ones_like(starts), lengths) << 8 | content).view(np.uint64)
+    hashes = np.add.reduceat(scramble(placed), starts) >> 16
+    beginnings = content[starts].astype(np.uint64) << 8 | content[starts + (lengths > 1)]
+    return (beginnings << 48 | hashes).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Predictor:
-    """What every task needs: the vocabulary's head, commonest first, its counts, and the model of contexts."""
+    """What every task needs: the vocabulary's head, commonest first, its counts, and the model of contexts.
+
+    ``rare_keys`` are the sorted keys of the last class's tokens, one per output. The unknown token comes after them.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
+    rare_keys: np.ndarray
     contexts: MaxEnt
 
     @property
     def rare(self) -> int:
-        """The output that stands for all rare tokens, and so the number of tokens with an output of their own."""
+        """The first output of the last class."""
         width = self.contexts.weights.shape[1]
         return (width - 1) * width
 
@@ -74,13 +90,24 @@ class Predictor:
         """Each token's place in the head, or -1."""
         return pc.index_in(tokens, value_set=self.tokens).fill_null(-1).to_numpy()
 
+    def outputs(self, tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """Each token's output."""
+        outputs, rare = ranks.astype(np.int64), np.flatnonzero((ranks < 0) | (ranks >= self.rare))
+        coded = tokens.take(rare).dictionary_encode()
+        keys, key_of = np.unique(token_keys(coded.dictionary), return_inverse=True)
+        places = np.searchsorted(self.rare_keys, keys)
+        if len(self.rare_keys):
+            places[self.rare_keys.take(places, mode="clip") != keys] = len(self.rare_keys)
+        outputs[rare] = self.rare + places[key_of][coded.indices.to_numpy()]
+        return outputs
+
     def events(self, tokens: pa.Array, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each token's output and the two tokens before it, with 0 for those before the start of its text."""
         content, bounds = flat_bytes(tokens)
         ending = content[bounds[1:] - 1] + 256 * (np.diff(bounds) > 1) * content[bounds[1:] - 2]
         events = np.empty((3, len(tokens)), np.int64)
-        events[0] = np.where((ranks >= 0) & (ranks < self.rare), ranks, self.rare)
-        earlier = 1 + events[0] + (events[0] == self.rare) * ending
+        events[0] = self.outputs(tokens, ranks)
+        earlier = (1 + events[0]) << ENDING_BITS | ending
         for back in (1, 2):
             events[back] = np.roll(earlier, 1)
             events[back, offsets[:-1]] = 0
@@ -120,14 +147,29 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return combine_counts(map(counted, sliced(batches, limit=_SLICE_BYTES)))
 
 
+def _key_counts(common: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "token"):
+        rare = batch.filter(pc.invert(pc.is_in(batch["token"].cast(pa.large_binary()), common)))
+        yield pa.record_batch({"key": token_keys(rare["token"]), "count": rare["count"]})
+
+
+def _last_class(vocabulary: DataFrame, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all tokens but the ``common`` ones, and their smoothed counts, then the unknown token's."""
+    rare = map_batches(vocabulary, partial(_key_counts, common), "key bigint, count bigint").toArrow().sort_by("key")
+    keys = rare["key"].to_numpy()
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    masses = segment_sums(rare["count"].to_numpy() + SMOOTHING, np.append(starts, len(keys)))
+    return keys[starts], np.append(masses, SMOOTHING)
+
+
 def _learn(shared: Broadcast[Predictor], rate: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     predictor = shared.value
     tokenized = (tokenize(batch["text"]) for batch in sliced(batches))
     events = (predictor.events(tokens, predictor.ranks(tokens), offsets) for tokens, offsets in tokenized)
     change, seen = predictor.contexts.learn(events, rate)
     if seen:
-        shards = [shard.tobytes() for shard in np.array_split(change.ravel(), _WEIGHT_SHARDS)]
-        yield pa.record_batch({"shard": np.arange(len(shards)), "seen": [seen] * len(shards), "change": shards})
+        for number, shard in enumerate(np.array_split(change.ravel(), _WEIGHT_SHARDS)):
+            yield pa.record_batch({"shard": [number], "seen": [seen], "change": [shard.tobytes()]})
 
 
 def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +193,7 @@ def _train_cycle(texts: DataFrame, predictor: Predictor, rate: float) -> MaxEnt:
 def train_language_model(
     documents: DataFrame,
     width: int = 64,
-    hash_bits: int = 12,
+    hash_bits: int | None = None,
     head_size: int = 1 << 18,
     cycles: int = 3,
     rate: float = 0.7,
@@ -160,9 +202,10 @@ def train_language_model(
     """Count all tokens, then learn from every document once, by iterative parameter mixing (McDonald et al. 2010).
 
     Each of the ``cycles`` takes its share of the documents where they lie, in tasks of about ``tokens_per_task``,
-    so no text is shuffled, and the learned weights depend slightly on the partitioning. The model has ``width``
-    classes of ``width`` outputs and 6 * ``width`` * 2 ** ``hash_bits`` weights. They and ``head_size`` tokens are
-    all that is collected and broadcast.
+    so no text is shuffled, and the learned weights depend slightly on the partitioning. Each decision has ``width``
+    options, and there are 8 * ``width`` * 2 ** ``hash_bits`` weights, by default at least 8 per distinct token. They,
+    a key and a share per distinct token, and ``head_size`` tokens are collected and broadcast, so memory grows with
+    the vocabulary.
     """
     spark = documents.sparkSession
     counts = map_batches(documents.select("text"), _count_tokens, "token binary, count bigint")
@@ -174,18 +217,22 @@ def train_language_model(
     common = vocabulary.where((F.col("count") >= total / (32 * head_size)) & (F.length("token") <= 64))
     head = common.orderBy(F.desc("count"), "token").limit(head_size).toArrow()
     tokens, head_counts = head["token"].combine_chunks().cast(pa.large_binary()), head["count"].to_numpy()
-    own_outputs = min(len(tokens), (width - 1) * width)
+    by_frequency = min(len(tokens), (width - 1) * width)
     masses = np.zeros((width, width))
-    masses.flat[:own_outputs] = head_counts[:own_outputs] + SMOOTHING
+    masses.flat[:by_frequency] = head_counts[:by_frequency] + SMOOTHING
     masses[-1, 0] = total_mass - masses.sum()
+    commonest = pa.concat_arrays([tokens[:by_frequency]])
+    rare_keys, rare_masses = _last_class(vocabulary, commonest)
 
-    model = MaxEnt.untrained(masses, hash_bits)
+    if hash_bits is None:
+        hash_bits = max(_MIN_HASH_BITS, (distinct // width).bit_length())
+    model = MaxEnt.untrained(masses, hash_bits, rare_masses)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / cycles / tokens_per_task))
     for number in range(cycles):
         share = documents.where(F.pmod(F.xxhash64("doc_id", "text"), cycles) == number).select("text").coalesce(tasks)
-        learner = Predictor(pa.concat_arrays([tokens[:own_outputs]]), head_counts[:own_outputs], model)
+        learner = Predictor(commonest, head_counts[:by_frequency], rare_keys, model)
         model = _train_cycle(share, learner, rate / (1 + number))
-    return LanguageModel(vocabulary, total, total_mass, Predictor(tokens, head_counts, model))
+    return LanguageModel(vocabulary, total, total_mass, Predictor(tokens, head_counts, rare_keys, model))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:

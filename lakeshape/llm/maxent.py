@@ -1,20 +1,24 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Goodman 2001, Mikolov 2011).
 
-An output is predicted in two decisions among ``width`` options each: its class, then its place in the class. A
-decision's logits are the log shares of its options, plus one row of weights for each feature of the context: the
-last token (bigram), the last two (trigram) and the one before the last (skip). Features find their rows by hash.
+An output is predicted in decisions among ``width`` options each: its class, then its place in the class. The last
+class holds any number of outputs, in as many levels of subclasses as they need. A decision's logits are the log
+shares of its options, plus one row of weights for each feature of the context: the last token (bigram), the last
+two (trigram), the one before the last (skip) and the last one's ending. Features find their rows by hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from lakeshape.llm.batches import offsets_of, scramble
 
-_FEATURES = 3
+# As context, a token is an integer whose lowest bits stand for its ending.
+ENDING_BITS = 16
+
+_FEATURES = 4
 _DECISIONS_IN_CACHE = 1_024
 _TOKENS_PER_STEP = 32_768
 
@@ -22,21 +26,23 @@ _TOKENS_PER_STEP = 32_768
 _MAX_WEIGHT = 8
 
 
-def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at(total, rows, values)``, in a few hundred whole-array steps instead of one per number.
+def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of each one's values, in a few hundred whole-array steps.
 
     Each frequent row sums its own values. The other rows take their first values together, then their second ones.
     """
-    by_row, counts = np.argsort(rows), np.bincount(rows)
-    frequent_first = np.argsort(-counts)[: np.count_nonzero(counts)]
-    starts, counts = offsets_of(counts)[frequent_first], counts[frequent_first]
-    sums, frequent = np.zeros((len(counts), values.shape[1]), values.dtype), np.count_nonzero(counts > 64)
+    by_row = np.argsort(rows)
+    starts = np.flatnonzero(np.diff(rows[by_row], prepend=-1))
+    counts = np.diff(starts, append=len(rows))
+    frequent_first = np.argsort(-counts)
+    starts, counts = starts[frequent_first], counts[frequent_first]
+    sums, frequent = values.take(by_row[starts], axis=0), np.count_nonzero(counts > 64)
     for n in range(frequent):
         sums[n] = values.take(by_row[starts[n] : starts[n] + counts[n]], axis=0).sum(axis=0)
-    for taken in range(counts[frequent:].max(initial=0)):
+    for taken in range(1, counts[frequent:].max(initial=0)):
         unfinished = slice(frequent, np.count_nonzero(counts > taken))
         sums[unfinished] += values.take(by_row[starts[unfinished] + taken], axis=0)
-    total[frequent_first] += sums
+    return rows[by_row[starts]], sums
 
 
 @dataclass(frozen=True)
@@ -45,28 +51,49 @@ class MaxEnt:
 
     log_shares: np.ndarray
     weights: np.ndarray
+    subclass_starts: Sequence[int] = ()
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The model that predicts outputs in proportion to ``masses``, a square with one row per class."""
-        options = np.vstack([masses.sum(axis=1), masses])
+    def untrained(cls, masses: np.ndarray, hash_bits: int, last_class: Sequence[float] = ()) -> MaxEnt:
+        """The model that predicts outputs in proportion to ``masses``, a square with one row per class.
+
+        The last row has a single mass, which the outputs from there on share in proportion to ``last_class``.
+        """
+        width, levels = len(masses), []
+        while len(last_class) > 1:
+            levels.append(np.pad(last_class, (0, -len(last_class) % width)).reshape(-1, width))
+            last_class = levels[-1].sum(axis=1)
+        options = np.vstack([masses.sum(axis=1), masses, *levels])
+        options /= np.maximum(options.sum(axis=1, keepdims=True), np.finfo(float).tiny)
         with np.errstate(divide="ignore"):
-            log_shares = np.log(options / np.maximum(options.sum(axis=1, keepdims=True), np.finfo(float).tiny))
-        return cls(log_shares.astype(np.float32), np.zeros((2 * _FEATURES << hash_bits, len(masses)), np.float32))
+            log_shares = np.log(options, out=options).astype(np.float32)
+        starts = 1 + width + offsets_of([len(level) for level in levels])[:-1]
+        return cls(log_shares, np.zeros((2 * _FEATURES << hash_bits, width), np.float32), starts.tolist())
+
+    def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The decisions that lead to the outputs: each one's event, its row of ``log_shares`` and its choice."""
+        width = self.weights.shape[1]
+        last_class = (width - 1) * width
+        classes, places = np.divmod(np.minimum(outputs, last_class), width)
+        has_options = np.isfinite(self.log_shares[1 : 1 + width]).sum(axis=1) > 1
+        within, deeper = np.flatnonzero(has_options[classes]), np.flatnonzero(outputs >= last_class)
+        steps = [(np.arange(len(outputs)), np.zeros_like(classes), classes)]
+        steps.append((within, classes[within] + 1, places[within]))
+        subclasses = outputs[deeper] - last_class
+        for start in self.subclass_starts:
+            subclasses, places = np.divmod(subclasses, width)
+            steps.append((deeper, start + subclasses, places))
+        return tuple(map(np.concatenate, zip(*steps, strict=True)))
 
     def _decide(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each decision's event, its rows of ``log_shares`` and of weights, its choice, and its options' chances."""
-        width, region = self.weights.shape[1], len(self.weights) // (2 * _FEATURES)
-        outputs, last, before = events
-        classes, places = np.divmod(outputs, width)
-        has_options = np.isfinite(self.log_shares[1:]).sum(axis=1) > 1
-        within = np.flatnonzero(has_options[classes])
-        event = np.concatenate([np.arange(len(outputs)), within])
-        question = np.concatenate([np.zeros_like(classes), classes[within] + 1])
-        choice = np.concatenate([classes, places[within]])
-        contexts = np.stack([last, last << 24 | before, before])[:, event] | question << 48
-        regions = np.arange(_FEATURES)[:, None] + _FEATURES * (question > 0)
-        rows = (scramble(contexts.view(np.uint64)).view(np.int64) & (region - 1)) + region * regions
+        region = len(self.weights) // (2 * _FEATURES)
+        event, question, choice = self._paths(events[0])
+        last, before = events[1:].astype(np.uint64)
+        features = scramble(np.stack([last, scramble(last) + before, before, last & (1 << ENDING_BITS) - 1]))
+        contexts = features.take(event, axis=1) + question.view(np.uint64)
+        regions = np.arange(_FEATURES)[:, None] + _FEATURES * (question > self.weights.shape[1])
+        rows = (scramble(contexts).view(np.int64) & (region - 1)) + region * regions
         chances = self.log_shares.take(question, axis=0)
         for start in range(0, len(event), _DECISIONS_IN_CACHE):
             some = chances[start : start + _DECISIONS_IN_CACHE]
@@ -85,15 +112,30 @@ class MaxEnt:
             gains.append(np.bincount(event, gain))
         return np.concatenate(gains)
 
-    def gradient(self, events: np.ndarray) -> np.ndarray:
-        """The gradient of the events' negative log-likelihood."""
+    def _sparse_gradient(self, events: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """For each feature, the rows of weights that the events use, and their gradient."""
         _, _, rows, choice, errors = self._decide(events)
         errors[np.arange(len(choice)), choice] -= 1
+        return (_sum_rows(feature, errors) for feature in rows)
+
+    def gradient(self, events: np.ndarray) -> np.ndarray:
+        """The gradient of the events' negative log-likelihood."""
         total = np.zeros_like(self.weights)
-        for feature in rows:
-            _add_rows(total, feature, errors)
+        for rows, slopes in self._sparse_gradient(events):
+            total[rows] = slopes
         return total
 
+    def _step(self, events: np.ndarray, squares: np.ndarray, rate: float) -> None:
+        """One AdaGrad step, in place, on the rows that the events use."""
+        for used, slopes in self._sparse_gradient(events):
+            for start in range(0, len(used), _DECISIONS_IN_CACHE):
+                rows, step = used[start : start + _DECISIONS_IN_CACHE], slopes[start : start + _DECISIONS_IN_CACHE]
+                squares[rows] = scale = squares.take(rows, axis=0) + np.square(step)
+                step *= -rate
+                step /= np.sqrt(scale, out=scale)
+                step += self.weights.take(rows, axis=0)
+                self.weights[rows] = np.clip(step, -_MAX_WEIGHT, _MAX_WEIGHT, out=step)
+
     def learn(self, batches: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
         """Take AdaGrad steps over batches of events. Returns the change of the weights and the number of events."""
         learner, seen = replace(self, weights=self.weights.copy()), 0
@@ -101,11 +143,6 @@ class MaxEnt:
         squares = np.full_like(self.weights, 16)
         for events in batches:
             for start in range(0, events.shape[1], _TOKENS_PER_STEP):
-                step = learner.gradient(events[:, start : start + _TOKENS_PER_STEP])
-                squares += np.square(step)
-                step *= -rate
-                step /= np.sqrt(squares)
-                step += learner.weights
-                np.clip(step, -_MAX_WEIGHT, _MAX_WEIGHT, out=learner.weights)
+                learner._step(events[:, start : start + _TOKENS_PER_STEP], squares, rate)
             seen += events.shape[1]
-        return learner.weights - self.weights, seen
+        return np.subtract(learner.weights, self.weights, out=learner.weights), seen

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeshape.llm.language_model import score_texts, train_language_model
@@ -75,6 +76,29 @@ def test_word_order_and_skipped_words_count(spark):
     assert fitting - 0.3 > mismatched > backwards
 
 
+def test_rare_words_with_the_same_ending_predict_and_are_predicted(spark):
+    common = " ".join(f"word{n}" for n in range(30))
+    texts = [common, common, "raining pouring", "singing dancing"] * 60
+    training = as_frame(spark, [{"doc_id": n, "text": text} for n, text in enumerate(texts)]).coalesce(1)
+    trained = train_language_model(training, width=4, head_size=20)
+    probes = ["raining pouring", "raining dancing", "singing pouring"]
+    scored = score_texts(as_frame(spark, [{"doc_id": n, "text": text} for n, text in enumerate(probes)]), trained)
+    fitting, other_output, other_context = (row["score"] for row in records(scored.orderBy("doc_id")))
+    assert fitting - 0.3 > max(other_output, other_context)
+
+    predictor, vocabulary = trained.predictor, trained.vocabulary.toArrow().to_pydict()
+    tokens = pa.array([*vocabulary["token"], b"unknown"], pa.large_binary())
+    outputs = predictor.outputs(tokens, predictor.ranks(tokens))
+    assert len(set(outputs)) == len(tokens)
+    gains = predictor.contexts.log_gains(np.array([(output, 0, 0) for output in outputs]).T)
+    assert np.exp(gains) @ (np.array([*vocabulary["count"], 0]) + 0.5) == pytest.approx(trained.total_mass, rel=1e-5)
+
+
+def test_the_weights_grow_with_the_vocabulary(spark):
+    wordy = as_frame(spark, [{"doc_id": 1, "text": " ".join(map(str, range(40_000)))}])
+    assert train_language_model(wordy, width=4, cycles=1).predictor.contexts.weights.size >= 8 * 40_000
+
+
 def test_a_model_without_training_text_knows_nothing(spark):
     scored = score_texts(as_frame(spark, [{"doc_id": 1, "text": "a b"}]), train_language_model(as_frame(spark, [])))
     assert_rows(scored, [(1, 3, 0, 0.0, 0.0)])
