@@ -13,14 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.llm.batches import (
-    combine_counts,
+    cut_by_weight,
     flat_bytes,
     map_batches,
+    offsets_of,
     owners,
+    ranges,
     runs_of,
     scramble,
     sliced,
@@ -31,6 +33,7 @@ from lakeshape.storage import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 
+_ENTRIES_IN_CACHE = 1 << 16
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -68,20 +71,50 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Examples:
-    """Documents as the rows of a sparse matrix of zeros and ones."""
+    """Documents as the rows of a sparse matrix of zeros and ones, stored column by column."""
 
     def __init__(self, present: pa.ListArray) -> None:
         self.count = len(present)
+        columns = present.flatten().to_numpy()
+        sizes = np.bincount(columns)
+        self._columns = np.flatnonzero(sizes)
+        self._sizes = sizes[self._columns]
+        self._starts = offsets_of(self._sizes)[:-1]
         self._rows = owners(pc.list_value_length(present).to_numpy())
-        self._columns = present.flatten().to_numpy().astype(np.intp)
+        self._rows |= np.left_shift(columns, 32, dtype=np.int64)
+        self._rows.sort()
+        self._rows &= (1 << 32) - 1
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each document's sum of weights. The last weight is the intercept."""
-        return np.bincount(self._rows, weights[self._columns], self.count) + weights[-1]
+        used = np.flatnonzero(weights[self._columns])
+        rows = self._rows[ranges(self._starts[used], self._sizes[used])]
+        return np.bincount(rows, np.repeat(weights[self._columns[used]], self._sizes[used]), self.count) + weights[-1]
 
     def mean_gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
         """The gradient of a mean loss, given its slope at each document's margin."""
-        return np.append(np.bincount(self._columns, slopes[self._rows], size - 1), slopes.sum()) / self.count
+        sums = np.append(np.zeros(size - 1), slopes.sum())
+        for some in cut_by_weight(self._sizes, _ENTRIES_IN_CACHE):
+            starts = self._starts[some]
+            rows = self._rows[starts[0] : starts[-1] + self._sizes[some][-1]]
+            sums[self._columns[some]] = np.add.reduceat(slopes.take(rows), starts - starts[0])
+        return sums / self.count
+
+
+def _chance_penalties(toxic: Examples, unlabelled: Examples, prior: float, features: int) -> np.ndarray:
+    """What each feature's weight costs, given that few confirmed documents share many features by chance.
+
+    It is the scale of the risk's sampling error, times the likelihood ratio of the feature being no commoner in
+    confirmed documents. So it fades with more documents and with clearer evidence.
+    """
+    hits, others = (each.count * each.mean_gradient(np.ones(each.count), features + 1) for each in (toxic, unlabelled))
+    share, both = toxic.count / (toxic.count + unlabelled.count), np.maximum(hits + others, 1)
+
+    def surprise(counts: np.ndarray, expected_share: float) -> np.ndarray:
+        return counts * np.log(np.maximum(counts, 1) / (both * expected_share))
+
+    evidence = (hits > share * both) * (surprise(hits, share) + surprise(others, 1 - share))
+    return prior / np.sqrt(toxic.count) * np.exp(-evidence[:-1])
 
 
 def minimize_risk(
@@ -91,8 +124,10 @@ def minimize_risk(
 
     The risk on clean text is estimated as that on unlabelled text, less the prior times that on toxic text. A
     negative estimate shows overfitting, so such a step raises the estimate instead. Feature weights stay
-    non-negative, so that harmless words can't outweigh an insult, and ``penalty`` keeps them sparse.
+    non-negative, so that harmless words can't outweigh an insult, and ``penalty`` keeps them sparse. Features
+    that may be telling only by chance pay more.
     """
+    penalties = penalty + _chance_penalties(toxic, unlabelled, prior, features)
     weights = np.append(np.zeros(features), -1.0)
     momentum, squares = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
@@ -101,7 +136,7 @@ def minimize_risk(
         clean_slope = unlabelled.mean_gradient(on_unlabelled * (1 - on_unlabelled), len(weights)) - toxic_slope
         clean_risk = on_unlabelled.mean() - prior * on_toxic.mean()
         gradient = clean_slope - toxic_slope if clean_risk >= 0 else -clean_slope
-        gradient[:-1] += penalty
+        gradient[:-1] += penalties
         momentum += 0.1 * (gradient - momentum)
         squares += (gradient**2 - squares) / min(step, 100)
         weights -= 0.1 * momentum / (np.sqrt(squares) + 1e-4)
@@ -121,36 +156,23 @@ class ToxicityClassifier:
         return pa.array(_sigmoid(Examples(_present(self.features, texts)).margins(self.weights)))
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(batch: pa.RecordBatch) -> pa.Table:
-        rows, features = text_features(batch["text"])
-        coded = pa.array(features).dictionary_encode()
-        pairs = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | rows)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[pairs.astype(np.int32)]
-        counts = np.bincount(2 * (pairs >> 32) + confirmed)
-        seen = np.flatnonzero(counts)
-        return pa.table({"feature": coded.dictionary.take(seen // 2), "confirmed": seen % 2 > 0, "count": counts[seen]})
-
-    return combine_counts(map(counted, sliced(batches)))
+def _distinct_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        yield pa.record_batch({"feature": pc.unique(text_features(batch["text"])[1])})
 
 
-def _telling_features(examples: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
-    """The features that are most clearly commoner in confirmed documents, by a log-likelihood ratio."""
+def _confirmed_features(examples: DataFrame) -> np.ndarray:
+    """Every feature of the confirmed documents; none if there are no unlabelled ones to compare them with."""
     (share,) = examples.agg(F.avg(F.col("confirmed").cast("int"))).first()
     if share in (None, 0, 1):
         return np.zeros(0, np.int64)
-    columns = "feature bigint, confirmed boolean, count bigint"
-    counts = map_batches(examples.select("text", "confirmed"), _count_features, columns).groupBy("feature")
-    totals = counts.agg(F.sum(F.expr("IF(confirmed, count, 0)")).alias("toxic"), F.sum("count").alias("all"))
+    features = map_batches(examples.where("confirmed").select("text"), _distinct_features, "feature bigint")
+    return np.sort(features.distinct().toArrow()["feature"].to_numpy())
 
-    def surprise(count: Column, expected_share: float) -> Column:
-        return F.zeroifnull(count * F.log(count / (F.col("all") * expected_share)))
 
-    evidence = surprise(F.col("toxic"), share) + surprise(F.col("all") - F.col("toxic"), 1 - share)
-    telling = totals.where((F.col("toxic") > share * F.col("all")) & (evidence >= min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(max_features)
-    return np.array([row.feature for row in best.collect()], np.int64)
+def _constant(score: float) -> ToxicityClassifier:
+    with np.errstate(divide="ignore"):
+        return ToxicityClassifier(np.zeros(0, np.int64), np.log([score]) - np.log1p(-score))
 
 
 def _draw_examples(documents: DataFrame, confirmed: DataFrame, max_examples: int) -> DataFrame:
@@ -164,26 +186,20 @@ def _draw_examples(documents: DataFrame, confirmed: DataFrame, max_examples: int
 
 
 def train_classifier(
-    documents: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_examples: int = 20_000,
-    max_features: int = 2_000,
-    min_evidence: float = 8.0,
+    documents: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 20_000
 ) -> ToxicityClassifier:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, given that a share ``prior`` of all is toxic.
 
     The fit sees at most ``max_examples`` confirmed and as many unlabelled documents, drawn by hash, and of each
-    only which of at most ``max_features`` features it has. Spark selects those beforehand. Without confirmed
-    documents, or if no feature reaches ``min_evidence``, every text gets the prior as its score.
+    which of the confirmed documents' features it has. The fit's penalty selects among all of those. Without
+    confirmed documents, or if the fit gives no feature a weight, every text gets the prior as its score.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must be from 0 to 1")
     examples = _draw_examples(documents, confirmed, max_examples)
-    features = _telling_features(examples, max_features, min_evidence)
+    features = _confirmed_features(examples)
     if not len(features):
-        with np.errstate(divide="ignore"):
-            return ToxicityClassifier(features, np.log([prior]) - np.log1p(-prior))
+        return _constant(prior)
     present = text_function(documents.sparkSession, lambda texts: _present(features, texts), "array<int>")
     reduced = materialize(examples.select("confirmed", "draw", present("text").alias("present")))
 
@@ -193,7 +209,7 @@ def train_classifier(
 
     weights = minimize_risk(fetch(True), fetch(False), prior, len(features))
     used = weights[:-1] > 0
-    return ToxicityClassifier(features[used], weights[np.append(used, True)])
+    return ToxicityClassifier(features[used], weights[np.append(used, True)]) if used.any() else _constant(prior)
 
 
 def score_toxicity(documents: DataFrame, classifier: ToxicityClassifier) -> DataFrame:

@@ -33,6 +33,16 @@ def test_unconfirmed_toxic_documents_are_found_wherever_the_insult_stands(spark,
     assert 0 < null == empty <= clean < 0.5 < insulting < 1
 
 
+def test_insults_are_learned_from_three_confirmed_documents_each(spark):
+    few = clean_documents(192)
+    for n, row in enumerate(few[::8]):
+        row["text"] += f" {INSULTS[n % 4]}"
+    documents = as_frame(spark, few)
+    classifier = toxicity.train_classifier(documents, documents.where("doc_id % 8 = 0 AND doc_id < 96"), prior=1 / 8)
+    found = toxicity.score_toxicity(documents, classifier).select("doc_id", "predicted")
+    assert_rows(found, [(n, int(n % 8 == 0)) for n in range(len(few))])
+
+
 def test_held_out_labels_are_never_learned(spark, rows, tmp_path):
     # The held-out labels are all wrong.
     labels = [{"doc_id": n, "toxic": int((n % 8 == 0) != (fold_of(n, 5) == 0))} for n in range(1000)]
