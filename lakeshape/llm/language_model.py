@@ -4,8 +4,8 @@ Tokens are the words of a text, lower-cased in A-Z, and then an end token. Every
 and a context of its own, and one more output stands for all unknown tokens. The commonest tokens are in classes by
 frequency. All others form the last class, in whose subclasses tokens with the same beginning lie together.
 
-The vocabulary is counted exactly and stays a table. Only its head, of bounded size, is broadcast as text; the other
-tokens find their outputs by a 64-bit key, and their counts through a join, in which no key is then frequent.
+The vocabulary is counted exactly and stays a table. Only its head, of bounded size, is broadcast, with the weights that
+choose a token of the head or a shard of the others. The shards, with the weights that choose within them, stay a table.
 """
 
 from __future__ import annotations
@@ -23,120 +23,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.llm.batches import (
-    binary_array,
     combine_counts,
     flat_bytes,
     map_batches,
-    offsets_of,
-    ranges,
-    runs_of,
-    scramble,
     segment_sums,
     sliced,
     text_function,
     with_ending,
 )
 from lakeshape.llm.maxent import ENDING_BITS, MaxEnt
-from lakeshape.operators.joins import lookup
+from lakeshape.llm.vocabulary_shards import (
+    PARCEL,
+    SMOOTHING,
+    Shard,
+    cut_shards,
+    deliver,
+    deliveries,
+    pack,
+    rows_of,
+    split_tokens,
+    token_keys,
+    train_shards,
+)
 from lakeshape.storage import materialize
 
 # This byte occurs in no UTF-8 text.
 END = b"\xff"
-SMOOTHING = 0.5
 
 _SLICE_BYTES = 3 << 20
-_WEIGHT_SHARDS = 256
+_WEIGHT_PARTS = 256
 _MIN_HASH_BITS = 12
-_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_MAX_HEAD_TOKEN_BYTES = 64
+
+# As context, a token beyond the head is a hash from this number up to twice as much.
+_HASHED_CONTEXTS = 1 << 31
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts in a row, and the offsets at which the texts meet."""
-    content, offsets = with_ending(*flat_bytes(pc.ascii_lower(texts)), b" " + END + b" ")
-    in_word = _IN_WORD.take(content)
-    starts, lengths = runs_of(in_word)
-    return binary_array(content[in_word], offsets_of(lengths)), np.searchsorted(starts, offsets)
-
-
-def token_keys(tokens: pa.Array) -> np.ndarray:
-    """Each token's first two bytes, followed by a 48-bit hash of all of its bytes."""
-    content, bounds = flat_bytes(tokens)
-    starts, lengths = bounds[:-1], np.diff(bounds)
-    placed = (ranges(np.ones_like(starts), lengths) << 8 | content).view(np.uint64)
-    hashes = np.add.reduceat(scramble(placed), starts) >> 16
-    beginnings = content[starts].astype(np.uint64) << 8 | content[starts + (lengths > 1)]
-    return (beginnings << 48 | hashes).view(np.int64)
+    return split_tokens(*with_ending(*flat_bytes(pc.ascii_lower(texts)), b" " + END + b" "))
 
 
 @dataclass(frozen=True)
 class Predictor:
     """What every task needs: the vocabulary's head, commonest first, its counts, and the model of contexts.
 
-    ``rare_keys`` are the sorted keys of the last class's tokens, one per output. The unknown token comes after them.
+    The model's outputs are the head's tokens, as numbered in ``head_outputs``, then the shards, which hold the keys
+    from ``first_keys`` to ``last_keys``, then the unknown token.
     """
 
     tokens: pa.Array
     counts: np.ndarray
-    rare_keys: np.ndarray
+    head_outputs: np.ndarray
+    first_shard: int
+    first_keys: np.ndarray
+    last_keys: np.ndarray
     contexts: MaxEnt
 
     @property
-    def rare(self) -> int:
-        """The first output of the last class."""
-        width = self.contexts.weights.shape[1]
-        return (width - 1) * width
+    def unknown(self) -> int:
+        """The output that stands for all unknown tokens."""
+        return self.first_shard + len(self.last_keys)
 
     def ranks(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place in the head, or -1."""
         return pc.index_in(tokens, value_set=self.tokens).fill_null(-1).to_numpy()
 
     def outputs(self, tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
-        """Each token's output."""
-        outputs, rare = ranks.astype(np.int64), np.flatnonzero((ranks < 0) | (ranks >= self.rare))
-        coded = tokens.take(rare).dictionary_encode()
-        keys, key_of = np.unique(token_keys(coded.dictionary), return_inverse=True)
-        places = np.searchsorted(self.rare_keys, keys)
-        if len(self.rare_keys):
-            places[self.rare_keys.take(places, mode="clip") != keys] = len(self.rare_keys)
-        outputs[rare] = self.rare + places[key_of][coded.indices.to_numpy()]
-        return outputs
+        """Each token's output. Whether a token in a shard's range is known, only that shard can tell."""
+        return self._outputs_and_contexts(tokens, ranks)[0]
+
+    def _outputs_and_contexts(self, tokens: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        outputs, beyond = np.append(self.head_outputs, self.unknown)[ranks], np.flatnonzero(ranks < 0)
+        keys = token_keys(tokens.take(beyond))
+        shards = np.searchsorted(self.last_keys, keys)
+        inside = keys >= np.append(self.first_keys, 0)[shards]
+        outputs[beyond[inside]] = self.first_shard + shards[inside]
+        contexts = 1 + outputs
+        contexts[beyond] = _HASHED_CONTEXTS + keys % _HASHED_CONTEXTS
+        return outputs, contexts
 
     def events(self, tokens: pa.Array, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each token's output and the two tokens before it, with 0 for those before the start of its text."""
         content, bounds = flat_bytes(tokens)
         ending = content[bounds[1:] - 1] + 256 * (np.diff(bounds) > 1) * content[bounds[1:] - 2]
         events = np.empty((3, len(tokens)), np.int64)
-        events[0] = self.outputs(tokens, ranks)
-        earlier = (1 + events[0]) << ENDING_BITS | ending
+        events[0], contexts = self._outputs_and_contexts(tokens, ranks)
+        earlier = contexts << ENDING_BITS | ending
         for back in (1, 2):
             events[back] = np.roll(earlier, 1)
             events[back, offsets[:-1]] = 0
-            earlier = events[back]
+            earlier = events[back] >> ENDING_BITS
         return events
 
+    def in_shards(self, events: np.ndarray) -> np.ndarray:
+        """Whether each event's output is a shard."""
+        return (events[0] >= self.first_shard) & (events[0] < self.unknown)
+
+    def parcels(self, tokens: pa.Array, events: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        """The events whose output is a shard, packed for it."""
+        sent = np.flatnonzero(self.in_shards(events))
+        shards, texts = self.last_keys[events[0, sent] - self.first_shard], np.searchsorted(offsets, sent, "right") - 1
+        return pack(shards, tokens.take(sent), events[:, sent], texts)
+
     def score(self, texts: pa.Array) -> pa.Array:
-        """Per text: its tokens' number, what context adds to its score, and what the head knows of their counts."""
+        """Per text: its tokens' number, and the sums over those that need no shard. The first has all the parcels."""
         tokens, offsets = tokenize(texts)
         ranks = self.ranks(tokens)
-        beyond = np.flatnonzero(ranks < 0)
-        others = tokens.take(beyond).cast(pa.binary())
+        events = self.events(tokens, ranks, offsets)
+        here = np.flatnonzero(~self.in_shards(events))
+        bounds, parcels = np.searchsorted(here, offsets), self.parcels(tokens, events, offsets).to_struct_array()
         found = {
             "n_tokens": np.diff(offsets),
-            "gain": segment_sums(self.contexts.log_gains(self.events(tokens, ranks, offsets)), offsets) / math.log(10),
-            "log_counts": segment_sums(np.append(np.log10(self.counts + SMOOTHING), 0)[ranks], offsets),
-            "others": pa.ListArray.from_arrays(np.searchsorted(beyond, offsets).astype(np.int32), others),
+            "n_known": segment_sums(ranks >= 0, offsets).astype(np.int64),
+            "log_counts": segment_sums(np.log10(np.append(self.counts, 0) + SMOOTHING)[ranks[here]], bounds),
+            "gain": segment_sums(self.contexts.log_gains(events[:, here]), bounds),
+            "parcels": pa.ListArray.from_arrays([0] + [len(parcels)] * len(texts), parcels),
         }
         return pa.record_batch(found).to_struct_array()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table of each ``token``'s ``count``, the sums of the plain and the smoothed counts, and the predictor."""
+    """A table of each ``token``'s ``count``, the sums of the plain and the smoothed counts, and the model's parts."""
 
     vocabulary: DataFrame
     train_tokens: int
     total_mass: float
     predictor: Predictor
+    shards: DataFrame
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,49 +162,76 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return combine_counts(map(counted, sliced(batches, limit=_SLICE_BYTES)))
 
 
-def _key_counts(common: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "token"):
-        rare = batch.filter(pc.invert(pc.is_in(batch["token"].cast(pa.large_binary()), common)))
-        yield pa.record_batch({"key": token_keys(rare["token"]), "count": rare["count"]})
-
-
-def _last_class(vocabulary: DataFrame, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of all tokens but the ``common`` ones, and their smoothed counts, then the unknown token's."""
-    rare = map_batches(vocabulary, partial(_key_counts, common), "key bigint, count bigint").toArrow().sort_by("key")
-    keys = rare["key"].to_numpy()
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    masses = segment_sums(rare["count"].to_numpy() + SMOOTHING, np.append(starts, len(keys)))
-    return keys[starts], np.append(masses, SMOOTHING)
+def _split_vocabulary(vocabulary: DataFrame, total: int, head_size: int) -> tuple[pa.Table, DataFrame]:
+    """The head, commonest first, and the table of all other tokens."""
+    # The first condition bounds the rows that the top-k has to merge, the second the bytes that it returns.
+    eligible = (F.col("count") >= total / (32 * head_size)) & (F.length("token") <= _MAX_HEAD_TOKEN_BYTES)
+    head = vocabulary.where(eligible).orderBy(F.desc("count"), "token").limit(head_size).toArrow()
+    if not len(head):
+        return head, vocabulary
+    token, count = head["token"][-1].as_py(), head["count"][-1].as_py()
+    later = (F.col("count") < count) | (F.col("count") == count) & (F.col("token") > F.lit(token))
+    return head, vocabulary.where(~eligible | later)
+
+
+def _untrained(head: pa.Table, shards: DataFrame, width: int, hash_bits: int | None) -> Predictor:
+    tokens, counts = head["token"].combine_chunks().cast(pa.large_binary()), head["count"].to_numpy()
+    spans = shards.select("first_key", "shard", "mass").toArrow().sort_by("shard")
+    first_keys, last_keys, shard_masses = (column.to_numpy() for column in spans.columns)
+    last_class = (width - 1) * width
+    by_frequency = min(len(tokens), last_class)
+    by_key = by_frequency + np.argsort(token_keys(tokens[by_frequency:]), kind="stable")
+    outputs = np.arange(len(tokens))
+    outputs[by_key] = last_class + np.arange(len(by_key))
+
+    rare_masses = np.concatenate([counts[by_key] + SMOOTHING, shard_masses, [SMOOTHING]])
+    masses = np.zeros((width, width))
+    masses.flat[:by_frequency] = counts[:by_frequency] + SMOOTHING
+    masses[-1, 0] = rare_masses.sum()
+    if hash_bits is None:
+        hash_bits = max(_MIN_HASH_BITS, ((len(tokens) + len(spans)) // width).bit_length())
+    model = MaxEnt.untrained(masses, hash_bits, rare_masses)
+    return Predictor(tokens, counts, outputs, last_class + len(by_key), first_keys, last_keys, model)
 
 
 def _learn(shared: Broadcast[Predictor], rate: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     predictor = shared.value
-    tokenized = (tokenize(batch["text"]) for batch in sliced(batches))
+    tokenized = (tokenize(batch["text"]) for batch in sliced(batches, limit=_SLICE_BYTES))
     events = (predictor.events(tokens, predictor.ranks(tokens), offsets) for tokens, offsets in tokenized)
     change, seen = predictor.contexts.learn(events, rate)
     if seen:
-        for number, shard in enumerate(np.array_split(change.ravel(), _WEIGHT_SHARDS)):
-            yield pa.record_batch({"shard": [number], "seen": [seen], "change": [shard.tobytes()]})
+        for number, part in enumerate(np.array_split(change.ravel(), _WEIGHT_PARTS)):
+            yield pa.record_batch({"part": [number], "seen": [seen], "change": [part.astype(np.float16).tobytes()]})
 
 
 def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, seen = 0.0, 0
     for learner in (row for batch in sliced(batches, "change") for row in batch.to_pylist()):
-        total += learner["seen"] * np.frombuffer(learner["change"], np.float32).astype(np.float64)
+        total += learner["seen"] * np.frombuffer(learner["change"], np.float16).astype(np.float64)
         seen += learner["seen"]
-    yield pa.record_batch({"shard": [key[0].as_py()], "change": [(total / seen).astype(np.float32).tobytes()]})
+    yield pa.record_batch({"part": [key[0].as_py()], "change": [(total / seen).astype(np.float32).tobytes()]})
 
 
 def _train_cycle(texts: DataFrame, predictor: Predictor, rate: float) -> MaxEnt:
-    """Let every partition learn from its own texts, and average the changes on the executors, shard by shard."""
+    """Let every partition learn from its own texts, and average the changes on the executors, part by part."""
     shared = texts.sparkSession.sparkContext.broadcast(predictor)
-    changes = map_batches(texts, partial(_learn, shared, rate), "shard bigint, seen bigint, change binary")
-    mean = changes.groupBy("shard").applyInArrow(_average, "shard bigint, change binary").toArrow().sort_by("shard")
+    changes = map_batches(texts, partial(_learn, shared, rate), "part bigint, seen bigint, change binary")
+    mean = changes.groupBy("part").applyInArrow(_average, "part bigint, change binary").toArrow().sort_by("part")
     shared.destroy()
     model, change = predictor.contexts, np.frombuffer(b"".join(mean["change"].to_pylist()), np.float32)
     return replace(model, weights=model.weights + change.reshape(model.weights.shape)) if len(change) else model
 
 
+def _parcels(shared: Broadcast[Predictor], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    predictor = shared.value
+    # A shard of one token has no choice to learn, however often that token occurs.
+    with_choice = pa.array(predictor.last_keys[predictor.first_keys < predictor.last_keys])
+    for batch in sliced(batches, limit=_SLICE_BYTES):
+        tokens, offsets = tokenize(batch["text"])
+        parcels = predictor.parcels(tokens, predictor.events(tokens, predictor.ranks(tokens), offsets), offsets)
+        yield parcels.filter(pc.is_in(parcels["shard"], with_choice))
+
+
 def train_language_model(
     documents: DataFrame,
     width: int = 64,
@@ -202,10 +244,10 @@ def train_language_model(
     """Count all tokens, then learn from every document once, by iterative parameter mixing (McDonald et al. 2010).
 
     Each of the ``cycles`` takes its share of the documents where they lie, in tasks of about ``tokens_per_task``,
-    so no text is shuffled, and the learned weights depend slightly on the partitioning. Each decision has ``width``
-    options, and there are 8 * ``width`` * 2 ** ``hash_bits`` weights, by default at least 8 per distinct token. They,
-    a key and a share per distinct token, and ``head_size`` tokens are collected and broadcast, so memory grows with
-    the vocabulary.
+    so no text is shuffled, and the learned weights depend slightly on the partitioning. There are ``width`` classes
+    and 8 * ``width`` * 2 ** ``hash_bits`` weights, by default at least 8 per output. They,
+    ``head_size`` tokens and two keys per shard are collected and broadcast. The other tokens' occurrences are
+    shuffled to their shards, which learn their own weights, at least 8 per token, and never leave the executors.
     """
     spark = documents.sparkSession
     counts = map_batches(documents.select("text"), _count_tokens, "token binary, count bigint")
@@ -213,51 +255,76 @@ def train_language_model(
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     total_mass = total + SMOOTHING * (distinct + 1)
 
-    # The first condition bounds the rows that the top-k has to merge, the second the bytes that it returns.
-    common = vocabulary.where((F.col("count") >= total / (32 * head_size)) & (F.length("token") <= 64))
-    head = common.orderBy(F.desc("count"), "token").limit(head_size).toArrow()
-    tokens, head_counts = head["token"].combine_chunks().cast(pa.large_binary()), head["count"].to_numpy()
-    by_frequency = min(len(tokens), (width - 1) * width)
-    masses = np.zeros((width, width))
-    masses.flat[:by_frequency] = head_counts[:by_frequency] + SMOOTHING
-    masses[-1, 0] = total_mass - masses.sum()
-    commonest = pa.concat_arrays([tokens[:by_frequency]])
-    rare_keys, rare_masses = _last_class(vocabulary, commonest)
+    head, tail = _split_vocabulary(vocabulary, total, head_size)
+    shards = cut_shards(tail, distinct - len(head), tokens_per_task)
+    predictor = _untrained(head, shards, width, hash_bits)
+    if distinct > len(head):
+        shared = spark.sparkContext.broadcast(predictor)
+        shards = train_shards(shards, map_batches(documents.select("text"), partial(_parcels, shared), PARCEL), rate)
+        shared.destroy()
 
-    if hash_bits is None:
-        hash_bits = max(_MIN_HASH_BITS, (distinct // width).bit_length())
-    model = MaxEnt.untrained(masses, hash_bits, rare_masses)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / cycles / tokens_per_task))
     for number in range(cycles):
         share = documents.where(F.pmod(F.xxhash64("doc_id", "text"), cycles) == number).select("text").coalesce(tasks)
-        learner = Predictor(commonest, head_counts[:by_frequency], rare_keys, model)
-        model = _train_cycle(share, learner, rate / (1 + number))
-    return LanguageModel(vocabulary, total, total_mass, Predictor(tokens, head_counts, rare_keys, model))
+        predictor = replace(predictor, contexts=_train_cycle(share, predictor, rate / (1 + number)))
+    return LanguageModel(vocabulary, total, total_mass, predictor, shards)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_parcels(shared: Broadcast[Predictor], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    predictor = shared.value
+    for row, delivered in deliveries(batches):
+        shard, output = Shard.from_row(row), predictor.first_shard + np.searchsorted(predictor.last_keys, row["shard"])
+        log_counts = np.log10(np.append(shard.counts, 0) + SMOOTHING)
+        for parcels in delivered:
+            events = shard.events(parcels)
+            known = events[0] >= 0
+            gains = predictor.contexts.log_gains(np.vstack([np.where(known, output, predictor.unknown), events[1:]]))
+            gains[known] += shard.contexts.log_gains(events[:, known])
+            rows, row_of = np.unique(rows_of(parcels), return_inverse=True)
+            sums = {
+                "row": rows,
+                "n_known": np.bincount(row_of[known], minlength=len(rows)),
+                "log_counts": np.bincount(row_of, log_counts[events[0]]),
+                "gain": np.bincount(row_of, gains),
+            }
+            yield pa.record_batch(sums)
+
+
+def _spread(shards: DataFrame, parcels: DataFrame, tokens_per_task: int) -> DataFrame:
+    """Deliver the parcels. A shard that gets more than ``tokens_per_task`` is copied, and each copy takes a part."""
+    needed = parcels.groupBy("shard").agg(F.ceil(F.sum("events") / tokens_per_task).alias("copies"))
+    crowded = needed.where("copies > 1").agg(F.map_from_entries(F.collect_list(F.struct("shard", "copies"))))
+    copies = F.coalesce(F.try_element_at(materialize(crowded.toDF("copies")).scalar(), "shard"), F.lit(1))
+    copied = shards.withColumn("copies", copies).withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    dealt = parcels.withColumn("copy", F.pmod(F.xxhash64("row"), copies))
+    return deliver(copied.drop("copies"), dealt, "shard", "copy")
+
+
+def score_texts(documents: DataFrame, model: LanguageModel, tokens_per_task: int = 3_000_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     The scores are log10 probabilities of the whole text: by smoothed counts alone, and by the model. A null or
     empty text is the end token alone. A model that has seen no text knows no token and scores everything 0.
+    Tokens beyond the head are scored at their shards, in groups of at most about ``tokens_per_task``.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model.predictor)
-    result = "struct<n_tokens: bigint, gain: double, log_counts: double, others: array<binary>>"
+    result = f"struct<n_tokens: bigint, n_known: bigint, log_counts: double, gain: double, parcels: array<{PARCEL}>>"
     score = text_function(spark, lambda texts: shared.value.score(texts), result, _SLICE_BYTES)
     scored = documents.select("doc_id", score("text").alias("found"))
-    scored = materialize(scored.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")))
-
-    others = lookup(scored.select("row", F.explode("others").alias("token")), model.vocabulary, "token")
-    rest = others.groupBy("row").agg(
-        F.count_if(F.isnull("count")).alias("unknown"),
-        F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("other_log_counts"),
-    )
-    base = F.col("log_counts") + F.zeroifnull("other_log_counts") - F.col("n_tokens") * math.log10(model.total_mass)
+    # Rows are numbered consecutively within a task, so a parcel finds its texts from the row that carries it.
+    scored = materialize(scored.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")), "zstd")
+
+    delivered = _spread(model.shards, scored.select("row", F.inline("parcels")), tokens_per_task)
+    sums, schema = ("n_known", "log_counts", "gain"), "row bigint, n_known bigint, log_counts double, gain double"
+    answers = map_batches(delivered, partial(_score_parcels, shared), schema)
+    rest = answers.groupBy("row").agg(*(F.sum(name).alias(f"other_{name}") for name in sums))
+    n_known, log_counts, gain = (F.col(name) + F.zeroifnull(f"other_{name}") for name in sums)
+    base = log_counts - F.col("n_tokens") * math.log10(model.total_mass)
     return scored.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
+        n_known.alias("n_known"),
         base.alias("base_score"),
-        F.least(base + F.col("gain"), F.lit(0.0)).alias("score"),
+        F.least(base + gain / math.log(10), F.lit(0.0)).alias("score"),
     )

@@ -1,19 +1,21 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Goodman 2001, Mikolov 2011).
 
-An output is predicted in decisions among ``width`` options each: its class, then its place in the class. The last
-class holds any number of outputs, in as many levels of subclasses as they need. A decision's logits are the log
-shares of its options, plus one row of weights for each feature of the context: the last token (bigram), the last
-two (trigram), the one before the last (skip) and the last one's ending. Features find their rows by hash.
+An output is predicted in decisions among ``width`` options each: its class, then its place in the class. A decision's
+logits are the log shares of its options, plus one row of weights for each feature of the context: the last token
+(bigram), the last two (trigram), the one before the last (skip) and the last one's ending. The last class holds any
+number of outputs, in subclasses that are halved until one output is left. A choice between two halves takes a single
+weight per feature, so an output among n costs log2(n) of them. Features find their rows and single weights by hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
-from lakeshape.llm.batches import offsets_of, scramble
+from lakeshape.llm.batches import scramble
 
 # As context, a token is an integer whose lowest bits stand for its ending.
 ENDING_BITS = 16
@@ -22,6 +24,9 @@ _FEATURES = 4
 _DECISIONS_IN_CACHE = 1_024
 _TOKENS_PER_STEP = 32_768
 
+# The 15 weights that a feature has in so many levels of subclasses lie together, in one cache line.
+_LEVELS_PER_BLOCK = 4
+
 # Keeps every option's chance within the range of single precision.
 _MAX_WEIGHT = 8
 
@@ -31,7 +36,7 @@ def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     Each frequent row sums its own values. The other rows take their first values together, then their second ones.
     """
-    by_row = np.argsort(rows)
+    by_row = np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0))), kind="stable")
     starts = np.flatnonzero(np.diff(rows[by_row], prepend=-1))
     counts = np.diff(starts, append=len(rows))
     frequent_first = np.argsort(-counts)
@@ -45,13 +50,35 @@ def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows[by_row[starts]], sums
 
 
+def _features(events: np.ndarray) -> np.ndarray:
+    """The hashes of the events' contexts, one row per feature."""
+    last, before = events[1:].astype(np.uint64)
+    return scramble(np.stack([last, scramble(last) + before, before, last & (1 << ENDING_BITS) - 1]))
+
+
+def _singles(weights: np.ndarray) -> np.ndarray:
+    """A view of the weights' second half, which serves the subclasses, with one row per feature."""
+    return weights.reshape(2 * _FEATURES, -1)[_FEATURES:]
+
+
+def _odds_against(masses: Sequence[float]) -> np.ndarray:
+    """For each subclass, its sibling's mass over its own. Subclass n has the halves 2n and 2n + 1."""
+    size = 1 << max(len(masses) - 1, 0).bit_length()
+    tree = np.zeros(2 * size)
+    tree[size : size + len(masses)] = masses
+    halves = tree.reshape(-1, 2)
+    while size := size // 2:
+        tree[size : 2 * size] = halves[size : 2 * size].sum(axis=1)
+    return np.divide(halves[:, ::-1].ravel(), tree, out=np.zeros_like(tree), where=tree > 0).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """A model over events, which are columns of three integers: the output, the last token and the one before."""
 
     log_shares: np.ndarray
     weights: np.ndarray
-    subclass_starts: Sequence[int] = ()
+    subclass_odds: np.ndarray
 
     @classmethod
     def untrained(cls, masses: np.ndarray, hash_bits: int, last_class: Sequence[float] = ()) -> MaxEnt:
@@ -59,62 +86,89 @@ class MaxEnt:
 
         The last row has a single mass, which the outputs from there on share in proportion to ``last_class``.
         """
-        width, levels = len(masses), []
-        while len(last_class) > 1:
-            levels.append(np.pad(last_class, (0, -len(last_class) % width)).reshape(-1, width))
-            last_class = levels[-1].sum(axis=1)
-        options = np.vstack([masses.sum(axis=1), masses, *levels])
+        options = np.vstack([masses.sum(axis=1), masses])
         options /= np.maximum(options.sum(axis=1, keepdims=True), np.finfo(float).tiny)
         with np.errstate(divide="ignore"):
             log_shares = np.log(options, out=options).astype(np.float32)
-        starts = 1 + width + offsets_of([len(level) for level in levels])[:-1]
-        return cls(log_shares, np.zeros((2 * _FEATURES << hash_bits, width), np.float32), starts.tolist())
+        weights = np.zeros((2 * _FEATURES << hash_bits, len(masses)), np.float32)
+        return cls(log_shares, weights, _odds_against(last_class))
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The exponentials of the rows of weights. They are used far more often than they change."""
+        return np.exp(self.weights[: len(self.weights) // 2])
 
     def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The decisions that lead to the outputs: each one's event, its row of ``log_shares`` and its choice."""
+        """The decisions on class and place: each one's event, its row of ``log_shares`` and its choice."""
         width = self.weights.shape[1]
-        last_class = (width - 1) * width
-        classes, places = np.divmod(np.minimum(outputs, last_class), width)
-        has_options = np.isfinite(self.log_shares[1 : 1 + width]).sum(axis=1) > 1
-        within, deeper = np.flatnonzero(has_options[classes]), np.flatnonzero(outputs >= last_class)
-        steps = [(np.arange(len(outputs)), np.zeros_like(classes), classes)]
-        steps.append((within, classes[within] + 1, places[within]))
-        subclasses = outputs[deeper] - last_class
-        for start in self.subclass_starts:
-            subclasses, places = np.divmod(subclasses, width)
-            steps.append((deeper, start + subclasses, places))
-        return tuple(map(np.concatenate, zip(*steps, strict=True)))
+        classes, places = np.divmod(np.minimum(outputs, (width - 1) * width), width)
+        questions, choices = np.append(np.zeros_like(classes), classes + 1), np.append(classes, places)
+        has_options = np.isfinite(self.log_shares).sum(axis=1) > 1
+        asked = np.flatnonzero(has_options[questions])
+        return asked % len(outputs), questions[asked], choices[asked]
+
+    def _halvings(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The choices between subclasses, for a few events at a time, with one row per level.
+
+        Yields the events, each feature's single weights, the chosen sides as -1 or 1, and the odds against those
+        sides without and with the context.
+        """
+        width, weights, size = self.weights.shape[1], _singles(self.weights), len(self.subclass_odds) // 2
+        deeper = np.flatnonzero(events[0] >= (width - 1) * width)
+        leaves = events[0, deeper] - (width - 1) * width + size
+        multipliers = scramble(~_features(events[:, deeper])) | 1
+        levels, bits = np.arange(size.bit_length() - 1)[:, None], weights.shape[1].bit_length() - 1
+        in_block = levels[::-1] % _LEVELS_PER_BLOCK
+        for start in range(0, len(deeper), _DECISIONS_IN_CACHE):
+            some = slice(start, start + _DECISIONS_IN_CACHE)
+            chosen = leaves[some] >> levels
+            blocks = chosen >> in_block + 1
+            slots = multipliers[:, None, some] * blocks.view(np.uint64)
+            slots >>= 64 - bits
+            slots, sides = slots.view(np.int64), 2 * (chosen & 1).astype(np.float32) - 1
+            slots ^= (chosen >> 1) - (blocks - 1 << in_block) & (1 << bits) - 1
+            logits = sum(map(np.take, weights, slots)).clip(-_FEATURES * _MAX_WEIGHT, _FEATURES * _MAX_WEIGHT)
+            plain = self.subclass_odds.take(chosen)
+            yield deeper[some], slots, sides, plain, plain * np.exp(-sides * logits)
 
     def _decide(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each decision's event, its rows of ``log_shares`` and of weights, its choice, and its options' chances."""
+        """Each decision's event, its rows of ``log_shares`` and of weights, and its choice."""
         region = len(self.weights) // (2 * _FEATURES)
         event, question, choice = self._paths(events[0])
-        last, before = events[1:].astype(np.uint64)
-        features = scramble(np.stack([last, scramble(last) + before, before, last & (1 << ENDING_BITS) - 1]))
-        contexts = features.take(event, axis=1) + question.view(np.uint64)
-        regions = np.arange(_FEATURES)[:, None] + _FEATURES * (question > self.weights.shape[1])
-        rows = (scramble(contexts).view(np.int64) & (region - 1)) + region * regions
-        chances = self.log_shares.take(question, axis=0)
-        for start in range(0, len(event), _DECISIONS_IN_CACHE):
-            some = chances[start : start + _DECISIONS_IN_CACHE]
-            for feature in rows[:, start : start + _DECISIONS_IN_CACHE]:
-                some += self.weights.take(feature, axis=0)
-            np.exp(some, out=some)
-            some /= np.einsum("ij->i", some)[:, None]
-        return event, question, rows, choice, chances
+        contexts = _features(events).take(event, axis=1) + question.view(np.uint64)
+        rows = (scramble(contexts).view(np.int64) & (region - 1)) + region * np.arange(_FEATURES)[:, None]
+        return event, question, rows, choice
+
+    def _weigh(self, question: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a few decisions at a time: their options' masses in context, and the sum of each one's."""
+        shares = np.exp(self.log_shares)
+        for start in range(0, len(question), _DECISIONS_IN_CACHE):
+            some = slice(start, start + _DECISIONS_IN_CACHE)
+            masses = shares.take(question[some], axis=0)
+            for feature in rows[:, some]:
+                masses *= self._factors.take(feature, axis=0)
+            yield some, masses, np.einsum("ij->i", masses)
 
     def log_gains(self, events: np.ndarray) -> np.ndarray:
         """The natural log of how much likelier each output is in its context than by its share alone."""
-        gains = []
+        gains = np.zeros(events.shape[1])
         for start in range(0, events.shape[1], _TOKENS_PER_STEP):
-            event, question, _, choice, chances = self._decide(events[:, start : start + _TOKENS_PER_STEP])
-            gain = np.log(chances[np.arange(len(choice)), choice]) - self.log_shares[question, choice]
-            gains.append(np.bincount(event, gain))
-        return np.concatenate(gains)
+            some, own = events[:, start : start + _TOKENS_PER_STEP], gains[start : start + _TOKENS_PER_STEP]
+            event, question, rows, choice = self._decide(some)
+            chances = np.empty(len(event), np.float32)
+            for part, masses, totals in self._weigh(question, rows):
+                chances[part] = masses[np.arange(len(masses)), choice[part]] / totals
+            own += np.bincount(event, np.log(chances) - self.log_shares[question, choice], len(own))
+            for event, _, _, plain, odds in self._halvings(some):
+                own[event] += np.log((1 + plain) / (1 + odds)).sum(axis=0, dtype=np.float64)
+        return gains
 
     def _sparse_gradient(self, events: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
         """For each feature, the rows of weights that the events use, and their gradient."""
-        _, _, rows, choice, errors = self._decide(events)
+        _, question, rows, choice = self._decide(events)
+        errors = np.empty((len(choice), self.weights.shape[1]), np.float32)
+        for some, masses, totals in self._weigh(question, rows):
+            np.einsum("ij,i->ij", masses, 1 / totals, out=errors[some])
         errors[np.arange(len(choice)), choice] -= 1
         return (_sum_rows(feature, errors) for feature in rows)
 
@@ -123,6 +177,9 @@ class MaxEnt:
         total = np.zeros_like(self.weights)
         for rows, slopes in self._sparse_gradient(events):
             total[rows] = slopes
+        for _, slots, sides, _, odds in self._halvings(events):
+            for feature, used in zip(_singles(total), slots, strict=True):
+                np.subtract.at(feature, used, sides * odds / (1 + odds))
         return total
 
     def _step(self, events: np.ndarray, squares: np.ndarray, rate: float) -> None:
@@ -135,14 +192,29 @@ class MaxEnt:
                 step /= np.sqrt(scale, out=scale)
                 step += self.weights.take(rows, axis=0)
                 self.weights[rows] = np.clip(step, -_MAX_WEIGHT, _MAX_WEIGHT, out=step)
+                self._factors[rows] = np.exp(step, out=step)
+
+    def _step_subclasses(self, events: np.ndarray, curvatures: np.ndarray, rate: float) -> None:
+        """Diagonal Newton steps, in place. They shrink faster than AdaGrad's, whose noise would add up over levels."""
+        # An unpickled array has its own copy of its type, which makes ``np.add.at`` many times slower. Views shed it.
+        singles = _singles(self.weights.view(np.float32)), _singles(curvatures.view(np.float32))
+        for _, slots, sides, _, odds in self._halvings(events):
+            missed = (odds / (1 + odds)).view(np.float32)
+            step, curvature = (rate * sides * missed).ravel(), (missed * (1 - missed)).ravel()
+            for weights, sums, used in zip(*singles, slots, strict=True):
+                np.add.at(sums, used.ravel(), curvature)
+                np.add.at(weights, used.ravel(), step / sums.take(used.ravel()))
 
     def learn(self, batches: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
-        """Take AdaGrad steps over batches of events. Returns the change of the weights and the number of events."""
+        """Take steps over batches of events. Returns the change of the weights and the number of events."""
         learner, seen = replace(self, weights=self.weights.copy()), 0
         # Starting above zero damps the steps of features that have been seen only a few times.
-        squares = np.full_like(self.weights, 16)
+        scales = np.full_like(self.weights, 16)
+        # AdaGrad divides by the root, so both kinds of step start out equally long.
+        np.sqrt(_singles(scales), out=_singles(scales))
         for events in batches:
             for start in range(0, events.shape[1], _TOKENS_PER_STEP):
-                learner._step(events[:, start : start + _TOKENS_PER_STEP], squares, rate)
+                learner._step(events[:, start : start + _TOKENS_PER_STEP], scales, rate)
+                learner._step_subclasses(events[:, start : start + _TOKENS_PER_STEP], scales, rate)
             seen += events.shape[1]
         return np.subtract(learner.weights, self.weights, out=learner.weights), seen

@@ -1,6 +1,7 @@
 """Counts against plain Python, the gradient against differences, and likelihood on held-out texts."""
 
 import math
+import pickle
 from collections import Counter
 from dataclasses import replace
 
@@ -102,3 +103,47 @@ def test_the_weights_grow_with_the_vocabulary(spark):
 def test_a_model_without_training_text_knows_nothing(spark):
     scored = score_texts(as_frame(spark, [{"doc_id": 1, "text": "a b"}]), train_language_model(as_frame(spark, [])))
     assert_rows(scored, [(1, 3, 0, 0.0, 0.0)])
+
+
+def test_the_gradient_is_the_slope_of_the_likelihood_within_the_last_class(model):
+    model = replace(MaxEnt.untrained(MASSES, hash_bits=2, last_class=[3, 1, 1, 1.5, 0.5]), weights=model.weights)
+    events = np.array([(12, 1, 2), (15, 1, 2), (15, 1, 2), (16, 4, 1), (13, 0, 0)]).T
+    step = 1e-3 * np.random.default_rng(1).normal(size=model.weights.shape).astype(np.float32)
+    below, above = (replace(model, weights=model.weights + sign * step).log_gains(events).sum() for sign in (-1, 1))
+    assert (model.gradient(events) * step).sum() == pytest.approx((below - above) / 2, rel=0.01)
+
+
+def test_the_vocabulary_beyond_the_head_grows_the_shards_and_not_the_broadcast(spark):
+    def trained(words):
+        wordy = as_frame(spark, [{"doc_id": 1, "text": " ".join(map(str, range(words)))}])
+        return train_language_model(wordy, width=4, head_size=100, cycles=1)
+
+    small, large = trained(2_000), trained(100_000)
+    assert len(pickle.dumps(large.predictor)) < 1.1 * len(pickle.dumps(small.predictor))
+    shards = records(large.shards)
+    assert sum(len(shard["tokens"].split()) for shard in shards) == 100_001
+    assert max(len(shard["tokens"].split()) for shard in shards) < 10_000
+    assert sum(np.count_nonzero(np.frombuffer(shard["weights"], np.float16)) for shard in shards) >= 8 * 100_000
+
+
+def test_shards_choose_by_context_and_complete_the_distribution(spark):
+    words = [f"rare{n}" for n in range(400)]
+    texts = ["left right " * 100, " ".join(words), *["left rare1", "right rare2"] * 40]
+    training = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    trained = train_language_model(as_frame(spark, training), width=4, head_size=3, cycles=1)
+    predictor = trained.predictor
+
+    # With the broadcast weights at zero, all that context adds to a score comes from within a shard.
+    blank = replace(predictor.contexts, weights=np.zeros_like(predictor.contexts.weights))
+    shards_alone = replace(trained, predictor=replace(predictor, contexts=blank))
+    unknown = [f"rare{n}" for n in range(400, 420)]
+    probes = [{"doc_id": n, "text": f"left {word}"} for n, word in enumerate(words + unknown)]
+    frame = as_frame(spark, probes).repartition(4)
+    scored, spread = (records(score_texts(frame, shards_alone, size).orderBy("doc_id")) for size in (1_000, 3))
+    assert_counts(spread, probes, training)
+    assert [row["score"] for row in spread] == pytest.approx([row["score"] for row in scored])
+    gains = np.array([row["score"] - row["base_score"] for row in scored])
+    masses = np.array([41.5 if word in ("rare1", "rare2") else 1.5 for word in words])
+    assert gains[1] > 0.03 and gains.min() < -0.3
+    assert 10 ** gains[:400] @ masses == pytest.approx(masses.sum(), rel=1e-5)
+    assert gains[400:] == pytest.approx(0, abs=1e-5)
