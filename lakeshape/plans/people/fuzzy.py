@@ -11,7 +11,7 @@ How far to trust each pattern is learnt from the applicants whose application ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.functions.keys import email_key, name_words, phone_key
@@ -42,40 +42,73 @@ _PLAUSIBLE = f"IF(ambiguous, {_NAME_AND_CHANNEL}, name_match > 0 OR net_agreemen
 _EVIDENT = f"({_NAME_AND_CHANNEL}) OR (name_match > 0 AND least(email_match, phone_match) >= 0)"
 
 
-def _comparable(people: DataFrame, person: str) -> DataFrame:
-    """Each field's exact form, and the forms that similar values have in common.
+def _hashed(word: str) -> str:
+    return f"CAST(IF({word} = '', 0, xxhash64({word})) AS decimal(38,0))"
 
-    A name is the sum of its words' hashes, which ignores their order and counts repeats. Its variants leave out one
-    letter or one space, or nothing, so names one typing error apart share one. The ``mailbox``, the letters before
-    the '@', outlives a change of provider.
-    """
 
-    def hashed(word: str) -> str:
-        return f"CAST(IF({word} = '', 0, xxhash64({word})) AS decimal(38,0))"
+def _comparable(people: DataFrame, person: str) -> DataFrame:
+    """Each field's exact form, and what similar values are found by.
 
-    whole = f"aggregate(words, CAST(0 AS decimal(38,0)), (sum, word) -> sum + {hashed('word')})"
-    shortened = hashed("overlay(word, '', at, 1)")
-    joined = f"{hashed('words[n] || word')} - {hashed('words[n]')}"
-    less_a_letter = f"transform(sequence(1, length(word)), at -> {shortened} - {hashed('word')})"
-    less_a_space = f"transform(filter(words, (word, n) -> n > 0), (word, n) -> {joined} - {hashed('word')})"
-    changes = f"array_distinct(concat(array(0), flatten(transform(words, word -> {less_a_letter})), {less_a_space}))"
+    A name is the sum of the hashes of its ``words``, which ignores their order and counts repeats. The ``mailbox``,
+    the letters before the '@', outlives a change of provider.
+    """
+    whole = f"aggregate(words, CAST(0 AS decimal(38,0)), (sum, word) -> sum + {_hashed('word')})"
     mailbox = F.regexp_replace(F.substring_index("email", "@", 1), r"\P{L}+", "")
     return (
         people.select(person, name_words("full_name"), email_key("email_address"), phone_key("telephone"))
         .toDF(person, "words", "email", "phone")
         .withColumn("name", F.expr(whole))
-        .select(
-            person,
-            F.expr("nullif(name, 0) AS name"),
-            F.expr(f"transform({changes}, change -> name + change) AS name_variants"),
-            "email",
-            F.nullif(mailbox, F.lit("")).alias("mailbox"),
-            "phone",
-        )
+        .withColumns({"name": F.expr("nullif(name, 0)"), "mailbox": F.nullif(mailbox, F.lit(""))})
+        .withColumn("spelling", F.xxhash64("words"))
+    )
+
+
+def _name_variants() -> Column:
+    """Each ``variant`` of a name, less one letter, one space or nothing. Names one typing error apart share one.
+
+    A name has the variants that keep their spaces in ``any_order`` of its words.
+    """
+
+    def variants(changes: str, any_order: bool) -> str:
+        names = f"array_remove(transform(array_distinct({changes}), change -> name + change), 0)"
+        return f"transform({names}, other -> struct(xxhash64({SIMILAR}, other) AS variant, {any_order} AS any_order))"
+
+    shortened = _hashed("overlay(word, '', at, 1)")
+    joined = f"{_hashed('words[n] || word')} - {_hashed('words[n]')}"
+    less_a_letter = f"transform(sequence(1, length(word)), at -> {shortened} - {_hashed('word')})"
+    less_a_space = f"transform(filter(words, (word, n) -> n > 0), (word, n) -> {joined} - {_hashed('word')})"
+    same_spaces = f"concat(array(0), flatten(transform(words, word -> {less_a_letter})))"
+    return F.expr(f"concat({variants(same_spaces, True)}, {variants(less_a_space, False)})")
+
+
+def _name_links(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
+    """For each side's distinct spellings of names, the terms under which they meet ``similar_names`` of the other.
+
+    Most variants join no two different names and give no term. Where a variant's contacts are just the bearers of one
+    name, applicants ask for that name itself. So few variants are left to be combined with addresses and numbers.
+    """
+    named = ("spelling", "name", "words")
+    both = applicants.selectExpr("true AS asking", *named).union(contacts.selectExpr("false", *named))
+    names = both.where("name IS NOT NULL").distinct().withColumn("name_key", F.xxhash64(F.lit(SAME), "name"))
+    variants = names.select("asking", "spelling", "name_key", F.inline_outer(_name_variants()))
+    # The names that share a variant are a letter away from it, so a window holds few, however many people bear them.
+    sharing, contact = Window.partitionBy("variant"), ~F.col("asking")
+    figures = {
+        "lowest": F.min(F.when(contact, F.col("name_key"))).over(sharing),
+        "highest": F.max(F.when(contact, F.col("name_key"))).over(sharing),
+        "by_all_bearers": F.max(contact & F.col("any_order")).over(sharing),
+        "joins": F.max("asking").over(sharing) & (F.min("name_key").over(sharing) < F.max("name_key").over(sharing)),
+    }
+    return (
+        variants.withColumns(figures)
+        .withColumn("one_name", F.expr("lowest = highest AND by_all_bearers"))
+        .where("joins AND IF(asking, lowest < highest OR lowest != name_key, NOT one_name)")
+        .groupBy("asking", "spelling")
+        .agg(F.expr("collect_set(IF(one_name, lowest, variant)) AS similar_names"))
     )
 
 
-def _terms(value: str, variants: str, asking: bool) -> Column:
+def _terms(value: str, similar: str, asking: bool) -> Column:
     """The ``level`` and ``term`` of each way in which a field can agree. Equal terms give at least that level."""
 
     def term(level: int, *parts: object) -> str:
@@ -85,19 +118,20 @@ def _terms(value: str, variants: str, asking: bool) -> Column:
     # An applicant who lacks the field has it unknown with every contact; one who has it, with those who lack it.
     without = [term(UNKNOWN, DIFFERENT)] if asking else [anything, lacking]
     plain = [term(SAME, SAME, value), anything, *([lacking] if asking else [])]
-    similar = f"transform({variants}, variant -> {term(SIMILAR, SIMILAR, 'variant')})"
+    similar = f"transform({similar}, term -> struct({SIMILAR} AS level, term AS term))"
     return F.expr(f"IF({value} IS NULL, array({', '.join(without)}), concat(array({', '.join(plain)}), {similar}))")
 
 
-def _search_keys(people: DataFrame, person: str, asking: bool) -> DataFrame:
+def _search_keys(people: DataFrame, name_links: DataFrame, person: str, asking: bool) -> DataFrame:
     """One row per person and combination of terms: its ``search_key``, and the levels that it stands for."""
-    terms = _comparable(people, person).select(
+    mailboxes = f"transform(array_compact(array(mailbox)), box -> xxhash64({SIMILAR}, box))"
+    terms = lookup(people, name_links.where(F.col("asking") == asking), "spelling").select(
         person,
-        _terms("name", "array_remove(name_variants, 0)", asking).alias("name_match"),
-        _terms("email", "array_compact(array(mailbox))", asking).alias("email_match"),
-        _terms("phone", "array()", asking).alias("phone_match"),
+        _terms("name", "coalesce(similar_names, array())", asking).alias("name_match"),
+        _terms("email", mailboxes, asking).alias("email_match"),
+        _terms("phone", "CAST(array() AS array<bigint>)", asking).alias("phone_match"),
     )
-    # The combinations multiply the rows about a hundredfold, so they are made after a shuffle.
+    # The combinations multiply the rows by some tens, so they are made after a shuffle.
     terms = terms.hint("rebalance")
     for field in _EVIDENCE:
         terms = terms.withColumn(field, F.explode_outer(field))
@@ -111,11 +145,14 @@ def best_patterns(applicants: DataFrame, contacts: DataFrame) -> DataFrame:
     ``person_id`` is the contact with that pattern. If there are several, it is the lowest, and ``ambiguous`` is true.
     """
     some_agreement = F.greatest(*_EVIDENCE) > UNKNOWN
-    holders = _search_keys(contacts, "person_id", asking=False).where(some_agreement).groupBy("search_key")
+    applicants, contacts = _comparable(applicants, "person_id_oa"), _comparable(contacts, "person_id")
+    name_links = materialize(_name_links(applicants, contacts))
+    holders = _search_keys(contacts, name_links, "person_id", asking=False).where(some_agreement).groupBy("search_key")
     index = holders.agg(F.min("person_id").alias("lowest"), F.max("person_id").alias("highest"))
-    asked = _search_keys(applicants, "person_id_oa", asking=True).where(some_agreement)
+    asked = _search_keys(applicants, name_links, "person_id_oa", asking=True).where(some_agreement)
+    # Spark takes the keys to be as small as the columns that they are made from, and would broadcast them.
     patterns = (
-        lookup(asked, index, "search_key", "inner", hot=True)
+        lookup(asked, index.hint("merge"), "search_key", "inner", hot=True)
         .groupBy("person_id_oa", *_EVIDENCE)
         .agg(F.min("lowest").alias("person_id"), F.expr("min(lowest) < max(highest) AS ambiguous"))
         .withColumn("net_agreement", F.expr(" + ".join(_EVIDENCE)))

@@ -16,7 +16,7 @@ from lakeshape.plans.people.contacts import random_ints
 from lakeshape.plans.people.fuzzy import best_patterns, fuzzy_applicant_match, fuzzy_match_quality
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
-from tests.support import assert_rows, read_table, records
+from tests.support import assert_rows, executed_plan, read_table, records
 
 
 def test_distinct_estimates_are_within_five_percent(spark, source):
@@ -181,6 +181,20 @@ def test_search_keys_find_the_patterns_that_comparing_all_pairs_finds(spark, tab
     assert_rows(best_patterns(*sides).drop("net_agreement", "outdone"), expected)
 
 
+def test_search_keys_are_not_broadcast_however_small_the_tables_look(spark, sample_source):
+    sides = (open_tables(spark, sample_source).entity(name) for name in ("applicant", "contact"))
+    joins = [step for step in executed_plan(best_patterns(*sides)).splitlines() if "Join [search_key" in step]
+    assert joins
+    assert not any("Broadcast" in step for step in joins)
+
+
+def test_a_missing_space_finds_only_the_namesake_with_that_order_of_words(spark, tables):
+    contacts = people("person_id", ("Lopez Maria",), ("Maria Lopez",))
+    source = tables(crm_contact=contacts, oa_applicant=people("person_id_oa", ("MariaLopez",), ("Mara Lopez",)))
+    sides = (open_tables(spark, source).entity(name) for name in ("applicant", "contact"))
+    assert_rows(best_patterns(*sides).select("person_id_oa", "person_id", "ambiguous"), [(0, 1, False), (1, 0, True)])
+
+
 def test_a_typo_at_the_end_of_a_very_long_name_is_seen_through(spark, tables):
     name = "".join(random.Random(1).choices("abcdñ🎓", k=50_000))
     source = tables(
