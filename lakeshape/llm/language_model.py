@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from lakeshape.llm.batches import (
     with_ending,
 )
 from lakeshape.llm.maxent import ENDING_BITS, MaxEnt
+from lakeshape.llm.token_index import TokenIndex
 from lakeshape.llm.vocabulary_shards import (
     PARCEL,
     SMOOTHING,
@@ -85,9 +86,13 @@ class Predictor:
         """The output that stands for all unknown tokens."""
         return self.first_shard + len(self.last_keys)
 
+    @cached_property
+    def _head(self) -> TokenIndex:
+        return TokenIndex(self.tokens)
+
     def ranks(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place in the head, or -1."""
-        return pc.index_in(tokens, value_set=self.tokens).fill_null(-1).to_numpy()
+        return self._head.places(tokens)
 
     def outputs(self, tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
         """Each token's output. Whether a token in a shard's range is known, only that shard can tell."""
@@ -137,7 +142,7 @@ class Predictor:
             "n_tokens": np.diff(offsets),
             "n_known": segment_sums(ranks >= 0, offsets).astype(np.int64),
             "log_counts": segment_sums(np.log10(np.append(self.counts, 0) + SMOOTHING)[ranks[here]], bounds),
-            "gain": segment_sums(self.contexts.log_gains(events[:, here]), bounds),
+            "gain": segment_sums(self.contexts.log_gains(events.take(here, axis=1, mode="clip")), bounds),
             "parcels": pa.ListArray.from_arrays([0] + [len(parcels)] * len(texts), parcels),
         }
         return pa.record_batch(found).to_struct_array()

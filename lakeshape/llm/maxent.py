@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,7 +23,9 @@ ENDING_BITS = 16
 
 _FEATURES = 4
 _DECISIONS_IN_CACHE = 1_024
+_ROWS_IN_CACHE = 512
 _TOKENS_PER_STEP = 32_768
+_CACHE_LINE = 64
 
 # The 15 weights that a feature has in so many levels of subclasses lie together, in one cache line.
 _LEVELS_PER_BLOCK = 4
@@ -31,29 +34,68 @@ _LEVELS_PER_BLOCK = 4
 _MAX_WEIGHT = 8
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and the sum of each one's values, in a few hundred whole-array steps.
+def _aligned(rows: int, width: int, values: np.ndarray | float | None = None) -> np.ndarray:
+    """A new single-precision array that starts on a cache line, so that its rows and blocks span the fewest lines."""
+    space = np.empty(4 * rows * width + _CACHE_LINE, np.uint8)
+    array = np.ndarray((rows, width), np.float32, space, -space.ctypes.data % _CACHE_LINE)
+    if values is not None:
+        array[:] = values
+    return array
 
-    Each frequent row sums its own values. The other rows take their first values together, then their second ones.
+
+def _get_rows(table: np.ndarray, rows: np.ndarray, buffer: np.ndarray) -> np.ndarray:
+    """The table's ``rows``, at the start of the buffer. In its default mode, ``take`` would copy them twice."""
+    return table.take(rows, axis=0, out=buffer[: len(rows)], mode="clip")
+
+
+def _set_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Replace the table's ``rows``, copying each as one item."""
+    item = f"V{table.itemsize * table.shape[1]}"
+    table.view(item).put(rows, values.view(item))
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of up to 31 bits in ascending order, and where each came from. Equal ones keep their order."""
+    bits = len(keys).bit_length()
+    both = keys.astype(np.min_scalar_type(int(keys.max(initial=0)) << bits | 1 << 31))
+    both <<= bits
+    both |= np.arange(len(keys), dtype=both.dtype)
+    both.sort()
+    return (both >> bits).astype(np.int64), (both & (1 << bits) - 1).astype(np.int64)
+
+
+def _sum_rows(rows: np.ndarray, values: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few distinct rows at a time, and in a reused array each one's sum of the ``values`` at its ``places``.
+
+    ``values`` ends in zeros. Rows with about equally many values are padded with those and summed together.
     """
-    by_row = np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(rows[by_row], prepend=-1))
-    counts = np.diff(starts, append=len(rows))
-    frequent_first = np.argsort(-counts)
-    starts, counts = starts[frequent_first], counts[frequent_first]
-    sums, frequent = values.take(by_row[starts], axis=0), np.count_nonzero(counts > 64)
-    for n in range(frequent):
-        sums[n] = values.take(by_row[starts[n] : starts[n] + counts[n]], axis=0).sum(axis=0)
-    for taken in range(1, counts[frequent:].max(initial=0)):
-        unfinished = slice(frequent, np.count_nonzero(counts > taken))
-        sums[unfinished] += values.take(by_row[starts[unfinished] + taken], axis=0)
-    return rows[by_row[starts]], sums
-
-
-def _features(events: np.ndarray) -> np.ndarray:
-    """The hashes of the events' contexts, one row per feature."""
+    rows, by_row = _sort(rows)
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) > 0)
+    rows, counts, places = rows[starts], np.diff(starts, append=len(rows)), places.take(by_row, mode="clip")
+    grain = 1 << np.maximum(np.frexp(counts)[1] - 3, 0)
+    padded, order = _sort((counts + grain - 1) & -grain)
+    summed_at, groups = _sort(order)[1], []
+    for first, last in pairwise(np.flatnonzero(np.diff(padded, prepend=0, append=0)).tolist()):
+        turns, alike = np.arange(padded[first])[:, None], order[first:last]
+        own = places.take(starts[alike] + turns, mode="clip")
+        np.putmask(own, turns >= counts[alike], len(values) - 1)
+        size = max(1, _DECISIONS_IN_CACHE // len(turns))
+        groups += [(first + start, own[:, start : start + size].copy()) for start in range(0, len(alike), size)]
+    width = values.shape[1]
+    sums, buffer = _aligned(len(rows), width), _aligned(padded.max(initial=_DECISIONS_IN_CACHE), width)
+    for start, own in groups:
+        gathered = _get_rows(values, own.ravel(), buffer).reshape(*own.shape, width)
+        np.add.reduce(gathered, out=sums[start : start + own.shape[1]], initial=None)
+    for start in range(0, len(rows), _ROWS_IN_CACHE):
+        some = slice(start, start + _ROWS_IN_CACHE)
+        yield rows[some], _get_rows(sums, summed_at[some], buffer)
+
+
+def _features(events: np.ndarray) -> list[np.ndarray]:
+    """For each feature, the hashes of the events' contexts."""
     last, before = events[1:].astype(np.uint64)
-    return scramble(np.stack([last, scramble(last) + before, before, last & (1 << ENDING_BITS) - 1]))
+    bigram = scramble(last)
+    return [bigram, *map(scramble, (bigram + before, before, last & (1 << ENDING_BITS) - 1))]
 
 
 def _singles(weights: np.ndarray) -> np.ndarray:
@@ -93,19 +135,25 @@ class MaxEnt:
         weights = np.zeros((2 * _FEATURES << hash_bits, len(masses)), np.float32)
         return cls(log_shares, weights, _odds_against(last_class))
 
+    def __setstate__(self, state: dict) -> None:
+        """Align the weights that a task receives."""
+        vars(self).update(state, weights=_aligned(*state["weights"].shape, state["weights"]))
+
     @cached_property
     def _factors(self) -> np.ndarray:
         """The exponentials of the rows of weights. They are used far more often than they change."""
-        return np.exp(self.weights[: len(self.weights) // 2])
+        rows = self.weights[: len(self.weights) // 2]
+        return np.exp(rows, out=_aligned(*rows.shape))
 
     def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The decisions on class and place: each one's event, its row of ``log_shares`` and its choice."""
         width = self.weights.shape[1]
-        classes, places = np.divmod(np.minimum(outputs, (width - 1) * width), width)
-        questions, choices = np.append(np.zeros_like(classes), classes + 1), np.append(classes, places)
-        has_options = np.isfinite(self.log_shares).sum(axis=1) > 1
-        asked = np.flatnonzero(has_options[questions])
-        return asked % len(outputs), questions[asked], choices[asked]
+        outputs = np.minimum(outputs, (width - 1) * width)
+        classes, has_options = outputs // width, np.isfinite(self.log_shares).sum(axis=1) > 1
+        on_class, on_place = np.arange(len(outputs) * has_options[0]), np.flatnonzero(has_options[1:][classes])
+        within = classes[on_place]
+        choices = np.append(classes[: len(on_class)], outputs[on_place] - within * width)
+        return np.append(on_class, on_place), np.append(np.zeros_like(on_class), within + 1), choices
 
     def _halvings(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The choices between subclasses, for a few events at a time, with one row per level.
@@ -116,61 +164,93 @@ class MaxEnt:
         width, weights, size = self.weights.shape[1], _singles(self.weights), len(self.subclass_odds) // 2
         deeper = np.flatnonzero(events[0] >= (width - 1) * width)
         leaves = events[0, deeper] - (width - 1) * width + size
-        multipliers = scramble(~_features(events[:, deeper])) | 1
+        features = _features(np.stack([field[deeper] for field in events]))
+        multipliers = np.stack([scramble(~feature) | 1 for feature in features])
         levels, bits = np.arange(size.bit_length() - 1)[:, None], weights.shape[1].bit_length() - 1
-        in_block = levels[::-1] % _LEVELS_PER_BLOCK
+        block_of, in_block = np.divmod(levels[::-1], _LEVELS_PER_BLOCK)
         for start in range(0, len(deeper), _DECISIONS_IN_CACHE):
             some = slice(start, start + _DECISIONS_IN_CACHE)
             chosen = leaves[some] >> levels
-            blocks = chosen >> in_block + 1
-            slots = multipliers[:, None, some] * blocks.view(np.uint64)
-            slots >>= 64 - bits
-            slots, sides = slots.view(np.int64), 2 * (chosen & 1).astype(np.float32) - 1
-            slots ^= (chosen >> 1) - (blocks - 1 << in_block) & (1 << bits) - 1
-            logits = sum(map(np.take, weights, slots)).clip(-_FEATURES * _MAX_WEIGHT, _FEATURES * _MAX_WEIGHT)
-            plain = self.subclass_odds.take(chosen)
+            halved = chosen >> 1
+            blocks = multipliers[:, None, some] * halved[::-_LEVELS_PER_BLOCK].view(np.uint64)
+            blocks >>= 64 - bits
+            halved &= (1 << in_block) - 1 & (1 << bits) - 1
+            halved |= 1 << in_block & (1 << bits) - 1
+            slots, logits = [], np.zeros(chosen.shape, np.float32)
+            for own_weights, own_blocks in zip(weights, blocks.view(np.int64), strict=True):
+                used = own_blocks.take(block_of.ravel(), axis=0)
+                used ^= halved
+                logits += own_weights.take(used, mode="wrap")
+                slots.append(used)
+            logits.clip(-_FEATURES * _MAX_WEIGHT, _FEATURES * _MAX_WEIGHT, out=logits)
+            sides = 2 * (chosen.astype(np.int32) & 1).astype(np.float32) - 1
+            plain = self.subclass_odds.take(chosen, mode="wrap")
             yield deeper[some], slots, sides, plain, plain * np.exp(-sides * logits)
 
     def _decide(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each decision's event, its rows of ``log_shares`` and of weights, and its choice."""
         region = len(self.weights) // (2 * _FEATURES)
         event, question, choice = self._paths(events[0])
-        contexts = _features(events).take(event, axis=1) + question.view(np.uint64)
-        rows = (scramble(contexts).view(np.int64) & (region - 1)) + region * np.arange(_FEATURES)[:, None]
+        rows = np.empty((_FEATURES, len(event)), np.int64)
+        for number, feature in enumerate(_features(events)):
+            hashes = scramble(feature.take(event, mode="clip") + question.view(np.uint64))
+            np.add(hashes.view(np.int64) & (region - 1), region * number, out=rows[number])
         return event, question, rows, choice
 
     def _weigh(self, question: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For a few decisions at a time: their options' masses in context, and the sum of each one's."""
-        shares = np.exp(self.log_shares)
-        for start in range(0, len(question), _DECISIONS_IN_CACHE):
-            some = slice(start, start + _DECISIONS_IN_CACHE)
-            masses = shares.take(question[some], axis=0)
+        """For a few decisions at a time: their options' masses in context, in a reused array, and each one's sum."""
+        shares = _aligned(*self.log_shares.shape, np.exp(self.log_shares))
+        products, factors = (_aligned(_ROWS_IN_CACHE, shares.shape[1]) for _ in range(2))
+        for start in range(0, len(question), _ROWS_IN_CACHE):
+            some = slice(start, min(start + _ROWS_IN_CACHE, len(question)))
+            masses = _get_rows(shares, question[some], products)
             for feature in rows[:, some]:
-                masses *= self._factors.take(feature, axis=0)
+                masses *= _get_rows(self._factors, feature, factors)
             yield some, masses, np.einsum("ij->i", masses)
 
+    def _chances(self, question: np.ndarray, rows: np.ndarray, choice: np.ndarray) -> np.ndarray:
+        """The chance of each decision's choice. Neighbours that differ only in their choice are weighed once."""
+        differs = np.diff(question, prepend=-1) != 0
+        differs[1:] |= (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+        firsts, kinds = np.flatnonzero(differs), np.cumsum(differs) - 1
+        bounds, chances = np.append(firsts, len(choice)), np.empty(len(choice), np.float32)
+        for part, masses, totals in self._weigh(question[firsts], rows.take(firsts, axis=1, mode="clip")):
+            some = slice(bounds[part.start], bounds[part.stop])
+            own = kinds[some] - part.start
+            chances[some] = masses.ravel()[own * masses.shape[1] + choice[some]] / totals[own]
+        return chances
+
     def log_gains(self, events: np.ndarray) -> np.ndarray:
         """The natural log of how much likelier each output is in its context than by its share alone."""
-        gains = np.zeros(events.shape[1])
-        for start in range(0, events.shape[1], _TOKENS_PER_STEP):
-            some, own = events[:, start : start + _TOKENS_PER_STEP], gains[start : start + _TOKENS_PER_STEP]
+        # Ordered by the low bits of their contexts, events mostly use the weights that their neighbours do.
+        order = _sort((events[1] >> ENDING_BITS & 0x1FFFF) << 14 | events[2] & 0x3FFF)[1]
+        gains = np.empty(len(order))
+        for start in range(0, len(order), _TOKENS_PER_STEP):
+            chosen = order[start : start + _TOKENS_PER_STEP]
+            some, own = np.stack([field[chosen] for field in events]), np.zeros(len(chosen))
             event, question, rows, choice = self._decide(some)
-            chances = np.empty(len(event), np.float32)
-            for part, masses, totals in self._weigh(question, rows):
-                chances[part] = masses[np.arange(len(masses)), choice[part]] / totals
-            own += np.bincount(event, np.log(chances) - self.log_shares[question, choice], len(own))
+            log_shares = self.log_shares.ravel()[question * self.log_shares.shape[1] + choice]
+            own += np.bincount(event, np.log(self._chances(question, rows, choice)) - log_shares, len(own))
             for event, _, _, plain, odds in self._halvings(some):
                 own[event] += np.log((1 + plain) / (1 + odds)).sum(axis=0, dtype=np.float64)
+            gains[chosen] = own
         return gains
 
-    def _sparse_gradient(self, events: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        """For each feature, the rows of weights that the events use, and their gradient."""
+    def _sparse_gradient(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of weights that the events use, a few at a time, and their gradient."""
         _, question, rows, choice = self._decide(events)
-        errors = np.empty((len(choice), self.weights.shape[1]), np.float32)
-        for some, masses, totals in self._weigh(question, rows):
-            np.einsum("ij,i->ij", masses, 1 / totals, out=errors[some])
-        errors[np.arange(len(choice)), choice] -= 1
-        return (_sum_rows(feature, errors) for feature in rows)
+        # Decisions after the same token share rows, so side by side they keep the memory reads close together.
+        order, places = _sort(rows[0])[1], np.empty_like(choice)
+        places[order], choice = np.arange(len(order)), choice[order]
+        errors = _aligned(len(choice) + 1, self.weights.shape[1])
+        errors[-1] = 0
+        chosen = np.arange(len(choice)) * errors.shape[1] + choice
+        for some, masses, totals in self._weigh(question[order], rows.take(order, axis=1, mode="clip")):
+            masses *= (1 / totals)[:, None]
+            errors[some] = masses
+            errors.ravel()[chosen[some]] -= 1
+        for feature in rows:
+            yield from _sum_rows(feature, errors, places)
 
     def gradient(self, events: np.ndarray) -> np.ndarray:
         """The gradient of the events' negative log-likelihood."""
@@ -184,15 +264,16 @@ class MaxEnt:
 
     def _step(self, events: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """One AdaGrad step, in place, on the rows that the events use."""
-        for used, slopes in self._sparse_gradient(events):
-            for start in range(0, len(used), _DECISIONS_IN_CACHE):
-                rows, step = used[start : start + _DECISIONS_IN_CACHE], slopes[start : start + _DECISIONS_IN_CACHE]
-                squares[rows] = scale = squares.take(rows, axis=0) + np.square(step)
-                step *= -rate
-                step /= np.sqrt(scale, out=scale)
-                step += self.weights.take(rows, axis=0)
-                self.weights[rows] = np.clip(step, -_MAX_WEIGHT, _MAX_WEIGHT, out=step)
-                self._factors[rows] = np.exp(step, out=step)
+        buffers = [_aligned(_ROWS_IN_CACHE, self.weights.shape[1]) for _ in range(2)]
+        for rows, step in self._sparse_gradient(events):
+            scale = _get_rows(squares, rows, buffers[0])
+            scale += np.square(step, out=buffers[1][: len(rows)])
+            _set_rows(squares, rows, scale)
+            step *= -rate
+            step /= np.sqrt(scale, out=scale)
+            step += _get_rows(self.weights, rows, buffers[0])
+            _set_rows(self.weights, rows, step.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=step))
+            _set_rows(self._factors, rows, np.exp(step, out=step))
 
     def _step_subclasses(self, events: np.ndarray, curvatures: np.ndarray, rate: float) -> None:
         """Diagonal Newton steps, in place. They shrink faster than AdaGrad's, whose noise would add up over levels."""
@@ -203,18 +284,19 @@ class MaxEnt:
             step, curvature = (rate * sides * missed).ravel(), (missed * (1 - missed)).ravel()
             for weights, sums, used in zip(*singles, slots, strict=True):
                 np.add.at(sums, used.ravel(), curvature)
-                np.add.at(weights, used.ravel(), step / sums.take(used.ravel()))
+                np.add.at(weights, used.ravel(), step / sums.take(used.ravel(), mode="wrap"))
 
     def learn(self, batches: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
         """Take steps over batches of events. Returns the change of the weights and the number of events."""
-        learner, seen = replace(self, weights=self.weights.copy()), 0
+        learner, seen = replace(self, weights=_aligned(*self.weights.shape, self.weights)), 0
         # Starting above zero damps the steps of features that have been seen only a few times.
-        scales = np.full_like(self.weights, 16)
+        scales = _aligned(*self.weights.shape, 16)
         # AdaGrad divides by the root, so both kinds of step start out equally long.
         np.sqrt(_singles(scales), out=_singles(scales))
         for events in batches:
-            for start in range(0, events.shape[1], _TOKENS_PER_STEP):
-                learner._step(events[:, start : start + _TOKENS_PER_STEP], scales, rate)
-                learner._step_subclasses(events[:, start : start + _TOKENS_PER_STEP], scales, rate)
+            # The two kinds of step share no weight, so each has the cache to itself for a whole batch.
+            for step in (learner._step, learner._step_subclasses):
+                for start in range(0, events.shape[1], _TOKENS_PER_STEP):
+                    step(events[:, start : start + _TOKENS_PER_STEP], scales, rate)
             seen += events.shape[1]
         return np.subtract(learner.weights, self.weights, out=learner.weights), seen

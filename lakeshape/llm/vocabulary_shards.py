@@ -44,12 +44,11 @@ _SHARD_TOKENS = 1 << 16
 _SHARD_BYTES = 4 << 20
 _MIN_SHARDS = 32
 _SAMPLES_PER_SHARD = 32
-_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 def split_tokens(content: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words of flat texts that end in white space, and the offsets at which the texts meet."""
-    in_word = _IN_WORD.take(content)
+    in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
     starts, lengths = runs_of(in_word)
     return binary_array(content[in_word], offsets_of(lengths)), np.searchsorted(starts, offsets)
 

@@ -7,11 +7,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lakeshape.llm.language_model import score_texts, train_language_model
 from lakeshape.llm.maxent import MaxEnt
 from lakeshape.llm.queries import text_likelihoods
+from lakeshape.llm.token_index import TokenIndex
 from tests.llm.corpus import as_frame, ascii_lower, fold_of, words_of
 from tests.support import assert_rows, read_table, records
 
@@ -147,3 +149,38 @@ def test_shards_choose_by_context_and_complete_the_distribution(spark):
     assert gains[1] > 0.03 and gains.min() < -0.3
     assert 10 ** gains[:400] @ masses == pytest.approx(masses.sum(), rel=1e-5)
     assert gains[400:] == pytest.approx(0, abs=1e-5)
+
+
+def test_the_head_is_not_hashed_again_for_each_batch(spark, monkeypatch):
+    wordy = as_frame(spark, [{"doc_id": 1, "text": " ".join(map(str, range(500)))}])
+    predictor, hashed, index_in = train_language_model(wordy, width=4, cycles=1).predictor, [], pc.index_in
+
+    def counted(tokens, value_set):
+        hashed.append(len(value_set))
+        return index_in(tokens, value_set=value_set)
+
+    monkeypatch.setattr(pc, "index_in", counted)
+    assert [predictor.score(pa.array([f"{n} new"]))[0]["n_known"].as_py() for n in range(10)] == [2] * 10
+    assert sum(hashed) <= len(predictor.tokens)
+
+
+@pytest.mark.parametrize("listed", [0, 1, 5_000])
+def test_the_token_index_tells_apart_every_byte_and_length(listed):
+    # Made-up tokens that are mostly zero bytes, so that many differ only in one byte or in their length.
+    chance = np.random.default_rng(2)
+    spellings = chance.choice(np.uint8([0, 16, 255]), (40_000, 20), p=[0.8, 0.1, 0.1])
+    tokens = [spelling[: 1 + n % 20].tobytes() for n, spelling in enumerate(spellings)]
+    places = {token: place for place, token in enumerate(list(dict.fromkeys(tokens))[::2][:listed])}
+    found = TokenIndex(pa.array(list(places), pa.large_binary())).places(pa.array(tokens, pa.large_binary()))
+    assert found.tolist() == [places.get(token, -1) for token in tokens]
+
+
+def test_events_count_the_same_together_as_alone(model):
+    model = replace(MaxEnt.untrained(MASSES, hash_bits=2, last_class=[7 / 40] * 40), weights=model.weights)
+    chance = np.random.default_rng(3)
+    distinct = np.stack([chance.choice([*range(6), *range(12, 52)], 60), *chance.integers(0, 5, (2, 60))])
+    drawn = chance.zipf(1.3, 3_000) % 60
+    gains = np.concatenate([model.log_gains(event[:, None]) for event in distinct.T])
+    gradients = np.stack([model.gradient(event[:, None]) for event in distinct.T], dtype=float)
+    assert model.log_gains(distinct[:, drawn]) == pytest.approx(gains[drawn])
+    assert model.gradient(distinct[:, drawn]) == pytest.approx(gradients[drawn].sum(axis=0), rel=1e-3, abs=1e-3)
