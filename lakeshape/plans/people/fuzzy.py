@@ -7,6 +7,9 @@ key are tied in every respect. Hence they are counted, not listed: a placeholder
 row, and can't hide a contact that agrees better.
 
 How far to trust each pattern is learnt from the applicants whose application carries a CRM id.
+
+Both sides of every join grow with the number of people, and their compressed or estimated sizes understate the memory
+that a broadcast takes on the driver. So all are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -125,7 +128,7 @@ def _terms(value: str, similar: str, asking: bool) -> Column:
 def _search_keys(people: DataFrame, name_links: DataFrame, person: str, asking: bool) -> DataFrame:
     """One row per person and combination of terms: its ``search_key``, and the levels that it stands for."""
     mailboxes = f"transform(array_compact(array(mailbox)), box -> xxhash64({SIMILAR}, box))"
-    terms = lookup(people, name_links.where(F.col("asking") == asking), "spelling").select(
+    terms = lookup(people, name_links.where(F.col("asking") == asking).hint("merge"), "spelling").select(
         person,
         _terms("name", "coalesce(similar_names, array())", asking).alias("name_match"),
         _terms("email", mailboxes, asking).alias("email_match"),
@@ -184,7 +187,7 @@ def match_applicants(tables: Entities, learn_from: Column, min_probability: floa
     The model sees only the linked applicants for which ``learn_from`` is true.
     """
     linked = link_records(tables.entity("applicant"), id_rules(tables), "linked_id", "link_rule")
-    applicants = materialize(linked.select("person_id_oa", "linked_id"))
+    applicants = materialize(linked.select("person_id_oa", "linked_id")).hint("merge")
     patterns = best_patterns(tables.entity("applicant"), tables.entity("contact"))
     accepted = _accepted(materialize(patterns.join(applicants, "person_id_oa")), learn_from, min_probability)
     best = last_per_key(accepted.where(_PLAUSIBLE), "person_id_oa", ["match_probability", "net_agreement", *_EVIDENCE])

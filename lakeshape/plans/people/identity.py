@@ -25,13 +25,20 @@ _NAMIBIA = "NA"
 
 
 def id_rules(tables: Entities) -> list[LinkRule]:
-    """The ways from an applicant to a contact by a CRM id on the application, the surest first."""
-    contacts = tables.entity("contact")
+    """The ways from an applicant to a contact by a CRM id on the application, the surest first.
+
+    They join by a shuffle. Spark sizes the ids of a wide table as a small share of its compressed files, and would
+    gather millions of them on the driver to broadcast them.
+    """
+
+    def of_contacts(rows: DataFrame) -> DataFrame:
+        return keep_matching(rows, tables.entity("contact").hint("merge"), "person_id").hint("merge")
+
     enrolled = tables.entity("admission").select("record_id", "person_id")
     interested = latest_versions(tables.entity("opportunity"), "person_id").select("opportunity_id", "person_id")
     return [
-        LinkRule("enrollment", F.col("enrollment_id"), keep_matching(enrolled, contacts, "person_id")),
-        LinkRule("opportunity", F.col("opportunity_id"), keep_matching(interested, contacts, "person_id")),
+        LinkRule("enrollment", F.col("enrollment_id"), of_contacts(enrolled)),
+        LinkRule("opportunity", F.col("opportunity_id"), of_contacts(interested)),
     ]
 
 

@@ -12,10 +12,12 @@ import pytest
 
 from lakeshape.plans.ledger.reports import approx_amount_quantiles, approx_distinct_profile
 from lakeshape.plans.opportunities.win_model import opportunity_win_model, score_opportunities
+from lakeshape.plans.people import fuzzy
 from lakeshape.plans.people.contacts import random_ints
 from lakeshape.plans.people.fuzzy import best_patterns, fuzzy_applicant_match, fuzzy_match_quality
 from lakeshape.sources import open_tables
 from lakeshape.sources.lake import Lake
+from lakeshape.storage import materialize
 from tests.support import assert_rows, executed_plan, read_table, records
 
 
@@ -188,6 +190,28 @@ def test_search_keys_are_not_broadcast_however_small_the_tables_look(spark, samp
     assert not any("Broadcast" in step for step in joins)
 
 
+def test_measuring_the_matcher_sends_no_table_of_people_through_the_driver(spark, tables, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(executed_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(fuzzy, "materialize", recorded)
+    enrolled, interested = people("person_id_oa", ("Marta Qiroz",), ("Wei Zhang",))
+    source = tables(
+        crm_contact=people("person_id", ("Marta Quiroz",), ("Wei Zhang",)),
+        crm_admission=[{"entity": "admission", "record_id": 7, "person_id": 0}],
+        crm_opportunity=[{"opportunity_id": 8, "person_id": 1, "modifiedon": datetime(2020, 1, 1)}],
+        oa_applicant=[enrolled | {"enrollment_id": 7}, interested | {"opportunity_id": 8}],
+    )
+    quality = fuzzy_match_quality(spark, source, held_out_share=1.0)
+    assert_rows(quality, [(2, 2, 2, 1.0, 1.0)])
+    joins = [step for plan in (*plans, executed_plan(quality)) for step in plan.splitlines() if "Join" in step]
+    assert joins
+    assert not any("Broadcast" in step for step in joins)
+
+
 def test_a_missing_space_finds_only_the_namesake_with_that_order_of_words(spark, tables):
     contacts = people("person_id", ("Lopez Maria",), ("Maria Lopez",))
     source = tables(crm_contact=contacts, oa_applicant=people("person_id_oa", ("MariaLopez",), ("Mara Lopez",)))
