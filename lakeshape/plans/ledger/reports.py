ledger_voucher_check: sum postings once, per voucher

Symptom: The report shuffled 80 MB to check 32 MB of postings.
Evidence: Summing by voucher and account first turned 1,974,064 rows into 1,907,051 for a 47 MB shuffle, and scattered each voucher over the tasks, so its totals took another 33 MB.
Fix: Flag postings against the chart as they are read, then sum by voucher. No broadcast is forced; a chart that outgrows the threshold is joined by a shuffle that splits hot accounts.
Effect: at 1 GB of input CPU 285 -> 195 s, shuffle 0.90 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 1067 -> 403 s, shuffle 5.55 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 307 -> 204 s, shuffle 0.89 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -46,21 +46,20 @@ def ledger_trial_balance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ledger_voucher_check(spark: SparkSession, source: str) -> DataFrame:
-    """The vouchers that don't sum to zero, lack an amount, or post to an account outside their company's chart."""
+    """The vouchers that don't sum to zero, lack an amount, or post to an account outside their company's chart.
+
+    Postings meet the chart before they are summed, so with a small chart only each task's voucher totals are shuffled.
+    """
     tables = open_tables(spark, source)
-    per_account = (
-        with_company(tables.entity("posting").where("voucher IS NOT NULL"))
-        .groupBy("company", "voucher", "accountnum")
-        .agg(F.count("*").alias("lines"), F.sum("amountmst").alias("total"), F.count("amountmst").alias("amounts"))
-    )
+    postings = with_company(tables.entity("posting").where("voucher IS NOT NULL"))
     return (
-        flag_matching(per_account, with_company(tables.entity("account")), ["company", "accountnum"], "charted")
+        flag_matching(postings, with_company(tables.entity("account")), ["company", "accountnum"], "charted")
         .groupBy("company", "voucher")
         .agg(
-            F.sum("lines").alias("postings"),
-            money_total("total").alias("imbalance"),
-            F.expr("sum(lines - amounts) AS null_amounts"),
-            F.expr("sum(IF(charted, 0, lines)) AS unknown_accounts"),
+            F.count("*").alias("postings"),
+            money_total("amountmst").alias("imbalance"),
+            F.expr("count_if(amountmst IS NULL) AS null_amounts"),
+            F.expr("count_if(NOT charted) AS unknown_accounts"),
         )
         .where("imbalance <> 0 OR null_amounts > 0 OR unknown_accounts > 0")
     )

@@ -14,6 +14,7 @@ from lakeshape.operators.intervals import lookup_valid_on
 from lakeshape.operators.joins import lookup, pad_childless
 from lakeshape.operators.ordering import equal_bounds, number_rows
 from lakeshape.operators.ranking import top_per_key
+from lakeshape.plans.ledger.reports import ledger_voucher_check
 from lakeshape.plans.marts.export import CRM_MARTS, OA_MARTS
 from lakeshape.plans.people.careers import covered_duration
 from lakeshape.plans.programs.dimension import build_program_dimension
@@ -71,6 +72,20 @@ def test_the_wide_tables_take_few_shuffles(spark, sample_source, like_a_cluster,
     assert plan.count("Exchange") <= most
 
 
+def test_vouchers_are_shuffled_once_as_totals(spark, sample_source):
+    plan = executed_plan(ledger_voucher_check(spark, sample_source))
+    shuffles = [step for step in plan.splitlines() if "Exchange" in step and "voucher" in step]
+    assert len(shuffles) == 1
+    assert "partial_sum" in plan.partition(shuffles[0])[2]
+
+
+def test_a_hot_account_is_split_when_the_chart_is_too_large_to_broadcast(spark, skewed, tmp_path, like_a_cluster):
+    postings = skewed.selectExpr("'a' AS dataareaid", "text AS voucher", "string(k) AS accountnum", "1 AS amountmst")
+    postings.write.parquet(f"{tmp_path}/erp_ledgertrans.parquet")
+    postings.select("dataareaid", "accountnum").distinct().write.parquet(f"{tmp_path}/erp_ledgertable.parquet")
+    assert "SortMergeJoin(skew=true)" in executed_plan(ledger_voucher_check(spark, str(tmp_path)))
+
+
 def test_a_hot_keys_list_is_assembled_in_order_from_bounded_pages(skewed, monkeypatch):
     monkeypatch.setattr("lakeshape.operators.ordering.ROWS_PER_RANGE", 5_000)
     lists = collect_records(skewed, "k", ["id"], ["id"], "rows")

@@ -127,6 +127,29 @@ def test_an_account_under_two_spellings_of_its_company_comes_once(spark, tables)
     assert_rows(dimension, [("ES", "01", None, "Revenue"), ("ES", "02", None, None)])
 
 
+def test_every_posting_of_a_voucher_counts_once_whatever_it_lacks(spark, tables):
+    lines = [
+        ("a", "sound", "1", Decimal(5)),
+        ("A", "sound", "1", Decimal(-5)),
+        ("a", "twice", "1", Decimal(2)),
+        ("a", "twice", "1", Decimal(2)),
+        ("a", "", "1", None),
+        ("a", "", None, None),
+        ("a", None, "9", Decimal(1)),
+        ("b", "sound", "1", Decimal(3)),
+        ("b", "sound", "1", Decimal(-3)),
+        (None, "sound", "1", Decimal(0)),
+    ]
+    fields = ("dataareaid", "voucher", "accountnum", "amountmst")
+    chart = [("a", "1"), ("A", "1"), ("a", None), (None, "1")]
+    source = tables(
+        erp_ledgertrans=[dict(zip(fields, line, strict=True), recid=1) for line in lines],
+        erp_ledgertable=[{"dataareaid": company, "accountnum": number} for company, number in chart],
+    )
+    expected = [("A", "twice", 2, 4, 0, 0), ("A", "", 2, 0, 2, 1), ("B", "sound", 2, 0, 0, 2)]
+    assert_rows(jobs.ledger_voucher_check(spark, source), [*expected, (None, "sound", 1, 0, 0, 1)])
+
+
 STORE = [
     store("artists", 1, name="ac/dc "),
     store("albums", 5, name=" live", artist_id=1),
