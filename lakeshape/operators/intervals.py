@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshape.operators.columns import other_columns, quoted
-from lakeshape.operators.joins import lookup
+from lakeshape.operators.joins import drop_matching, keep_matching, lookup
 
 # A day number beyond every date.
 _NEVER = 1 << 31
@@ -21,6 +21,12 @@ _NEVER = 1 << 31
 # next scale, and the cells of the last scale never end.
 _SCALES = ((1, 32), (32, 32), (1024, _NEVER))
 
+# The most whole periods that one day is compared with. A key that has more is crowded.
+_FEW_PERIODS = 16
+
+# The parts in which a crowded key's periods pass through a join on the key; a power of two.
+_SALTS = 16
+
 
 def merge_intervals(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Join each key's overlapping or touching periods.
@@ -75,26 +81,65 @@ def _cut_into_pieces(periods: DataFrame, start: str, end: str) -> DataFrame:
     return whole_units.where("_low < _high").withColumn("_cell", F.explode(outer_cells)).withColumns(clipped)
 
 
+def _spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to be multiplied into the session's full number of partitions.
+
+    Adaptive execution would merge the partitions by the bytes that go in, whatever comes out.
+    """
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return frame.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _split_periods(periods: DataFrame, crowded: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The periods of the keys that aren't ``crowded``, and those of the keys that are."""
+    salted = periods.withColumn("_salt", F.hash("*").bitwiseAND(_SALTS - 1))
+    each_salt = crowded.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return drop_matching(salted, each_salt, [key, "_salt"]), keep_matching(salted, each_salt, [key, "_salt"])
+
+
+def _best_of_periods(days: DataFrame, periods: DataFrame, key: str, start: str, end: str, best: Column) -> DataFrame:
+    """Per key and ``_day``, the greatest ``best`` of the periods that hold it, found by trying each period."""
+    holds = f"{quoted(start)} <= _day AND ({quoted(end)} IS NULL OR _day < {quoted(end)})"
+    return lookup(days, periods, key, "inner").where(holds).groupBy(key, "_day").agg(F.max(best).alias("_best"))
+
+
+def _best_of_pieces(days: DataFrame, periods: DataFrame, key: str, start: str, end: str, best: Column) -> DataFrame:
+    """Like ``_best_of_periods``, but a day tries only the winners of the pieces in its three cells."""
+    cell, winner = [key, "_unit_days", "_cell"], F.max("_best").alias("_best")
+    candidates = _spread(periods).withColumn("_best", best)
+    pieces = _cut_into_pieces(candidates, start, end).groupBy(*cell, "_low", "_high").agg(winner)
+    visits = (
+        _at_each_scale(days)
+        .withColumn("_unit", F.expr("floor(unix_date(_day) / _unit_days)"))
+        .withColumn("_cell", F.expr("floor(_unit / _cell_units)"))
+    )
+    pairs = lookup(_spread(visits, *cell), _spread(pieces, *cell), cell, "inner")
+    return pairs.where("_low <= _unit AND _unit < _high").groupBy(key, "_day").agg(winner)
+
+
 def lookup_valid_on(
     frame: DataFrame, periods: DataFrame, key: str, day: str, start: str, end: str, prefer: Sequence[str]
 ) -> DataFrame:
     """Add the columns of the key's period that holds ``day``; of several, the one greatest in ``prefer``.
 
-    A null end never comes. Joining on the key alone would pair all of a key's rows with all of its
-    periods. Instead, each period is cut into at most six calendar pieces, equal pieces are reduced to
-    their winner, and each distinct day visits the three cells that contain it.
+    A null end never comes. Joining on the key alone pairs all of a key's distinct days with all of its periods,
+    so only keys with few periods are joined that way. Each period of a crowded key is cut into at most six calendar
+    pieces, equal pieces are reduced to their winner, and each distinct day visits the three cells that contain it.
     """
     values = F.struct(other_columns(periods, (key, start, end)))
-    candidates = periods.withColumn("_best", F.struct(F.struct(*prefer).alias("rank"), values.alias("values")))
-    cell, winner = [key, "_unit_days", "_cell"], F.max("_best").alias("_best")
-    pieces = _cut_into_pieces(candidates, start, end).groupBy(*cell, "_low", "_high").agg(winner)
-    days = (
-        _at_each_scale(frame.select(key, day).distinct())
-        .withColumn("_unit", F.floor(F.unix_date(day) / F.col("_unit_days")))
-        .withColumn("_cell", F.expr("floor(_unit / _cell_units)"))
+    best = F.struct(F.struct(*prefer).alias("rank"), values.alias("values"))
+    # Nulls match nothing. Dropping them first lets both kinds of key read the same shuffles.
+    started = periods.where(F.isnotnull(key) & F.isnotnull(quoted(start)))
+    dated = frame.where(F.isnotnull(key) & F.isnotnull(day))
+    days = _spread(dated.select(key, F.col(day).alias("_day")).distinct(), key)
+    sizes = started.groupBy(key).agg(F.count("*").alias("_periods"))
+    crowded = sizes.where(F.col("_periods") > _FEW_PERIODS).select(key)
+    few, many = _split_periods(started, crowded, key)
+    valid = _best_of_periods(days, few, key, start, end, best).unionByName(
+        _best_of_pieces(lookup(days, crowded, key, "inner"), many, key, start, end, best)
     )
-    valid = lookup(days, pieces, cell, "inner").where("_low <= _unit AND _unit < _high").groupBy(key, day).agg(winner)
-    return lookup(frame, valid.select(key, day, "_best.values.*"), [key, day], hot=True)
+    return lookup(frame, valid.select(key, F.col("_day").alias(day), "_best.values.*"), [key, day], hot=True)
 
 
 def flag_followed_within(

@@ -181,6 +181,38 @@ def test_valid_periods_agree_with_trying_every_pair(frame, chance):
     assert_rows(found, [(key, day(number), winner(key, number)) for key, number in probes])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_histories_of_any_length_treat_nulls_copies_and_ties_alike(frame, chance, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    lengths = {None: 20} | {key: key for key in range(30)}
+    bounds = [None, *range(-1100, 1100, 100)]
+    periods = [
+        (key, chance.choice(bounds), chance.choice(bounds), chance.randrange(3), chance.choice([None, "", "a"]))
+        for key, length in lengths.items()
+        for _ in range(length)
+    ]
+    probes = [(key, number) for key in lengths for number in [*bounds, -1, 1]]
+    periods, probes = periods + periods[::7], probes + probes[::7]
+
+    def winner(key, number):
+        own = [each for each in periods if each[0] == key and None not in (key, number, each[1])]
+        valid = [(n, text) for _, s, e, n, text in own if s <= number and (e is None or number < e)]
+        return max(valid, key=lambda each: (each[0], each[1] is not None, each[1]), default=(None, None))
+
+    dated = [(key, day(s), day(e), n, text) for key, s, e, n, text in periods]
+    found = lookup_valid_on(
+        frame([(key, day(number)) for key, number in probes], "k int, d date"),
+        frame(dated, "k long, d date, `valid.to` date, count int, text string"),
+        key="k",
+        day="d",
+        start="d",
+        end="valid.to",
+        prefer=["count"],
+    )
+    assert found.columns == ["k", "d", "count", "text"]
+    assert_rows(found, [(key, day(number), *winner(key, number)) for key, number in probes])
+
+
 @pytest.mark.parametrize("span", [0, 6, 90])
 def test_following_events_agree_with_trying_every_pair(frame, chance, span):
     events = [(chance.randrange(3), chance.randint(-400, 400)) for _ in range(15)]

@@ -132,6 +132,22 @@ def test_a_hot_key_meets_its_periods_without_pairing_them(spark):
     assert found.where(F.col("id") == F.datediff("d", first_day) * 100 + 99).count() == 200_000
 
 
+def test_short_histories_are_not_cut_into_calendar_pieces(spark, like_a_cluster):
+    rows = spark.range(3_000).selectExpr("id", "id % 1000 AS k", "date_from_unix_date(int(id)) AS d")
+    periods = rows.selectExpr("k", "d AS s", "d + 1500 AS e", "id")
+    found = lookup_valid_on(rows.select("k", "d"), periods, "k", "d", "s", "e", prefer=["s"])
+    assert "_cell" not in executed_plan(found)
+    assert found.where("id = unix_date(d)").count() == 3_000
+
+
+def test_short_and_long_histories_are_parted_after_one_shared_shuffle(skewed, like_a_cluster):
+    rows = skewed.selectExpr("id", "nullif(k, 1) AS k", "date_from_unix_date(nullif(int(id % 2000), 1)) AS d")
+    periods = rows.selectExpr("k", "d AS s", "d + 40 AS e", "id")
+    plan = executed_plan(lookup_valid_on(rows.select("k", "d"), periods, "k", "d", "s", "e", prefer=["s", "id"]))
+    salted = [step for step in plan.splitlines() if "Exchange hashpartitioning" in step and "_salt" in step]
+    assert sorted("ReusedExchange" in step for step in salted) == [False, True]
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample_source, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = executed_plan(covered_duration(spark, sample_source))
